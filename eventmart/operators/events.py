@@ -29,7 +29,15 @@ def dated_events(log: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
 
 def enrich_events(events: DataFrame) -> DataFrame:
     """Each event with its calendar fields, the ids at the two ends of its list, and its parameter count."""
-    return events.select(
+    # Read in a step of their own, right above the scan, the ids let Spark prune the list's other fields.
+    identified = events.withColumns(
+        {
+            "event_id": params.first_param_event_id(),
+            SESSION_ID_KEY: params.last_param_session_id(),
+            "params_count": params.params_count(),
+        }
+    )
+    return identified.select(
         calendar_year(DAY).alias("year"),
         calendar_month(DAY).alias("month"),
         DAY,
@@ -39,10 +47,10 @@ def enrich_events(events: DataFrame) -> DataFrame:
         "platform",
         "version",
         USER,
-        params.first_param_event_id().alias("event_id"),
+        "event_id",
         "event_name",
-        params.last_param_session_id().alias(SESSION_ID_KEY),
-        params.params_count().alias("params_count"),
+        SESSION_ID_KEY,
+        "params_count",
     )
 
 

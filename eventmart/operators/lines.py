@@ -35,7 +35,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("payload").isNull() | ~F.col("payload").rlike(r"\S"), "empty")
         .when(~F.col("payload").rlike(r"^\s*\{"), "not_an_object")
-        .when(F.col("envelope.unfit").isNotNull() & F.json_object_keys(wrapped).isNotNull(), "wrong_type")
+        .when(F.col("envelope.unfit").isNotNull() & F.try_parse_json(wrapped).isNotNull(), "wrong_type")
         .when(F.col("envelope.unfit").isNotNull() | ~is_one_value.eqNullSafe(True), "malformed_json")
         .when(event[TIME].isNull(), "missing_timestamp")
         .when(~event[TIME].between(EARLIEST_MICROS, LATEST_MICROS), "timestamp_out_of_range")

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.conventions import DAY, TIME, USER
-from eventmart.functions.dates import week_start
+from eventmart.conventions import DAY, TIME, TIME_ZONE, USER
+from eventmart.functions.dates import local_date, week_start
 from eventmart.operators.activity import user_days
 
 
@@ -47,10 +47,12 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     )
 
 
-def first_events(events: DataFrame) -> DataFrame:
-    """Each user's earliest event: its time, platform and ``first_date``."""
-    first = F.min_by(F.struct(TIME, "platform", F.col(DAY).alias("first_date")), first_event_order())
-    return events.where(F.col(USER).isNotNull()).groupBy(USER).agg(first.alias("first")).select(USER, "first.*")
+def first_events(log: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
+    """Each user's earliest event: its time, its platform and its date as ``first_date``."""
+    # A minimum of structs needs a sort, so a plain minimum per platform shrinks the rows first.
+    per_platform = log.dropna(subset=[USER, TIME]).groupBy(USER, "platform").agg(F.min(TIME).alias(TIME))
+    firsts = per_platform.groupBy(USER).agg(F.min(first_event_order()).alias("first"))
+    return firsts.select(USER, f"first.{TIME}", "first.platform").withColumn("first_date", local_date(TIME, tz))
 
 
 def first_event_order() -> Column:

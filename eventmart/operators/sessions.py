@@ -102,23 +102,27 @@ def activity_spans(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
 
 def merge_spans(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Join each user's spans that lie at most ``gap`` apart into sessions, adding up their ``events``."""
-    runs = number_runs(spans, [USER], gap).groupBy(USER, F.col("run").alias("session_number"))
-    return runs.agg(*_span_of("started_at", "ended_at"), F.sum("events").alias("events"))
+    runs = number_runs(spans, [USER], gap).groupBy(USER, "run")
+    return runs.agg(*_span_of("started_at", "ended_at"), F.sum("events").alias("events")).drop("run")
 
 
 def gap_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Sessions that end after more than ``gap`` without an event, and how many logged ids each covers."""
-    spans = activity_spans(events, gap)
-    numbers = number_runs(spans, [USER], gap).select(USER, "slot", F.col("run").alias("session_number"))
-    logged_ids = (
-        session_mentions(events)
-        .select(USER, time_slot(TIME, gap).alias("slot"), "session_id")
-        .distinct()
-        .join(numbers, [USER, "slot"])
-        .groupBy(USER, "session_number")
+    whole_run = Window.partitionBy(USER, "run")
+    slots = number_runs(activity_spans(events, gap), [USER], gap).select(
+        "slot",
+        USER,
+        F.col("run").alias("session_number"),
+        F.min("started_at").over(whole_run).alias("started_at"),
+        F.max("ended_at").over(whole_run).alias("ended_at"),
+        F.sum("events").over(whole_run).alias("events"),
+    )
+    logged_ids = session_mentions(events).select(USER, time_slot(TIME, gap).alias("slot"), "session_id").distinct()
+    return (
+        slots.join(logged_ids, [USER, "slot"], "left")
+        .groupBy(*slots.drop("slot").columns)
         .agg(F.count_distinct("session_id").alias("logged_session_ids"))
     )
-    return merge_spans(spans, gap).join(logged_ids, [USER, "session_number"], "left").fillna(0, ["logged_session_ids"])
 
 
 def fill_session_ids(events: DataFrame, within: timedelta = SESSION_GAP) -> DataFrame:

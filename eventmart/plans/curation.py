@@ -7,7 +7,6 @@ from eventmart.operators import events
 from eventmart.operators.quality import CatalogRules, wrong_reason
 from eventmart.schemas import EVENT_LOG
 from eventmart.sources.readers import read_event_catalog, read_event_log
-from eventmart.sources.scratch import materialize
 from eventmart.sources.tables import Table
 
 
@@ -21,7 +20,7 @@ def quarantine_wrong_events(spark: SparkSession, log: str, catalog: str, clean:
 
 def dedupe_event_log(spark: SparkSession, log: str, target: str) -> DataFrame:
     """Write the earliest delivery of each event, and return the events with their number of ``deliveries``."""
-    distinct = materialize(events.distinct_events(read_event_log(spark, log)))
+    distinct = events.distinct_events(read_event_log(spark, log))
     Table(spark, target, EVENT_LOG).overwrite(distinct)
     return distinct
 

@@ -4,7 +4,6 @@ import logging
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 
@@ -20,21 +19,14 @@ RETRY_DELAY = timedelta(minutes=5)
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class DailyTables:
-    """The two inputs, as table names or Parquet paths, and the three tables that the daily run writes."""
-
-    log: str
-    catalog: str
-    indicator_mart: str = "daily_indicator_mart"
-    user_indicator_mart: str = "daily_user_indicator_mart"
-    snapshot: str = "event_schema"
-
-
 def run_daily(
     spark: SparkSession,
     run_date: date | str,
-    tables: DailyTables,
+    log: str,
+    catalog: str,
+    indicator_mart: str = "daily_indicator_mart",
+    user_indicator_mart: str = "daily_user_indicator_mart",
+    snapshot: str = "event_schema",
     *,
     tz: str = TIME_ZONE,
     retry_delay: timedelta = RETRY_DELAY,
@@ -46,13 +38,13 @@ def run_daily(
     """
 
     def mart_job(run: Callable[..., object], mart: str) -> Callable[[], None]:
-        job = partial(run, spark, run_date, tables.log, tables.catalog, mart, tz=tz)
+        job = partial(run, spark, run_date, log, catalog, mart, tz=tz)
         return partial(_with_second_try, job, mart, retry_delay)
 
     jobs = [
-        mart_job(run_indicator_mart, tables.indicator_mart),
-        mart_job(run_user_indicator_mart, tables.user_indicator_mart),
-        partial(snapshot_catalog, spark, tables.catalog, tables.snapshot),
+        mart_job(run_indicator_mart, indicator_mart),
+        mart_job(run_user_indicator_mart, user_indicator_mart),
+        partial(snapshot_catalog, spark, catalog, snapshot),
     ]
     with ThreadPoolExecutor(len(jobs)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]

@@ -40,29 +40,39 @@ def load_event_lines(spark: SparkSession, lines: str, loaded: str, quarantine: s
 
 
 def merge_event_lines(lines: DataFrame, log: str, quarantine: str, *, tz: str = TIME_ZONE) -> None:
-    """Append the events that the day-partitioned ``log`` lacks, and the rejected lines that ``quarantine`` lacks.
-
-    Only the days that the lines touch are compared, and nothing stored is rewritten. Since just the missing
-    rows are added, merging the same lines again, also after a stop, is harmless.
-    """
-    spark = lines.sparkSession
-    log_table = daily_log_table(spark, log, tz)
-    rejects = schemas.record(schemas.EVENT_LINES, reason=schemas.STRING, received_date=schemas.DATE)
-    quarantine_table = Table(spark, quarantine, rejects, "received_date")
+    """Add the lines' new events to a log that is stored by day, and their new rejects to ``quarantine``."""
+    inbox = LineInbox(lines.sparkSession, log, quarantine, tz)
     with materialized(parse_lines(lines)) as parsed:
-        _append_new_events(log_table, good_events(parsed), tz)
-        _append_new_lines(quarantine_table, rejected_lines(parsed), tz)
+        inbox.add(parsed)
 
 
-def _append_new_events(table: Table, arrived: DataFrame, tz: str) -> None:
-    # The timestamp alone rules out nearly all stored rows before whole events are compared.
-    stored = table.read(Days.found_in(arrived, local_date(TIME, tz))).join(arrived.select(TIME), TIME, "semi")
-    known = stored.select(*schemas.EVENT_IDENTITY).distinct()
-    new = without_matches(distinct_events(arrived), known, schemas.EVENT_IDENTITY)
-    table.append_rows(new.withColumn(DAY, local_date(TIME, tz)))
+class LineInbox:
+    """The two tables that take in collector lines: the stored log and the quarantine.
 
+    Only the days that the lines touch are compared, and nothing stored is rewritten. Since just the missing
+    rows are appended, adding the same lines again, also after a stop, is harmless.
+    """
 
-def _append_new_lines(table: Table, rejected: DataFrame, tz: str) -> None:
-    dated = rejected.withColumn(table.day_column, local_date("received_at", tz))
-    stored = table.read(Days.found_in(dated, table.day_column))
-    table.append_rows(dated.join(stored, ["line_id", "received_at"], "anti"))
+    def __init__(self, spark: SparkSession, log: str, quarantine: str, tz: str = TIME_ZONE):
+        self._log = daily_log_table(spark, log, tz)
+        rejects = schemas.record(schemas.EVENT_LINES, reason=schemas.STRING, received_date=schemas.DATE)
+        self._quarantine = Table(spark, quarantine, rejects, "received_date")
+        self._tz = tz
+
+    def add(self, parsed: DataFrame) -> None:
+        """Take in parsed lines, which are read several times."""
+        self._add_events(good_events(parsed))
+        self._add_rejects(rejected_lines(parsed))
+
+    def _add_events(self, arrived: DataFrame) -> None:
+        day = local_date(TIME, self._tz)
+        # The timestamp alone rules out nearly all stored rows before whole events are compared.
+        stored = self._log.read(Days.found_in(arrived, day)).join(arrived.select(TIME), TIME, "semi")
+        known = stored.select(*schemas.EVENT_IDENTITY).distinct()
+        new = without_matches(distinct_events(arrived), known, schemas.EVENT_IDENTITY)
+        self._log.append_rows(new.withColumn(DAY, day))
+
+    def _add_rejects(self, rejected: DataFrame) -> None:
+        dated = rejected.withColumn("received_date", local_date("received_at", self._tz))
+        stored = self._quarantine.read(Days.found_in(dated, "received_date"))
+        self._quarantine.append_rows(dated.join(stored, ["line_id", "received_at"], "anti"))

@@ -65,7 +65,7 @@ DAILY_RUN_INPUTS_SQL = over_log(f"""
 
 
 def first_arrivals(spark: SparkSession, data_dir: str, rows: int = 1_000) -> DataFrame:
-    """A preview of the log: the ``rows`` rows that were received first."""
+    """A preview of the log: the rows that were received first, by default 1,000."""
     listing = log_in(spark, data_dir).select("received_at", *event_outline())
     return listing.orderBy(*listing.columns).limit(rows)
 

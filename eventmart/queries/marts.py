@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from eventmart.functions.dates import local_midnight
 from eventmart.operators import marts
 from eventmart.operators.activity import DAILY_RUN_AT
 from eventmart.plans import marts as jobs
-from eventmart.plans.daily import DailyTables, run_daily
+from eventmart.plans.daily import run_daily
 from eventmart.queries.activity import ACTIVE_USERS_SQL, active_users
 from eventmart.queries.common import DEFAULT_DAY, events_in, over_log, rules_in, scratch_tables
 from eventmart.queries.quality import LOG_QUALITY_SQL, log_quality
@@ -85,16 +86,13 @@ def daily_run(
     """Do the daily run for each date in turn, by default over New Year with a rerun, and count what it stored."""
     folder = DataFolder(spark, data_dir)
     names = ("daily_indicator_mart", "daily_user_indicator_mart", "event_schema")
-    tables = DailyTables(folder.log_source, folder.catalog_source, *scratch_tables(spark, *names))
+    tables = scratch_tables(spark, *names)
     for run_date in run_dates:
-        run_daily(spark, run_date, tables, retry_delay=timedelta())
-    stored = (
-        _day_totals(spark.table(tables.indicator_mart)),
-        _day_totals(spark.table(tables.user_indicator_mart)),
-        spark.table(tables.snapshot).agg(F.count("*").alias("row_count")),
-    )
-    first, second, third = (rows.withColumn("table_name", F.lit(name)) for name, rows in zip(names, stored, strict=True))
-    combined = first.union(second).unionByName(third, allowMissingColumns=True)
+        run_daily(spark, run_date, folder.log_source, folder.catalog_source, *tables, retry_delay=timedelta())
+    mart, user_mart, snapshot = map(spark.table, tables)
+    totals = (_day_totals(mart), _day_totals(user_mart), snapshot.agg(F.count("*").alias("row_count")))
+    named = (rows.withColumn("table_name", F.lit(name)) for name, rows in zip(names, totals, strict=True))
+    combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
     return combined.select("table_name", DAY, "row_count", "daily_active_user")
 
 

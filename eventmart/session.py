@@ -5,6 +5,25 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Settings that suit these jobs. None of them changes a result.
+RECOMMENDED_SETTINGS = {
+    # Aggregations of sketches have a few hundred groups per task, too many for the default of 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A hot key's join is worth splitting even if the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A year of day folders is listed sooner directly than by a job with one task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+}
+
+
+def build_session(builder: SparkSession.Builder | None = None) -> SparkSession:
+    """A session without the web UI that has the recommended settings, wherever none were chosen."""
+    spark = (builder or SparkSession.builder.appName("eventmart")).config("spark.ui.enabled", "false").getOrCreate()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
 
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:

@@ -12,9 +12,10 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, uri: str):
         self._spark = spark
-        self.uri = uri
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(uri)
-        self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        self._file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._file_system.makeQualified(path)
+        self.uri = self._path.toString()
 
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self._spark, f"{self.uri}/{name}")

@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.sources.files import TemporaryFolder
+from eventmart.sources.tables import create_database
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,26 +35,26 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
 def scratch_database(spark: SparkSession) -> str:
     """The name of a new, empty database in a scratch folder."""
     name = f"eventmart_{uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {name} LOCATION {{folder}}", folder=scratch_folder(spark).uri)
+    create_database(spark, name, scratch_folder(spark).uri)
     return name
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch folder and read them back, without their lineage."""
-    return _written(rows, scratch_folder(rows.sparkSession))
+    return _written(rows, scratch_folder(rows.sparkSession), rows.sparkSession)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for rows that are needed only until the block ends."""
+def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only until the block ends, and optionally read by another session."""
     folder = scratch_folder(rows.sparkSession)
     try:
-        yield _written(rows, folder)
+        yield _written(rows, folder, reader or rows.sparkSession)
     finally:
         folder.discard()
 
 
-def _written(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+def _written(rows: DataFrame, folder: TemporaryFolder, reader: SparkSession) -> DataFrame:
     target = f"{folder.uri}/rows"
     rows.write.parquet(target)
-    return rows.sparkSession.read.schema(rows.schema).parquet(target)
+    return reader.read.schema(rows.schema).parquet(target)

@@ -18,6 +18,15 @@ from eventmart.sources.files import StoragePath
 SMALL_DAY_ROWS = 500_000
 
 
+def create_database(spark: SparkSession, name: str, folder: str | None = None) -> None:
+    """Create a database unless it exists, in ``folder`` or else in the session's warehouse."""
+    statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)"
+    if folder is None:
+        spark.sql(statement, {"name": name})
+    else:
+        spark.sql(statement + " LOCATION {folder}", {"name": name}, folder=folder)
+
+
 class TableMismatchError(ValueError):
     """An existing table does not have the columns or the layout that a job writes."""
 
@@ -129,7 +138,7 @@ class Table:
         if overwrite:
             target = f"OVERWRITE IDENTIFIER(:table) WITH ('partitionOverwriteMode' = '{overwrite}')"
         # Spark's default timestamp encoding has no statistics, so readers could not skip by time.
-        with default_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        with default_setting(self.spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
             self._run(f"INSERT {target} BY NAME TABLE {{rows}}", rows=rows.select(*self.schema.names))
 
     def _default_location(self) -> str:
@@ -139,7 +148,7 @@ class Table:
 
     def _create(self, location: str) -> None:
         had_files = StoragePath(self.spark, location).exists()
-        columns = self.schema.toNullable().toDDL()
+        columns = self.schema.toNullable().toDDL().replace("{", "{{").replace("}", "}}")
         layout = f"PARTITIONED BY ({self.day_column})" if self.day_column else ""
         self._run(f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet {layout} LOCATION {{at}}", at=location)
         if had_files and self.day_column:
@@ -162,6 +171,4 @@ class Table:
         return json.loads(self._run("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON").first()[0])
 
     def _run(self, statement: str, **values: str | DataFrame) -> DataFrame:
-        # A stream's micro-batch belongs to a session of its own, and only that one can name it in SQL.
-        spark = values["rows"].sparkSession if "rows" in values else self.spark
-        return spark.sql(statement, {"table": self.name}, **values)
+        return self.spark.sql(statement, {"table": self.name}, **values)

@@ -1,5 +1,7 @@
 """Hourly activity and daily new users, kept current from the event stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,6 @@ from eventmart.functions.dates import start_of_local_hour
 from eventmart.operators.events import dated_events, events_with_mentions
 from eventmart.operators.grouping import group_by_each
 from eventmart.operators.retention import first_event_order, first_events
-from eventmart.sources.scratch import materialized
 from eventmart.sources.tables import Table
 from eventmart.sources.upserts import IS_DELETED, upsert_once
 from eventmart.streaming.members import add_counts, first_seen_in_this_batch, with_batch_time
@@ -30,12 +31,8 @@ def stream_active_users(
         first_seen_in_this_batch().alias("is_new"),
     )
     table = Table(log.sparkSession, hourly, _hourly_counts(members).schema, DAY)
-
-    def update(changed_members: DataFrame, batch_id: int) -> None:
-        with materialized(_hourly_counts(changed_members)) as counts:
-            add_counts(table, counts, batch_id, ["active_users", "sessions"], ["events"])
-
-    return start_batches(members, update, checkpoint, interval)
+    apply = partial(add_counts, table, increments=["active_users", "sessions"], totals=["events"])
+    return start_batches(members, _hourly_counts, apply, checkpoint, interval)
 
 
 def _hourly_counts(members: DataFrame) -> DataFrame:
@@ -55,15 +52,15 @@ def stream_new_users(
     The first events are stored by day and are themselves the stream's memory. Known users cause no
     writes, unless an earlier event arrives late and moves them.
     """
-    events = dated_events(log, tz)
-    firsts_table = Table(log.sparkSession, firsts, first_events(events).schema, "first_date")
+    events = log.select(USER, TIME, "platform")
+    firsts_table = Table(log.sparkSession, firsts, first_events(events, tz).schema, "first_date")
     counts_table = Table(log.sparkSession, new_users, _new_user_counts(firsts_table.read()).schema)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        upsert_once(firsts_table, [USER], str(batch_id), lambda stored: _earlier_firsts(first_events(batch), stored))
+    def apply(arrived: DataFrame, batch_id: str) -> None:
+        upsert_once(firsts_table, [USER], batch_id, partial(_earlier_firsts, arrived))
         counts_table.overwrite(_new_user_counts(firsts_table.read()))
 
-    return start_batches(events, update, checkpoint, interval)
+    return start_batches(events, partial(first_events, tz=tz), apply, checkpoint, interval)
 
 
 def _earlier_firsts(arrived: DataFrame, stored: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventmart.conventions import DAY, TIME, TIME_ZONE
 from eventmart.functions.dates import local_date
 from eventmart.operators.quality import CatalogRules, event_tallies
-from eventmart.sources.scratch import materialize, materialized
+from eventmart.sources.scratch import materialize
 from eventmart.sources.tables import Table
 from eventmart.sources.upserts import IS_DELETED, upsert_once
 from eventmart.streaming.runner import start_batches
@@ -37,12 +37,13 @@ def stream_wrong_log_alerts(
         .withColumns({"wrong_rate": F.col("wrong_events") / F.col("events"), DAY: local_date("window_start", tz)})
     )
     table = Table(log.sparkSession, alerts, windows.schema, DAY)
-    is_alert = (F.col("events") >= min_events) & (F.col("wrong_rate") >= min_rate)
 
-    def update(changed_windows: DataFrame, batch_id: int) -> None:
+    def verdicts(changed_windows: DataFrame) -> DataFrame:
         # Counts only grow, so a window that is still too small has never had an alert to withdraw.
-        changes = changed_windows.where(F.col("events") >= min_events).withColumn(IS_DELETED, ~is_alert)
-        with materialized(changes) as changes:
-            upsert_once(table, ["window_start", "platform"], str(batch_id), lambda _: changes)
+        large_enough = changed_windows.where(F.col("events") >= min_events)
+        return large_enough.withColumn(IS_DELETED, F.col("wrong_rate") < min_rate)
 
-    return start_batches(windows, update, checkpoint, interval)
+    def apply(changes: DataFrame, batch_id: str) -> None:
+        upsert_once(table, ["window_start", "platform"], batch_id, lambda _: changes)
+
+    return start_batches(windows, verdicts, apply, checkpoint, interval)

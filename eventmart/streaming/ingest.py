@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.conventions import TIME_ZONE
-from eventmart.plans.ingest import daily_log_table, merge_event_lines
+from eventmart.operators.lines import parse_lines
+from eventmart.plans.ingest import LineInbox
 from eventmart.streaming.runner import start_batches
 
 
@@ -16,5 +17,5 @@ def stream_event_lines(
     The stored log itself remembers which events have been seen. So copies may arrive any time apart
     without any streaming state, and a batch that is replayed adds only what is still missing.
     """
-    daily_log_table(lines.sparkSession, log, tz)
-    return start_batches(lines, lambda batch, _: merge_event_lines(batch, log, quarantine, tz=tz), checkpoint, interval)
+    inbox = LineInbox(lines.sparkSession, log, quarantine, tz)
+    return start_batches(lines, parse_lines, lambda parsed, _: inbox.add(parsed), checkpoint, interval)

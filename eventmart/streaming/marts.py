@@ -9,7 +9,7 @@ from eventmart.operators.events import dated_events
 from eventmart.operators.marts import count_members, event_facts, indicator_mart, mart_members
 from eventmart.operators.quality import CatalogRules
 from eventmart.sources.days import Days
-from eventmart.sources.scratch import materialize, materialized
+from eventmart.sources.scratch import materialize
 from eventmart.sources.tables import Table
 from eventmart.streaming.members import add_counts, first_seen_in_this_batch, with_batch_time
 from eventmart.streaming.runner import start_batches
@@ -29,10 +29,9 @@ def stream_indicator_mart(
     mart_table = Table(log.sparkSession, mart, schemas.INDICATOR_MART, DAY)
     counts_table = Table(log.sparkSession, f"{mart}_counts", count_members(members).schema)
 
-    def update(changed_members: DataFrame, batch_id: int) -> None:
-        with materialized(count_members(changed_members)) as counts:
-            add_counts(counts_table, counts, batch_id, ["users", "sessions"], ["pairs", "wrong_pairs"])
-            touched = counts_table.read().where(Days.found_in(counts).include(DAY))
+    def apply(counts: DataFrame, batch_id: str) -> None:
+        add_counts(counts_table, counts, batch_id, increments=["users", "sessions"], totals=["pairs", "wrong_pairs"])
+        touched = counts_table.read().where(Days.found_in(counts).include(DAY))
         mart_table.replace_days(indicator_mart(touched, tz))
 
-    return start_batches(members, update, checkpoint, interval)
+    return start_batches(members, count_members, apply, checkpoint, interval)

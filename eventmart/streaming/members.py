@@ -25,7 +25,9 @@ def first_seen_in_this_batch() -> Column:
     return F.min("batch_time") == F.max("batch_time")
 
 
-def add_counts(table: Table, counts: DataFrame, batch_id: int, increments: Sequence[str], totals: Sequence[str]) -> None:
+def add_counts(
+    table: Table, counts: DataFrame, batch_id: str, *, increments: Sequence[str], totals: Sequence[str]
+) -> None:
     """Add a batch's ``increments`` to the stored ones, once, and take over its ever-growing ``totals``.
 
     The table's other columns are its key.
@@ -41,4 +43,4 @@ def add_counts(table: Table, counts: DataFrame, batch_id: int, increments: Seque
             .agg(*(F.sum(name).alias(name) for name in increments), *(F.max(name).alias(name) for name in totals))
         )
 
-    upsert_once(table, keys, str(batch_id), added_to)
+    upsert_once(table, keys, batch_id, added_to)

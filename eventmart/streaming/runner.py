@@ -1,4 +1,4 @@
-"""Starting a stream whose micro-batches are handed to a function."""
+"""The shape that all streaming jobs share: reduce each micro-batch once, then apply the result to tables."""
 
 from collections.abc import Callable
 
@@ -6,21 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.session import default_setting
+from eventmart.sources.scratch import materialized
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None = None
+    stream: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    apply: Callable[[DataFrame, str], object],
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Pass each micro-batch's new or updated rows, with the batch's number, to ``handle``.
+    """Pass each micro-batch's new or updated rows through ``reduce``, and hand them to ``apply`` with its id.
+
+    The reduced rows are materialized first. So a batch is consumed, and its state committed, exactly once,
+    however often ``apply`` reads them, and it reads them in the caller's session: the stream's own has
+    adaptive execution turned off.
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running; without one it ends when it has
-    caught up. After a stop, the last batch is handed over again with the same rows and number, so a
+    caught up. After a stop, the last batch is handed over again with the same rows and id, so a
     ``checkpoint`` folder and the tables that its stream writes must be kept or discarded together.
     """
+    spark = stream.sparkSession
+
+    def handle(batch: DataFrame, number: int) -> None:
+        with materialized(reduce(batch), spark) as rows:
+            apply(rows, str(number))
+
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # No event is too late, so state never expires and has to live on disk instead of the heap.
-    with default_setting(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
+    with default_setting(spark, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
         return writer.start()

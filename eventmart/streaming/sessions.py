@@ -6,6 +6,7 @@ are merged with the stored sessions near them.
 """
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from eventmart.functions.dates import local_date, shifted
 from eventmart.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from eventmart.schemas import DATE, INSTANT, LONG, STRING, record
 from eventmart.sources.days import Days
-from eventmart.sources.scratch import materialized
 from eventmart.sources.tables import Table
 from eventmart.sources.upserts import replacing, upsert_once
 from eventmart.streaming.runner import start_batches
@@ -41,11 +41,10 @@ def stream_gap_sessions(
     """Keep every user's sessions in the ``sessions`` table; a late event can extend one or join two."""
     table = Table(log.sparkSession, sessions, STORED_SESSIONS, "filed_under")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with materialized(activity_spans(batch, gap).drop("slot")) as spans:
-            upsert_once(table, [USER, "started_at"], str(batch_id), lambda stored: _merged(spans, stored, gap, tz))
+    def apply(spans: DataFrame, batch_id: str) -> None:
+        upsert_once(table, [USER, "started_at"], batch_id, partial(_merged, spans.drop("slot"), gap=gap, tz=tz))
 
-    return start_batches(log.select(USER, TIME).dropna(), update, checkpoint, interval)
+    return start_batches(log.select(USER, TIME).dropna(), partial(activity_spans, gap=gap), apply, checkpoint, interval)
 
 
 def _merged(spans: DataFrame, stored: DataFrame, gap: timedelta, tz: str) -> DataFrame:
@@ -56,7 +55,7 @@ def _merged(spans: DataFrame, stored: DataFrame, gap: timedelta, tz: str) -> Dat
     on_those_days = stored.where(Days.found_in(places, "filed_under").include("filed_under"))
     nearby = on_those_days.join(places, [USER, "filed_under"], "semi")
 
-    merged = merge_spans(spans.unionByName(nearby.drop("filed_under")), gap).drop("session_number")
+    merged = merge_spans(spans.unionByName(nearby.drop("filed_under")), gap)
     is_long = F.col("ended_at") > shifted("started_at", LONG_SESSION)
     filed_under = F.when(is_long, LONG_SESSIONS_DAY).otherwise(local_date("started_at", tz))
     return replacing(nearby, merged.withColumn("filed_under", filed_under))
