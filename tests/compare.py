@@ -5,20 +5,28 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-FEEDS = ("user_event_log", "event_info", "event_lines", "event_info_edits", "app_releases", "account_logins")
+from tests.builders import FEED_SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a DuckDB statement over the feeds of a data folder."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for feed in FEEDS:
+        for feed in FEED_SCHEMAS:
             path = Path(data_dir) / f"{feed}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(feed)
         return connection.sql(statement).to_arrow_table()
 
 
+def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str | Path) -> int:
+    """Compare all columns but a load stamp that the statement lacks, and return the number of rows."""
+    expected = run_sql(statement, data_dir)
+    assert_same_table((rows if "loaded_at" in expected.schema.names else rows.drop("loaded_at")).toArrow(), expected)
+    return expected.num_rows
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows; floating-point numbers may differ in their last digits."""
     actual, expected = _normalized(actual), _normalized(expected)
