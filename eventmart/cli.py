@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart import schemas
+from eventmart.conventions import DAY, TIME_ZONE
 from eventmart.plans import catalog, curation, daily, ingest, marts, profiles, sketches
 from eventmart.queries.registry import all_reports
 from eventmart.session import build_session
 from eventmart.sources.readers import read_event_catalog, read_event_log, read_source, read_stream
+from eventmart.sources.scratch import materialized
 from eventmart.sources.tables import Table, create_database
 from eventmart.streaming.activity import stream_active_users, stream_new_users
 from eventmart.streaming.alerts import stream_wrong_log_alerts
@@ -45,6 +47,23 @@ def run_report(spark: SparkSession, name: str, data_dir: str, table: str | None
         Table.holding(rows, table)
 
 
+def audit_mart(
+    spark: SparkSession,
+    log: str,
+    catalog: str,
+    mart: str,
+    first: date | None = None,
+    last: date | None = None,
+    tz: str = TIME_ZONE,
+) -> None:
+    """List the days on which the stored 15-column mart differs from the log, and fail if there are any."""
+    days = marts.audit_indicator_mart(spark, log, catalog, mart, first, last, tz=tz)
+    with materialized(days.where(days["status"] != "current")) as differing:
+        if count := differing.count():
+            differing.orderBy(DAY).show(count)
+            raise SystemExit(f"{count} days of {mart} differ from the log.")
+
+
 _LOG_STREAM = {"log": partial(read_stream, schema=schemas.EVENT_LOG), "catalog": read_event_catalog}
 
 COMMANDS = {
@@ -54,6 +73,7 @@ COMMANDS = {
     "snapshot-catalog": Command(catalog.snapshot_catalog),
     "backfill": Command(marts.backfill_indicator_mart),
     "refresh-late-days": Command(marts.refresh_late_days),
+    "audit-mart": Command(audit_mart),
     "segment-mart": Command(marts.run_segment_mart),
     "store-log": Command(ingest.store_log_by_day),
     "load-lines": Command(ingest.load_event_lines),

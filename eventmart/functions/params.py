@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventmart.conventions import EVENT_ID_KEY
+from eventmart.conventions import EVENT_ID_KEY, SESSION_ID_KEY
 
 PARAMS = "event_params"
 
@@ -48,29 +48,55 @@ def param_value_text(value: Column) -> Column:
     return F.coalesce(value["string_value"], value["int_value"].cast("string"))
 
 
-def has_int_flags(key: str, params: str = PARAMS) -> Column:
-    """For each element, whether it is keyed ``key`` and holds an integer."""
-    return F.zip_with(
-        param_keys(params), param_ints(params), lambda name, number: name.eqNullSafe(key) & number.isNotNull()
-    )
+def keyed_session_id(params: str = PARAMS, key: str = SESSION_ID_KEY) -> Column:
+    """The session id read by key: the last non-null integer among the parameters keyed ``key``.
+
+    This is :func:`last_int_param` for the one key that is read from every event. It tries the end of the
+    list first and does without lambdas, which would keep the whole scan out of generated code.
+    """
+    last = F.try_element_at(params, F.lit(-1))
+    backwards = F.reverse(F.array_remove(keyed_ints(params), _keyed_int(key, F.lit(None).cast("long"))))
+    found = F.get(backwards, F.array_position(backwards["key"], key).cast("int") - 1)
+    return F.coalesce(F.when(last["key"] == key, last["value"]["int_value"]), found["int_value"])
+
+
+def session_candidates(params: str = PARAMS, key: str = SESSION_ID_KEY) -> Column:
+    """``(key, int_value)`` pairs that include all session parameters: just that one if the list is well-formed."""
+    first_at = F.array_position(param_keys(params), key)
+    only_at_end = (first_at > 0) & (first_at == params_count(params))
+    return F.when(only_at_end, F.array(_keyed_int(key, last_param_session_id(params)))).otherwise(keyed_ints(params))
+
+
+def _keyed_int(key: str, number: Column) -> Column:
+    return F.struct(F.lit(key).alias("key"), number.alias("int_value"))
+
+
+def int_param_position(key: str, params: str = PARAMS, *, from_end: bool = False) -> Column:
+    """Where the first parameter keyed ``key`` that holds an integer stands, counted from 1; 0 without one."""
+    outer = F.try_element_at(params, F.lit(-1 if from_end else 1))
+    is_outer = (outer["key"] == key) & outer["value"]["int_value"].isNotNull()
+    usable = F.zip_with(param_keys(params), param_ints(params), lambda name, number: (name == key) & number.isNotNull())
+    return F.when(is_outer, 1).otherwise(F.array_position(F.reverse(usable) if from_end else usable, True).cast("int"))
 
 
 def last_int_param(key: str, params: str = PARAMS) -> Column:
     """The last non-null integer among the parameters keyed ``key``."""
-    # The search runs in interpreted lambdas, so the list's end, where session ids belong, is tried first.
-    last = F.try_element_at(params, F.lit(-1))
-    at_end = F.when(last["key"] == key, last["value"]["int_value"])
-    return F.coalesce(at_end, _last_keyed(key, param_keys(params), param_ints(params), lambda number: number))
+    return _last_keyed(key, params, lambda value: value["int_value"])
 
 
 def last_text_param(key: str, params: str = PARAMS) -> Column:
     """The last non-null value, as text, among the parameters keyed ``key``."""
-    return _last_keyed(key, param_keys(params), F.col(f"{params}.value"), param_value_text)
+    return _last_keyed(key, params, param_value_text)
+
 
+def _last_keyed(key: str, params: str, read: Callable[[Column], Column]) -> Column:
+    # Lambdas are interpreted, so the search runs only if the key's last parameter has no value.
+    def value_at(index: Column) -> Column:
+        return read(F.try_element_at(params, index)["value"])
 
-def _last_keyed(key: str, keys: Column, values: Column, read: Callable[[Column], Column]) -> Column:
-    matches = F.array_compact(F.zip_with(keys, values, lambda name, value: F.when(name == key, read(value))))
-    return F.when(F.array_contains(keys, key), F.try_element_at(matches, F.lit(-1)))
+    from_end = F.array_position(F.reverse(param_keys(params)), key).cast("int")
+    matches = F.transform(param_keys(params), lambda name, index: F.when(name == key, value_at(index + 1)))
+    return F.when(from_end > 0, F.coalesce(value_at(-from_end), F.try_element_at(F.array_compact(matches), F.lit(-1))))
 
 
 def split_list(text: Column | str) -> Column:

@@ -111,7 +111,8 @@ def _best_rule(cells: DataFrame, events: int, wrong: int, min_lift: float) -> Ro
 
 def _log_likelihood(wrong: Column, events: Column) -> Column:
     """Of ``wrong`` among ``events``, if each is wrong by the same chance."""
-    return sum(F.when(part > 0, part * F.log(F.try_divide(part, events))).otherwise(0) for part in (wrong, events - wrong))
+    parts = (wrong, events - wrong)
+    return sum(F.when(part > 0, part * F.log(F.try_divide(part, events))).otherwise(0) for part in parts)
 
 
 def _covered_by(rule: Row) -> Column:

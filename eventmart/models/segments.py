@@ -39,7 +39,7 @@ def user_segments(log: DataFrame, segments: int = 5) -> DataFrame:
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
     """Cluster the points, starting over from more candidates in the rare case that a cluster stays empty."""
     for attempt in range(_ATTEMPTS):
-        k_means = KMeans(k=clusters, weightCol="count", maxIter=100, tol=1e-3, initSteps=2 + 2 * attempt, seed=attempt)
+        k_means = KMeans(k=clusters, weightCol="count", maxIter=100, initSteps=2 + 2 * attempt, seed=attempt)
         model = k_means.fit(points)
         if all(model.summary.clusterSizes):
             break

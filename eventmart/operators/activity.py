@@ -4,28 +4,16 @@ Every count first reduces the events to distinct rows that include the user. Tha
 whichever day or platform dominates, and a busy user's rows collapse before they leave their task.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.conventions import DAY, SEGMENT, TIME, TIME_ZONE, USER
-from eventmart.functions.dates import (
-    calendar_month,
-    day_of_week,
-    local_hour,
-    local_instant,
-    seconds_between,
-    week_start,
-)
+from eventmart.functions.dates import calendar_month, day_of_week, local_hour, week_start
 from eventmart.operators.events import events_with_mentions
 from eventmart.operators.grouping import group_by_each
 
 ROLLING_SPANS = (1, 7, 28)
 
-# Local time on the following day at which a day's marts are built.
-DAILY_RUN_AT = timedelta(hours=7)
-
 
 def user_days(events: DataFrame) -> DataFrame:
     """The distinct pairs of a user and a day on which they were active."""
@@ -130,22 +118,3 @@ def platform_overlap(events: DataFrame) -> DataFrame:
         .fillna(0, ["shared_users"])
         .withColumn("jaccard", F.col("shared_users") / (F.col("users_a") + F.col("users_b") - F.col("shared_users")))
     )
-
-
-def late_arrival_report(events: DataFrame, tz: str = TIME_ZONE, run_at: timedelta = DAILY_RUN_AT) -> DataFrame:
-    """Per day and platform, the events and users that arrive too late for the next morning's run."""
-    is_late = F.col("received_at") >= local_instant(F.date_add(DAY, 1), tz, run_at)
-    per_user = events.groupBy(DAY, "platform", USER).agg(
-        F.count("*").alias("rows"),
-        F.count_if(is_late).alias("late"),
-        F.count_if(F.col("received_at") < F.col(TIME)).alias("early"),
-        F.max(seconds_between(TIME, "received_at")).alias("delay"),
-    )
-    return per_user.groupBy(DAY, "platform").agg(
-        F.sum("rows").alias("events"),
-        F.sum("late").alias("late_events"),
-        F.sum("early").alias("early_events"),
-        F.count(USER).alias("users"),
-        F.count(F.when(F.col("late") == F.col("rows"), F.col(USER))).alias("missed_users"),
-        F.max("delay").alias("max_delay_seconds"),
-    )

@@ -3,16 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.conventions import EVENT_ID_KEY, SESSION_ID_KEY
+from eventmart.conventions import EVENT_ID_KEY, SESSION_ID_KEY, TIME_ZONE
 from eventmart.functions import params
+from eventmart.functions.dates import local_date
 from eventmart.operators.events import with_version
+from eventmart.sources.scratch import materialize
 
 
 def id_position_audit(log: DataFrame) -> DataFrame:
     """Per app version, how often reading the two ids by position disagrees with reading them by key."""
     id_state = (
         F.when(params.first_param_event_id().isNotNull(), "id_first")
-        .when(params.last_int_param(EVENT_ID_KEY).isNotNull(), "id_elsewhere")
+        .when(params.int_param_position(EVENT_ID_KEY) > 0, "id_elsewhere")
         .otherwise("id_absent")
     )
     read = with_version(log).select(
@@ -20,7 +22,7 @@ def id_position_audit(log: DataFrame) -> DataFrame:
         "version",
         id_state.alias("id_state"),
         params.last_param_session_id().alias("positional"),
-        params.last_int_param(SESSION_ID_KEY).alias("keyed"),
+        params.keyed_session_id().alias("keyed"),
     )
     positional, keyed = F.col("positional"), F.col("keyed")
     return read.groupBy("platform", "version").agg(
@@ -73,6 +75,46 @@ def _sent_keys(log: DataFrame) -> DataFrame:
     )
 
 
+def param_drift(log: DataFrame, min_shift: float = 0.5, min_events: int = 10, tz: str = TIME_ZONE) -> DataFrame:
+    """The keys that an event type began or ceased to send, each with the arrival day on which that changed.
+
+    That day is the one that best splits the type's events into those that send the key and those that do
+    not. It is reported if both sides have ``min_events`` and their shares differ by ``min_shift`` or more.
+    """
+    # Days are those of arrival, because a wrong device clock would put new keys into the past.
+    shapes = log.select(params.first_param_event_id(), local_date("received_at", tz), params.param_keys())
+    shapes = shapes.toDF("event_id", "changed_on", "keys").dropna().groupBy("event_id", "changed_on", "keys").count()
+    sent = materialize(
+        shapes.withColumn("param_key", F.explode(F.array_distinct("keys")))
+        .dropna()
+        .groupBy("event_id", "param_key", "changed_on")
+        .agg(F.sum("count").alias("sending"))
+    )
+    days = sent.where(F.col("param_key") == EVENT_ID_KEY).select("event_id", "changed_on", sent.sending.alias("events"))
+    series = days.join(sent.select("event_id", "param_key").distinct(), "event_id")
+    series = series.join(sent, ["event_id", "param_key", "changed_on"], "left").fillna(0, ["sending"])
+
+    in_order = Window.partitionBy("event_id", "param_key").orderBy("changed_on")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = {name: F.sum(name).over(in_order) - F.col(name) for name in ("events", "sending")}
+    after = {name: F.sum(name).over(whole) - earlier for name, earlier in before.items()}
+    splits = series.select(
+        "event_id",
+        "param_key",
+        "changed_on",
+        before["events"].alias("events_before"),
+        after["events"].alias("events_after"),
+        F.try_divide(before["sending"], before["events"]).alias("share_before"),
+        F.try_divide(after["sending"], after["events"]).alias("share_after"),
+    )
+    shift = F.col("share_after") - F.col("share_before")
+    separation = shift * shift * F.col("events_before") * F.col("events_after")
+    best_first = Window.partitionBy("event_id", "param_key").orderBy(separation.desc_nulls_last(), "changed_on")
+    best = splits.withColumn("place", F.row_number().over(best_first)).where(F.col("place") == 1).drop("place")
+    marked = best.where((F.abs(shift) >= min_shift) & (F.least("events_before", "events_after") >= min_events))
+    return marked.withColumn("change", F.when(shift > 0, "added").otherwise("dropped"))
+
+
 def param_profile(log: DataFrame) -> DataFrame:
     """The types, ranges and exact variety of the values of every parameter of every event name."""
     flat = log.select("event_name", F.explode(params.PARAMS).alias("param")).where(F.col("param").isNotNull())

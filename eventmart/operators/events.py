@@ -84,20 +84,19 @@ def flatten_params(events: DataFrame) -> DataFrame:
 
 def session_mentions(events: DataFrame) -> DataFrame:
     """One row per session parameter, at any position, with its integer as ``session_id``."""
-    flat = events.withColumn("_param", F.explode_outer(params.keyed_ints()))
-    mentions = flat.where(F.col("_param.key") == SESSION_ID_KEY)
-    return mentions.withColumn("session_id", F.col("_param.int_value")).drop("_param")
+    return events_with_mentions(events).where("is_mention").drop("is_event", "is_mention")
 
 
-def events_with_mentions(events: DataFrame) -> DataFrame:
+def events_with_mentions(events: DataFrame, candidates: Column | None = None) -> DataFrame:
     """Rows from which one aggregation can count both the events and the sessions that they mention.
 
     ``is_event`` holds on exactly one row per event, and ``is_mention`` on one row per session parameter,
-    whose integer is ``session_id``. A well-formed event is a single row on which both hold.
+    whose integer is ``session_id``. A well-formed event is a single row on which both hold. A caller that
+    has already extracted the session ``candidates`` names them.
     """
-    sized = events.withColumn("_last", params.params_count() - 1)
-    flat = sized.select("*", F.posexplode_outer(params.keyed_ints()).alias("_position", "_param"))
-    is_event = F.col("_position").isNull() | (F.col("_position") == F.col("_last"))
+    listed = events.withColumn("_candidates", params.session_candidates() if candidates is None else candidates)
+    flat = listed.select("*", F.posexplode_outer("_candidates").alias("_position", "_param"))
+    is_event = F.zeroifnull("_position") == 0
     is_mention = F.col("_param.key").eqNullSafe(SESSION_ID_KEY)
     return flat.where(is_event | is_mention).select(
         *events.columns,
@@ -129,11 +128,10 @@ def repair_param_order(log: DataFrame) -> DataFrame:
 
     Nothing is added, dropped or altered. The added column ``moved`` tells whether the list changed.
     """
-    # Both positions count from 1, each from its own end of the list, and are 0 without such an element.
     located = log.withColumns(
         {
-            "_id_at": F.array_position(params.has_int_flags(EVENT_ID_KEY), True).cast("int"),
-            "_session_at": F.array_position(F.reverse(params.has_int_flags(SESSION_ID_KEY)), True).cast("int"),
+            "_id_at": params.int_param_position(EVENT_ID_KEY),
+            "_session_at": params.int_param_position(SESSION_ID_KEY, from_end=True),
         }
     )
     id_index = F.col("_id_at") - 1

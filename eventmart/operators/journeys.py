@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from eventmart.conventions import DAY, SESSION, TIME, TIME_ZONE
 from eventmart.functions.dates import local_date, micros_between, time_slot
 from eventmart.operators.graphs import propagate
-from eventmart.operators.joins import join_per_key
 from eventmart.operators.sessions import session_events
 from eventmart.operators.timeline import SLOT, with_neighbours
 from eventmart.sources.scratch import materialize
@@ -152,12 +151,11 @@ def frequent_event_sets(events: DataFrame, min_support: Fraction = Fraction(1, 1
     contents = materialize(session_events(events).select(*SESSION, "event_name").distinct())
     all_sessions = contents.select(*SESSION).distinct().count()
     is_frequent = F.col("sessions") >= ceil(min_support * all_sessions)
-    name_counts = contents.dropna().groupBy("event_name").agg(F.count("*").alias("sessions"))
-    item = F.struct(F.col("event_name").alias("name"), (F.col("sessions") / all_sessions).alias("support"))
+    names = materialize(contents.dropna().groupBy("event_name").agg(F.count("*").alias("sessions")).where(is_frequent))
     baskets = materialize(
-        join_per_key(contents, name_counts.where(is_frequent), ["event_name"])
+        contents.join(names, "event_name", "semi")
         .groupBy(*SESSION)
-        .agg(F.sort_array(F.collect_list(item)).alias("rest"))
+        .agg(F.sort_array(F.collect_list("event_name")).alias("rest"))
         .groupBy("rest")
         .count()
     )
@@ -166,20 +164,18 @@ def frequent_event_sets(events: DataFrame, min_support: Fraction = Fraction(1, 1
         picked = sets.select("*", F.posexplode("rest").alias("position", column))
         return picked.withColumn("rest", F.slice("rest", F.col("position") + 2, F.array_size("rest"))).drop("position")
 
-    def frequent(sets: DataFrame, *columns: str) -> DataFrame:
+    def frequent(sets: DataFrame, columns: Sequence[str]) -> DataFrame:
         return sets.groupBy(*columns).agg(F.sum("count").alias("sessions")).where(is_frequent)
 
-    with_two = extended(extended(baskets, "first"), "second")
-    pairs = frequent(with_two, "first", "second")
-    with_three = extended(join_per_key(with_two, pairs, ["first", "second"], "semi"), "third")
-    found = frequent(with_three, "first", "second", "third").unionByName(pairs, allowMissingColumns=True)
+    members = ["event_1", "event_2", "event_3"]
+    with_two = extended(extended(baskets, members[0]), members[1])
+    pairs = materialize(frequent(with_two, members[:2]))
+    triples = frequent(extended(with_two.join(pairs, members[:2], "semi"), members[2]), members)
+
     support = F.col("sessions") / all_sessions
-    by_chance = F.col("first.support") * F.col("second.support") * F.coalesce("third.support", F.lit(1.0))
-    return found.select(
-        F.col("first.name").alias("event_1"),
-        F.col("second.name").alias("event_2"),
-        F.col("third.name").alias("event_3"),
-        "sessions",
-        support.alias("support"),
-        (support / by_chance).alias("lift"),
-    )
+    found = triples.unionByName(pairs, allowMissingColumns=True).withColumns({"support": support, "lift": support})
+    for member in members:
+        alone = names.select(F.col("event_name").alias(member), support.alias("alone"))
+        found = found.join(alone, member, "left").withColumn("lift", F.col("lift") / F.coalesce("alone", F.lit(1.0)))
+        found = found.drop("alone")
+    return found.select(*members, "sessions", "support", "lift")

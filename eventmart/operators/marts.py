@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from eventmart import schemas
 from eventmart.conventions import DAY, SEGMENT, SESSION, TIME_ZONE, USER, VERSIONLESS_PLATFORM
 from eventmart.functions.dates import calendar_month, calendar_year, local_load_time, sunday_week
+from eventmart.functions.params import session_candidates
 from eventmart.operators.events import events_with_mentions
 from eventmart.operators.grouping import group_by_each
 from eventmart.operators.quality import CatalogRules, event_tallies, quality_figures
@@ -43,7 +44,9 @@ def event_facts(events: DataFrame, rules: CatalogRules) -> DataFrame:
         "pairs": F.col("pairs"),
         "wrong_pairs": F.col("wrong_pairs"),
     }
-    return events_with_mentions(rules.pair_with_catalog(events)).select(
+    # All that is needed of the lists is taken out below the join, or Spark would read their text values too.
+    paired = rules.pair_with_catalog(events.withColumn("candidates", session_candidates()))
+    return events_with_mentions(paired, F.col("candidates")).select(
         *_FACT_KEYS, *(F.when(F.col("is_event"), value).otherwise(0).alias(name) for name, value in measures.items())
     )
 
@@ -136,6 +139,29 @@ def _if_sessions(value: Column) -> Column:
     return F.when(F.col("daily_session_count").isNotNull(), value)
 
 
+def compare_marts(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Per day of either mart, whether the stored one is ``current``, ``outdated``, ``missing`` or ``orphaned``.
+
+    Rows are compared in all columns but the load stamp, and as often as they occur.
+    """
+    columns = [name for name in expected.columns if name != "loaded_at"]
+    is_stored = F.col("is_stored")
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(expected.withColumn("is_stored", F.lit(False)))
+    copies = both.groupBy(*columns).agg(F.count_if(is_stored).alias("stored"), F.count_if(~is_stored).alias("expected"))
+    status = (
+        F.when(F.bool_and(F.col("stored") == F.col("expected")), "current")
+        .when(F.sum("stored") == 0, "missing")
+        .when(F.sum("expected") == 0, "orphaned")
+        .otherwise("outdated")
+    )
+    sides = ("stored", "expected")
+    return copies.groupBy(DAY).agg(
+        status.alias("status"),
+        *(F.sum(side).alias(f"{side}_rows") for side in sides),
+        *(F.max(F.when(F.col(side) > 0, F.col("daily_active_user"))).alias(f"{side}_users") for side in sides),
+    )
+
+
 def segment_mart(facts: DataFrame) -> DataFrame:
     """The mart as its names suggest: one row per segment, events counted once, sessions week to date."""
     segments = facts.groupBy(*SEGMENT).agg(

@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.conventions import DAY, SESSION, SESSION_ID_KEY, TIME, TIME_ZONE, USER
+from eventmart.conventions import DAY, SESSION, TIME, TIME_ZONE, USER
 from eventmart.functions.dates import MICROSECOND, local_date, micros_between, seconds_between, shifted, time_slot
-from eventmart.functions.params import last_int_param
+from eventmart.functions.params import keyed_session_id
 from eventmart.operators.events import session_mentions
-from eventmart.operators.timeline import number_runs, with_running_total
+from eventmart.operators.timeline import SLOT, number_runs, with_running_total
 
 SESSION_GAP = timedelta(minutes=30)
 LENGTH_PERCENTILES = (50, 90, 99)
@@ -17,7 +17,7 @@ LENGTH_PERCENTILES = (50, 90, 99)
 
 def with_session_id(events: DataFrame) -> DataFrame:
     """The events that have a user, with ``session_id``: the last integer keyed as one, if any."""
-    return events.where(F.col(USER).isNotNull()).withColumn("session_id", last_int_param(SESSION_ID_KEY))
+    return events.where(F.col(USER).isNotNull()).withColumn("session_id", keyed_session_id())
 
 
 def session_events(events: DataFrame) -> DataFrame:
@@ -51,13 +51,13 @@ def session_summary(events: DataFrame) -> DataFrame:
 def session_length_stats(events: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
     """Per starting day, the mean and exact percentiles of session length, and the share of length 0.
 
-    A day's lengths are ranked in bands that are 1% wide, so no task sorts a whole day.
+    A day's lengths are ranked in bands that are 0.1% wide, so no task sorts a whole day.
     """
     micros, sessions = F.col("micros"), F.col("count")
     spans = session_spans(events).select(
         local_date("started_at", tz).alias(DAY), micros_between("started_at", "ended_at").alias("micros")
     )
-    band = F.floor(F.log1p(micros) * 100)
+    band = F.floor(F.log1p(micros) * 1000)
     ranked = with_running_total(spans.groupBy(DAY, "micros").count(), [DAY], "micros", band, "count")
 
     def percentile(percent: int) -> Column:
@@ -82,7 +82,7 @@ def peak_concurrent_sessions(events: DataFrame, tz: str = TIME_ZONE) -> DataFram
         .groupBy("at")
         .agg(F.sum("change").alias("net_change"), F.count_if(F.col("change") == 1).alias("starts"))
     )
-    swept = with_running_total(instants, [], "at", time_slot("at", timedelta(hours=1)), "net_change")
+    swept = with_running_total(instants, [], "at", time_slot("at", SLOT), "net_change")
     return (
         swept.where(F.col("starts") > 0)
         .groupBy(local_date("at", tz).alias(DAY))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.dates import MICROSECOND, micros_between, time_slot
 
-SLOT = timedelta(minutes=15)
+SLOT = timedelta(minutes=5)
 
 
 def with_neighbours(

@@ -11,11 +11,18 @@ from eventmart import schemas
 from eventmart.conventions import DAY, TIME_ZONE
 from eventmart.functions.dates import target_day
 from eventmart.operators.events import dated_events
-from eventmart.operators.marts import activity_facts, indicator_mart, mart_counts, segment_mart, user_indicator_mart
+from eventmart.operators.marts import (
+    activity_facts,
+    compare_marts,
+    indicator_mart,
+    mart_counts,
+    segment_mart,
+    user_indicator_mart,
+)
 from eventmart.operators.quality import CatalogRules
 from eventmart.sources.days import Days
-from eventmart.sources.readers import read_event_catalog, read_event_log
-from eventmart.sources.scratch import materialized
+from eventmart.sources.readers import read_event_catalog, read_event_log, read_source
+from eventmart.sources.scratch import materialize, materialized
 from eventmart.sources.tables import Table
 
 
@@ -88,6 +95,23 @@ def refresh_late_days(
     return table.read()
 
 
+def audit_indicator_mart(
+    spark: SparkSession,
+    log: str,
+    catalog: str,
+    mart: str,
+    first: date | None = None,
+    last: date | None = None,
+    *,
+    tz: str = TIME_ZONE,
+) -> DataFrame:
+    """Tell for each day whether the stored 15-column mart is what the log and the catalog give now."""
+    days = Days.between(first, last)
+    counts = mart_counts(_events(spark, log, days, tz), CatalogRules(read_event_catalog(spark, catalog)))
+    stored = read_source(spark, mart, schemas.INDICATOR_MART).where(days.include())
+    return compare_marts(stored, indicator_mart(materialize(counts), tz))
+
+
 def run_segment_mart(
     spark: SparkSession,
     log: str,

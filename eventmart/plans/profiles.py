@@ -3,23 +3,31 @@
 from pyspark.sql import DataFrame
 
 from eventmart.conventions import TIME_ZONE, USER
+from eventmart.functions.dates import local_date, week_start
 from eventmart.operators.events import dated_events
 from eventmart.operators.retention import merge_profiles, user_profiles
+from eventmart.sources.scratch import materialized
 from eventmart.sources.tables import Table
-from eventmart.sources.upserts import upsert_once
+from eventmart.sources.upserts import replacing, upsert_once
 
 
 def upsert_user_profiles(batch: DataFrame, batch_id: str, profiles: str, *, tz: str = TIME_ZONE) -> DataFrame:
     """Fold a batch of log rows into the ``profiles`` table, and return the table.
 
     Earlier batches are not read again and their order does not matter. Each ``batch_id`` counts once,
-    however often it is submitted.
+    however often it is submitted. Profiles are stored by ``last_week``, the week of their latest event,
+    and only the weeks that the batch's users leave or enter are rewritten.
     """
-    arrived = user_profiles(dated_events(batch, tz))
-    table = Table(batch.sparkSession, profiles, arrived.schema)
 
-    def merged_with(stored: DataFrame) -> DataFrame:
-        return merge_profiles(arrived.unionByName(stored.join(arrived, USER, "semi")))
+    def filed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("last_week", week_start(local_date("last_seen", tz)))
 
-    upsert_once(table, [USER], batch_id, merged_with)
+    with materialized(filed(user_profiles(dated_events(batch, tz)))) as arrived:
+
+        def changes(stored: DataFrame) -> DataFrame:
+            outdated = stored.join(arrived, USER, "semi")
+            return replacing(outdated, filed(merge_profiles(arrived.unionByName(outdated))))
+
+        table = Table(batch.sparkSession, profiles, arrived.schema, "last_week")
+        upsert_once(table, [USER], batch_id, changes)
     return table.read()

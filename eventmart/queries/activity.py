@@ -130,18 +130,3 @@ PLATFORM_OVERLAP_SQL = over_log("""
         len(list_intersect(a.ids, b.ids)) / len(list_distinct(a.ids || b.ids)) AS jaccard
     FROM audiences a JOIN audiences b ON a.month_start = b.month_start AND a.platform < b.platform
 """)
-
-
-def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many events and users the 07:00 run misses because they arrive late."""
-    return activity.late_arrival_report(events_in(spark, data_dir))
-
-
-LATE_ARRIVAL_REPORT_SQL = over_log("""
-    SELECT event_date, platform, count(*) AS events, count(*) FILTER (is_late) AS late_events,
-        count(*) FILTER (received_at < event_timestamp) AS early_events, count(DISTINCT user_pseudo_id) AS users,
-        users - count(DISTINCT user_pseudo_id) FILTER (NOT is_late) AS missed_users,
-        max(epoch_us(received_at) - epoch_us(event_timestamp)) / 1e6 AS max_delay_seconds
-    FROM (SELECT *, timezone('Asia/Seoul', received_at) >= event_date + INTERVAL 31 HOUR AS is_late FROM dated)
-    GROUP BY 1, 2
-""")

@@ -53,6 +53,32 @@ PARAM_NAME_AUDIT_SQL = over_log("""
 """)
 
 
+def param_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that event types began or ceased to send, and when, so that the catalog can follow."""
+    return audits.param_drift(log_in(spark, data_dir))
+
+
+PARAM_DRIFT_SQL = over_log("""
+    WITH daily AS (
+        SELECT event_id, key, timezone('Asia/Seoul', received_at)::DATE AS day, count(*) AS events,
+            count(*) FILTER (list_contains([p.key FOR p IN event_params], key)) AS sending
+        FROM logged JOIN (SELECT DISTINCT event_id, key FROM flat WHERE key IS NOT NULL) USING (event_id) GROUP BY ALL
+    ), splits AS (
+        SELECT event_id, key AS param_key, s.day AS changed_on,
+            (sum(d.events) FILTER (d.day < s.day))::BIGINT AS events_before,
+            (sum(d.events) FILTER (d.day >= s.day))::BIGINT AS events_after,
+            sum(d.sending) FILTER (d.day < s.day) / events_before AS share_before,
+            sum(d.sending) FILTER (d.day >= s.day) / events_after AS share_after,
+            share_after - share_before AS shift
+        FROM daily s JOIN daily d USING (event_id, key) GROUP BY 1, 2, 3
+    )
+    SELECT * EXCLUDE (shift), CASE WHEN shift > 0 THEN 'added' ELSE 'dropped' END AS change FROM splits
+    QUALIFY abs(shift) >= 0.5 AND least(events_before, events_after) >= 10 AND row_number() OVER (
+        PARTITION BY event_id, param_key ORDER BY shift * shift * events_before * events_after DESC, changed_on
+    ) = 1
+""")
+
+
 def param_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types, ranges and variety of the values of every parameter of every event name."""
     return audits.param_profile(log_in(spark, data_dir))

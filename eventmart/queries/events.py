@@ -143,7 +143,7 @@ def repair_param_order(spark: SparkSession, data_dir: str) -> DataFrame:
         "moved",
         _joined_keys(),
         params.first_param_event_id().alias(EVENT_ID_KEY),
-        params.last_int_param(SESSION_ID_KEY).alias(SESSION_ID_KEY),
+        params.keyed_session_id().alias(SESSION_ID_KEY),
     )
 
 
@@ -180,4 +180,5 @@ def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole histories of a stable tenth of the users, and list those users."""
     (table,) = scratch_tables(spark, "sampled_log")
     sample = curation.publish_user_sample(spark, DataFolder(spark, data_dir).log_source, table)
-    return sample.groupBy(USER).agg(F.count("*").alias("events"), F.count_distinct(local_date(TIME)).alias("active_days"))
+    active_days = F.count_distinct(local_date(TIME))
+    return sample.groupBy(USER).agg(F.count("*").alias("events"), active_days.alias("active_days"))

@@ -65,10 +65,9 @@ def merge_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     before = materialize(stored.groupBy(DAY).agg(F.count("*").alias("rows_before")))
     ingest.merge_event_lines(folder.lines(), log, quarantine)
     after = spark.table(log).groupBy(DAY).agg(F.count("*").alias("rows_after"))
-    rows_before = F.zeroifnull("rows_before")
-    return after.join(before, after[DAY].eqNullSafe(before[DAY]), "left").select(
-        after[DAY], rows_before.alias("rows_before"), (F.col("rows_after") - rows_before).alias("rows_added"), "rows_after"
-    )
+    days = after.join(before, after[DAY].eqNullSafe(before[DAY]), "left").drop(before[DAY]).fillna(0, ["rows_before"])
+    added = F.col("rows_after") - F.col("rows_before")
+    return days.select(DAY, "rows_before", added.alias("rows_added"), "rows_after")
 
 
 MERGE_EVENT_LINES_SQL = f"""

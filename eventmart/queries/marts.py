@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventmart.conventions import DAY
 from eventmart.functions.dates import local_midnight
 from eventmart.operators import marts
-from eventmart.operators.activity import DAILY_RUN_AT
+from eventmart.operators.arrivals import DAILY_RUN_AT
 from eventmart.plans import marts as jobs
 from eventmart.plans.daily import run_daily
 from eventmart.queries.activity import ACTIVE_USERS_SQL, active_users
@@ -20,6 +20,9 @@ from eventmart.queries.session_counts import SESSION_COUNTS_SQL, WEEKLY_SESSION_
 from eventmart.sources.readers import DataFolder
 from eventmart.sources.scratch import materialize
 
+# The moment of the daily run for the default day.
+DEFAULT_RUN = local_midnight(DEFAULT_DAY + timedelta(1)) + DAILY_RUN_AT
+
 
 def users_with_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's users with its quality figures, web rows repeated per web version as in the marts."""
@@ -115,9 +118,7 @@ def _day_totals(mart: DataFrame) -> DataFrame:
     )
 
 
-def indicator_mart_late_refresh(
-    spark: SparkSession, data_dir: str, last_run: datetime = local_midnight(DEFAULT_DAY + timedelta(1)) + DAILY_RUN_AT
-) -> DataFrame:
+def indicator_mart_late_refresh(spark: SparkSession, data_dir: str, last_run: datetime = DEFAULT_RUN) -> DataFrame:
     """What the rows received since ``last_run`` change in a mart that was built at that moment."""
     folder, (mart,) = DataFolder(spark, data_dir), scratch_tables(spark, "daily_indicator_mart")
     tables = (folder.log_source, folder.catalog_source, mart)
@@ -133,8 +134,8 @@ def indicator_mart_late_refresh(
     )
 
 
-INDICATOR_MART_LATE_REFRESH_SQL = over_log("""
-    WITH arrivals AS (SELECT *, received_at >= TIMESTAMPTZ '2024-01-16 07:00:00+09' AS is_later FROM dated),
+INDICATOR_MART_LATE_REFRESH_SQL = over_log(f"""
+    WITH arrivals AS (SELECT *, received_at >= TIMESTAMPTZ '{DEFAULT_RUN}' AS is_later FROM dated),
     states AS (
         SELECT event_date, is_final, bool_or(is_later) AS refreshed, count(DISTINCT user_pseudo_id) AS users,
             count(DISTINCT (platform, version)) FILTER (platform = 'Web') AS web,

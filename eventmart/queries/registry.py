@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.queries import (
     activity,
+    arrivals,
     audits,
     catalog,
     estimates,
@@ -34,6 +35,7 @@ _MODULES = (
     quality,
     audits,
     catalog,
+    arrivals,
     ingest,
     events,
     fields,

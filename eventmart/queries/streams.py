@@ -25,7 +25,8 @@ def _read_back(spark: SparkSession, table: str) -> DataFrame:
 def stream_indicator_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15-column mart as the event stream leaves it, which equals a backfill."""
     (mart,), catalog = scratch_tables(spark, "daily_indicator_mart"), DataFolder(spark, data_dir).catalog()
-    marts.stream_indicator_mart(_log_stream(spark, data_dir), catalog, mart, scratch_folder(spark).uri).awaitTermination()
+    query = marts.stream_indicator_mart(_log_stream(spark, data_dir), catalog, mart, scratch_folder(spark).uri)
+    query.awaitTermination()
     return _read_back(spark, mart).select(*schemas.INDICATOR_MART.names)
 
 

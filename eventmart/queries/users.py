@@ -20,9 +20,13 @@ def user_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USER_GROWTH_ACCOUNTING_SQL = over_log("""
-    WITH weeks AS (SELECT DISTINCT user_pseudo_id, event_date - dayofweek(event_date)::INT AS week_start FROM user_days),
-    present AS (SELECT *, week_start = min(week_start) OVER (PARTITION BY user_pseudo_id) AS is_new FROM weeks),
-    due AS (SELECT user_pseudo_id, week_start + 7 AS week_start, true AS was_here FROM weeks)
+    WITH weeks AS (
+        SELECT DISTINCT user_pseudo_id, event_date - dayofweek(event_date)::INT AS week_start FROM user_days
+    ), present AS (
+        SELECT *, week_start = min(week_start) OVER (PARTITION BY user_pseudo_id) AS is_new FROM weeks
+    ), due AS (
+        SELECT user_pseudo_id, week_start + 7 AS week_start, true AS was_here FROM weeks
+    )
     SELECT week_start, count(is_new) AS active_users, count(*) FILTER (is_new) AS new_users,
         count(is_new) FILTER (was_here) AS retained_users,
         count(*) FILTER (NOT is_new AND was_here IS NULL) AS returned_users,
@@ -57,7 +61,7 @@ def user_profile_upsert(
         batch = log if start is None else log.where(F.col("received_at") >= local_midnight(start))
         batch = batch if end is None else batch.where(F.col("received_at") < local_midnight(end))
         profiles = upsert_user_profiles(batch, f"from-{start or 'the-start'}", table)
-    return profiles.drop("last_platform_at", "active_dates")
+    return profiles.drop("last_platform_at", "active_dates", "last_week")
 
 
 USER_PROFILE_UPSERT_SQL = over_log("""

@@ -1,6 +1,6 @@
 """Spark session set-up."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -19,20 +19,27 @@ RECOMMENDED_SETTINGS = {
 def build_session(builder: SparkSession.Builder | None = None) -> SparkSession:
     """A session without the web UI that has the recommended settings, wherever none were chosen."""
     spark = (builder or SparkSession.builder.appName("eventmart")).config("spark.ui.enabled", "false").getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_missing(spark, RECOMMENDED_SETTINGS)
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a session setting during a block, unless the session's owner has chosen a value."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings during a block, except those for which the session's owner has chosen a value."""
+    applied = _set_missing(spark, settings)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in applied:
+            spark.conf.unset(key)
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing

@@ -33,6 +33,17 @@ class StoragePath:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
+    def first_data_file(self) -> str | None:
+        """The relative path of some file below this folder, leaving out the names that Spark hides."""
+        for name in self.children():
+            if not name.startswith(("_", ".")):
+                child = self / name
+                if self._file_system.getFileStatus(child._path).isFile():
+                    return name
+                if below := child.first_data_file():
+                    return f"{name}/{below}"
+        return None
+
 
 class TemporaryFolder(StoragePath):
     """A folder that this object creates under ``parent``. It is removed when the application ends."""

@@ -11,6 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventmart.session import is_single_machine
 from eventmart.sources.files import TemporaryFolder
 from eventmart.sources.tables import create_database
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every machine of the cluster can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="eventmart-"))
     return context.getCheckpointDir()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventmart.session import default_setting
+from eventmart.session import default_settings
 from eventmart.sources.days import Days
 from eventmart.sources.files import StoragePath
 
@@ -37,9 +37,9 @@ class Table:
     Opening a table creates it, or checks that it fits ``schema``, so a job is refused before it has
     removed anything. A job that overwrites the whole table may ask to ``redefine`` it instead.
 
-    A new table lies in its database's folder and takes over the files that are already there, which
-    lets a session without a lasting metastore carry on from an earlier one. A table must have one
-    writer at a time.
+    A new table lies in its database's folder and takes over the files that are already there, if they
+    fit. That lets a session without a lasting metastore carry on from an earlier one. A table must have
+    one writer at a time.
     """
 
     def __init__(
@@ -55,14 +55,19 @@ class Table:
         self.name = name
         self.schema = schema
         self.day_column = day_column
-        if not spark.catalog.tableExists(name):
-            self._create(self._default_location())
-        elif mismatch := self._mismatch():
-            if not redefine:
-                raise TableMismatchError(f"{name} {mismatch}.")
-            location = self.location
-            self._run("DROP TABLE IDENTIFIER(:table)")
-            self._create(location)
+        if spark.catalog.tableExists(name):
+            description = json.loads(self._run("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON").first()[0])
+            self.location = description.get("location")
+            mismatch = self._mismatch_of_table(description)
+            if mismatch and redefine:
+                self._run("DROP TABLE IDENTIFIER(:table)")
+                self._create()
+            else:
+                self._refuse_if(mismatch)
+        else:
+            self.location = self._default_location()
+            self._refuse_if(self._mismatch_of_files())
+            self._create()
 
     @classmethod
     def holding(cls, rows: DataFrame, name: str, day_column: str | None = None) -> Table:
@@ -71,10 +76,6 @@ class Table:
         table.overwrite(rows)
         return table
 
-    @property
-    def location(self) -> str:
-        return self._description()["location"]
-
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows that are stored now, with the columns in their declared order."""
         self.spark.catalog.refreshTable(self.name)
@@ -138,7 +139,7 @@ class Table:
         if overwrite:
             target = f"OVERWRITE IDENTIFIER(:table) WITH ('partitionOverwriteMode' = '{overwrite}')"
         # Spark's default timestamp encoding has no statistics, so readers could not skip by time.
-        with default_setting(self.spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        with default_settings(self.spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
             self._run(f"INSERT {target} BY NAME TABLE {{rows}}", rows=rows.select(*self.schema.names))
 
     def _default_location(self) -> str:
@@ -146,29 +147,40 @@ class Table:
         folder = self.spark.catalog.getDatabase(database or self.spark.catalog.currentDatabase()).locationUri
         return f"{unquote(folder)}/{table}"
 
-    def _create(self, location: str) -> None:
-        had_files = StoragePath(self.spark, location).exists()
+    def _create(self) -> None:
+        had_folder = StoragePath(self.spark, self.location).exists()
         columns = self.schema.toNullable().toDDL().replace("{", "{{").replace("}", "}}")
-        layout = f"PARTITIONED BY ({self.day_column})" if self.day_column else ""
-        self._run(f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet {layout} LOCATION {{at}}", at=location)
-        if had_files and self.day_column:
+        layout = f"USING parquet PARTITIONED BY ({self.day_column})" if self.day_column else "USING parquet"
+        self._run(f"CREATE TABLE IDENTIFIER(:table) ({columns}) {layout} LOCATION {{folder}}", folder=self.location)
+        if had_folder and self.day_column:
             self.spark.catalog.recoverPartitions(self.name)
 
-    def _mismatch(self) -> str | None:
-        wanted = {field.name: field.dataType.simpleString() for field in self.schema}
-        found = dict(self.spark.table(self.name).dtypes)
-        if found != wanted:
-            return f"has the columns {found}, but the job writes {wanted}"
-        description = self._description()
-        partitioning = [self.day_column] if self.day_column else []
+    def _mismatch_of_table(self, description: dict) -> str | None:
         if description.get("provider", "").lower() != "parquet":
             return "is not a Parquet data source table"
-        if description.get("partition_columns", []) != partitioning:
-            return f"is not partitioned by exactly {partitioning}"
+        return self._mismatch(self.spark.table(self.name).dtypes, description.get("partition_columns", []))
+
+    def _mismatch_of_files(self) -> str | None:
+        sample = StoragePath(self.spark, self.location).first_data_file()
+        if sample is None:
+            return None
+        if not sample.endswith(".parquet"):
+            return f"holds {sample}, which is not a Parquet file"
+        partitioning = [folder.partition("=")[0] for folder in sample.split("/")[:-1]]
+        columns = self.spark.read.parquet(f"{self.location}/{sample}").dtypes
+        return self._mismatch([*columns, *((name, "date") for name in partitioning)], partitioning)
+
+    def _mismatch(self, columns: list[tuple[str, str]], partitioning: list[str]) -> str | None:
+        wanted = {field.name: field.dataType.simpleString() for field in self.schema}
+        if dict(columns) != wanted:
+            return f"has the columns {dict(columns)}, but the job writes {wanted}"
+        if partitioning != ([self.day_column] if self.day_column else []):
+            return f"is partitioned by {partitioning}, but the job partitions by {self.day_column or 'nothing'}"
         return None
 
-    def _description(self) -> dict:
-        return json.loads(self._run("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON").first()[0])
+    def _refuse_if(self, mismatch: str | None) -> None:
+        if mismatch:
+            raise TableMismatchError(f"{self.name} at {self.location} {mismatch}.")
 
     def _run(self, statement: str, **values: str | DataFrame) -> DataFrame:
         return self.spark.sql(statement, {"table": self.name}, **values)

@@ -16,7 +16,6 @@ from eventmart.operators.joins import without_matches
 from eventmart.schemas import record
 from eventmart.sources.days import Days
 from eventmart.sources.files import StoragePath
-from eventmart.sources.scratch import materialized
 from eventmart.sources.tables import Table
 
 IS_DELETED = "is_deleted"
@@ -37,15 +36,10 @@ def upsert_once(table: Table, keys: Sequence[str], batch_id: str, changes: Calla
     if journal.has_applied(label):
         return False
 
-    stored = table.read()
-    changed = changes(stored)
+    changed = changes(table.read())
     if IS_DELETED not in changed.columns:
         changed = changed.withColumn(IS_DELETED, F.lit(False))
-    with materialized(changed.select(*table.schema.names, IS_DELETED)) as changed:
-        if table.day_column:
-            stored = stored.where(Days.found_in(changed, table.day_column).include(table.day_column))
-        kept = without_matches(stored, changed, keys).withColumn(IS_DELETED, F.lit(False))
-        journal.stage(label, kept.unionByName(changed))
+    journal.stage(label, changed, keys)
     journal.publish()
     return True
 
@@ -67,8 +61,14 @@ class _Journal:
     def has_applied(self, label: str) -> bool:
         return self._receipt(label).exists()
 
-    def stage(self, label: str, rows: DataFrame) -> None:
-        rows.write.parquet(self._staged.uri, mode="overwrite")
+    def stage(self, label: str, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Write the changes, then the stored rows that share their days and stay, and mark both as complete."""
+        table = self._table
+        changes.select(*table.schema.names, IS_DELETED).write.parquet(self._staged.uri, mode="overwrite")
+        changes = self._read_staged()
+        stored = table.read(Days.found_in(changes, table.day_column) if table.day_column else None)
+        kept = without_matches(stored, changes, keys).withColumn(IS_DELETED, F.lit(False))
+        kept.write.parquet(self._staged.uri, mode="append")
         (self._staged / f"{_COMPLETE}{label}").touch()
 
     def publish(self) -> None:
@@ -76,8 +76,7 @@ class _Journal:
         labels = [name.removeprefix(_COMPLETE) for name in self._staged.children() if name.startswith(_COMPLETE)]
         if not labels or self.has_applied(labels[0]):
             return
-        table = self._table
-        staged = table.spark.read.schema(record(table.schema, **{IS_DELETED: BooleanType()})).parquet(self._staged.uri)
+        table, staged = self._table, self._read_staged()
         rows = staged.where(~F.col(IS_DELETED))
         if table.day_column:
             table.replace_days(rows, Days.found_in(staged, table.day_column))
@@ -85,5 +84,9 @@ class _Journal:
             table.overwrite(rows)
         self._receipt(labels[0]).touch()
 
+    def _read_staged(self) -> DataFrame:
+        schema = record(self._table.schema, **{IS_DELETED: BooleanType()})
+        return self._table.spark.read.schema(schema).parquet(self._staged.uri)
+
     def _receipt(self, label: str) -> StoragePath:
         return self._applied / f"batch_{label}"

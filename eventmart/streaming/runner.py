@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from eventmart.session import default_setting
+from eventmart.session import default_settings, is_single_machine
 from eventmart.sources.scratch import materialized
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,5 +37,8 @@ def start_batches(
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # No event is too late, so state never expires and has to live on disk instead of the heap.
-    with default_setting(spark, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
+    settings = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if is_single_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         return writer.start()

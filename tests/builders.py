@@ -118,4 +118,4 @@ def tuples(rows: DataFrame) -> Counter:
 
 
 def _plain(row: dict) -> dict:
-    return {name: micros(value) if isinstance(value, datetime) and value.tzinfo else value for name, value in row.items()}
+    return {name: micros(value) if getattr(value, "tzinfo", None) else value for name, value in row.items()}

@@ -66,8 +66,11 @@ def _param(random: Random) -> dict | None:
 def _event(random: Random) -> dict:
     at = _instant(random)
     params = [_param(random) for _ in range(random.choice([0, 1, 1, 1, 2, 4]))]
+    identifier = random.randrange(1, 9)
+    if identifier == 8:
+        params.append(param("old_key" if at.year < 2024 else "new_key", "x"))
     if random.random() < 0.9:
-        params.insert(0, event_id(random.randrange(1, 9)))
+        params.insert(0, event_id(identifier))
     if random.random() < 0.8:
         params.append(session(random.choice([0, at.toordinal(), at.toordinal()])))
     if random.random() < 0.1:
@@ -128,6 +131,6 @@ def _line(random: Random, number: int, logged: dict) -> dict:
         *[{"event_timestamp": 1_706_713_200_000_000, **dict.fromkeys(list(logged)[1:-1])}] * 2,
     ]
     text = json.dumps({**document, **random.choice(changes)}, ensure_ascii=random.random() < 0.5)
-    damaged = random.choice([None, "", " ", "null", "42", "{}", f"[{text}]", text[:-1], text[:40], text + text, text + "}"])
-    payload = random.choices([text, f" {text}\n", damaged], [8, 1, 2])[0]
+    damaged = [None, "", " ", "null", "42", "{}", f"[{text}]", text[:-1], text[:40], text + text, text + "}"]
+    payload = random.choices([text, f" {text}\n", random.choice(damaged)], [8, 1, 2])[0]
     return {"line_id": number, "received_at": seoul("2024-02-01") + timedelta(minutes=7 * number), "payload": payload}

@@ -22,16 +22,23 @@ def test_every_command_explains_itself(command, capsys):
     assert "--" in capsys.readouterr().out
 
 
-def test_daily_run(spark, run, messy_dir):
+def test_daily_run_and_its_audit(spark, run, messy_dir):
     folder = DataFolder(spark, messy_dir)
-    run("daily", "--run-date", "2024-01-15", "--log", folder.log_source, "--catalog", folder.catalog_source)
+    inputs = ("--log", folder.log_source, "--catalog", folder.catalog_source)
+    run("daily", "--run-date", "2024-01-15", *inputs)
     mart = spark.table("daily_indicator_mart").select(*INDICATOR_MART.names)
     assert_matches_sql(mart, DAILY_INDICATOR_MART_SQL, messy_dir)
 
+    audit = ("audit-mart", *inputs, "--mart", "daily_indicator_mart", "--last", "2024-01-15", "--first")
+    run(*audit, "2024-01-15")
+    with pytest.raises(SystemExit, match="2 days"):
+        run(*audit, "2024-01-13")
+
 
 def test_stream_over_a_stored_log_runs_until_it_has_caught_up(spark, run, messy_dir, tmp_path):
     run("store-log", "--log", DataFolder(spark, messy_dir).log_source, "--target", "log")
-    run("stream-new-users", "--log", "log", "--firsts", "firsts", "--new-users", "counts", "--checkpoint", str(tmp_path))
+    tables = ("--log", "log", "--firsts", "firsts", "--new-users", "counts")
+    run("stream-new-users", *tables, "--checkpoint", str(tmp_path))
     assert_matches_sql(spark.table("counts"), STREAM_NEW_USERS_SQL, messy_dir)
 
 

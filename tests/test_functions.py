@@ -77,10 +77,11 @@ def test_ids_by_position_and_by_key(spark):
     read = frame(spark, [event(None, params=listed) for listed, _ in cases]).select(
         params.first_param_event_id(),
         params.last_param_session_id(),
-        params.last_int_param("ga_session_id"),
+        params.keyed_session_id(),
         params.params_count(),
+        params.last_int_param("ga_session_id"),
     )
-    assert read.collect() == [expected for _, expected in cases]
+    assert read.collect() == [(*expected, expected[2]) for _, expected in cases]
 
 
 def test_value_as_text_prefers_the_string_even_if_empty(spark):

@@ -9,7 +9,8 @@ from eventmart import schemas
 from eventmart.operators.quality import CatalogRules, log_quality
 from eventmart.plans import marts
 from eventmart.plans.ingest import store_log_by_day
-from eventmart.sources.tables import TableMismatchError
+from eventmart.sources.days import Days
+from eventmart.sources.tables import Table, TableMismatchError
 from tests.builders import (
     PAGE,
     SEOUL,
@@ -150,6 +151,20 @@ def test_late_refresh_rebuilds_only_the_days_of_late_rows(spark, database, input
     assert rewritten == {SUNDAY, TUESDAY}
 
 
+def test_audit_finds_missing_doubled_and_orphaned_days(spark, database, inputs):
+    mart = Table(spark, f"{database}.mart", schemas.INDICATOR_MART, "event_date")
+    marts.backfill_indicator_mart(spark, *inputs(), mart.name)
+    mart.delete_day(MONDAY)
+    mart.append_rows(mart.read(Days.one(TUESDAY)))
+    audit = marts.audit_indicator_mart(spark, *inputs(LOG[1:]), mart.name)
+    assert sorted(audit.collect()) == [
+        (SATURDAY, "orphaned", 1, 0, 1, None),
+        (SUNDAY, "current", 8, 8, 6, 6),
+        (MONDAY, "missing", 0, 1, None, 1),
+        (TUESDAY, "outdated", 2, 1, 1, 1),
+    ]
+
+
 def test_segment_mart_for_one_day_still_counts_its_whole_week(spark, database, inputs):
     sources, mart = inputs(), f"{database}.mart"
     tuesday = marts.run_segment_mart(spark, *sources, mart, TUESDAY, TUESDAY)

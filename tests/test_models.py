@@ -53,12 +53,16 @@ def test_churn_score_beats_idle_days_and_any_constant_on_later_outcomes(spark, l
     assert dict(without_future.select("user_pseudo_id", "score").collect()) == users.score.to_dict()
 
 
-def test_churn_score_exists_without_anything_to_learn_from(spark, messy_dir):
+def test_churn_score_exists_without_anything_to_learn_from(spark):
     log = [event(seoul("2024-01-17 23:59:59"), "recent"), event(seoul("2024-01-10 00:00"), ""), event(None, "never")]
     scores = dict(churn_scores(events_frame(spark, log), date(2024, 1, 18)).select("user_pseudo_id", "score").collect())
     assert scores.keys() == {"recent", ""}
     assert 0 < scores["recent"] < scores[""] < 1
-    assert_matches_sql(reports.churn_scores(spark, messy_dir).where("score BETWEEN 0 AND 1").drop("score"), CHURN_FACTS_SQL, messy_dir)
+
+
+def test_every_recent_user_of_a_messy_log_gets_a_score(spark, messy_dir):
+    scored = reports.churn_scores(spark, messy_dir).where("score BETWEEN 0 AND 1")
+    assert_matches_sql(scored.drop("score"), CHURN_FACTS_SQL, messy_dir)
 
 
 def assert_is_k_means(users: pd.DataFrame) -> None:
@@ -71,7 +75,7 @@ def assert_is_k_means(users: pd.DataFrame) -> None:
 
 def test_segments_are_a_k_means_clustering_of_the_exact_shares(spark, large_dir):
     rows = reports.user_segments(spark, large_dir)
-    shares = ", ".join(f"count(*) FILTER (event_name = '{name}') / count(*) AS {share}" for share, name in SHARES.items())
+    shares = ", ".join(f"count(*) FILTER (event_name = '{SHARES[share]}') / count(*) AS {share}" for share in SHARES)
     statement = f"SELECT user_pseudo_id, {shares} FROM user_event_log WHERE user_pseudo_id IS NOT NULL GROUP BY 1"
     assert_matches_sql(rows.drop("segment"), statement, large_dir)
     assert_is_k_means(rows.toPandas())

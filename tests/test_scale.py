@@ -92,7 +92,7 @@ def test_top_users_are_cut_before_the_shuffle(spark, small_dir, executed_plan):
 
 
 @pytest.mark.parametrize("name", ["log_quality", "log_quality_as_of"])
-def test_catalog_too_large_to_broadcast_is_joined_with_salt(spark, messy_dir, settings, executed_plan, monkeypatch, name):
+def test_large_catalog_is_joined_with_salt(spark, messy_dir, settings, executed_plan, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = REPORTS[name].run(spark, messy_dir)

@@ -42,7 +42,8 @@ def test_active_users_and_sessions(spark, data_dir):
             FROM dated GROUP BY ALL
         ) d GROUP BY 1, 2, 3
     """)
-    true, estimated = exact(statement, data_dir, 3), by_key(estimates.approx_active_users(spark, data_dir).collect(), 3)
+    true = exact(statement, data_dir, 3)
+    estimated = by_key(estimates.approx_active_users(spark, data_dir).collect(), 3)
     assert_close(estimated, true)
     assert all(estimated[key][0] == true[key][0] for key in true)
     assert len({(key[0], values[1]) for key, values in estimated.items()}) == len({key[0] for key in true})
@@ -64,7 +65,8 @@ def test_delay_quantiles_are_delays_near_the_right_rank(spark, data_dir):
             list_sort(list((epoch_us(received_at) - epoch_us(event_timestamp)) / 1e6)) AS delays
         FROM dated GROUP BY ALL
     """)
-    true, estimated = exact(statement, data_dir, 2), by_key(estimates.approx_delay_quantiles(spark, data_dir).collect(), 2)
+    true = exact(statement, data_dir, 2)
+    estimated = by_key(estimates.approx_delay_quantiles(spark, data_dir).collect(), 2)
     assert estimated.keys() == true.keys()
     for key, (delays,) in true.items():
         events, *quantiles = estimated[key]

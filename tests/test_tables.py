@@ -107,6 +107,17 @@ def test_table_is_taken_over_from_its_files_without_deleted_days(spark, tmp_path
     assert [folder.name for folder in tmp_path.iterdir()] == ["it's a 100% odd folder"]
 
 
+def test_folder_with_other_contents_is_not_taken_over(spark, tmp_path, rows):
+    create_database(spark, "crowded", str(tmp_path))
+    rows(*STORED).write.parquet(str(tmp_path / "unpartitioned"))
+    rows(*STORED).drop("name").write.partitionBy("day").parquet(str(tmp_path / "narrower"))
+    rows(*STORED).write.json(str(tmp_path / "documents"))
+    for name in ("unpartitioned", "narrower", "documents"):
+        with pytest.raises(TableMismatchError):
+            Table(spark, f"crowded.{name}", SCHEMA, "day")
+        assert not spark.catalog.tableExists(f"crowded.{name}")
+
+
 def test_timestamps_are_stored_with_statistics_and_the_session_is_left_as_it_was(spark, database):
     table = Table.holding(frame(spark, [event(utc("2024-01-01 00:00"))]), f"{database}.log")
     metadata = pq.read_metadata(local_path(table.read().inputFiles()[0]))
@@ -116,7 +127,8 @@ def test_timestamps_are_stored_with_statistics_and_the_session_is_left_as_it_was
 
 def test_named_log_is_read_with_its_declared_schema(spark):
     log = frame(spark, [event(utc("2024-01-01 00:00"))])
-    log.withColumns({"extra": F.lit(1), "app_info": F.col("app_info").withField("store", F.lit("x"))}).createTempView("wider")
+    extras = {"extra": F.lit(1), "app_info": F.col("app_info").withField("store", F.lit("x"))}
+    log.withColumns(extras).createTempView("wider")
     assert read_event_log(spark, "wider").schema.simpleString() == schemas.EVENT_LOG.simpleString()
     log.drop("platform").createTempView("narrower")
     with pytest.raises(AnalysisException):
