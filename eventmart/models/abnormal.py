@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventmart.conventions import TIME, TIME_ZONE, USER
 from eventmart.functions.dates import local_date, seconds_between, time_slot
-from eventmart.operators.timeline import with_neighbours
+from eventmart.operators.timeline import Timeline
 from eventmart.sources.scratch import materialize
 
 # Each signal's two counts: how often it showed, and how often it could have.
@@ -30,7 +30,7 @@ MIN_SPREAD = 0.05
 
 
 def abnormal_users(events: DataFrame, threshold: float = 6.0, tz: str = TIME_ZONE) -> DataFrame:
-    """One row per user with the rate of each signal, a ``score``, and ``is_abnormal`` above ``threshold``.
+    """One row per user with each signal's rate, a ``score``, and ``is_abnormal`` above ``threshold``.
 
     The score is the distance from the typical user in robust standard deviations, counting only the
     signals that are higher than typical. ``main_signal`` names the strongest one of an abnormal id.
@@ -46,7 +46,7 @@ def abnormal_users(events: DataFrame, threshold: float = 6.0, tz: str = TIME_ZON
     strongest = F.greatest(*(F.struct(value.alias("by"), F.lit(name).alias("name")) for name, value in excess.items()))
     return counts.select(
         USER,
-        "events",
+        "instants",
         *(rate.alias(name) for name, rate in rates.items()),
         score.alias("score"),
         (score > threshold).alias("is_abnormal"),
@@ -66,20 +66,13 @@ def _excess(level: Column, median: float, one_deviation_up: float) -> Column:
 
 def _behaviour(events: DataFrame, tz: str) -> DataFrame:
     """The counts behind the signals, from each user's distinct instants in time order."""
-    instants = (
-        events.where(F.col(USER).isNotNull())
-        .groupBy(USER, TIME)
-        .agg(
-            F.count("*").alias("events"),
-            F.min(F.xxhash64("event_name")).alias("name"),
-            F.min(F.xxhash64("platform", "version")).alias("device"),
-        )
+    traces = events.where(F.col(USER).isNotNull()).select(
+        USER, TIME, F.xxhash64("event_name").alias("name"), F.xxhash64("platform", "version").alias("device")
     )
-    placed = with_neighbours(instants, [USER], [TIME], [TIME, "device"], {"before": -1, "after": 1})
+    placed = Timeline(events).with_neighbours(traces, [USER], [TIME], [TIME, "device"], before=-1, after=1)
     previous, hour = F.col(f"before.{TIME}"), timedelta(hours=1)
     gap, next_gap = seconds_between(previous, TIME), seconds_between(TIME, f"after.{TIME}")
     tallies = {
-        "events": F.sum("events"),
         "instants": F.count("*"),
         "gaps": F.count(gap),
         "device_switches": F.count_if(F.col("device") != F.col("before.device")),

@@ -6,20 +6,16 @@ from pyspark.sql import functions as F
 from eventmart.conventions import DAY, TIME, USER
 from eventmart.operators.graphs import connected_components
 from eventmart.operators.joins import join_per_key
-from eventmart.operators.timeline import as_of_join
+from eventmart.operators.timeline import Timeline
 from eventmart.sources.scratch import materialize
 
 
 def daily_active_accounts(events: DataFrame, logins: DataFrame) -> DataFrame:
     """Active users and accounts per day. An event belongs to the account last signed in where it happened."""
-    sign_ins = (
-        logins.where(F.col(USER).isNotNull())
-        .groupBy(USER, F.col("logged_in_at").alias(TIME))
-        .agg(F.max_by("account_id", "login_id").alias("account_id"))
-    )
-    instants = events.groupBy(DAY, USER, TIME).count()
-    attributed = as_of_join(instants, sign_ins, [USER], TIME, "account_id")
-    per_account = attributed.groupBy(DAY, USER, "account_id").agg(F.sum("count").alias("rows"))
+    sign_ins = logins.dropna(subset=[USER]).select(USER, F.col("logged_in_at").alias(TIME), "login_id", "account_id")
+    timeline = Timeline(events.select(TIME).union(sign_ins.select(TIME)))
+    matched = timeline.count_as_of(events.select(USER, TIME, DAY), sign_ins, [USER], by=[DAY])
+    per_account = matched.groupBy(DAY, USER, "latest.account_id").agg(F.sum("count").alias("rows"))
     return per_account.groupBy(DAY).agg(
         F.sum("rows").alias("events"),
         F.sum(F.when(F.col("account_id").isNull(), F.col("rows")).otherwise(0)).alias("anonymous_events"),

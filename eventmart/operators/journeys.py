@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from fractions import Fraction
 from math import ceil, log
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.conventions import DAY, SESSION, TIME, TIME_ZONE
-from eventmart.functions.dates import local_date, micros_between, time_slot
+from eventmart.functions.dates import local_date, micros_between
 from eventmart.operators.graphs import propagate
 from eventmart.operators.sessions import session_events
-from eventmart.operators.timeline import SLOT, with_neighbours
+from eventmart.operators.timeline import Timeline
 from eventmart.sources.scratch import materialize
 
 PURCHASE_FUNNEL = ("detail_view", "plan_view", "checkout_start", "purchase")
@@ -22,7 +22,7 @@ PURCHASE_FUNNEL = ("detail_view", "plan_view", "checkout_start", "purchase")
 
 def event_transitions(events: DataFrame) -> DataFrame:
     """Which event follows which: how often, in how many sessions, how likely and how soon."""
-    moves = _steps(events, {"next": 1}).where(F.col("next").isNotNull())
+    moves = _steps(events, [TIME, "event_name"], next=1).where(F.col("next").isNotNull())
     pair = [F.col("event_name").alias("from_event"), F.col("next.event_name").alias("to_event")]
     totals = moves.groupBy(*pair).agg(
         F.count("*").alias("transitions"),
@@ -38,7 +38,7 @@ def event_transitions(events: DataFrame) -> DataFrame:
 def top_session_paths(events: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` runs of three consecutive steps that occur in the most sessions."""
     names = {"event_1": "event_name", "event_2": "second.event_name", "event_3": "third.event_name"}
-    runs = _steps(events, {"second": 1, "third": 2}, carry=["event_name"]).where(F.col("third").isNotNull())
+    runs = _steps(events, ["event_name"], second=1, third=2).where(F.col("third").isNotNull())
     paths = runs.groupBy(*(F.col(source).alias(name) for name, source in names.items())).agg(
         F.count_distinct(*SESSION).alias("sessions"), F.count("*").alias("occurrences")
     )
@@ -77,15 +77,16 @@ def conversion_chance(events: DataFrame, goal: str = "purchase", within_moves: i
     return visits.join(chances.select("node", F.least("total", F.lit(1.0))).toDF("event_name", "chance"), "event_name")
 
 
-def _steps(events: DataFrame, offsets: dict[str, int], carry: Sequence[str] = (TIME, "event_name")) -> DataFrame:
+def _steps(events: DataFrame, carry: Sequence[str], **offsets: int) -> DataFrame:
+    """Every step, with the ``carry`` columns of the steps that lie ``offsets`` further on in its session."""
     named = session_events(events).where(F.col("event_name").isNotNull())
-    steps = named.select(*SESSION, TIME, "event_name").distinct()
-    return with_neighbours(steps, SESSION, [TIME, "event_name"], carry, offsets)
+    steps = named.select(*SESSION, TIME, "event_name")
+    return Timeline(events).with_neighbours(steps, SESSION, [TIME, "event_name"], carry, **offsets)
 
 
 def _move_counts(events: DataFrame) -> DataFrame:
     """How often each ``event_name`` is followed by each ``next_name``, which is null at a session's end."""
-    steps = _steps(events, {"next": 1}, carry=["event_name"])
+    steps = _steps(events, ["event_name"], next=1)
     return materialize(steps.groupBy("event_name", F.col("next.event_name").alias("next_name")).count())
 
 
@@ -117,25 +118,18 @@ def _funnel_depths(events: DataFrame, steps: Sequence[str]) -> DataFrame:
         session_events(events)
         .groupBy(*SESSION, F.when(is_step, F.col("event_name")).alias("name"), F.when(is_step, F.col(TIME)).alias("at"))
         .agg(F.min(TIME).alias("started_at"))
-        .withColumn("slot", time_slot("at", SLOT))
+        .withColumns({"slot": Timeline(events).slot("at"), "micros": F.unix_micros("at")})
     )
-
-    def reached_at(entry: int, step: int) -> str:
-        return f"entry_{entry}_step_{step}"
-
-    def earliest(entry: int, step: int) -> Column:
-        in_time = F.lit(True) if entry == step else F.col("at") > F.col(reached_at(entry, step - 1))
-        candidate = F.when((F.col("name") == steps[step]) & in_time, F.col("at"))
-        return F.min(candidate).over(Window.partitionBy(*SESSION, "slot"))
-
-    def exit_depth(entry: int) -> Column:
-        passed = (F.max(reached_at(entry, step)).isNotNull().cast("int") for step in range(entry, len(steps)))
-        return sum(passed, F.lit(entry))
-
-    for step in range(len(steps)):
-        hits = hits.withColumns({reached_at(entry, step): earliest(entry, step) for entry in range(step + 1)})
+    # Working backwards, exit_<k> is the depth that the slot allows if step k is taken at this hit.
+    in_slot = Window.partitionBy(*SESSION, "slot").orderBy(F.desc("micros"))
+    later_hits = in_slot.rangeBetween(Window.unboundedPreceding, -1)
+    onward = F.lit(None)
+    for step, name in reversed(list(enumerate(steps))):
+        hits = hits.withColumn(f"exit_{step}", F.when(F.col("name") == name, F.coalesce(onward, F.lit(step + 1))))
+        onward = F.max(f"exit_{step}").over(later_hits)
+    exits = (F.coalesce(F.max(f"exit_{entry}"), F.lit(entry)) for entry in range(len(steps)))
     slots = hits.groupBy(*SESSION, "slot").agg(
-        F.min("started_at").alias("started_at"), F.array(*map(exit_depth, range(len(steps) + 1))).alias("exits")
+        F.min("started_at").alias("started_at"), F.array(*exits, F.lit(len(steps))).alias("exits")
     )
     in_order = F.sort_array(F.collect_list(F.struct("slot", "exits")))
     depth = F.aggregate(in_order, F.lit(0), lambda entry, slot: F.get(slot["exits"], entry))
@@ -145,37 +139,35 @@ def _funnel_depths(events: DataFrame, steps: Sequence[str]) -> DataFrame:
 def frequent_event_sets(events: DataFrame, min_support: Fraction = Fraction(1, 100)) -> DataFrame:
     """The pairs and triples of event names that at least ``min_support`` of all sessions contain.
 
-    Sets grow level by level, and only frequent ones are extended. Baskets hold frequent names only and
-    equal baskets are merged first, so the work follows the variety of sessions and not their number.
+    Baskets hold only the names that occur often enough overall, and equal baskets are merged, so the work
+    follows the variety of sessions and not their number. Sets then grow by one name at a time, and only
+    those that are frequent themselves are extended.
     """
-    contents = materialize(session_events(events).select(*SESSION, "event_name").distinct())
-    all_sessions = contents.select(*SESSION).distinct().count()
-    is_frequent = F.col("sessions") >= ceil(min_support * all_sessions)
-    names = materialize(contents.dropna().groupBy("event_name").agg(F.count("*").alias("sessions")).where(is_frequent))
-    baskets = materialize(
-        contents.join(names, "event_name", "semi")
+    in_sessions = session_events(events)
+    all_sessions = in_sessions.select(*SESSION).distinct().count()
+    needed = ceil(min_support * all_sessions)
+    common_names = materialize(events.groupBy("event_name").count().where(F.col("count") >= needed))
+    sets = materialize(
+        in_sessions.join(common_names, "event_name", "semi")
         .groupBy(*SESSION)
-        .agg(F.sort_array(F.collect_list("event_name")).alias("rest"))
+        .agg(F.sort_array(F.collect_set("event_name")).alias("rest"))
         .groupBy("rest")
         .count()
     )
 
-    def extended(sets: DataFrame, column: str) -> DataFrame:
-        picked = sets.select("*", F.posexplode("rest").alias("position", column))
-        return picked.withColumn("rest", F.slice("rest", F.col("position") + 2, F.array_size("rest"))).drop("position")
-
-    def frequent(sets: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return sets.groupBy(*columns).agg(F.sum("count").alias("sessions")).where(is_frequent)
-
-    members = ["event_1", "event_2", "event_3"]
-    with_two = extended(extended(baskets, members[0]), members[1])
-    pairs = materialize(frequent(with_two, members[:2]))
-    triples = frequent(extended(with_two.join(pairs, members[:2], "semi"), members[2]), members)
+    members, frequent = ["event_1", "event_2", "event_3"], []
+    for size, member in enumerate(members, start=1):
+        picked = sets.select("*", F.posexplode("rest").alias("position", member))
+        sets = picked.withColumn("rest", F.slice("rest", F.col("position") + 2, F.array_size("rest"))).drop("position")
+        counted = sets.groupBy(*members[:size]).agg(F.sum("count").alias("sessions"))
+        frequent.append(materialize(counted.where(F.col("sessions") >= needed)))
+        sets = sets.join(frequent[-1], members[:size], "semi")
 
+    singles, pairs, triples = frequent
     support = F.col("sessions") / all_sessions
     found = triples.unionByName(pairs, allowMissingColumns=True).withColumns({"support": support, "lift": support})
     for member in members:
-        alone = names.select(F.col("event_name").alias(member), support.alias("alone"))
-        found = found.join(alone, member, "left").withColumn("lift", F.col("lift") / F.coalesce("alone", F.lit(1.0)))
-        found = found.drop("alone")
+        alone = singles.select(F.col("event_1").alias(member), support.alias("alone"))
+        lift = F.col("lift") / F.coalesce("alone", F.lit(1.0))
+        found = found.join(alone, member, "left").withColumn("lift", lift).drop("alone")
     return found.select(*members, "sessions", "support", "lift")

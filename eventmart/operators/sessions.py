@@ -9,7 +9,8 @@ from eventmart.conventions import DAY, SESSION, TIME, TIME_ZONE, USER
 from eventmart.functions.dates import MICROSECOND, local_date, micros_between, seconds_between, shifted, time_slot
 from eventmart.functions.params import keyed_session_id
 from eventmart.operators.events import session_mentions
-from eventmart.operators.timeline import SLOT, number_runs, with_running_total
+from eventmart.operators.timeline import Timeline, number_runs, with_running_total
+from eventmart.sources.scratch import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 LENGTH_PERCENTILES = (50, 90, 99)
@@ -82,7 +83,7 @@ def peak_concurrent_sessions(events: DataFrame, tz: str = TIME_ZONE) -> DataFram
         .groupBy("at")
         .agg(F.sum("change").alias("net_change"), F.count_if(F.col("change") == 1).alias("starts"))
     )
-    swept = with_running_total(instants, [], "at", time_slot("at", SLOT), "net_change")
+    swept = with_running_total(instants, [], "at", Timeline(events).slot("at"), "net_change")
     return (
         swept.where(F.col("starts") > 0)
         .groupBy(local_date("at", tz).alias(DAY))
@@ -127,26 +128,16 @@ def gap_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 def fill_session_ids(events: DataFrame, within: timedelta = SESSION_GAP) -> DataFrame:
     """Give each event without a session id that of the user's latest event with one, if ``within`` reach."""
-    own = with_session_id(events)
-    instants = own.groupBy(USER, TIME).agg(
-        F.max("session_id").alias("own_id"), F.bool_or(F.col("session_id").isNull()).alias("is_wanted")
-    )
-
-    # Slots are searched apart. An id that reaches into the next slot is therefore entered there as well.
-    width = 4 * within
-    own_slot = time_slot(TIME, width)
-    reached_slot = time_slot(shifted(TIME, within), width)
-    entries = instants.withColumn("slot", F.explode(F.sequence(own_slot, reached_slot)))
-    offer = F.when(F.col("own_id").isNotNull(), F.struct("own_id", TIME))
-    so_far = Window.partitionBy(USER, "slot").orderBy(TIME).rowsBetween(Window.unboundedPreceding, 0)
+    without_id = with_session_id(events).where(F.col("session_id").isNull())
+    orphans = materialize(without_id.select(USER, TIME, "received_at", "event_name"))
+    offers = session_events(events).select(USER, TIME, "session_id")
     sources = (
-        entries.withColumn("source", F.last(offer, ignorenulls=True).over(so_far))
-        .where(F.col("is_wanted") & (F.col("slot") == own_slot))
-        .select(USER, TIME, "source.own_id", F.col(f"source.{TIME}").alias("source_timestamp"))
-        .where(micros_between("source_timestamp", TIME) <= within // MICROSECOND)
+        Timeline(events)
+        .count_as_of(orphans.select(USER, TIME), offers, [USER], by=[TIME])
+        .select(USER, TIME, "latest.session_id", F.col(f"latest.{TIME}").alias("source_timestamp"))
+        .where(F.col(TIME) <= shifted("source_timestamp", within))
     )
-    orphans = own.where(F.col("session_id").isNull()).select(USER, TIME, "received_at", "event_name")
-    return orphans.join(sources.withColumnRenamed("own_id", "session_id"), [USER, TIME], "left")
+    return orphans.join(sources, [USER, TIME], "left")
 
 
 def _span_of(start: str, end: str) -> list[Column]:

@@ -5,64 +5,107 @@ Here each key's rows are cut into short slots of time that are processed apart.
 of rows per slot is then brought together per key, so the calendar bounds that step.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmart.conventions import TIME
 from eventmart.functions.dates import MICROSECOND, micros_between, time_slot
 
 SLOT = timedelta(minutes=5)
 
+# A burst, a mass of copies or clocks reset to the same moment can crowd much of the log into one slot.
+# Of the fullest slots, those that are large and hold over twice as much as the last of them are cut finer.
+FULLEST_SLOTS = 200
+CROWDED_ROWS = 20_000
+FINE_SLOT = timedelta(milliseconds=100)
 
-def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], offsets: Mapping[str, int]
-) -> DataFrame:
-    """Add, for each name in ``offsets``, a struct of the ``carry`` columns of the row that many places on.
-
-    Negative offsets look back, and the struct is null past either end. ``order`` starts with a non-null
-    timestamp and must be unique within a key.
-    """
-    value = F.struct(*carry)
-    reach = max(abs(offset) for offset in offsets.values())
-    in_slot = Window.partitionBy(*keys, "_slot").orderBy(*order)
-    is_inner = F.lag(F.lit(True), reach).over(in_slot) & F.lead(F.lit(True), reach).over(in_slot)
-    near = rows.withColumn("_slot", time_slot(order[0], SLOT)).select(
-        *rows.columns,
-        F.when(is_inner, F.col("_slot")).alias("_inner_slot"),
-        *(F.lead(value, offset).over(in_slot).alias(name) for name, offset in offsets.items()),
-    )
-    # Rows near a slot's border have no inner slot, so a key's border rows meet and find the neighbours they lack.
-    across = Window.partitionBy(*keys, "_inner_slot").orderBy(*order)
-    return near.select(
-        *rows.columns,
-        *(F.coalesce(name, F.lead(value, offset).over(across)).alias(name) for name, offset in offsets.items()),
-    )
 
+class Timeline:
+    """A cut of time into slots that is fitted to ``events``. It affects the balance of work, never a result.
 
-def as_of_join(probes: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Give each probe the ``value`` of its key's latest change at or before ``time``, however old.
-
-    Both sides must be aggregated to one row per key and non-null time, and changes need a value.
+    The rows given to its methods need a non-null ``event_timestamp``.
     """
-    slot = [*keys, "_slot"]
-    probes, changes = (side.withColumn("_slot", time_slot(time, SLOT)) for side in (probes, changes))
-
-    closing = changes.groupBy(*slot).agg(F.max_by(value, time).alias("_closing"))
-    slots = probes.select(*slot).distinct().join(closing, slot, "full")
-    earlier_slots = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    opening = slots.select(*slot, F.last("_closing", ignorenulls=True).over(earlier_slots).alias(value))
-
-    # A slot's opening value has no time and sorts first; at equal times a change precedes the probe.
-    merged = (
-        probes.withColumn("_is_probe", F.lit(True))
-        .unionByName(changes, allowMissingColumns=True)
-        .unionByName(opening.dropna(subset=[value]), allowMissingColumns=True)
-    )
-    so_far = Window.partitionBy(*slot).orderBy(time, "_is_probe").rowsBetween(Window.unboundedPreceding, 0)
-    filled = merged.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
-    return filled.where("_is_probe").drop("_slot", "_is_probe")
+
+    def __init__(self, events: DataFrame):
+        fullest = events.groupBy(time_slot(TIME, SLOT)).count().orderBy(F.desc("count")).take(FULLEST_SLOTS)
+        usual_peak = fullest[-1]["count"] if len(fullest) == FULLEST_SLOTS else 0
+        self._crowded = [slot for slot, rows in fullest if rows > max(CROWDED_ROWS, 2 * usual_peak)]
+
+    def slot(self, instant: str = TIME) -> Column:
+        """A number for the slot that holds ``instant``; it never decreases with time."""
+        slot = time_slot(instant, SLOT)
+        if not self._crowded:
+            return slot
+        return F.when(slot.isin(self._crowded), time_slot(instant, FINE_SLOT)).otherwise(slot * (SLOT // FINE_SLOT))
+
+    def with_neighbours(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], **offsets: int
+    ) -> DataFrame:
+        """Add, for each name in ``offsets``, a struct of the ``carry`` columns of the row that many places on.
+
+        Negative offsets look back, and the struct is null past either end. ``order`` starts with the
+        timestamp. Of a key's rows that tie in it, only the greatest in the remaining columns is kept.
+        """
+        place, value = F.struct(*order), F.struct(*carry)
+        remaining = [name for name in rows.columns if name not in (*keys, *order)]
+        in_slot = Window.partitionBy(*keys, "_slot").orderBy(*order, *remaining)
+        is_tied = F.lead(place).over(in_slot).eqNullSafe(place)
+        unique = self._slotted(rows).withColumn("_is_tied", is_tied).where(~F.col("_is_tied"))
+
+        reach = max(abs(offset) for offset in offsets.values())
+        is_inner = F.lag(F.lit(True), reach).over(in_slot) & F.lead(F.lit(True), reach).over(in_slot)
+        near = unique.select(
+            *rows.columns,
+            F.when(is_inner, F.col("_slot")).alias("_inner_slot"),
+            *(F.lead(value, offset).over(in_slot).alias(name) for name, offset in offsets.items()),
+        )
+        # Rows near a border have no inner slot, so a key's border rows meet and find the neighbours they lack.
+        across = Window.partitionBy(*keys, "_inner_slot").orderBy(*order)
+        return near.select(
+            *rows.columns,
+            *(F.coalesce(name, F.lead(value, offset).over(across)).alias(name) for name, offset in offsets.items()),
+        )
+
+    def count_as_of(self, probes: DataFrame, changes: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+        """Match each probe with its key's latest change up to its own time, however old, and count the probes.
+
+        The result has the ``keys``, the probes' columns ``by``, a ``count``, and ``latest``: null, or a struct
+        of the change's timestamp and its other columns, the greatest of which wins a tie. Probes are
+        counted per slot, so a combination can recur unless ``by`` includes the timestamp.
+        """
+        slot = [*keys, "_slot"]
+        latest = F.struct(TIME, *(name for name in changes.columns if name not in (*keys, TIME))).alias("latest")
+        marks = self._slotted(changes).select(*slot, TIME, latest)
+        in_slot = Window.partitionBy(*slot).orderBy(TIME, F.asc_nulls_last("latest"))
+        so_far = in_slot.rowsBetween(Window.unboundedPreceding, 0)
+        near = (
+            self._slotted(probes)
+            .unionByName(marks, allowMissingColumns=True)
+            .select(
+                *slot,
+                *by,
+                "count",
+                F.last("latest", ignorenulls=True).over(so_far).alias("latest"),
+                F.lead(F.lit(False), 1, True).over(in_slot).alias("_closes_slot"),
+            )
+            .where(F.col("count").isNotNull() | F.col("_closes_slot"))
+            .groupBy(*slot, *by, "latest")
+            .agg(F.sum("count").alias("count"), F.bool_or("_closes_slot").alias("_closes_slot"))
+        )
+        # Only each slot's closing row meets the key's others. It brings back what held when the slot opened.
+        closing_rows = Window.partitionBy(*keys, F.when(~F.col("_closes_slot"), F.col("_slot"))).orderBy("_slot")
+        opening = F.last("latest", ignorenulls=True).over(closing_rows.rangeBetween(Window.unboundedPreceding, -1))
+        in_force = F.coalesce("latest", F.first("_opening", ignorenulls=True).over(Window.partitionBy(*slot)))
+        matched = near.withColumn("_opening", opening).select(*keys, *by, "count", in_force.alias("latest"))
+        return matched.where(F.col("count").isNotNull())
+
+    def _slotted(self, rows: DataFrame) -> DataFrame:
+        """The rows with their slot and a ``count``. No cut parts copies, so they are merged if they may be many."""
+        counted = rows.groupBy(*rows.columns).count() if self._crowded else rows.withColumn("count", F.lit(1))
+        return counted.withColumn("_slot", self.slot())
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, block: Column, amount: str) -> DataFrame:

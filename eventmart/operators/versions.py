@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventmart.conventions import DAY, SEGMENT, TIME, TIME_ZONE, USER
 from eventmart.functions.dates import local_date
-from eventmart.operators.timeline import with_neighbours
+from eventmart.operators.timeline import Timeline
 
 
 def release_times(releases: DataFrame) -> DataFrame:
@@ -29,15 +29,15 @@ def version_adoption(events: DataFrame, releases: DataFrame, tz: str = TIME_ZONE
 
 def user_version_history(events: DataFrame) -> DataFrame:
     """One row per unbroken period in which a user ran one version on one platform."""
-    keys = [USER, "platform"]
-    instants = _versioned(events).groupBy(*keys, TIME).agg(F.max("version").alias("version"))
+    keys, timeline = [USER, "platform"], Timeline(events)
+    sightings = _versioned(events).select(*keys, TIME, "version")
     switches = (
-        with_neighbours(instants, keys, [TIME], ["version"], {"before": -1})
-        .select(*keys, F.col(TIME).alias("valid_from"), "version", F.col("before.version").alias("previous_version"))
+        timeline.with_neighbours(sightings, keys, [TIME], ["version"], before=-1)
+        .select(*sightings.columns, F.col("before.version").alias("previous_version"))
         .where(~F.col("version").eqNullSafe(F.col("previous_version")))
     )
-    return with_neighbours(switches, keys, ["valid_from"], ["valid_from"], {"after": 1}).select(
-        *keys, "valid_from", F.col("after.valid_from").alias("valid_to"), "version", "previous_version"
+    return timeline.with_neighbours(switches, keys, [TIME], [TIME], after=1).select(
+        *keys, F.col(TIME).alias("valid_from"), F.col(f"after.{TIME}").alias("valid_to"), "version", "previous_version"
     )
 
 

@@ -1,13 +1,13 @@
 """Properties of the physical plans that decide whether a job holds up on a large, skewed log."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.operators import joins
+from eventmart.operators import joins, timeline
 from eventmart.operators.marts import mart_counts
 from eventmart.plans.ingest import store_log_by_day
 from eventmart.queries.common import events_in, rules_in
@@ -18,16 +18,16 @@ from tests.compare import assert_matches_sql
 
 REPORTS = all_reports()
 
-# How often each report may scan the log. None of them needs the parameters' text values.
+# How often each report's final plan scans the log. None of them needs the parameters' text values.
 LOG_SCANS = {
     "active_users": 1,
     "active_users_rollup": 1,
     "approx_active_users": 1,
     "catalog_coverage": 1,
-    "daily_active_accounts": 2,
+    "daily_active_accounts": 1,
     "enrich_events": 1,
     "event_transitions": 1,
-    "fill_session_ids": 2,
+    "fill_session_ids": 1,
     "gap_sessions": 2,
     "heavy_users": 2,
     "id_position_audit": 1,
@@ -44,6 +44,17 @@ LOG_SCANS = {
     "weekly_session_counts": 1,
 }
 
+# The reports that work within slots of time.
+SLOTTED = [
+    "daily_active_accounts",
+    "event_transitions",
+    "fill_session_ids",
+    "peak_concurrent_sessions",
+    "session_funnel",
+    "top_session_paths",
+    "user_version_history",
+]
+
 
 @pytest.fixture
 def executed_plan(capsys, settings):
@@ -100,6 +111,21 @@ def test_large_catalog_is_joined_with_salt(spark, messy_dir, settings, executed_
     assert_matches_sql(rows, REPORTS[name].sql, messy_dir)
 
 
+def test_burst_is_cut_into_many_slots(spark):
+    burst = F.when(F.col("id") % 3 == 0, F.col("id") * 100).otherwise(F.col("id") * 10_000_000)
+    events = spark.range(300_000).select(F.timestamp_micros(burst).alias("event_timestamp"))
+    sizes = events.groupBy(timeline.Timeline(events).slot("event_timestamp")).count()
+    assert sizes.agg(F.max("count")).first()[0] < 1_000
+
+
+@pytest.mark.parametrize("name", SLOTTED)
+def test_result_does_not_depend_on_how_time_is_cut(spark, messy_dir, monkeypatch, name):
+    monkeypatch.setattr(timeline, "SLOT", timedelta(days=1))
+    monkeypatch.setattr(timeline, "CROWDED_ROWS", 0)
+    monkeypatch.setattr(timeline, "FULLEST_SLOTS", 5)
+    assert_matches_sql(REPORTS[name].run(spark, messy_dir), REPORTS[name].sql, messy_dir)
+
+
 def test_join_to_an_aggregate_splits_the_hot_key(spark, settings, executed_plan):
     settings(
         {
