@@ -3,36 +3,52 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
-from functools import partial
 from typing import get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from eventmart import schemas
 from eventmart.conventions import DAY, TIME_ZONE
 from eventmart.plans import catalog, curation, daily, ingest, marts, profiles, sketches
 from eventmart.queries.registry import all_reports
 from eventmart.session import build_session
-from eventmart.sources.readers import read_event_catalog, read_event_log, read_source, read_stream
+from eventmart.sources.readers import is_path, read_source, read_stream
 from eventmart.sources.scratch import materialized
-from eventmart.sources.tables import Table, create_database
+from eventmart.sources.tables import Table, TableMismatchError, create_database, recall_table
 from eventmart.streaming.activity import stream_active_users, stream_new_users
 from eventmart.streaming.alerts import stream_wrong_log_alerts
 from eventmart.streaming.ingest import stream_event_lines
 from eventmart.streaming.marts import stream_indicator_mart
 from eventmart.streaming.sessions import stream_gap_sessions
 
+# The options that can name something to read.
+_SOURCE_OPTIONS = {"log", "catalog", "lines", "edits", "batch", "mart"}
+
 
 @dataclass(frozen=True)
 class Command:
-    """A job, and how each of its DataFrame parameters is read from the source that the user names."""
+    """A job, with the schemas of the parameters that it takes as batch ``frames`` or as ``streams``."""
 
     job: Callable[..., object]
-    readers: dict[str, Callable[[SparkSession, str], DataFrame]] = field(default_factory=dict)
+    frames: Mapping[str, StructType] = field(default_factory=dict)
+    streams: Mapping[str, StructType] = field(default_factory=dict)
+
+    def run(self, spark: SparkSession, options: Mapping[str, object]) -> object:
+        values = {name: spark if name == "spark" else options[name] for name in inspect.signature(self.job).parameters}
+        for name in _SOURCE_OPTIONS & values.keys():
+            if not is_path(values[name]):
+                recall_table(spark, values[name])
+            if name in self.frames:
+                values[name] = read_source(spark, values[name], self.frames[name])
+            elif name in self.streams:
+                values[name] = read_stream(spark, values[name], self.streams[name], options["files_per_batch"])
+        return self.job(**values)
 
 
 def run_report(spark: SparkSession, name: str, data_dir: str, table: str | None = None) -> None:
@@ -64,7 +80,9 @@ def audit_mart(
             raise SystemExit(f"{count} days of {mart} differ from the log.")
 
 
-_LOG_STREAM = {"log": partial(read_stream, schema=schemas.EVENT_LOG), "catalog": read_event_catalog}
+_LOG = {"log": schemas.EVENT_LOG}
+_CATALOG = {"catalog": schemas.EVENT_CATALOG}
+_LINES = {"lines": schemas.EVENT_LINES}
 
 COMMANDS = {
     "daily": Command(daily.run_daily),
@@ -77,21 +95,21 @@ COMMANDS = {
     "segment-mart": Command(marts.run_segment_mart),
     "store-log": Command(ingest.store_log_by_day),
     "load-lines": Command(ingest.load_event_lines),
-    "merge-lines": Command(ingest.merge_event_lines, {"lines": partial(read_source, schema=schemas.EVENT_LINES)}),
+    "merge-lines": Command(ingest.merge_event_lines, frames=_LINES),
     "merge-catalog-edits": Command(catalog.merge_catalog_edits),
     "quarantine": Command(curation.quarantine_wrong_events),
     "dedupe": Command(curation.dedupe_event_log),
     "repair": Command(curation.repair_event_log),
     "wide-events": Command(curation.publish_wide_events),
     "sample-users": Command(curation.publish_user_sample),
-    "upsert-profiles": Command(profiles.upsert_user_profiles, {"batch": read_event_log}),
+    "upsert-profiles": Command(profiles.upsert_user_profiles, frames={"batch": schemas.EVENT_LOG}),
     "user-sketches": Command(sketches.store_user_sketches),
-    "stream-mart": Command(stream_indicator_mart, _LOG_STREAM),
-    "stream-lines": Command(stream_event_lines, {"lines": partial(read_stream, schema=schemas.EVENT_LINES)}),
-    "stream-active-users": Command(stream_active_users, _LOG_STREAM),
-    "stream-new-users": Command(stream_new_users, _LOG_STREAM),
-    "stream-alerts": Command(stream_wrong_log_alerts, _LOG_STREAM),
-    "stream-sessions": Command(stream_gap_sessions, _LOG_STREAM),
+    "stream-mart": Command(stream_indicator_mart, frames=_CATALOG, streams=_LOG),
+    "stream-lines": Command(stream_event_lines, streams=_LINES),
+    "stream-active-users": Command(stream_active_users, streams=_LOG),
+    "stream-new-users": Command(stream_new_users, streams=_LOG),
+    "stream-alerts": Command(stream_wrong_log_alerts, frames=_CATALOG, streams=_LOG),
+    "stream-sessions": Command(stream_gap_sessions, streams=_LOG),
     "report": Command(run_report),
 }
 
@@ -125,10 +143,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("reports", help="List the ready-made reports.")
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command.job).replace("``", "")
+        description = re.sub(r", and return [^.]*", "", description)
         options = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in inspect.signature(command.job).parameters.values():
             if parameter.name != "spark":
                 _add_option(options, parameter)
+        if command.streams:
+            options.add_argument("--files-per-batch", type=int, help="default: all files that have arrived")
     return parser
 
 
@@ -156,11 +177,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.database:
         create_database(spark, arguments.database, arguments.location)
         spark.catalog.setCurrentDatabase(arguments.database)
-    command, given = COMMANDS[arguments.command], {**vars(arguments), "spark": spark}
-    values = {
-        name: command.readers[name](spark, given[name]) if name in command.readers else given[name]
-        for name in inspect.signature(command.job).parameters
-    }
-    outcome = command.job(**values)
+    try:
+        outcome = COMMANDS[arguments.command].run(spark, vars(arguments))
+    except TableMismatchError as refusal:
+        raise SystemExit(f"Refused: {refusal}") from None
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()

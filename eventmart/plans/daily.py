@@ -31,8 +31,9 @@ def run_daily(
     tz: str = TIME_ZONE,
     retry_delay: timedelta = RETRY_DELAY,
 ) -> None:
-    """Run the three jobs side by side; a mart job that fails is tried once more after ``retry_delay``.
+    """Write both indicator marts and the catalog snapshot for one run date.
 
+    The three jobs run side by side, and a mart job that fails is tried once more after ``retry_delay``.
     Failures are raised together, as an ``ExceptionGroup``, once every job has ended. Each job replaces what
     it wrote before, so the way to complete a failed or stopped run is to start it again.
     """

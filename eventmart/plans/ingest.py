@@ -10,15 +10,16 @@ from eventmart.operators.events import distinct_events
 from eventmart.operators.joins import without_matches
 from eventmart.operators.lines import good_events, parse_lines, rejected_lines
 from eventmart.sources.days import Days
-from eventmart.sources.readers import day_comment, read_event_log, read_source
+from eventmart.sources.readers import read_event_log, read_source, zone_comment
 from eventmart.sources.scratch import materialize, materialized
 from eventmart.sources.tables import Table
 
 
 def daily_log_table(spark: SparkSession, name: str, tz: str = TIME_ZONE) -> Table:
     """A log with one folder per local day; rows without a timestamp are kept under the null day."""
-    day = StructField(DAY, schemas.DATE, metadata={"comment": day_comment(tz)})
-    return Table(spark, name, StructType([*schemas.EVENT_LOG, day]), DAY)
+    time = StructField(TIME, schemas.INSTANT, metadata={"comment": zone_comment(tz)})
+    columns = StructType([time if field.name == TIME else field for field in schemas.EVENT_LOG])
+    return Table(spark, name, schemas.record(columns, event_date=schemas.DATE), DAY)
 
 
 def store_log_by_day(spark: SparkSession, log: str, target: str, *, tz: str = TIME_ZONE) -> DataFrame:
@@ -58,6 +59,8 @@ class LineInbox:
         rejects = schemas.record(schemas.EVENT_LINES, reason=schemas.STRING, received_date=schemas.DATE)
         self._quarantine = Table(spark, quarantine, rejects, "received_date")
         self._tz = tz
+        self._log.recover_days()
+        self._quarantine.recover_days()
 
     def add(self, parsed: DataFrame) -> None:
         """Take in parsed lines, which are read several times."""

@@ -23,6 +23,9 @@ class StoragePath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
     def touch(self) -> None:
         """Create an empty file, along with the folders above it."""
         self._file_system.create(self._path).close()
@@ -50,7 +53,7 @@ class TemporaryFolder(StoragePath):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/eventmart-{uuid4().hex}")
-        self._file_system.mkdirs(self._path)
+        self.make_folder()
         self._file_system.deleteOnExit(self._path)
 
     def discard(self) -> None:

@@ -10,9 +10,9 @@ from eventmart.conventions import DAY, TIME, TIME_ZONE
 from eventmart.sources.days import Days
 
 
-def day_comment(tz: str) -> str:
-    """The comment on a stored log's day column, which records the zone in which the days were cut."""
-    return f"Date of {TIME} in {tz}"
+def zone_comment(tz: str) -> str:
+    """The comment on a stored log's timestamp column, which records the zone in which its days were cut."""
+    return f"Filed under its date in {tz}"
 
 
 def is_path(source: str) -> bool:
@@ -33,7 +33,7 @@ def read_event_log(spark: SparkSession, source: str, days: Days | None = None, t
     """
     log = _open(spark, source, schemas.EVENT_LOG)
     if days is not None:
-        if DAY in log.columns and log.schema[DAY].metadata.get("comment") == day_comment(tz):
+        if DAY in log.columns and log.schema[TIME].metadata.get("comment") == zone_comment(tz):
             log = log.where(days.include(DAY))
         log = log.where(days.include_instant(TIME, tz))
     return _declared(log, schemas.EVENT_LOG)

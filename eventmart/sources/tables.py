@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventmart.schemas import DATE, record
 from eventmart.session import default_settings
 from eventmart.sources.days import Days
 from eventmart.sources.files import StoragePath
@@ -27,6 +28,13 @@ def create_database(spark: SparkSession, name: str, folder: str | None = None) -
         spark.sql(statement + " LOCATION {folder}", {"name": name}, folder=folder)
 
 
+def recall_table(spark: SparkSession, name: str) -> None:
+    """Make a table readable again that an earlier session without a lasting metastore left in its database."""
+    if not spark.catalog.tableExists(name) and (layout := _layout_of_files(spark, _default_location(spark, name))):
+        schema, partitioning = layout
+        Table(spark, name, schema, *partitioning[:1])
+
+
 class TableMismatchError(ValueError):
     """An existing table does not have the columns or the layout that a job writes."""
 
@@ -65,8 +73,9 @@ class Table:
             else:
                 self._refuse_if(mismatch)
         else:
-            self.location = self._default_location()
-            self._refuse_if(self._mismatch_of_files())
+            self.location = _default_location(spark, name)
+            if layout := _layout_of_files(spark, self.location):
+                self._refuse_if(self._mismatch(*layout))
             self._create()
 
     @classmethod
@@ -120,6 +129,10 @@ class Table:
         self._run(f"INSERT OVERWRITE IDENTIFIER(:table) {partition} TABLE {{rows}}", day=str(day), rows=nothing)
         self._run(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {partition}", day=str(day))
 
+    def recover_days(self) -> None:
+        """Register day folders that the catalog does not know, as after a stop at the very end of a write."""
+        self.spark.catalog.recoverPartitions(self.name)
+
     def _stored_days(self) -> list[tuple[int, str]]:
         text = F.substring_index("partition", "=", -1)
         partitions = self._run("SHOW PARTITIONS IDENTIFIER(:table)")
@@ -142,40 +155,31 @@ class Table:
         with default_settings(self.spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
             self._run(f"INSERT {target} BY NAME TABLE {{rows}}", rows=rows.select(*self.schema.names))
 
-    def _default_location(self) -> str:
-        database, _, table = self.name.lower().rpartition(".")
-        folder = self.spark.catalog.getDatabase(database or self.spark.catalog.currentDatabase()).locationUri
-        return f"{unquote(folder)}/{table}"
-
     def _create(self) -> None:
-        had_folder = StoragePath(self.spark, self.location).exists()
+        folder = StoragePath(self.spark, self.location)
+        had_folder = folder.exists()
+        folder.make_folder()
         columns = self.schema.toNullable().toDDL().replace("{", "{{").replace("}", "}}")
         layout = f"USING parquet PARTITIONED BY ({self.day_column})" if self.day_column else "USING parquet"
         self._run(f"CREATE TABLE IDENTIFIER(:table) ({columns}) {layout} LOCATION {{folder}}", folder=self.location)
         if had_folder and self.day_column:
-            self.spark.catalog.recoverPartitions(self.name)
+            self.recover_days()
 
     def _mismatch_of_table(self, description: dict) -> str | None:
         if description.get("provider", "").lower() != "parquet":
             return "is not a Parquet data source table"
-        return self._mismatch(self.spark.table(self.name).dtypes, description.get("partition_columns", []))
-
-    def _mismatch_of_files(self) -> str | None:
-        sample = StoragePath(self.spark, self.location).first_data_file()
-        if sample is None:
-            return None
-        if not sample.endswith(".parquet"):
-            return f"holds {sample}, which is not a Parquet file"
-        partitioning = [folder.partition("=")[0] for folder in sample.split("/")[:-1]]
-        columns = self.spark.read.parquet(f"{self.location}/{sample}").dtypes
-        return self._mismatch([*columns, *((name, "date") for name in partitioning)], partitioning)
-
-    def _mismatch(self, columns: list[tuple[str, str]], partitioning: list[str]) -> str | None:
-        wanted = {field.name: field.dataType.simpleString() for field in self.schema}
-        if dict(columns) != wanted:
-            return f"has the columns {dict(columns)}, but the job writes {wanted}"
+        return self._mismatch(self.spark.table(self.name).schema, description.get("partition_columns", []))
+
+    def _mismatch(self, stored: StructType, partitioning: list[str]) -> str | None:
+        found, wanted = ({field.simpleString() for field in side} for side in (stored, self.schema))
+        if found != wanted:
+            return f"lacks the columns {sorted(wanted - found)} and has the extra ones {sorted(found - wanted)}"
         if partitioning != ([self.day_column] if self.day_column else []):
             return f"is partitioned by {partitioning}, but the job partitions by {self.day_column or 'nothing'}"
+        for field in self.schema:
+            comments = [side.metadata.get("comment") for side in (stored[field.name], field)]
+            if all(comments) and comments[0] != comments[1]:
+                return f"describes {field.name} as {comments[0]!r}, but the job as {comments[1]!r}"
         return None
 
     def _refuse_if(self, mismatch: str | None) -> None:
@@ -184,3 +188,21 @@ class Table:
 
     def _run(self, statement: str, **values: str | DataFrame) -> DataFrame:
         return self.spark.sql(statement, {"table": self.name}, **values)
+
+
+def _default_location(spark: SparkSession, name: str) -> str:
+    database, _, table = name.lower().rpartition(".")
+    folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{unquote(folder)}/{table}"
+
+
+def _layout_of_files(spark: SparkSession, location: str) -> tuple[StructType, list[str]] | None:
+    """The columns and the partitioning of the files at ``location``, if there are any."""
+    sample = StoragePath(spark, location).first_data_file()
+    if sample is None:
+        return None
+    if not sample.endswith(".parquet"):
+        raise TableMismatchError(f"{location} holds {sample}, which is not a Parquet file.")
+    partitioning = [folder.partition("=")[0] for folder in sample.split("/")[:-1]]
+    columns = spark.read.parquet(f"{location}/{sample}").schema
+    return record(columns, **dict.fromkeys(partitioning, DATE)), partitioning

@@ -35,8 +35,9 @@ def test_daily_run_and_its_audit(spark, run, messy_dir):
         run(*audit, "2024-01-13")
 
 
-def test_stream_over_a_stored_log_runs_until_it_has_caught_up(spark, run, messy_dir, tmp_path):
+def test_stream_catches_up_with_a_log_that_an_earlier_session_stored(spark, run, messy_dir, tmp_path):
     run("store-log", "--log", DataFolder(spark, messy_dir).log_source, "--target", "log")
+    spark.sql("DROP TABLE log")
     tables = ("--log", "log", "--firsts", "firsts", "--new-users", "counts")
     run("stream-new-users", *tables, "--checkpoint", str(tmp_path))
     assert_matches_sql(spark.table("counts"), STREAM_NEW_USERS_SQL, messy_dir)

@@ -6,7 +6,7 @@ from eventmart import schemas
 from eventmart.operators.lines import parse_lines
 from eventmart.plans import ingest
 from eventmart.sources.readers import DataFolder
-from eventmart.sources.tables import Table
+from eventmart.sources.tables import Table, TableMismatchError
 from tests.builders import EPOCH, bag, frame, records, utc
 from tests.faults import Stopped, stop_once
 
@@ -77,6 +77,16 @@ def test_stored_log_holds_every_row_unchanged_also_after_a_rerun(spark, database
     assert any("event_date=2024-01-15/" in name for name in stored.inputFiles())
 
 
+@pytest.mark.parametrize("is_forgotten", [False, True])
+def test_stored_log_refuses_days_of_another_zone(spark, database, messy_dir, is_forgotten):
+    source = DataFolder(spark, messy_dir).log_source
+    ingest.store_log_by_day(spark, source, f"{database}.log")
+    if is_forgotten:
+        spark.sql(f"DROP TABLE {database}.log")
+    with pytest.raises(TableMismatchError, match="Asia/Seoul"):
+        ingest.store_log_by_day(spark, source, f"{database}.log", tz="UTC")
+
+
 def test_merge_keeps_the_earliest_arrival_and_tells_null_from_empty(spark, database):
     same, empty_struct = '{"event_timestamp": 0, "app_info": null}', '{"event_timestamp": 0, "app_info": {}}'
     arrivals = {same: utc("2024-02-02"), '{"event_timestamp": 0}': utc("2024-02-01"), empty_struct: utc("2024-02-03")}
@@ -97,6 +107,8 @@ def test_merge_that_is_stopped_halfway_and_repeated_adds_nothing_twice(spark, da
     stop_once(monkeypatch, Table, "append_rows", instead=lambda table, rows: table.append_rows(rows.limit(20)))
     with pytest.raises(Stopped):
         ingest.merge_event_lines(lines, *shaken)
+    # The stop also came before one of the written days was registered.
+    spark.sql(f"ALTER TABLE {shaken[0]} DROP PARTITION (event_date = '{spark.table(shaken[0]).first().event_date}')")
     for _ in range(2):
         ingest.merge_event_lines(lines, *shaken)
     assert [bag(spark.table(name)) for name in shaken] == [bag(spark.table(name)) for name in steady]
