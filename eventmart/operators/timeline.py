@@ -103,7 +103,11 @@ class Timeline:
         return matched.where(F.col("count").isNotNull())
 
     def _slotted(self, rows: DataFrame) -> DataFrame:
-        """The rows with their slot and a ``count``. No cut parts copies, so they are merged if they may be many."""
+        """The rows with their slot and a ``count``.
+
+        Copies of a row share a slot however fine the cut. So if any slot is crowded, they are merged
+        before the shuffle; otherwise there cannot be many of them and that extra shuffle is saved.
+        """
         counted = rows.groupBy(*rows.columns).count() if self._crowded else rows.withColumn("count", F.lit(1))
         return counted.withColumn("_slot", self.slot())
 
