@@ -36,7 +36,7 @@ def recall_table(spark: SparkSession, name: str) -> None:
 
 
 class TableMismatchError(ValueError):
-    """An existing table does not have the columns or the layout that a job writes."""
+    """An existing table does not have the columns, the layout or the history that a job expects."""
 
 
 class Table:

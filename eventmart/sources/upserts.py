@@ -32,7 +32,7 @@ def upsert_once(table: Table, keys: Sequence[str], batch_id: str, changes: Calla
     """
     journal = _Journal(table)
     journal.publish()
-    label = quote(batch_id, safe="")
+    label = _label(batch_id)
     if journal.has_applied(label):
         return False
 
@@ -44,11 +44,20 @@ def upsert_once(table: Table, keys: Sequence[str], batch_id: str, changes: Calla
     return True
 
 
+def has_applied(table: Table, batch_id: str) -> bool:
+    return _Journal(table).has_applied(_label(batch_id))
+
+
 def replacing(outdated: DataFrame, current: DataFrame) -> DataFrame:
     """The changes that remove the ``outdated`` rows and add the ``current`` ones."""
     return outdated.withColumn(IS_DELETED, F.lit(True)).unionByName(current.withColumn(IS_DELETED, F.lit(False)))
 
 
+def _label(batch_id: str) -> str:
+    """The id in a form that can be part of a file name."""
+    return quote(batch_id, safe="")
+
+
 class _Journal:
     """The folder beside a table with the latest staged contents and an empty file per applied batch."""
 

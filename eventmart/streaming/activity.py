@@ -32,7 +32,7 @@ def stream_active_users(
     )
     table = Table(log.sparkSession, hourly, _hourly_counts(members).schema, DAY)
     apply = partial(add_counts, table, increments=["active_users", "sessions"], totals=["events"])
-    return start_batches(members, _hourly_counts, apply, checkpoint, interval)
+    return start_batches(members, _hourly_counts, apply, checkpoint, interval, upserted=table)
 
 
 def _hourly_counts(members: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def stream_new_users(
         upsert_once(firsts_table, [USER], batch_id, partial(_earlier_firsts, arrived))
         counts_table.overwrite(_new_user_counts(firsts_table.read()))
 
-    return start_batches(events, partial(first_events, tz=tz), apply, checkpoint, interval)
+    return start_batches(events, partial(first_events, tz=tz), apply, checkpoint, interval, upserted=firsts_table)
 
 
 def _earlier_firsts(arrived: DataFrame, stored: DataFrame) -> DataFrame:

@@ -46,4 +46,4 @@ def stream_wrong_log_alerts(
     def apply(changes: DataFrame, batch_id: str) -> None:
         upsert_once(table, ["window_start", "platform"], batch_id, lambda _: changes)
 
-    return start_batches(windows, verdicts, apply, checkpoint, interval)
+    return start_batches(windows, verdicts, apply, checkpoint, interval, upserted=table)

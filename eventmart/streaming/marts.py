@@ -34,4 +34,4 @@ def stream_indicator_mart(
         touched = counts_table.read().where(Days.found_in(counts).include(DAY))
         mart_table.replace_days(indicator_mart(touched, tz))
 
-    return start_batches(members, count_members, apply, checkpoint, interval)
+    return start_batches(members, count_members, apply, checkpoint, interval, upserted=counts_table)

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.session import default_settings, is_single_machine
+from eventmart.sources.files import StoragePath
 from eventmart.sources.scratch import materialized
+from eventmart.sources.tables import Table, TableMismatchError
+from eventmart.sources.upserts import has_applied
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -17,6 +20,7 @@ def start_batches(
     apply: Callable[[DataFrame, str], object],
     checkpoint: str,
     interval: str | None = None,
+    upserted: Table | None = None,
 ) -> StreamingQuery:
     """Pass each micro-batch's new or updated rows through ``reduce``, and hand them to ``apply`` with its id.
 
@@ -25,10 +29,12 @@ def start_batches(
     adaptive execution turned off.
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running; without one it ends when it has
-    caught up. After a stop, the last batch is handed over again with the same rows and id, so a
-    ``checkpoint`` folder and the tables that its stream writes must be kept or discarded together.
+    caught up. After a stop, the last batch is handed over again with the same rows and id. A new
+    ``checkpoint`` would use old ids for other rows, so it is refused if the ``upserted`` table has a past.
     """
     spark = stream.sparkSession
+    if upserted and has_applied(upserted, "0") and not StoragePath(spark, checkpoint).children():
+        raise TableMismatchError(f"{upserted.name} was written by a stream whose checkpoint is not in {checkpoint}.")
 
     def handle(batch: DataFrame, number: int) -> None:
         with materialized(reduce(batch), spark) as rows:

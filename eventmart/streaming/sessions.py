@@ -44,7 +44,8 @@ def stream_gap_sessions(
     def apply(spans: DataFrame, batch_id: str) -> None:
         upsert_once(table, [USER, "started_at"], batch_id, partial(_merged, spans.drop("slot"), gap=gap, tz=tz))
 
-    return start_batches(log.select(USER, TIME).dropna(), partial(activity_spans, gap=gap), apply, checkpoint, interval)
+    events = log.select(USER, TIME).dropna()
+    return start_batches(events, partial(activity_spans, gap=gap), apply, checkpoint, interval, upserted=table)
 
 
 def _merged(spans: DataFrame, stored: DataFrame, gap: timedelta, tz: str) -> DataFrame:

@@ -13,7 +13,7 @@ from eventmart.queries import streams
 from eventmart.queries.common import event_outline
 from eventmart.queries.ingest import PARSED_LINES
 from eventmart.sources.readers import DataFolder, read_stream
-from eventmart.sources.tables import Table
+from eventmart.sources.tables import Table, TableMismatchError
 from eventmart.streaming.activity import stream_active_users, stream_new_users
 from eventmart.streaming.alerts import stream_wrong_log_alerts
 from eventmart.streaming.ingest import stream_event_lines
@@ -157,6 +157,13 @@ def test_late_event_joins_a_session_of_many_days_with_the_next(feed, table):
     assert (joined["started_at"], joined["ended_at"], joined["events"]) == (times[0], times[-1], 200)
 
 
+def test_table_with_a_past_refuses_a_new_checkpoint(feed, table):
+    log = [event(seoul("2024-01-01 00:00"))]
+    feed.deliver(lambda stream, checkpoint: stream_gap_sessions(stream, table, checkpoint), log)
+    with pytest.raises(TableMismatchError, match="checkpoint"):
+        feed.deliver(lambda stream, checkpoint: stream_gap_sessions(stream, table, f"{checkpoint}-new"), log)
+
+
 def test_lines_are_loaded_once_however_far_apart_copies_arrive(feed, table, messy_feeds, messy_dir):
     def start(lines, checkpoint):
         return stream_event_lines(lines, table, f"{table}_rejected", checkpoint)
