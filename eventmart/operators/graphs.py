@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.operators.joins import join_per_key
-from eventmart.sources.scratch import materialize
+from eventmart.operators.joins import join_salted
+from eventmart.sources.scratch import Workspace, materialize
 
 # Up to this many links and nodes together, one Spark job per step would cost far more than the arithmetic.
 SMALL_GRAPH_ROWS = 200_000
@@ -68,10 +68,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) shorten chains geometrically
     and never add edges. Between them, each task shortcuts the edges that it happens to hold.
     """
-    edges = materialize(_shortcut(_pointing_down(edges)))
-    while not _forms_stars(edges):
-        edges = materialize(_shortcut(_small_star(materialize(_large_star(edges)))))
-    return edges.toDF("node", "component")
+    with Workspace() as space:
+        edges = space.keep(_pointing_down(edges))
+        while not _forms_stars(edges := space.replace(edges, _shortcut(edges))):
+            edges = space.replace(edges, _large_star(edges))
+            edges = space.replace(edges, _small_star(edges))
+        return materialize(edges.toDF("node", "component"))
 
 
 def _pointing_down(edges: DataFrame) -> DataFrame:
@@ -86,13 +88,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Reattach each node's larger neighbours to its lowest neighbour."""
-    joined = join_per_key(edges, _lowest_neighbours(edges).withColumnRenamed("a", "b"), ["b"], "left")
+    joined = join_salted(edges, _lowest_neighbours(edges).withColumnRenamed("a", "b"), ["b"], ["a"], "left")
     return joined.select("a", F.coalesce("lowest", "b").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Reattach each node's smaller neighbours to the lowest of them."""
-    joined = join_per_key(edges, _lowest_neighbours(edges), ["a"])
+    joined = join_salted(edges, _lowest_neighbours(edges), ["a"], ["b"])
     moved = F.when(F.col("b") == F.col("lowest"), F.col("a")).otherwise(F.col("b"))
     return joined.select(moved.alias("a"), F.col("lowest").alias("b")).distinct()
 
@@ -105,7 +107,7 @@ def _forms_stars(edges: DataFrame) -> bool:
 
 
 def _shortcut(edges: DataFrame) -> DataFrame:
-    """Replace each chunk of a task's edges by stars that connect the same nodes."""
+    """Replace each chunk of stored edges by stars that connect the same nodes. Fuller chunks save passes."""
     chunk_size = EDGES_PER_CHUNK
 
     # These functions are nested so that they travel with the task and executors need not import the package.
@@ -133,4 +135,4 @@ def _shortcut(edges: DataFrame) -> DataFrame:
         if held:
             yield stars(pa.Table.from_batches(held))
 
-    return edges.mapInArrow(shortcut, "a long, b long")
+    return edges.coalesce(edges.count() // chunk_size + 1).mapInArrow(shortcut, "a long, b long")

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 SALTS = 256
 
+# At most this many keys are salted, so any other holds less than one part in as many of the rows.
+HOT_KEYS = 4096
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, table_rows: int, condition: Column | None = None) -> DataFrame:
     """Left-join ``rows`` to a narrow ``table`` that the caller has counted to hold at most ``table_rows``.
@@ -29,6 +32,24 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, table_rows: int, conditi
     return salted.join(copies, matches & (F.col("_salt") == F.col("_copy")), "left").drop("_key", "_salt", "_copy")
 
 
+def join_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, in which keys may be hot, to a ``table`` of any size that has few rows per key.
+
+    The most frequent keys are counted first, so ``rows`` is read twice. Their rows are dealt over the salts
+    by the columns ``spread_by``, and only their part of ``table`` is copied. ``how`` may be inner, left,
+    semi or anti.
+    """
+    digest = F.xxhash64(*keys)
+    sizes = rows.groupBy(digest.alias("digest")).count().where(F.col("count") > SALTS)
+    hot = [size.digest for size in sizes.orderBy(F.desc("count")).take(HOT_KEYS)]
+    salts = F.when(digest.isin(hot), SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to an aggregate that has one row per key and may be as large as they are.
 

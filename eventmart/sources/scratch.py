@@ -7,14 +7,18 @@ those folders go away with the application that made them.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.session import is_single_machine
+from eventmart.session import default_settings, is_single_machine, shuffle_partitions
 from eventmart.sources.files import TemporaryFolder
 from eventmart.sources.tables import create_database
 
+# Once rows are stored, nothing needs the shuffles behind them, which would else wait for a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
@@ -40,9 +44,12 @@ def scratch_database(spark: SparkSession) -> str:
     return name
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch folder and read them back, without their lineage."""
-    return _written(rows, scratch_folder(rows.sparkSession), rows.sparkSession)
+def materialize(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch folder and read them back, without their lineage.
+
+    With ``bucket_by``, a later join or grouping on that column finds the rows in place and does not shuffle them.
+    """
+    return _written(rows, scratch_folder(rows.sparkSession), rows.sparkSession, bucket_by)
 
 
 @contextmanager
@@ -55,7 +62,45 @@ def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterato
         folder.discard()
 
 
-def _written(rows: DataFrame, folder: TemporaryFolder, reader: SparkSession) -> DataFrame:
+class Workspace:
+    """The intermediate results of one computation. Those not released earlier go when its ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def keep(self, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        """Like :func:`materialize`."""
+        folder = scratch_folder(rows.sparkSession)
+        stored = _written(rows, folder, rows.sparkSession, bucket_by)
+        self._folders[stored] = folder
+        return stored
+
+    def replace(self, kept: DataFrame, rows: DataFrame) -> DataFrame:
+        """Keep ``rows`` in place of ``kept``, from which they may derive."""
+        stored = self.keep(rows)
+        self.release(kept)
+        return stored
+
+    def release(self, *kept: DataFrame) -> None:
+        for stored in kept:
+            self._folders.pop(stored).discard()
+
+
+def _written(rows: DataFrame, folder: TemporaryFolder, reader: SparkSession, bucket_by: str | None = None) -> DataFrame:
     target = f"{folder.uri}/rows"
-    rows.write.parquet(target)
-    return reader.read.schema(rows.schema).parquet(target)
+    with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        if bucket_by is None:
+            rows.write.parquet(target)
+            return reader.read.schema(rows.schema).parquet(target)
+        # Only a catalog can record buckets. The DataFrame remembers them, and the files outlive the entry.
+        table = f"eventmart_{uuid4().hex}"
+        rows.write.bucketBy(shuffle_partitions(reader), bucket_by).saveAsTable(table, "parquet", path=target)
+    stored = reader.table(table)
+    reader.sql(f"DROP TABLE {table}")
+    return stored
