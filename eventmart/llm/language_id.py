@@ -99,7 +99,12 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles, text_gr
 
 
 def keep_known_languages(documents: DataFrame, profiles: LanguageProfiles, least_score: float = 0.1) -> DataFrame:
-    """The rows, unchanged, that have letters and bear at least some likeness to a learned language."""
+    """The rows, unchanged, that have letters and bear at least some likeness to a learned language.
+
+    If no language was learned there is nothing to be unlike, and only the texts without letters go.
+    """
+    if not profiles.names:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(documents.select(F.struct("*").alias("document"), "text"), profiles)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("document.*")
 

@@ -6,14 +6,29 @@ Where SQL can state a result, a ``*_SQL`` constant beside the query does so in D
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.llm import language_model, piece_codec, url_filter
 from eventmart.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_conversations
+from eventmart.llm.columns import or_empty
 from eventmart.llm.decontamination import find_contamination
 from eventmart.llm.exact_dedup import mark_exact_copies
 from eventmart.llm.language_id import identify_languages, learn_profiles
 from eventmart.llm.line_dedup import remove_repeated_lines
+from eventmart.llm.near_dedup import near_duplicate_classes
+from eventmart.llm.piece_model import PieceModel, default_model_path
 from eventmart.llm.secret_scan import DETECTORS, find_secrets
 from eventmart.sources.readers import DataFolder, read_source
 
+URL_RULES = (
+    url_filter.Rule("allow", "com"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+)
+
+# Words of adult, gambling, drug and advertising sites. Hosts that have one are the classifier's blocked examples.
+UNWANTED_WORDS = ("adult", "porn", "xxx", "bets", "betting", "casino", "poker", "pills", "viagra", "ads", "spam")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_source(spark, DataFolder(spark, data_dir).source(name))
@@ -54,6 +69,30 @@ def conversation_digests(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMP
     )
 
 
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed. The pages' own text supplies the words into which host names are split."""
+    pages = read_table(spark, data_dir, "pages")
+    visible = pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text"))
+    tokenized = url_filter.tokenize_urls(pages, url_filter.count_words(visible, UNWANTED_WORDS))
+    classifier = url_filter.fit_classifier(tokenized, F.arrays_overlap("host_words", F.lit(list(UNWANTED_WORDS))))
+    judged = url_filter.judge_urls(tokenized, URL_RULES, classifier)
+    host_words = F.array_join("host_words", " ").alias("host_words")
+    return judged.select("page_id", "host", "path", "rule", "verdict", host_words, "block_log_odds")
+
+
+def checked_token_ids(documents: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Each document's ``ids``, their number, and whether decoding them is a ``round_trip`` to its text."""
+    model = PieceModel.load(model_path or default_model_path())
+    encoded = piece_codec.encode(documents, model, F.xxhash64(or_empty()).alias("text_hash"))
+    round_trip = F.xxhash64(piece_codec.decode("ids", model)) == F.col("text_hash")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip"), "ids")
+
+
+def document_token_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, checked by decoding them."""
+    return checked_token_ids(read_table(spark, data_dir, "documents"), model_path)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by profiles learned without the held-out fifth."""
     documents = read_table(spark, data_dir, "documents")
@@ -61,6 +100,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", held_out(5).alias("held_out"), "lang_pred", "score")
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model learned without the held-out tenth."""
+    corpus = language_model.tokenize(read_table(spark, data_dir, "documents"), is_training=~held_out(10))
+    return language_model.score(corpus, language_model.train(corpus)).select(
+        "doc_id",
+        held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(corpus.vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's credentials. A document stands for a repository, and its source for the owner."""
     found = find_secrets(read_table(spark, data_dir, "documents"), repository="doc_id", owner="source")
@@ -82,6 +136,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies: five-word shingles, and a similarity of 0.8 or more."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the three-line passages that occur earlier in the corpus."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents")).drop("removed")

@@ -37,9 +37,9 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
-def text_portions(texts: pa.Array, limit: int) -> Iterator[slice]:
-    """Ranges of whole texts with at most ``limit`` bytes, which bound a task's working memory."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+def text_portions(texts: pa.Array, limit: int, row_cost: int = 0) -> Iterator[slice]:
+    """Ranges of whole texts with at most ``limit`` bytes, ``row_cost`` more for each, which bound a task's memory."""
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + row_cost, limit)
 
 
 def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
