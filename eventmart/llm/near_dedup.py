@@ -67,7 +67,7 @@ def drop_near_copies(documents: DataFrame, similarity: Similarity = DEFAULT_SIMI
     """The rows, unchanged, of the one document that each class keeps, and those without an id."""
     copies = near_duplicate_classes(documents, similarity).where(~F.col("kept"))
     rows = documents.select(F.struct("*").alias("document"), "doc_id")
-    return rows.join(copies, "doc_id", "anti").select("document.*")
+    return rows.join(copies.hint("shuffle_hash"), "doc_id", "anti").select("document.*")
 
 
 def _sketch(similarity: Similarity) -> Column:
@@ -101,8 +101,8 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, spac
     # The node that shares most buckets with others is the likeliest original, and so the best pivot.
     reach = F.sum("crowd").over(Window.partitionBy("node"))
     members = space.keep(_contested(members).withColumn("turn", F.struct(-reach, "node")).drop("crowd"))
-    named = texts.withColumnRenamed("doc_id", "node")
-    bags = space.keep(named.join(_nodes_of(members, space), "node", "semi").select("node", _bag(similarity).alias("bag")))
+    candidates = texts.toDF("node", "text").join(members.select("node").distinct().hint("shuffle_hash"), "node", "semi")
+    bags = space.keep(candidates.select("node", _bag(similarity).alias("bag")))
 
     components, pivots_per_bucket = members.select("node", "component").limit(0), 1
     while not members.isEmpty():
@@ -121,11 +121,6 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, spac
     return components
 
 
-def _nodes_of(members: DataFrame, space: Workspace) -> DataFrame:
-    """The distinct nodes, stored so that the planner knows their size."""
-    return space.keep(members.select("node").distinct())
-
-
 def _contested(members: DataFrame) -> DataFrame:
     """The members of buckets that hold more than one component, with the bucket's size as ``crowd``."""
     buckets = members.groupBy("bucket").agg(F.count("*").alias("crowd"), _is_mixed().alias("is_mixed"))
