@@ -6,6 +6,7 @@ belongs to the language in whose profile its own n-grams are least out of place.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ LONGEST_GRAM = 4
 # Profiles are broadcast, and this bounds their number. More distinct labels than this are not languages.
 MOST_LANGUAGES = 2000
 
-_PORTION_BYTES = 1 << 17
+_PORTION_BYTES = 1 << 16
 _GRAM_MASK = 0xFFFFFFFF
 
 
@@ -124,8 +125,9 @@ def count_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, the 32-bit hash and the count of the n-grams of words that have a blank on either side."""
     letters, lengths = _letters(texts)
     is_letter = letters != ord(" ")
-    owner = owners(lengths) << 32
-    hashes, unbroken, keys = np.zeros(len(letters), np.uint32), np.ones(len(letters), bool), []
+    # One row of n-grams per position, 0 standing for none. Every text has a 0, which sorts to its front.
+    grams = np.zeros((len(letters), LONGEST_GRAM), np.uint32)
+    hashes, unbroken = np.zeros(len(letters), np.uint32), np.ones(len(letters), bool)
     for last in range(min(LONGEST_GRAM, len(letters))):
         count = len(letters) - last
         hashes = (hashes[:count] ^ letters[last:]) * np.uint32(0x9E3779B1)
@@ -134,10 +136,14 @@ def count_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             valid = is_letter[:count] | is_letter[last:]
         else:
             valid = unbroken = unbroken[:count] & is_letter[last - 1 : -1]
-        keys.append((owner[:count] | hashes)[valid])
-    ordered = np.sort(np.concatenate(keys))
-    starts = np.flatnonzero(run_starts(ordered))
-    return ordered[starts] >> 32, ordered[starts] & _GRAM_MASK, np.diff(starts, append=len(ordered))
+        grams[:count, last] = hashes * valid
+    grams, bounds = grams.ravel(), LONGEST_GRAM * bounds_of(lengths)
+    for start, end in pairwise(bounds.tolist()):
+        grams[start:end].sort()
+    starts = np.flatnonzero(run_starts(grams))
+    is_gram = grams[starts] > 0
+    starts, counts = starts[is_gram], np.diff(starts, append=len(grams))[is_gram]
+    return owners(np.diff(np.searchsorted(starts, bounds))), grams[starts].astype(np.int64), counts
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
