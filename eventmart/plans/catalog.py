@@ -17,12 +17,10 @@ SNAPSHOT_ROWS = 1_000
 def snapshot_catalog(spark: SparkSession, catalog: str, snapshot: str, max_rows: int = SNAPSHOT_ROWS) -> DataFrame:
     """Make ``snapshot`` a copy of at most ``max_rows`` catalog rows, whichever come first, and return it.
 
-    The snapshot has whatever columns the catalog has now, even if the last one had others.
+    The snapshot has whatever columns the catalog has now, even if the last one had others. A run that
+    fails leaves the last one as it was.
     """
-    rows = read_source(spark, catalog).limit(max_rows)
-    table = Table(spark, snapshot, rows.schema, redefine=True)
-    table.overwrite(rows)
-    return table.read()
+    return Table.holding(read_source(spark, catalog).limit(max_rows), snapshot, redefine=True).read()
 
 
 def merge_catalog_edits(spark: SparkSession, edits: str, catalog: str) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +14,9 @@ from pyspark.sql import functions as F
 from eventmart.conventions import DAY, TIME_ZONE
 from eventmart.functions.dates import local_date, local_instant
 
+# At most this many ranges of time are pushed to a scan; the closest runs of days share one beyond that.
+PUSHED_RANGES = 64
+
 
 def day_number(day: date) -> int:
     """Days since 1970-01-01."""
@@ -74,5 +80,14 @@ class Days:
         if self.last is not None:
             condition &= F.col(instant) < local_instant(_as_date(self.last + 1), tz)
         if self.only is not None:
+            if len(runs := self._runs()) > 1:
+                condition = reduce(or_, (run.include_instant(instant, tz) for run in runs))
             condition &= self.include(local_date(instant, tz))
         return condition
+
+    def _runs(self) -> list[Days]:
+        """Stretches of days that hold all of ``only``, split at its widest gaps."""
+        gaps = [(before, after) for before, after in pairwise(sorted(self.only)) if after > before + 1]
+        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: PUSHED_RANGES - 1])
+        ends = [self.first, *(day for gap in widest for day in gap), self.last]
+        return [Days(first, last) for first, last in zip(ends[::2], ends[1::2], strict=True)]

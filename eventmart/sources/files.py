@@ -36,17 +36,25 @@ class StoragePath:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
+    def data_entries(self) -> list[str]:
+        """The entries whose names Spark does not hide."""
+        return [name for name in self.children() if not name.startswith(("_", "."))]
+
     def first_data_file(self) -> str | None:
-        """The relative path of some file below this folder, leaving out the names that Spark hides."""
-        for name in self.children():
-            if not name.startswith(("_", ".")):
-                child = self / name
-                if self._file_system.getFileStatus(child._path).isFile():
-                    return name
-                if below := child.first_data_file():
-                    return f"{name}/{below}"
+        """The relative path of some data file below this folder."""
+        for name in self.data_entries():
+            child = self / name
+            if self._file_system.getFileStatus(child._path).isFile():
+                return name
+            if below := child.first_data_file():
+                return f"{name}/{below}"
         return None
 
+    def move(self, name: str, folder: StoragePath, new_name: str) -> None:
+        """Move an entry of this folder to ``folder``, which must lie on the same storage."""
+        if not self._file_system.rename(self._path.suffix(f"/{name}"), folder._path.suffix(f"/{new_name}")):
+            raise OSError(f"Could not move {self.uri}/{name} to {folder.uri}/{new_name}.")
+
 
 class TemporaryFolder(StoragePath):
     """A folder that this object creates under ``parent``. It is removed when the application ends."""

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 from eventmart import schemas
 from eventmart.conventions import DAY, TIME, TIME_ZONE
 from eventmart.sources.days import Days
+from eventmart.sources.files import StoragePath
+from eventmart.sources.tables import layout_of_files
 
 
 def zone_comment(tz: str) -> str:
@@ -29,11 +31,11 @@ def read_source(spark: SparkSession, source: str, schema: StructType | None = No
 def read_event_log(spark: SparkSession, source: str, days: Days | None = None, tz: str = TIME_ZONE) -> DataFrame:
     """The event log, or the part of it that happened on ``days`` in ``tz``.
 
-    A log table that was stored by the days of that zone is read from those days' folders alone.
+    A log that was stored by the days of that zone is read from those days' folders alone, by name or by path.
     """
     log = _open(spark, source, schemas.EVENT_LOG)
     if days is not None:
-        if DAY in log.columns and log.schema[TIME].metadata.get("comment") == zone_comment(tz):
+        if DAY in log.columns and _time_comment(spark, source, log) == zone_comment(tz):
             log = log.where(days.include(DAY))
         log = log.where(days.include_instant(TIME, tz))
     return _declared(log, schemas.EVENT_LOG)
@@ -60,6 +62,14 @@ def _open(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(source) if is_path(source) else spark.table(source)
 
 
+def _time_comment(spark: SparkSession, source: str, log: DataFrame) -> str | None:
+    """The comment on a log's timestamp column, from the catalog or from the footer of a file in a day's folder."""
+    schema = log.schema
+    if is_path(source) and any(name.startswith(f"{DAY}=") for name in StoragePath(spark, source).children()):
+        schema, _ = layout_of_files(spark, source)
+    return schema[TIME].metadata.get("comment")
+
+
 def _declared(rows: DataFrame, schema: StructType) -> DataFrame:
     """Drop undeclared columns and fields, and fail on declared ones that are missing or of another kind."""
     rows = rows.select(*schema.names)

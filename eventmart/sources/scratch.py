@@ -49,15 +49,18 @@ def materialize(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
 
     With ``bucket_by``, a later join or grouping on that column finds the rows in place and does not shuffle them.
     """
-    return _written(rows, scratch_folder(rows.sparkSession), rows.sparkSession, bucket_by)
+    return _written(rows, scratch_folder(rows.sparkSession), bucket_by=bucket_by)
 
 
 @contextmanager
-def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but only until the block ends, and optionally read by another session."""
+def materialized(rows: DataFrame, reader: SparkSession | None = None, split_by: str | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only until the block ends, and optionally read by another session.
+
+    With ``split_by``, a filter on that column reads only the rows that it wants.
+    """
     folder = scratch_folder(rows.sparkSession)
     try:
-        yield _written(rows, folder, reader or rows.sparkSession)
+        yield _written(rows, folder, reader, split_by=split_by)
     finally:
         folder.discard()
 
@@ -77,7 +80,7 @@ class Workspace:
     def keep(self, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
         """Like :func:`materialize`."""
         folder = scratch_folder(rows.sparkSession)
-        stored = _written(rows, folder, rows.sparkSession, bucket_by)
+        stored = _written(rows, folder, bucket_by=bucket_by)
         self._folders[stored] = folder
         return stored
 
@@ -92,11 +95,17 @@ class Workspace:
             self._folders.pop(stored).discard()
 
 
-def _written(rows: DataFrame, folder: TemporaryFolder, reader: SparkSession, bucket_by: str | None = None) -> DataFrame:
-    target = f"{folder.uri}/rows"
+def _written(
+    rows: DataFrame,
+    folder: TemporaryFolder,
+    reader: SparkSession | None = None,
+    bucket_by: str | None = None,
+    split_by: str | None = None,
+) -> DataFrame:
+    reader, target = reader or rows.sparkSession, f"{folder.uri}/rows"
     with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         if bucket_by is None:
-            rows.write.parquet(target)
+            rows.write.parquet(target, partitionBy=split_by)
             return reader.read.schema(rows.schema).parquet(target)
         # Only a catalog can record buckets. The DataFrame remembers them, and the files outlive the entry.
         table = f"eventmart_{uuid4().hex}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from datetime import date
 from urllib.parse import unquote
 
@@ -14,10 +15,14 @@ from eventmart.schemas import DATE, record
 from eventmart.session import default_settings
 from eventmart.sources.days import Days
 from eventmart.sources.files import StoragePath
+from eventmart.sources.staging import Staging, Step
 
 # A day with at most this many rows is written by one task, as one file.
 SMALL_DAY_ROWS = 500_000
 
+# Spark's default timestamp encoding has no statistics, so readers could not skip by time.
+_TIMESTAMPS_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def create_database(spark: SparkSession, name: str, folder: str | None = None) -> None:
     """Create a database unless it exists, in ``folder`` or else in the session's warehouse."""
@@ -29,10 +34,13 @@ def create_database(spark: SparkSession, name: str, folder: str | None = None) -
 
 
 def recall_table(spark: SparkSession, name: str) -> None:
-    """Make a table readable again that an earlier session without a lasting metastore left in its database."""
-    if not spark.catalog.tableExists(name) and (layout := _layout_of_files(spark, _default_location(spark, name))):
-        schema, partitioning = layout
-        Table(spark, name, schema, *partitioning[:1])
+    """Make a table readable again that an earlier session without a lasting metastore left in its database.
+
+    A table whose replacement is under way or was stopped is refused, as part of its rows may be missing.
+    """
+    if Staging(spark, _location(spark, name, _describe(spark, name))).step is not Step.NOTHING:
+        raise TableMismatchError(f"{name} is half replaced; let the job that writes it finish, or run that again.")
+    _register_files(spark, name)
 
 
 class TableMismatchError(ValueError):
@@ -43,7 +51,8 @@ class Table:
     """A named Parquet table, optionally kept in one partition per value of ``day_column``.
 
     Opening a table creates it, or checks that it fits ``schema``, so a job is refused before it has
-    removed anything. A job that overwrites the whole table may ask to ``redefine`` it instead.
+    removed anything. A job that overwrites the whole table may ask to ``redefine`` it instead, which happens
+    only once the new rows are written. Opening also completes a replacement that a stop has interrupted.
 
     A new table lies in its database's folder and takes over the files that are already there, if they
     fit. That lets a session without a lasting metastore carry on from an earlier one. A table must have
@@ -63,28 +72,37 @@ class Table:
         self.name = name
         self.schema = schema
         self.day_column = day_column
-        if spark.catalog.tableExists(name):
-            description = json.loads(self._run("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON").first()[0])
-            self.location = description.get("location")
+        description = _describe(spark, name)
+        self.location = _location(spark, name, description)
+        self._staging = Staging(spark, self.location)
+        if self._switch_to_staged():
+            description = _describe(spark, name)
+
+        if description:
             mismatch = self._mismatch_of_table(description)
-            if mismatch and redefine:
-                self._run("DROP TABLE IDENTIFIER(:table)")
-                self._create()
-            else:
-                self._refuse_if(mismatch)
         else:
-            self.location = _default_location(spark, name)
-            if layout := _layout_of_files(spark, self.location):
-                self._refuse_if(self._mismatch(*layout))
-            self._create()
+            mismatch = (layout := layout_of_files(spark, self.location)) and self._mismatch(*layout)
+        if mismatch and not redefine:
+            raise TableMismatchError(f"{name} at {self.location} {mismatch}.")
+        self._is_outdated = bool(mismatch)
+        if not mismatch:
+            if not description:
+                _create(spark, name, self.location, schema, day_column)
+            self._copy_staged_days(self._spread)
 
     @classmethod
-    def holding(cls, rows: DataFrame, name: str, day_column: str | None = None) -> Table:
+    def holding(cls, rows: DataFrame, name: str, day_column: str | None = None, *, redefine: bool = False) -> Table:
         """Open a table with the columns of ``rows`` and make them its only contents."""
-        table = cls(rows.sparkSession, name, rows.schema, day_column)
+        table = cls(rows.sparkSession, name, rows.schema, day_column, redefine=redefine)
         table.overwrite(rows)
         return table
 
+    @classmethod
+    def existing(cls, spark: SparkSession, name: str) -> Table:
+        """Open a stored table with the columns and the layout that it has."""
+        _register_files(spark, name)
+        return cls(spark, name, spark.table(name).schema, *_describe(spark, name).get("partition_columns", [])[:1])
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows that are stored now, with the columns in their declared order."""
         self.spark.catalog.refreshTable(self.name)
@@ -95,8 +113,26 @@ class Table:
         self._insert(self._spread(rows))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace everything that the table holds."""
-        self._insert(self._spread(rows), overwrite="static")
+        """Replace everything that the table holds, which ``rows`` may derive from.
+
+        The rows are written beside the table and moved in when complete, so a failed query changes nothing.
+        """
+        step = Step.REPLACE_DEFINITION if self._is_outdated else Step.REPLACE_ROWS
+        with default_settings(self.spark, _TIMESTAMPS_WITH_STATISTICS):
+            self._staging.write(self._conformed(self._spread(rows)), step, self.day_column)
+        self._switch_to_staged()
+        if self._is_outdated:
+            _create(self.spark, self.name, self.location, self.schema, self.day_column)
+            self._is_outdated = False
+
+    def rewrite_days(self, rows: DataFrame, spread: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Replace the days that occur in ``rows``, for rows that come from this table and exist nowhere else.
+
+        They are copied beside the table first, so a stop while days are swapped loses none. ``spread`` may
+        choose which rows are written together.
+        """
+        self._staging.write(self._conformed(rows), Step.REPLACE_DAYS)
+        self._copy_staged_days(spread or self._spread)
 
     def refresh_day(self, rows: DataFrame, day: date) -> None:
         """Make ``rows``, which may be none, the only rows of ``day``."""
@@ -120,14 +156,15 @@ class Table:
                 if number in days and number not in sizes:
                     self.delete_day(text)
 
-    def delete_day(self, day: date | str) -> None:
+    def delete_day(self, day: date | str | None) -> None:
         """Remove the rows of ``day``, if there are any."""
-        partition = f"PARTITION ({self.day_column} = {{day}})"
+        value, named = ("NULL", {}) if day is None else ("{day}", {"day": str(day)})
+        partition = f"PARTITION ({self.day_column} = {value})"
         columns = StructType([field for field in self.schema if field.name != self.day_column])
-        nothing = self.spark.createDataFrame([], columns).limit(0)
+        nothing = _no_rows(self.spark, columns)
         # Dropping a partition of an external table keeps its files, so it is emptied first.
-        self._run(f"INSERT OVERWRITE IDENTIFIER(:table) {partition} TABLE {{rows}}", day=str(day), rows=nothing)
-        self._run(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {partition}", day=str(day))
+        self._run(f"INSERT OVERWRITE IDENTIFIER(:table) {partition} TABLE {{rows}}", rows=nothing, **named)
+        self._run(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {partition}", **named)
 
     def recover_days(self) -> None:
         """Register day folders that the catalog does not know, as after a stop at the very end of a write."""
@@ -146,24 +183,41 @@ class Table:
             return rows.repartition(min(len(day_sizes), self.spark.sparkContext.defaultParallelism), self.day_column)
         return rows.hint("rebalance", self.day_column)
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns with its types and comments, which the files then carry too."""
+        return rows.to(self.schema.toNullable())
+
     def _insert(self, rows: DataFrame, overwrite: str | None = None) -> None:
-        # The overwrite mode goes with the statement: as a session setting, jobs running side by side would share it.
-        target = "INTO IDENTIFIER(:table)"
-        if overwrite:
-            target = f"OVERWRITE IDENTIFIER(:table) WITH ('partitionOverwriteMode' = '{overwrite}')"
-        # Spark's default timestamp encoding has no statistics, so readers could not skip by time.
-        with default_settings(self.spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
-            self._run(f"INSERT {target} BY NAME TABLE {{rows}}", rows=rows.select(*self.schema.names))
-
-    def _create(self) -> None:
-        folder = StoragePath(self.spark, self.location)
-        had_folder = folder.exists()
-        folder.make_folder()
-        columns = self.schema.toNullable().toDDL().replace("{", "{{").replace("}", "}}")
-        layout = f"USING parquet PARTITIONED BY ({self.day_column})" if self.day_column else "USING parquet"
-        self._run(f"CREATE TABLE IDENTIFIER(:table) ({columns}) {layout} LOCATION {{folder}}", folder=self.location)
-        if had_folder and self.day_column:
-            self.recover_days()
+        with default_settings(self.spark, _TIMESTAMPS_WITH_STATISTICS):
+            _insert(self.spark, self.name, self._conformed(rows), overwrite)
+
+    def _switch_to_staged(self) -> bool:
+        """Put a whole staged table in place of the stored one, and tell whether there was any."""
+        spark, name, staging = self.spark, self.name, self._staging
+        if staging.step in (Step.REPLACE_ROWS, Step.REPLACE_DEFINITION):
+            _register_files(spark, name)
+            if StoragePath(spark, self.location).data_entries():
+                if not spark.catalog.tableExists(name):
+                    _create(spark, name, self.location, self.schema, self.day_column)
+                _insert(spark, name, _no_rows(spark, spark.table(name).schema), overwrite="static")
+            if staging.step is Step.REPLACE_DEFINITION:
+                self._run("DROP TABLE IF EXISTS IDENTIFIER(:table)")
+            staging.advance(Step.MOVE_IN)
+        if staging.step is not Step.MOVE_IN:
+            return False
+        staging.move_in()
+        if description := _describe(spark, name):
+            if description.get("partition_columns"):
+                self.recover_days()
+            spark.catalog.refreshTable(name)
+        staging.advance(Step.NOTHING)
+        return True
+
+    def _copy_staged_days(self, spread: Callable[[DataFrame], DataFrame]) -> None:
+        if self._staging.step is Step.REPLACE_DAYS:
+            self._insert(spread(self._staging.read(self.schema)), overwrite="dynamic")
+            self._staging.advance(Step.NOTHING)
+            self._staging.write(_no_rows(self.spark, self.schema), Step.NOTHING)
 
     def _mismatch_of_table(self, description: dict) -> str | None:
         if description.get("provider", "").lower() != "parquet":
@@ -182,21 +236,58 @@ class Table:
                 return f"describes {field.name} as {comments[0]!r}, but the job as {comments[1]!r}"
         return None
 
-    def _refuse_if(self, mismatch: str | None) -> None:
-        if mismatch:
-            raise TableMismatchError(f"{self.name} at {self.location} {mismatch}.")
-
-    def _run(self, statement: str, **values: str | DataFrame) -> DataFrame:
+    def _run(self, statement: str, **values: str | DataFrame | None) -> DataFrame:
         return self.spark.sql(statement, {"table": self.name}, **values)
 
 
-def _default_location(spark: SparkSession, name: str) -> str:
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def _insert(spark: SparkSession, name: str, rows: DataFrame, overwrite: str | None) -> None:
+    # The overwrite mode goes with the statement: as a session setting, jobs running side by side would share it.
+    target = "INTO IDENTIFIER(:table)"
+    if overwrite:
+        target = f"OVERWRITE IDENTIFIER(:table) WITH ('partitionOverwriteMode' = '{overwrite}')"
+    spark.sql(f"INSERT {target} BY NAME TABLE {{rows}}", {"table": name}, rows=rows)
+
+
+def _create(spark: SparkSession, name: str, location: str, schema: StructType, day_column: str | None = None) -> None:
+    folder = StoragePath(spark, location)
+    folder.make_folder()
+    columns = schema.toNullable().toDDL().replace("{", "{{").replace("}", "}}")
+    layout = f"USING parquet PARTITIONED BY ({day_column})" if day_column else "USING parquet"
+    statement = f"CREATE TABLE IDENTIFIER(:table) ({columns}) {layout} LOCATION {{folder}}"
+    spark.sql(statement, {"table": name}, folder=location)
+    if day_column and folder.data_entries():
+        spark.catalog.recoverPartitions(name)
+
+
+def _register_files(spark: SparkSession, name: str) -> None:
+    """Define a table that the catalog does not know by the files in its folder, if there are any."""
+    if not spark.catalog.tableExists(name):
+        location = _location(spark, name, None)
+        if layout := layout_of_files(spark, location):
+            schema, partitioning = layout
+            _create(spark, name, location, schema, *partitioning[:1])
+
+
+def _describe(spark: SparkSession, name: str) -> dict | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    return json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": name}).first()[0])
+
+
+def _location(spark: SparkSession, name: str, description: dict | None) -> str:
+    """Where a table lies, or would lie if it were created."""
+    if description and "location" in description:
+        return description["location"]
     database, _, table = name.lower().rpartition(".")
     folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
     return f"{unquote(folder)}/{table}"
 
 
-def _layout_of_files(spark: SparkSession, location: str) -> tuple[StructType, list[str]] | None:
+def layout_of_files(spark: SparkSession, location: str) -> tuple[StructType, list[str]] | None:
     """The columns and the partitioning of the files at ``location``, if there are any."""
     sample = StoragePath(spark, location).first_data_file()
     if sample is None:

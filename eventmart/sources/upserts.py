@@ -48,6 +48,11 @@ def has_applied(table: Table, batch_id: str) -> bool:
     return _Journal(table).has_applied(_label(batch_id))
 
 
+def last_changed_days(table: Table) -> Days:
+    """The days that the latest batch rewrote."""
+    return Days.found_in(_Journal(table).read_staged(), table.day_column)
+
+
 def replacing(outdated: DataFrame, current: DataFrame) -> DataFrame:
     """The changes that remove the ``outdated`` rows and add the ``current`` ones."""
     return outdated.withColumn(IS_DELETED, F.lit(True)).unionByName(current.withColumn(IS_DELETED, F.lit(False)))
@@ -74,7 +79,7 @@ class _Journal:
         """Write the changes, then the stored rows that share their days and stay, and mark both as complete."""
         table = self._table
         changes.select(*table.schema.names, IS_DELETED).write.parquet(self._staged.uri, mode="overwrite")
-        changes = self._read_staged()
+        changes = self.read_staged()
         stored = table.read(Days.found_in(changes, table.day_column) if table.day_column else None)
         kept = without_matches(stored, changes, keys).withColumn(IS_DELETED, F.lit(False))
         kept.write.parquet(self._staged.uri, mode="append")
@@ -85,7 +90,7 @@ class _Journal:
         labels = [name.removeprefix(_COMPLETE) for name in self._staged.children() if name.startswith(_COMPLETE)]
         if not labels or self.has_applied(labels[0]):
             return
-        table, staged = self._table, self._read_staged()
+        table, staged = self._table, self.read_staged()
         rows = staged.where(~F.col(IS_DELETED))
         if table.day_column:
             table.replace_days(rows, Days.found_in(staged, table.day_column))
@@ -93,7 +98,7 @@ class _Journal:
             table.overwrite(rows)
         self._receipt(labels[0]).touch()
 
-    def _read_staged(self) -> DataFrame:
+    def read_staged(self) -> DataFrame:
         schema = record(self._table.schema, **{IS_DELETED: BooleanType()})
         return self._table.spark.read.schema(schema).parquet(self._staged.uri)
 

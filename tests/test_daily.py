@@ -48,11 +48,14 @@ def test_snapshot_is_capped_and_replaced(spark, database, tmp_path):
         assert snapshot <= bag(spark.read.parquet(source))
 
 
-def test_snapshot_follows_the_catalog_when_its_columns_change(spark, database, messy_dir):
+@pytest.mark.parametrize("is_known", [True, False])
+def test_snapshot_follows_the_catalog_when_its_columns_change(spark, database, messy_dir, is_known):
     catalog = DataFolder(spark, messy_dir).catalog()
     for rows in (catalog, catalog.selectExpr("*", "1 AS `owner {team}`").drop("category")):
         rows.write.saveAsTable(f"{database}.catalog", mode="overwrite")
         assert bag(snapshot_catalog(spark, f"{database}.catalog", f"{database}.snapshot")) == bag(rows)
+        if not is_known:
+            spark.sql(f"DROP TABLE {database}.snapshot")
 
 
 def test_catalog_edits_survive_a_stop_and_can_be_applied_again(spark, database, messy_dir, monkeypatch):

@@ -13,7 +13,8 @@ from eventmart.schemas import DATE, LONG, STRING, record
 from eventmart.sources.days import Days
 from eventmart.sources.readers import read_event_log
 from eventmart.sources.scratch import materialized, shared_folder
-from eventmart.sources.tables import Table, TableMismatchError, create_database
+from eventmart.sources.staging import Staging
+from eventmart.sources.tables import Table, TableMismatchError, create_database, recall_table
 from eventmart.sources.upserts import replacing, upsert_once
 from tests.builders import event, frame, tuples, utc
 from tests.faults import Stopped, stop_after, stop_once
@@ -68,6 +69,32 @@ def test_failed_or_misdated_refresh_keeps_the_old_rows(table, rows):
     assert tuples(table.read()) == Counter(STORED)
 
 
+@pytest.mark.parametrize("day_column", [None, "day"])
+def test_failed_overwrite_keeps_the_old_rows_and_columns(spark, database, rows, day_column):
+    name = Table.holding(rows(*STORED), f"{database}.amounts", day_column).name
+    for column in ("amount", "extra"):
+        failing = rows(*STORED).withColumn(column, F.when(F.col("name") == "c", F.raise_error("made up")).cast("long"))
+        with pytest.raises(Exception, match="made up"):
+            Table.holding(failing, name, day_column, redefine=True)
+        assert tuples(Table(spark, name, SCHEMA, day_column).read()) == Counter(STORED)
+
+
+@pytest.mark.parametrize("is_known", [True, False])
+@pytest.mark.parametrize("step", ["write", "advance", "move_in"])
+def test_stopped_overwrite_is_refused_to_readers_and_completed_on_restart(
+    spark, table, rows, monkeypatch, step, is_known
+):
+    narrower = rows((THIRD, "y", 8), (None, "z", 9)).drop("name")
+    stop_after(monkeypatch, Staging, step)
+    with pytest.raises(Stopped):
+        Table.holding(narrower, table.name, "day", redefine=True)
+    if not is_known:
+        spark.sql(f"DROP TABLE IF EXISTS {table.name}")
+    with pytest.raises(TableMismatchError, match="half replaced"):
+        recall_table(spark, table.name)
+    assert tuples(Table(spark, table.name, narrower.schema, "day").read()) == Counter([(THIRD, 8), (None, 9)])
+
+
 def test_days_beyond_the_year_9999_can_be_replaced_and_emptied(table, rows):
     far = rows((date.max, "far", 1)).withColumn("day", F.date_add("day", 1))
     days = Days.found_in(far, "day")
