@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +10,11 @@ from pyspark.sql import functions as F
 from eventmart.operators.joins import join_salted
 from eventmart.sources.scratch import Workspace, materialize
 
-# Up to this many links and nodes together, one Spark job per step would cost far more than the arithmetic.
-SMALL_GRAPH_ROWS = 200_000
+# Steps that are planned together and written once. More make planning slow, fewer write more often.
+STEPS_PER_PASS = 10
+
+# A node with more links than this has them dealt over several tasks.
+LINKS_PER_LANE = 100_000
 
 # The most edges that a task holds in memory while it shortcuts them.
 EDGES_PER_CHUNK = 2_000_000
@@ -21,44 +23,56 @@ EDGES_PER_CHUNK = 2_000_000
 def propagate(nodes: DataFrame, links: DataFrame, steps: int, tolerance: float = 0.0) -> DataFrame:
     """Let amounts flow along weighted links, and give each ``node`` the ``total`` that ever reached it.
 
-    ``nodes`` has a ``node`` and its non-negative starting ``amount``. In each of at most ``steps`` steps,
-    every link hands ``weight`` times what its ``source`` last received to its ``target``. The flow stops
-    early once no more than ``tolerance`` of the starting amount is still moving. Both inputs are read
-    repeatedly, so they should be cheap to compute.
+    ``nodes`` has a ``node`` and its non-negative starting ``amount``. In each of ``steps`` steps, every link
+    hands ``weight`` times what its ``source`` last received to its ``target``.
+
+    A ``tolerance`` asks for the limit of a flow that dies away. It ends as soon as all amounts shrink by one
+    common ratio, up to that share of the starting amount, and the rest is added as a geometric series.
+    """
+    with Workspace() as space:
+        routes = space.keep(_routes(nodes, links))
+        lanes = routes.where("is_memory").select("node", "lanes")
+        state = space.keep(nodes.join(lanes, "node").withColumn("total", F.col("amount")))
+        negligible, tail = tolerance * (state.agg(F.sum("amount")).first()[0] or 0.0), 0.0
+        for done in range(0, steps, STEPS_PER_PASS):
+            moved = state
+            for _ in range(min(STEPS_PER_PASS, steps - done)):
+                moved = _step(moved, routes)
+            state = space.replace(state, moved)
+            if tolerance and (ratio := _common_ratio(state, negligible)) is not None:
+                tail = ratio / (1 - ratio)
+                break
+        return materialize(state.select("node", (F.col("total") + tail * F.col("amount")).alias("total")))
+
+
+def _routes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The links by ``node`` and ``lane``, with the target's number of ``lanes``.
+
+    Each node also gets a link to itself that ``is_memory`` and carries its total, so a step reads the state once.
     """
-    if nodes.select(F.lit(1)).union(links.select(F.lit(1))).count() <= SMALL_GRAPH_ROWS:
-        return _propagate_small(nodes, links, steps, tolerance)
-    links = materialize(links)
-    state = materialize(nodes.select("node", "amount", F.col("amount").alias("total")))
-    negligible = tolerance * _moving(state)
-    for _ in range(steps):
-        senders = state.where(F.col("amount") > 0).select(F.col("node").alias("source"), "amount")
-        handed = F.col("amount") * F.col("weight")
-        arrivals = links.join(senders, "source").select("target", handed, handed)
-        ledger = state.withColumn("amount", F.lit(0.0)).union(arrivals)
-        state = materialize(ledger.groupBy("node").agg(F.sum("amount").alias("amount"), F.sum("total").alias("total")))
-        if _moving(state) <= negligible:
-            break
-    return state.select("node", "total")
-
-
-def _moving(state: DataFrame) -> float:
-    return state.agg(F.sum("amount")).first()[0] or 0.0
-
-
-def _propagate_small(nodes: DataFrame, links: DataFrame, steps: int, tolerance: float) -> DataFrame:
-    starts, edges = nodes.toArrow().sort_by("node").to_pandas(), links.toArrow().sort_by("source").to_pandas()
-    index = pd.Index(starts["node"])
-    source, target = index.get_indexer(edges["source"]), index.get_indexer(edges["target"])
-    weight, amount = edges["weight"].to_numpy(), starts["amount"].to_numpy()
-    total, negligible = amount.copy(), tolerance * amount.sum()
-    for _ in range(steps):
-        amount = np.bincount(target, amount[source] * weight, len(index))
-        total += amount
-        if amount.sum() <= negligible:
-            break
-    schema = nodes.select("node", F.col("amount").alias("total")).schema
-    return nodes.sparkSession.createDataFrame(pa.table({"node": starts["node"], "total": total}), schema)
+    memories = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("weight"))
+    both = links.withColumn("is_memory", F.lit(False)).unionByName(memories.withColumn("is_memory", F.lit(True)))
+    lanes = both.groupBy("source").agg(F.ceil(F.count("*") / LINKS_PER_LANE).alias("lanes"))
+    lane = F.pmod(F.xxhash64("target"), "lanes").alias("lane")
+    dealt = join_salted(both, lanes, ["source"], ["target"]).select(*both.columns, lane)
+    onward = join_salted(dealt, lanes.withColumnRenamed("source", "target"), ["target"], ["source"])
+    return onward.withColumnRenamed("source", "node")
+
+
+def _step(state: DataFrame, routes: DataFrame) -> DataFrame:
+    senders = state.select("node", "amount", "total", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"))
+    received = F.sum(F.col("amount") * F.col("weight"))
+    previous, total = (F.sum(F.when(F.col("is_memory"), F.col(name))) for name in ("amount", "total"))
+    arrivals = routes.join(senders.hint("shuffle_hash"), ["node", "lane"]).groupBy(F.col("target").alias("node"), "lanes")
+    return arrivals.agg(received.alias("amount"), previous.alias("previous"), (total + received).alias("total"))
+
+
+def _common_ratio(state: DataFrame, negligible: float) -> float | None:
+    """The ratio by which the last step shrank all amounts, if it was the same for all."""
+    amount, previous = state.agg(F.sum("amount"), F.sum("previous")).first()
+    ratio = amount / previous if amount else 0.0
+    deviation = state.agg(F.sum(F.abs(F.col("amount") - ratio * F.col("previous")))).first()[0] or 0.0
+    return ratio if ratio < 1 and deviation <= negligible else None
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventmart.conventions import DAY, TIME, USER
 from eventmart.operators.graphs import connected_components
-from eventmart.operators.joins import join_per_key
+from eventmart.operators.joins import join_salted
 from eventmart.operators.timeline import Timeline
 from eventmart.sources.scratch import materialize
 
@@ -30,14 +30,15 @@ def identity_clusters(logins: DataFrame) -> DataFrame:
 
     # A user stands for their smallest account, which leaves a graph of integers with no more edges than links.
     anchors = materialize(links.groupBy(USER).agg(F.min("account_id").alias("node")))
-    edges = links.join(anchors, USER).select(F.col("account_id").alias("a"), F.col("node").alias("b"))
+    edges = join_salted(links, anchors, [USER], ["account_id"]).select("account_id", "node").toDF("a", "b")
     components = connected_components(edges)
 
-    members = anchors.join(components, "node", "left").select(USER, F.coalesce("component", "node").alias("cluster_id"))
+    placed = join_salted(anchors, components, ["node"], [USER], "left")
+    members = materialize(placed.select(USER, F.coalesce("component", "node").alias("cluster_id")))
     further_accounts = components.select(F.col("component").alias("cluster_id"), "node")
     sizes = (
         members.unionByName(further_accounts, allowMissingColumns=True)
         .groupBy("cluster_id")
         .agg(F.count(USER).alias("cluster_users"), (F.count("node") + 1).alias("cluster_accounts"))
     )
-    return join_per_key(members, sizes, ["cluster_id"]).select(USER, *sizes.columns)
+    return join_salted(members, sizes, ["cluster_id"], [USER]).select(USER, *sizes.columns)

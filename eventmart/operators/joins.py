@@ -14,6 +14,9 @@ SALTS = 256
 # At most this many keys are salted, so any other holds less than one part in as many of the rows.
 HOT_KEYS = 4096
 
+# A key filter has this many words of 64 bits, and so at most as many rows to broadcast.
+FILTER_WORDS = 1 << 19
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, table_rows: int, condition: Column | None = None) -> DataFrame:
     """Left-join ``rows`` to a narrow ``table`` that the caller has counted to hold at most ``table_rows``.
@@ -50,13 +53,17 @@ def join_salted(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to an aggregate that has one row per key and may be as large as they are.
+def likely_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` that equal one of ``others`` in ``keys``, and few further ones, without shuffling ``rows``.
 
-    Adaptive execution splits a hot key's partition only if both sides come straight from a shuffle.
-    The aggregate is already partitioned by the keys and would get none, so it is rebalanced first.
+    This is a Bloom filter of fixed size, to put before an exact join of a large table with a batch. For each
+    million keys of ``others``, some 3% of the remaining rows slip through.
     """
-    return rows.join(per_key.hint("rebalance"), list(keys), how)
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 6), FILTER_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    marks = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(marks), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "semi")
 
 
 def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventmart.conventions import DAY, SESSION, TIME, TIME_ZONE
 from eventmart.functions.dates import local_date, micros_between
 from eventmart.operators.graphs import propagate
+from eventmart.operators.joins import likely_matches
 from eventmart.operators.sessions import session_events
 from eventmart.operators.timeline import Timeline
 from eventmart.sources.scratch import materialize
@@ -148,7 +149,7 @@ def frequent_event_sets(events: DataFrame, min_support: Fraction = Fraction(1, 1
     needed = ceil(min_support * all_sessions)
     common_names = materialize(events.groupBy("event_name").count().where(F.col("count") >= needed))
     sets = materialize(
-        in_sessions.join(common_names, "event_name", "semi")
+        likely_matches(in_sessions, common_names, ["event_name"])
         .groupBy(*SESSION)
         .agg(F.sort_array(F.collect_set("event_name")).alias("rest"))
         .groupBy("rest")

@@ -9,6 +9,7 @@ from eventmart.conventions import DAY, SESSION, TIME, TIME_ZONE, USER
 from eventmart.functions.dates import MICROSECOND, local_date, micros_between, seconds_between, shifted, time_slot
 from eventmart.functions.params import keyed_session_id
 from eventmart.operators.events import session_mentions
+from eventmart.operators.joins import join_salted
 from eventmart.operators.timeline import Timeline, number_runs, with_running_total
 from eventmart.sources.scratch import materialize
 
@@ -129,7 +130,8 @@ def gap_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 def fill_session_ids(events: DataFrame, within: timedelta = SESSION_GAP) -> DataFrame:
     """Give each event without a session id that of the user's latest event with one, if ``within`` reach."""
     without_id = with_session_id(events).where(F.col("session_id").isNull())
-    orphans = materialize(without_id.select(USER, TIME, "received_at", "event_name"))
+    row = F.monotonically_increasing_id().alias("row")
+    orphans = materialize(without_id.select(USER, TIME, "received_at", "event_name", row))
     offers = session_events(events).select(USER, TIME, "session_id")
     sources = (
         Timeline(events)
@@ -137,7 +139,7 @@ def fill_session_ids(events: DataFrame, within: timedelta = SESSION_GAP) -> Data
         .select(USER, TIME, "latest.session_id", F.col(f"latest.{TIME}").alias("source_timestamp"))
         .where(F.col(TIME) <= shifted("source_timestamp", within))
     )
-    return orphans.join(sources, [USER, TIME], "left")
+    return join_salted(orphans, sources, [USER, TIME], ["row"], "left").drop("row")
 
 
 def _span_of(start: str, end: str) -> list[Column]:

@@ -1,7 +1,8 @@
-"""The iterative algorithms against plain Python, on both their small and their distributed path."""
+"""The iterative algorithms against plain Python."""
 
 from collections import Counter, defaultdict
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -43,20 +44,30 @@ def chances(walks: list[list[str]], moves: int) -> dict[str, tuple[int, float]]:
     return {name: (visits[name], pytest.approx(chance[name], abs=1e-12)) for name in visits}
 
 
-@pytest.mark.parametrize(("small_rows", "damping"), [(graphs.SMALL_GRAPH_ROWS, 0.85), (0, 0.01)])
-def test_event_rank_is_the_stationary_distribution(spark, messy_feeds, walks, monkeypatch, small_rows, damping):
-    monkeypatch.setattr(graphs, "SMALL_GRAPH_ROWS", small_rows)
+@pytest.mark.parametrize(("lane", "damping"), [(graphs.LINKS_PER_LANE, 0.85), (2, 0.01)])
+def test_event_rank_is_the_stationary_distribution(spark, messy_feeds, walks, monkeypatch, lane, damping):
+    monkeypatch.setattr(graphs, "LINKS_PER_LANE", lane)
     scores = dict(journeys.event_rank(events_frame(spark, messy_feeds["user_event_log"]), damping).collect())
     assert scores == pytest.approx(page_rank(walks, damping), abs=1e-12)
 
 
-@pytest.mark.parametrize(("small_rows", "moves"), [(graphs.SMALL_GRAPH_ROWS, 20), (0, 4)])
-def test_conversion_chance_follows_the_chain(spark, messy_feeds, walks, monkeypatch, small_rows, moves):
-    monkeypatch.setattr(graphs, "SMALL_GRAPH_ROWS", small_rows)
+@pytest.mark.parametrize(("lane", "moves"), [(graphs.LINKS_PER_LANE, 20), (2, 4)])
+def test_conversion_chance_follows_the_chain(spark, messy_feeds, walks, monkeypatch, lane, moves):
+    monkeypatch.setattr(graphs, "LINKS_PER_LANE", lane)
     rows = journeys.conversion_chance(events_frame(spark, messy_feeds["user_event_log"]), within_moves=moves).collect()
     assert {name: (visits, chance) for name, visits, chance in rows} == chances(walks, moves)
 
 
+def test_flow_round_a_ring_is_not_cut_short_and_leaves_only_its_result(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    nodes = spark.sql("VALUES ('a', 1D), ('b', 0D) AS t(node, amount)")
+    links = spark.sql("VALUES ('a', 'b', 0.5D), ('b', 'a', 0.1D) AS t(source, target, weight)")
+    totals = dict(graphs.propagate(nodes, links, 100, 1e-12).collect())
+    assert totals == pytest.approx({"a": 1 / 0.95, "b": 0.5 / 0.95}, abs=1e-11)
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_dead_ends_lone_names_and_the_limit_of_moves(spark):
     walks = [[*(f"step_{number:02}" for number in range(21)), "purchase"], ["lone"], ["loop", "loop", "dead_end"]]
     log = [
