@@ -1,6 +1,7 @@
 """User ids that look automated or shared, found by comparing each id's behaviour with the population's.
 
-Every signal is a rate and none is a volume, so a devoted but ordinary user does not stand out.
+Every signal is a rate and none is a volume, so a devoted but ordinary user does not stand out. Events
+that share an instant all count; repeated deliveries of one event count once.
 """
 
 from datetime import timedelta
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from eventmart.conventions import TIME, TIME_ZONE, USER
 from eventmart.functions.dates import local_date, seconds_between, time_slot
+from eventmart.functions.params import PARAMS
 from eventmart.operators.timeline import Timeline
-from eventmart.sources.scratch import materialize
+from eventmart.sources.scratch import materialize, materialized
 
 # Each signal's two counts: how often it showed, and how often it could have.
 SIGNALS = {
@@ -19,23 +21,26 @@ SIGNALS = {
     "long_hours": ("active_hours", "hours_of_active_days"),
     "steady_beat": ("even_gaps", "gaps"),
     "bursts": ("short_gaps", "gaps"),
-    "monotony": ("commonest_name", "instants"),
+    "monotony": ("commonest_name", "events"),
 }
 
 # Every id starts with this many typical observations, so that a handful of events proves nothing.
 PRIOR_OBSERVATIONS = 30
 
+# Two events at one instant are ordinary. This many are a burst.
+BURST_EVENTS = 3
+
 # The least spread that is granted to a signal on the arcsine scale, however alike the population is.
 MIN_SPREAD = 0.05
 
 
-def abnormal_users(events: DataFrame, threshold: float = 6.0, tz: str = TIME_ZONE) -> DataFrame:
-    """One row per user with each signal's rate, a ``score``, and ``is_abnormal`` above ``threshold``.
+def abnormal_users(log: DataFrame, threshold: float = 6.0, tz: str = TIME_ZONE) -> DataFrame:
+    """One row per user of the log with each signal's rate, a ``score``, and ``is_abnormal`` above ``threshold``.
 
     The score is the distance from the typical user in robust standard deviations, counting only the
     signals that are higher than typical. ``main_signal`` names the strongest one of an abnormal id.
     """
-    counts = materialize(_behaviour(events, tz))
+    counts = _behaviour(log, tz)
     rates = {name: F.try_divide(hits, chances) for name, (hits, chances) in SIGNALS.items()}
     typical = counts.agg(*(F.percentile_approx(rate, 0.5).alias(name) for name, rate in rates.items())).first()
     levels = {name: _level(*SIGNALS[name], typical[name] or 0.0) for name in SIGNALS}
@@ -46,7 +51,8 @@ def abnormal_users(events: DataFrame, threshold: float = 6.0, tz: str = TIME_ZON
     strongest = F.greatest(*(F.struct(value.alias("by"), F.lit(name).alias("name")) for name, value in excess.items()))
     return counts.select(
         USER,
-        "instants",
+        "log_rows",
+        "events",
         *(rate.alias(name) for name, rate in rates.items()),
         score.alias("score"),
         (score > threshold).alias("is_abnormal"),
@@ -64,24 +70,35 @@ def _excess(level: Column, median: float, one_deviation_up: float) -> Column:
     return F.greatest((level - median) / max(one_deviation_up - median, MIN_SPREAD), F.lit(0.0))
 
 
-def _behaviour(events: DataFrame, tz: str) -> DataFrame:
-    """The counts behind the signals, from each user's distinct instants in time order."""
-    traces = events.where(F.col(USER).isNotNull()).select(
-        USER, TIME, F.xxhash64("event_name").alias("name"), F.xxhash64("platform", "version").alias("device")
+def _behaviour(log: DataFrame, tz: str) -> DataFrame:
+    """The counts behind the signals. Events without a timestamp count in the mix of names only."""
+    traits = {"name": ["event_name"], "device": ["platform", "app_info.version"], "details": [PARAMS]}
+    hashed = (F.xxhash64(*columns).alias(name) for name, columns in traits.items())
+    with materialized(log.dropna(subset=USER).groupBy(USER, TIME, *hashed).count()) as events:
+        names = events.groupBy(USER, "name").agg(F.sum("count").alias("log_rows"), F.count("*").alias("events"))
+        mix = names.groupBy(USER).agg(
+            F.sum("log_rows").alias("log_rows"), F.sum("events").alias("events"), F.max("events").alias("commonest_name")
+        )
+        return materialize(mix.join(_timing(events.dropna(subset=TIME), tz), USER, "left").fillna(0))
+
+
+def _timing(events: DataFrame, tz: str) -> DataFrame:
+    """Per user, what the gaps between distinct events look like, those of no length included."""
+    instants = events.groupBy(USER, TIME, "device").count().groupBy(USER, TIME)
+    instants = instants.agg(
+        (F.sum("count") - 1).alias("ties"),
+        (F.sum("count") - F.max("count")).alias("on_other_devices"),
+        F.max(F.struct("count", "device"))["device"].alias("device"),
     )
-    placed = Timeline(events).with_neighbours(traces, [USER], [TIME], [TIME, "device"], before=-1, after=1)
-    previous, hour = F.col(f"before.{TIME}"), timedelta(hours=1)
+    placed = Timeline(events).with_neighbours(instants, [USER], [TIME], [TIME, "device"], before=-1, after=1)
+    previous, hour, ties = F.col(f"before.{TIME}"), timedelta(hours=1), F.col("ties")
     gap, next_gap = seconds_between(previous, TIME), seconds_between(TIME, f"after.{TIME}")
     tallies = {
-        "instants": F.count("*"),
-        "gaps": F.count(gap),
-        "device_switches": F.count_if(F.col("device") != F.col("before.device")),
+        "gaps": F.count(gap) + F.sum(ties),
+        "device_switches": F.count_if(F.col("device") != F.col("before.device")) + F.sum("on_other_devices"),
         "even_gaps": F.count_if(F.abs(next_gap - gap) <= 0.05 * gap),
-        "short_gaps": F.count_if(gap < 1),
+        "short_gaps": F.count_if(gap < 1) + F.sum(F.when(ties + 1 >= BURST_EVENTS, ties).otherwise(0)),
         "active_hours": F.count_if(~time_slot(TIME, hour).eqNullSafe(time_slot(previous, hour))),
         "hours_of_active_days": 24 * F.count_if(~local_date(TIME, tz).eqNullSafe(local_date(previous, tz))),
     }
-    per_name = placed.groupBy(USER, "name").agg(*(tally.alias(name) for name, tally in tallies.items()))
-    return per_name.groupBy(USER).agg(
-        *(F.sum(name).alias(name) for name in tallies), F.max("instants").alias("commonest_name")
-    )
+    return placed.groupBy(USER).agg(*(tally.alias(name) for name, tally in tallies.items()))

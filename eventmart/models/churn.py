@@ -1,6 +1,7 @@
 """Which recently active users will stay away, learned from what earlier users went on to do."""
 
 from collections.abc import Sequence
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -20,6 +21,8 @@ TRAINING_CUT_OFFS = 2
 
 _HABITS = ("idle_days", "active_days", "active_days_last_week", "days_known")
 
+logger = logging.getLogger(__name__)
+
 
 def churn_scores(events: DataFrame, as_of: date) -> DataFrame:
     """Score the users of the four weeks before ``as_of`` by their chance of not coming in the two weeks from it.
@@ -57,6 +60,7 @@ def _fit(past: DataFrame, as_of: date) -> Column:
     # Habits are small whole numbers, so any number of users reduces to a few thousand weighted examples.
     with materialized(_habits(past, cut_offs).groupBy(*_HABITS, "churned").count()) as examples:
         if examples.select("churned").distinct().count() < 2:
+            logger.warning("Before %s nobody stayed or nobody left; scores follow idle days alone.", as_of)
             return F.col("idle_days") / (F.col("idle_days") + HORIZON_DAYS)
         training = examples.orderBy(*_HABITS, "churned").select(
             array_to_vector(F.array(*_features())).alias("features"),

@@ -37,23 +37,29 @@ _COUNTS = ("events", "wrong_events", "missing_ids")
 # rules that without this price some would fit by chance.
 CONDITION_COST = 5.0
 
+REMAINDER = "all other events"
+
 
 def wrong_log_root_causes(
-    judged: DataFrame, releases: DataFrame, max_rules: int = 8, min_lift: float = 2.0, tz: str = TIME_ZONE
+    judged: DataFrame, releases: DataFrame, min_share: float = 0.005, min_lift: float = 2.0, tz: str = TIME_ZONE
 ) -> DataFrame:
-    """Up to ``max_rules`` rules, each at least ``min_lift`` times as often wrong as the events left over.
+    """Every rule that the evidence supports, in the order found, and a last row for all remaining events.
 
-    An event counts for the first rule that it meets. ``rule`` states the condition in words, ``lift`` is
-    against the whole log, and ``explained_share`` is the rule's part of all wrong events.
+    A rule must hold ``min_share`` of all wrong events, and be at least ``min_lift`` times as often wrong as the
+    events left over. An event counts for the first rule that it meets. ``rule`` states the condition in words,
+    ``lift`` is against the whole log, and ``explained_share`` is the row's part of all wrong events.
     """
     with materialized(_cells(judged, releases, tz)) as cells:
-        all_events, all_wrong = cells.agg(*(F.zeroifnull(F.sum(count)) for count in _COUNTS[:2])).first()
-        schema = _candidates(cells).schema.add("rank", "long").add("attributes", "string")
-        rules, events, wrong = [], all_events, all_wrong
-        while len(rules) < max_rules and (rule := _best_rule(cells, events, wrong, min_lift)):
-            rules.append((*rule, len(rules) + 1, _describe_attributes(rule)))
+        rest = cells.agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in _COUNTS)).first().asDict()
+        all_events, all_wrong = rest["events"], rest["wrong_events"]
+        schema = _candidates(cells).schema.toNullable().add("rank", "long").add("attributes", "string")
+        rules = []
+        while rule := _best_rule(cells, rest["events"], rest["wrong_events"], min_lift, min_share * all_wrong):
+            rules.append({**rule.asDict(), "rank": len(rules) + 1, "attributes": _describe_attributes(rule)})
             cells = cells.where(~_covered_by(rule))
-            events, wrong = events - rule["events"], wrong - rule["wrong_events"]
+            rest = {count: rest[count] - rule[count] for count in _COUNTS}
+    if rest["events"]:
+        rules.append({**rest, "rank": len(rules) + 1, "attributes": REMAINDER})
     return _report(judged.sparkSession.createDataFrame(rules, schema), all_events, all_wrong)
 
 
@@ -97,14 +103,15 @@ def _candidates(cells: DataFrame) -> DataFrame:
     return daily.withColumns(sums).select("grouping", *_ATTRIBUTES, F.inline(F.array(*variants)))
 
 
-def _best_rule(cells: DataFrame, events: int, wrong: int, min_lift: float) -> Row | None:
+def _best_rule(cells: DataFrame, events: int, wrong: int, min_lift: float, min_wrong: float) -> Row | None:
     """The candidate with the highest net gain in likelihood, if any has one."""
     inside = (F.col("wrong_events"), F.col("events"))
     outside = (wrong - F.col("wrong_events"), events - F.col("events"))
     conditions = F.coalesce(*(F.when(F.col("grouping") == name, len(shape)) for name, shape in _SHAPES.items()))
     is_timed = F.coalesce("first_day", "last_day").isNotNull().cast("int")
     gain = _log_likelihood(*inside) + _log_likelihood(*outside) - _log_likelihood(F.lit(wrong), F.lit(events))
-    scored = _candidates(cells).withColumn("net_gain", gain - CONDITION_COST * (1 + conditions + is_timed))
+    large_enough = _candidates(cells).where(F.col("wrong_events") >= min_wrong)
+    scored = large_enough.withColumn("net_gain", gain - CONDITION_COST * (1 + conditions + is_timed))
     worthwhile = scored.where((F.try_divide(*inside) >= min_lift * F.try_divide(*outside)) & (F.col("net_gain") > 0))
     return worthwhile.orderBy(F.desc("net_gain"), *scored.columns).drop("net_gain").first()
 
@@ -134,6 +141,7 @@ def _report(rules: DataFrame, all_events: int, all_wrong: int) -> DataFrame:
     comparison = F.when(first == last, "=").when(first.isNotNull(), ">=").otherwise("<=")
     period = F.concat(F.lit(f"{DAY} "), comparison, F.lit(" '"), F.coalesce(first, last).cast("string"), F.lit("'"))
     wrong = F.col("wrong_events")
+    reason = F.when(2 * F.col("missing_ids") >= wrong, "missing_id").otherwise("param_count")
     return rules.select(
         "rank",
         F.concat_ws(" and ", "attributes", period).alias("rule"),
@@ -143,7 +151,7 @@ def _report(rules: DataFrame, all_events: int, all_wrong: int) -> DataFrame:
         "events",
         wrong,
         (wrong / F.col("events")).alias("wrong_rate"),
-        (wrong / F.col("events") * all_events / all_wrong).alias("lift"),
-        (wrong / all_wrong).alias("explained_share"),
-        F.when(2 * F.col("missing_ids") >= wrong, "missing_id").otherwise("param_count").alias("main_reason"),
+        F.try_divide(wrong / F.col("events") * all_events, F.lit(all_wrong)).alias("lift"),
+        F.try_divide(wrong, F.lit(all_wrong)).alias("explained_share"),
+        F.when(wrong > 0, reason).alias("main_reason"),
     )

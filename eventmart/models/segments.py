@@ -1,5 +1,7 @@
 """Groups of users who use the app in a similar way."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -19,6 +21,8 @@ SHARES = {
 
 _ATTEMPTS = 5
 
+logger = logging.getLogger(__name__)
+
 
 def user_segments(log: DataFrame, segments: int = 5) -> DataFrame:
     """Each user's mix of events, and its k-means cluster as ``segment``. Every user weighs the same."""
@@ -29,6 +33,8 @@ def user_segments(log: DataFrame, segments: int = 5) -> DataFrame:
     # Light users have the same few mixes, so the clustering runs on weighted distinct points.
     with materialized(mixes.groupBy(*SHARES).count()) as points:
         clusters = points.limit(segments).count()
+        if clusters < segments:
+            logger.warning("Users have only %d distinct mixes, so there are fewer than %d segments.", clusters, segments)
         if clusters < 2:
             return mixes.withColumn("segment", F.lit(0).cast("long"))
         model = _fit(points.withColumn("features", features), clusters)
@@ -42,5 +48,6 @@ def _fit(points: DataFrame, clusters: int) -> KMeansModel:
         k_means = KMeans(k=clusters, weightCol="count", maxIter=100, initSteps=2 + 2 * attempt, seed=attempt)
         model = k_means.fit(points)
         if all(model.summary.clusterSizes):
-            break
+            return model
+    logger.warning("A segment stayed empty in all %d attempts.", _ATTEMPTS)
     return model

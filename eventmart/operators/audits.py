@@ -1,6 +1,6 @@
 """Audits of the parameter lists that look deeper than the marts' count of parameters."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventmart.conventions import EVENT_ID_KEY, SESSION_ID_KEY, TIME_ZONE
@@ -76,10 +76,11 @@ def _sent_keys(log: DataFrame) -> DataFrame:
 
 
 def param_drift(log: DataFrame, min_shift: float = 0.5, min_events: int = 10, tz: str = TIME_ZONE) -> DataFrame:
-    """The keys that an event type began or ceased to send, each with the arrival day on which that changed.
+    """Every arrival day on which an event type began or ceased to send a key, however often that happens.
 
-    That day is the one that best splits the type's events into those that send the key and those that do
-    not. It is reported if both sides have ``min_events`` and their shares differ by ``min_shift`` or more.
+    A day counts as sending, or as not sending, if three fifths of the type's events agree. Such days form runs;
+    those with fewer than ``min_events`` are noise and are bridged. A change is the first day of a run whose share
+    of events with the key differs from that of the run before by ``min_shift`` or more.
     """
     # Days are those of arrival, because a wrong device clock would put new keys into the past.
     shapes = log.select(params.first_param_event_id(), local_date("received_at", tz), params.param_keys())
@@ -94,25 +95,32 @@ def param_drift(log: DataFrame, min_shift: float = 0.5, min_events: int = 10, tz
     series = days.join(sent.select("event_id", "param_key").distinct(), "event_id")
     series = series.join(sent, ["event_id", "param_key", "changed_on"], "left").fillna(0, ["sending"])
 
-    in_order = Window.partitionBy("event_id", "param_key").orderBy("changed_on")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = {name: F.sum(name).over(in_order) - F.col(name) for name in ("events", "sending")}
-    after = {name: F.sum(name).over(whole) - earlier for name, earlier in before.items()}
-    splits = series.select(
+    events, sending = F.col("events"), F.col("sending")
+    clear_days = series.where(5 * F.greatest(sending, events - sending) >= 3 * events)
+    runs = _sending_runs(_sending_runs(clear_days).where(events >= min_events))
+    changes = runs.select(
         "event_id",
         "param_key",
         "changed_on",
-        before["events"].alias("events_before"),
-        after["events"].alias("events_after"),
-        F.try_divide(before["sending"], before["events"]).alias("share_before"),
-        F.try_divide(after["sending"], after["events"]).alias("share_after"),
+        F.lag(events).over(_key_history()).alias("events_before"),
+        events.alias("events_after"),
+        F.lag(sending / events).over(_key_history()).alias("share_before"),
+        (sending / events).alias("share_after"),
     )
     shift = F.col("share_after") - F.col("share_before")
-    separation = shift * shift * F.col("events_before") * F.col("events_after")
-    best_first = Window.partitionBy("event_id", "param_key").orderBy(separation.desc_nulls_last(), "changed_on")
-    best = splits.withColumn("place", F.row_number().over(best_first)).where(F.col("place") == 1).drop("place")
-    marked = best.where((F.abs(shift) >= min_shift) & (F.least("events_before", "events_after") >= min_events))
-    return marked.withColumn("change", F.when(shift > 0, "added").otherwise("dropped"))
+    return changes.where(F.abs(shift) >= min_shift).withColumn("change", F.when(shift > 0, "added").otherwise("dropped"))
+
+
+def _key_history() -> WindowSpec:
+    return Window.partitionBy("event_id", "param_key").orderBy("changed_on")
+
+
+def _sending_runs(periods: DataFrame) -> DataFrame:
+    """Merge a key's consecutive periods in which most events send it, and those in which most do not."""
+    sends = 2 * F.col("sending") > F.col("events")
+    marked = periods.withColumn("turns", sends != F.lag(sends).over(_key_history()))
+    runs = marked.withColumn("run", F.count_if("turns").over(_key_history())).groupBy("event_id", "param_key", "run")
+    return runs.agg(F.min("changed_on").alias("changed_on"), *(F.sum(n).alias(n) for n in ("events", "sending")))
 
 
 def param_profile(log: DataFrame) -> DataFrame:

@@ -19,12 +19,17 @@ def with_version(log: DataFrame) -> DataFrame:
     return log.withColumn("version", F.col("app_info.version"))
 
 
+def with_date_and_version(log: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
+    """All log rows with their ``version`` and their ``event_date`` in ``tz``, which is null without a timestamp."""
+    return with_version(log).withColumn(DAY, local_date(TIME, tz))
+
+
 def dated_events(log: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
     """The log rows that have a timestamp, with their ``event_date`` in ``tz`` and their ``version``.
 
     Operators whose argument is called ``events`` expect this shape.
     """
-    return with_version(log).where(F.col(TIME).isNotNull()).withColumn(DAY, local_date(TIME, tz))
+    return with_date_and_version(log.where(F.col(TIME).isNotNull()), tz)
 
 
 def enrich_events(events: DataFrame) -> DataFrame:

@@ -63,19 +63,26 @@ PARAM_DRIFT_SQL = over_log("""
         SELECT event_id, key, timezone('Asia/Seoul', received_at)::DATE AS day, count(*) AS events,
             count(*) FILTER (list_contains([p.key FOR p IN event_params], key)) AS sending
         FROM logged JOIN (SELECT DISTINCT event_id, key FROM flat WHERE key IS NOT NULL) USING (event_id) GROUP BY ALL
-    ), splits AS (
-        SELECT event_id, key AS param_key, s.day AS changed_on,
-            (sum(d.events) FILTER (d.day < s.day))::BIGINT AS events_before,
-            (sum(d.events) FILTER (d.day >= s.day))::BIGINT AS events_after,
-            sum(d.sending) FILTER (d.day < s.day) / events_before AS share_before,
-            sum(d.sending) FILTER (d.day >= s.day) / events_after AS share_after,
-            share_after - share_before AS shift
-        FROM daily s JOIN daily d USING (event_id, key) GROUP BY 1, 2, 3
+    ), days AS (
+        SELECT *, sending > events / 2 AS sends,
+            row_number() OVER (PARTITION BY event_id, key ORDER BY day)
+                - row_number() OVER (PARTITION BY event_id, key, sends ORDER BY day) AS island
+        FROM daily WHERE 5 * sending NOT BETWEEN 2 * events + 1 AND 3 * events - 1
+    ), stretches AS (
+        SELECT *, row_number() OVER (PARTITION BY event_id, key ORDER BY day)
+            - row_number() OVER (PARTITION BY event_id, key, sends ORDER BY day) AS island
+        FROM (
+            SELECT event_id, key, sends, min(day) AS day, sum(events) AS events, sum(sending) AS sending
+            FROM days GROUP BY 1, 2, 3, island
+        ) WHERE events >= 10
     )
-    SELECT * EXCLUDE (shift), CASE WHEN shift > 0 THEN 'added' ELSE 'dropped' END AS change FROM splits
-    QUALIFY abs(shift) >= 0.5 AND least(events_before, events_after) >= 10 AND row_number() OVER (
-        PARTITION BY event_id, param_key ORDER BY shift * shift * events_before * events_after DESC, changed_on
-    ) = 1
+    SELECT event_id, key AS param_key, day AS changed_on, lag(events) OVER history AS events_before,
+        events AS events_after, lag(share) OVER history AS share_before, share AS share_after,
+        CASE WHEN sends THEN 'added' ELSE 'dropped' END AS change
+    FROM (
+        SELECT event_id, key, sends, min(day) AS day, sum(events)::BIGINT AS events, sum(sending) / sum(events) AS share
+        FROM stretches GROUP BY 1, 2, 3, island
+    ) WINDOW history AS (PARTITION BY event_id, key ORDER BY day) QUALIFY abs(share - share_before) >= 0.5
 """)
 
 

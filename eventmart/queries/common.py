@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmart.conventions import TIME, USER
 from eventmart.functions.params import params_count
-from eventmart.operators.events import dated_events
+from eventmart.operators.events import dated_events, with_date_and_version
 from eventmart.operators.quality import CatalogRules
 from eventmart.sources.readers import DataFolder
 from eventmart.sources.scratch import scratch_database
@@ -24,6 +24,11 @@ def events_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated_events(log_in(spark, data_dir))
 
 
+def all_rows_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`events_in`, but with the rows that have no timestamp."""
+    return with_date_and_version(log_in(spark, data_dir))
+
+
 def rules_in(spark: SparkSession, data_dir: str) -> CatalogRules:
     return CatalogRules(DataFolder(spark, data_dir).catalog())
 

@@ -10,7 +10,15 @@ from eventmart.functions import params
 from eventmart.functions.dates import local_date, target_day
 from eventmart.operators import events
 from eventmart.plans import curation
-from eventmart.queries.common import DEFAULT_DAY, event_outline, events_in, log_in, over_log, scratch_tables
+from eventmart.queries.common import (
+    DEFAULT_DAY,
+    all_rows_in,
+    event_outline,
+    events_in,
+    log_in,
+    over_log,
+    scratch_tables,
+)
 from eventmart.sources.days import Days
 from eventmart.sources.readers import DataFolder
 
@@ -100,11 +108,11 @@ FLATTEN_PARAMS_SQL = over_log("""
 
 def session_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters that are keyed as a session id, at any position."""
-    return events.session_mentions(events_in(spark, data_dir)).select(DAY, TIME, USER, "session_id")
+    return events.session_mentions(all_rows_in(spark, data_dir)).select(DAY, TIME, USER, "session_id")
 
 
 SESSION_PARAMS_SQL = over_log("""
-    SELECT event_date, event_timestamp, user_pseudo_id, int_value AS session_id FROM mentions
+    SELECT event_date, event_timestamp, user_pseudo_id, int_value AS session_id FROM flat WHERE key = 'ga_session_id'
 """)
 
 

@@ -7,7 +7,7 @@ from eventmart.conventions import DAY, TIME, USER
 from eventmart.functions import dates, params
 from eventmart.operators.events import flatten_params
 from eventmart.operators.marts import quality_version
-from eventmart.queries.common import events_in, log_in, over_log
+from eventmart.queries.common import all_rows_in, events_in, log_in, over_log
 
 
 def _per_row(spark: SparkSession, data_dir: str, **fields: Column) -> DataFrame:
@@ -113,11 +113,11 @@ QUALITY_VERSIONS_SQL = over_log("""
 
 def param_value_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parameter's value as text."""
-    return flatten_params(events_in(spark, data_dir)).select(TIME, USER, "key", "value")
+    return flatten_params(all_rows_in(spark, data_dir)).select(TIME, USER, "key", "value")
 
 
 PARAM_VALUE_TEXT_SQL = over_log("""
-    SELECT event_timestamp, user_pseudo_id, key, value FROM flat WHERE event_date IS NOT NULL
+    SELECT event_timestamp, user_pseudo_id, key, value FROM flat
 """)
 
 
@@ -131,11 +131,11 @@ BEST_KNOWN_TIME_SQL = _per_row_sql("coalesce(event_timestamp, received_at) AS be
 
 def integers_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each integer parameter beside its decimal digits."""
-    flat = flatten_params(events_in(spark, data_dir)).where(F.col("int_value").isNotNull())
+    flat = flatten_params(all_rows_in(spark, data_dir)).where(F.col("int_value").isNotNull())
     return flat.select(DAY, "key", "int_value", F.col("int_value").cast("string").alias("digits"))
 
 
 INTEGERS_AS_TEXT_SQL = over_log("""
     SELECT event_date, key, int_value, int_value::VARCHAR AS digits
-    FROM flat WHERE event_date IS NOT NULL AND int_value IS NOT NULL
+    FROM flat WHERE int_value IS NOT NULL
 """)

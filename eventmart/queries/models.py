@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.models import abnormal, churn, forecast, root_causes, segments
 from eventmart.queries.common import events_in, log_in, rules_in
-from eventmart.sources.readers import DataFolder
+from eventmart.sources.readers import DataFolder, read_event_log
 
 
 def churn_scores(spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 18)) -> DataFrame:
@@ -28,7 +28,12 @@ def active_user_forecast(
 
 def abnormal_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """User ids scored by how automated or shared they look, so that they can be kept out of the indicators."""
-    return abnormal.abnormal_users(events_in(spark, data_dir))
+    return abnormal.abnormal_users(log_in(spark, data_dir))
+
+
+def abnormal_gateway_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the public collector, where scripts mix with people, scored by how automated or shared they look."""
+    return abnormal.abnormal_users(read_event_log(spark, DataFolder(spark, data_dir).source("gateway_event_log")))
 
 
 def wrong_log_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:

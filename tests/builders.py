@@ -19,6 +19,7 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 FEED_SCHEMAS = {
     "user_event_log": schemas.EVENT_LOG,
+    "gateway_event_log": schemas.EVENT_LOG,
     "event_info": schemas.EVENT_CATALOG,
     "event_lines": schemas.EVENT_LINES,
     "event_info_edits": schemas.CATALOG_EDITS,

@@ -1,5 +1,6 @@
 """The learned reports: held-out accuracy, no peeking at the future, and recovery of what was planted."""
 
+from collections import Counter
 from datetime import date, timedelta
 from random import Random
 
@@ -12,7 +13,7 @@ from eventmart import schemas
 from eventmart.models.abnormal import abnormal_users
 from eventmart.models.churn import churn_scores
 from eventmart.models.forecast import active_user_forecast
-from eventmart.models.root_causes import wrong_log_root_causes
+from eventmart.models.root_causes import REMAINDER, wrong_log_root_causes
 from eventmart.models.segments import SHARES, user_segments
 from eventmart.operators.quality import CatalogRules
 from eventmart.queries import models as reports
@@ -131,13 +132,23 @@ def test_planted_robots_and_shared_ids_are_flagged_but_a_devoted_user_is_not(spa
     log += robot("sleepless", lambda: random.expovariate(1 / 1500))
     log += [{**row, "event_name": "search"} for row in person("scraper", 30)]
     log += [{**row, "platform": random.choice(["Android", "iOS", "Web"])} for row in person("shared", 30)]
-    flagged = abnormal_users(events_frame(spark, log)).where("is_abnormal")
+    log += [event(START + timedelta(n % 10), "bomber", params=[event_id(n)], name=names[n % 7]) for n in range(5_000)]
+    log += [{**row, "platform": platform} for row in person("twins", 30) for platform in ("iOS", "Web")]
+    log += [{**row, "event_params": [event_id(n)]} for row in person("ties", 30) for n in range(2)]
+    log += [{**row, "received_at": START + timedelta(60 + n)} for row in person("stuck_queue", 3) for n in range(60)]
+    log += [event(None, "undated")]
+    scored = abnormal_users(frame(spark, log))
+    rows_per_user = Counter(row["user_pseudo_id"] for row in log if row["user_pseudo_id"])
+    assert dict(scored.select("user_pseudo_id", "log_rows").collect()) == rows_per_user
+    flagged = scored.where("is_abnormal")
     assert dict(flagged.select("user_pseudo_id", "main_signal").collect()) == {
         "metronome": "steady_beat",
         "hammer": "bursts",
         "sleepless": "long_hours",
         "scraper": "monotony",
         "shared": "device_switching",
+        "bomber": "bursts",
+        "twins": "device_switching",
     }
 
 
@@ -171,7 +182,7 @@ def test_planted_causes_are_found_and_nothing_else(causes_of):
         causes = ((platform, version) == ("iOS", "2"), name == "name_4" and day >= 12, platform == "Web" and day == 5)
         return 0.9 if any(causes) else 0.03
 
-    rules = causes_of(chance)
+    *rules, remainder = causes_of(chance)
     assert [rule["rule"] for rule in rules] == [
         "platform = 'iOS' and version = '2'",
         "event_name = 'name_4' and event_date >= '2023-12-13'",
@@ -180,7 +191,14 @@ def test_planted_causes_are_found_and_nothing_else(causes_of):
     assert [rule["wrong_rate"] for rule in rules] == pytest.approx([0.9] * 3, abs=0.05)
     assert {rule["main_reason"] for rule in rules} == {"missing_id"}
     assert 0.75 < sum(rule["explained_share"] for rule in rules) < 1
+    assert sum(row["explained_share"] for row in (*rules, remainder)) == pytest.approx(1)
+    assert sum(row["events"] for row in (*rules, remainder)) == 20_001
 
 
 def test_evenly_spread_faults_give_no_rule(causes_of):
-    assert causes_of(lambda *_: 0.1) == []
+    assert [row["rule"] for row in causes_of(lambda *_: 0.1)] == [REMAINDER]
+
+
+def test_the_bad_day_on_the_web_is_among_the_rules(spark, large_dir):
+    rules = [row.rule for row in reports.wrong_log_root_causes(spark, large_dir).collect()]
+    assert "platform = 'Web' and event_date = '2024-01-09'" in rules
