@@ -6,7 +6,7 @@ The log is read once and reduced in three steps, each far smaller than the one b
 * *members*: the distinct users and sessions of each day and segment;
 * *counts*: one row per segment and one per day, from which the marts are laid out.
 
-The streaming mart keeps the members as its state and shares everything that follows them.
+The streaming mart stores the members that it has counted, and shares everything that follows them.
 """
 
 from datetime import datetime
@@ -57,22 +57,20 @@ def activity_facts(events: DataFrame, rules: CatalogRules) -> DataFrame:
     return facts.groupBy(*_FACT_KEYS).agg(*(F.sum(name).alias(name) for name in facts.columns[len(_FACT_KEYS) :]))
 
 
-def mart_members(facts: DataFrame, is_new: Column) -> DataFrame:
-    """Each segment's totals, and the distinct users and sessions. ``is_new`` marks those yet to be counted."""
-    totals = (F.sum(name).alias(name) for name in ("pairs", "wrong_pairs"))
-    return group_by_each(facts, _MEMBER_GROUPINGS, *totals, is_new.alias("is_new"))
+def mart_members(facts: DataFrame) -> DataFrame:
+    """Each segment's totals, and the distinct users and sessions."""
+    return group_by_each(facts, _MEMBER_GROUPINGS, *(F.sum(name).alias(name) for name in ("pairs", "wrong_pairs")))
 
 
 def count_members(members: DataFrame) -> DataFrame:
-    """The new ``users`` and ``sessions`` and the pair totals of each segment and, where ``is_day``, each day.
+    """The ``users``, the ``sessions`` and the pair totals of each segment and, where ``is_day``, each day.
 
-    ``sessions`` is null without any session parameter, and 0 if none of them is new and holds an integer.
+    ``sessions`` is null without any session parameter, and 0 if none of them holds an integer.
     """
-    grouping, is_new = F.col("grouping"), F.col("is_new")
-    is_new_session = (is_new & F.col("session_id").isNotNull()).cast("int")
+    grouping = F.col("grouping")
     return members.groupBy(*SEGMENT, grouping.isin("day_user", "day_session").alias("is_day")).agg(
-        F.count(F.when(is_new & grouping.isin("segment_user", "day_user"), F.col(USER))).alias("users"),
-        F.sum(F.when(F.col("is_mention"), is_new_session)).alias("sessions"),
+        F.count(F.when(grouping.isin("segment_user", "day_user"), F.col(USER))).alias("users"),
+        F.sum(F.when(F.col("is_mention"), F.col("session_id").isNotNull().cast("int"))).alias("sessions"),
         F.max(F.when(grouping == "segment", F.col("pairs"))).alias("pairs"),
         F.max(F.when(grouping == "segment", F.col("wrong_pairs"))).alias("wrong_pairs"),
     )
@@ -80,7 +78,7 @@ def count_members(members: DataFrame) -> DataFrame:
 
 def mart_counts(events: DataFrame, rules: CatalogRules) -> DataFrame:
     """All that the two indicator marts need to know about ``events``, in one pass over them."""
-    return count_members(mart_members(activity_facts(events, rules), F.lit(True)))
+    return count_members(mart_members(activity_facts(events, rules)))
 
 
 def quality_version(versionless: str = VERSIONLESS_PLATFORM) -> Column:

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from eventmart.conventions import TIME_ZONE, USER
 from eventmart.functions.dates import local_date, week_start
 from eventmart.operators.events import dated_events
+from eventmart.operators.joins import likely_matches
 from eventmart.operators.retention import merge_profiles, user_profiles
-from eventmart.sources.scratch import materialized
+from eventmart.sources.scratch import Workspace
 from eventmart.sources.tables import Table
 from eventmart.sources.upserts import replacing, upsert_once
 
@@ -16,16 +17,17 @@ def upsert_user_profiles(batch: DataFrame, batch_id: str, profiles: str, *, tz:
 
     Earlier batches are not read again and their order does not matter. Each ``batch_id`` counts once,
     however often it is submitted. Profiles are stored by ``last_week``, the week of their latest event,
-    and only the weeks that the batch's users leave or enter are rewritten.
+    and only the weeks that the batch's users leave or enter are rewritten. The others are scanned once and not shuffled.
     """
 
     def filed(rows: DataFrame) -> DataFrame:
         return rows.withColumn("last_week", week_start(local_date("last_seen", tz)))
 
-    with materialized(filed(user_profiles(dated_events(batch, tz)))) as arrived:
+    with Workspace() as space:
+        arrived = space.keep(filed(user_profiles(dated_events(batch, tz))))
 
         def changes(stored: DataFrame) -> DataFrame:
-            outdated = stored.join(arrived, USER, "semi")
+            outdated = space.keep(likely_matches(stored, arrived, [USER]).join(arrived, USER, "semi"))
             return replacing(outdated, filed(merge_profiles(arrived.unionByName(outdated))))
 
         table = Table(batch.sparkSession, profiles, arrived.schema, "last_week")

@@ -10,10 +10,11 @@ from eventmart.conventions import DAY, SESSION, TIME, TIME_ZONE, USER
 from eventmart.functions.dates import start_of_local_hour
 from eventmart.operators.events import dated_events, events_with_mentions
 from eventmart.operators.grouping import group_by_each
+from eventmart.operators.joins import likely_matches
 from eventmart.operators.retention import first_event_order, first_events
 from eventmart.sources.tables import Table
-from eventmart.sources.upserts import IS_DELETED, upsert_once
-from eventmart.streaming.members import add_counts, first_seen_in_this_batch, with_batch_time
+from eventmart.sources.upserts import IS_DELETED, last_changed_days, upsert_once
+from eventmart.streaming.members import DistinctCounts
 from eventmart.streaming.runner import start_batches
 
 _HOUR = (DAY, "hour_start", "platform")
@@ -22,25 +23,26 @@ _HOUR = (DAY, "hour_start", "platform")
 def stream_active_users(
     log: DataFrame, hourly: str, checkpoint: str, *, interval: str | None = None, tz: str = TIME_ZONE
 ) -> StreamingQuery:
-    """Keep each platform's exact events, users and sessions per local hour in the ``hourly`` table."""
-    rows = events_with_mentions(dated_events(log, tz).withColumn("hour_start", start_of_local_hour(TIME, tz)))
-    members = group_by_each(
-        with_batch_time(rows),
-        {"hour": _HOUR, "user": (*_HOUR, USER), "session": (*_HOUR, *SESSION)},
-        F.count_if("is_event").alias("events"),
-        first_seen_in_this_batch().alias("is_new"),
-    )
-    table = Table(log.sparkSession, hourly, _hourly_counts(members).schema, DAY)
-    apply = partial(add_counts, table, increments=["active_users", "sessions"], totals=["events"])
-    return start_batches(members, _hourly_counts, apply, checkpoint, interval, upserted=table)
+    """Keep each platform's exact events, users and sessions per local hour in the ``hourly`` table.
+
+    The users and sessions that have been counted are kept in the table ``<hourly>_members``.
+    """
+
+    def members(batch: DataFrame) -> DataFrame:
+        rows = events_with_mentions(dated_events(batch, tz).withColumn("hour_start", start_of_local_hour(TIME, tz)))
+        groupings = {"hour": _HOUR, "user": (*_HOUR, USER), "session": (*_HOUR, *SESSION)}
+        return group_by_each(rows, groupings, F.count_if("is_event").alias("events"))
+
+    counts = DistinctCounts(hourly, members(log), _hourly_counts, _HOUR, totals="hour", measures=["events"])
+    return start_batches(log, members, counts.add, checkpoint, interval, upserted=counts.table)
 
 
 def _hourly_counts(members: DataFrame) -> DataFrame:
-    grouping, is_new = F.col("grouping"), F.col("is_new")
+    grouping = F.col("grouping")
     return members.groupBy(*_HOUR).agg(
-        F.max(F.when(grouping == "hour", F.col("events"))).alias("events"),
-        F.count(F.when(is_new & (grouping == "user"), F.col(USER))).alias("active_users"),
-        F.count(F.when(is_new, F.col("session_id"))).alias("sessions"),
+        F.sum(F.when(grouping == "hour", F.col("events"))).alias("events"),
+        F.count(F.when(grouping == "user", F.col(USER))).alias("active_users"),
+        F.count("session_id").alias("sessions"),
     )
 
 
@@ -50,7 +52,8 @@ def stream_new_users(
     """Keep each user's first event in ``firsts``, and their number per day and platform in ``new_users``.
 
     The first events are stored by day and are themselves the stream's memory. Known users cause no
-    writes, unless an earlier event arrives late and moves them.
+    writes, unless an earlier event arrives late and moves them. A batch scans the stored users once, shuffles
+    hardly any but its own, and recounts only the days that it has changed.
     """
     events = log.select(USER, TIME, "platform")
     firsts_table = Table(log.sparkSession, firsts, first_events(events, tz).schema, "first_date")
@@ -58,7 +61,9 @@ def stream_new_users(
 
     def apply(arrived: DataFrame, batch_id: str) -> None:
         upsert_once(firsts_table, [USER], batch_id, partial(_earlier_firsts, arrived))
-        counts_table.overwrite(_new_user_counts(firsts_table.read()))
+        days = last_changed_days(firsts_table)
+        unchanged = counts_table.read().where(~days.include("first_date"))
+        counts_table.overwrite(unchanged.union(_new_user_counts(firsts_table.read(days))))
 
     return start_batches(events, partial(first_events, tz=tz), apply, checkpoint, interval, upserted=firsts_table)
 
@@ -70,7 +75,8 @@ def _earlier_firsts(arrived: DataFrame, stored: DataFrame) -> DataFrame:
         change = F.struct(*firsts.columns, F.lit(is_deleted).alias(IS_DELETED))
         return firsts.select(USER, first_event_order().alias(f"{side}_order"), change.alias(side))
 
-    compared = candidates(arrived, "new", False).join(candidates(stored, "old", True), USER, "left")
+    known = likely_matches(stored, arrived, [USER])
+    compared = candidates(arrived, "new", False).join(candidates(known, "old", True), USER, "left")
     improved = compared.where(F.col("old").isNull() | (F.col("new_order") < F.col("old_order")))
     return improved.select(F.inline(F.array_compact(F.array("new", "old"))))
 

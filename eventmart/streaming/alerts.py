@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from eventmart.conventions import DAY, TIME, TIME_ZONE
 from eventmart.functions.dates import local_date
 from eventmart.operators.quality import CatalogRules, event_tallies
-from eventmart.sources.scratch import materialize
 from eventmart.sources.tables import Table
 from eventmart.sources.upserts import IS_DELETED, upsert_once
-from eventmart.streaming.runner import start_batches
+from eventmart.streaming.runner import pinned, start_batches
 
 
 def stream_wrong_log_alerts(
@@ -27,10 +26,10 @@ def stream_wrong_log_alerts(
     """Keep in ``alerts`` the hours, starting at every quarter, in which a platform logs badly.
 
     A window needs ``min_events`` events, of which at least ``min_rate`` are wrong by ``catalog`` as it is
-    at the start. An alert is withdrawn when later rows, however late, bring its rate back down.
+    at the first start. An alert is withdrawn when later rows, however late, bring its rate back down.
     """
     windows = (
-        CatalogRules(materialize(catalog))
+        CatalogRules(pinned(catalog, checkpoint))
         .judge(log)
         .groupBy(F.window(TIME, "1 hour", "15 minutes")["start"].alias("window_start"), "platform")
         .agg(*event_tallies())

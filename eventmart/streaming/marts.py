@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart import schemas
-from eventmart.conventions import DAY, TIME_ZONE
+from eventmart.conventions import DAY, SEGMENT, TIME_ZONE
 from eventmart.operators.events import dated_events
-from eventmart.operators.marts import count_members, event_facts, indicator_mart, mart_members
+from eventmart.operators.marts import activity_facts, count_members, indicator_mart, mart_members
 from eventmart.operators.quality import CatalogRules
-from eventmart.sources.days import Days
-from eventmart.sources.scratch import materialize
 from eventmart.sources.tables import Table
-from eventmart.streaming.members import add_counts, first_seen_in_this_batch, with_batch_time
-from eventmart.streaming.runner import start_batches
+from eventmart.streaming.members import DistinctCounts
+from eventmart.streaming.runner import pinned, start_batches
 
 
 def stream_indicator_mart(
@@ -20,18 +18,19 @@ def stream_indicator_mart(
 ) -> StreamingQuery:
     """After each batch of the ``log`` stream, replace the days that it touches in ``mart``.
 
-    The mart always equals a backfill of the rows seen so far, judged by ``catalog`` as it is at the start.
-    The running counts behind it, a row per day and segment, are kept in the table ``<mart>_counts``.
+    The mart always equals a backfill of the rows seen so far, judged by ``catalog`` as it was at the first start.
+    The running counts behind it are kept in the day tables ``<mart>_counts`` and ``<mart>_counts_members``.
     """
-    rules = CatalogRules(materialize(catalog))
-    facts = with_batch_time(event_facts(dated_events(log, tz), rules))
-    members = mart_members(facts, first_seen_in_this_batch())
-    mart_table = Table(log.sparkSession, mart, schemas.INDICATOR_MART, DAY)
-    counts_table = Table(log.sparkSession, f"{mart}_counts", count_members(members).schema)
-
-    def apply(counts: DataFrame, batch_id: str) -> None:
-        add_counts(counts_table, counts, batch_id, increments=["users", "sessions"], totals=["pairs", "wrong_pairs"])
-        touched = counts_table.read().where(Days.found_in(counts).include(DAY))
-        mart_table.replace_days(indicator_mart(touched, tz))
-
-    return start_batches(members, count_members, apply, checkpoint, interval, upserted=counts_table)
+    rules = CatalogRules(pinned(catalog, checkpoint))
+
+    def members(batch: DataFrame) -> DataFrame:
+        return mart_members(activity_facts(dated_events(batch, tz), rules))
+
+    table, keys = Table(log.sparkSession, mart, schemas.INDICATOR_MART, DAY), (*SEGMENT, "is_day")
+    counts = DistinctCounts(f"{mart}_counts", members(log), count_members, keys, "segment", ["pairs", "wrong_pairs"])
+
+    def apply(batch: DataFrame, batch_id: str) -> None:
+        days = counts.add(batch, batch_id)
+        table.replace_days(indicator_mart(counts.table.read(days), tz))
+
+    return start_batches(log, members, apply, checkpoint, interval, upserted=counts.table)

@@ -1,46 +1,56 @@
-"""Exact distinct counts over a stream, at a cost per batch that depends on the batch alone.
+"""Exact distinct counts over a stream, at a cost per batch that depends on the days that it touches.
 
-Streaming de-duplication sends every row of a key to one task. An aggregation combines rows before the
-shuffle, so the distinct *members* (users, sessions) are kept as the groups of an aggregation instead.
-Each batch reports which of them it is the first to see, and those are added to stored counts.
+The distinct *members* (users, sessions) that have been counted lie in a table with one folder per day. A batch
+looks only into the folders of its own days, so no event is too late, and yet the stream holds no state.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.conventions import DAY
+from eventmart.operators.joins import likely_matches, without_matches
 from eventmart.sources.days import Days
+from eventmart.sources.scratch import materialized
 from eventmart.sources.tables import Table
 from eventmart.sources.upserts import upsert_once
 
 
-def with_batch_time(stream: DataFrame) -> DataFrame:
-    """Stamp each row with the time of its micro-batch, which the checkpoint keeps for replays."""
-    return stream.withColumn("batch_time", F.current_timestamp())
+class DistinctCounts:
+    """The day tables ``name``, with running counts per ``keys``, and ``<name>_members``.
 
-
-def first_seen_in_this_batch() -> Column:
-    """An aggregate over stamped rows that is true while a group's rows all come from one micro-batch."""
-    return F.min("batch_time") == F.max("batch_time")
-
-
-def add_counts(
-    table: Table, counts: DataFrame, batch_id: str, *, increments: Sequence[str], totals: Sequence[str]
-) -> None:
-    """Add a batch's ``increments`` to the stored ones, once, and take over its ever-growing ``totals``.
-
-    The table's other columns are its key.
+    A batch has the columns of ``members``. Its rows whose ``grouping`` is ``totals`` carry ``measures`` that
+    always add up; any other row is a member and counts once. ``count`` turns both kinds into counts per key.
     """
-    keys = [name for name in table.schema.names if name not in (*increments, *totals)]
-
-    def added_to(stored: DataFrame) -> DataFrame:
-        if table.day_column:
-            stored = stored.where(Days.found_in(counts, table.day_column).include(table.day_column))
-        return (
-            stored.unionByName(counts)
-            .groupBy(*keys)
-            .agg(*(F.sum(name).alias(name) for name in increments), *(F.max(name).alias(name) for name in totals))
-        )
-
-    upsert_once(table, keys, batch_id, added_to)
+
+    def __init__(
+        self,
+        name: str,
+        members: DataFrame,
+        count: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+        totals: str,
+        measures: Sequence[str],
+    ):
+        self.table = Table(members.sparkSession, name, count(members).schema, DAY)
+        self._members = Table(members.sparkSession, f"{name}_members", members.drop(*measures).schema, DAY)
+        self._members.recover_days()
+        self._count, self._keys, self._is_total = count, keys, F.col("grouping") == totals
+
+    def add(self, batch: DataFrame, batch_id: str) -> Days:
+        """Count a batch once, however often it is handed over, and tell which days it has.
+
+        Members are stored after their counts. A replay thus finds either the counts applied, or none of the members.
+        """
+        days, identity = Days.found_in(batch), self._members.schema.names
+        known = likely_matches(self._members.read(days), batch, identity)
+        with materialized(without_matches(batch, known, identity)) as new:
+            upsert_once(self.table, self._keys, batch_id, partial(self._raised, self._count(new), days))
+            self._members.append_rows(new.where(~self._is_total))
+        return days
+
+    def _raised(self, increments: DataFrame, days: Days, stored: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in stored.columns if name not in self._keys)
+        return stored.where(days.include()).unionByName(increments).groupBy(*self._keys).agg(*sums)

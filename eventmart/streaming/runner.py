@@ -14,6 +14,15 @@ from eventmart.sources.upserts import has_applied
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def pinned(catalog: DataFrame, checkpoint: str) -> DataFrame:
+    """The catalog as it was at the stream's first start, so that no count mixes two of its versions."""
+    copy = StoragePath(catalog.sparkSession, checkpoint) / "catalog"
+    if not (copy / "_complete").exists():
+        catalog.write.parquet(copy.uri, mode="overwrite")
+        (copy / "_complete").touch()
+    return catalog.sparkSession.read.schema(catalog.schema).parquet(copy.uri)
+
+
 def start_batches(
     stream: DataFrame,
     reduce: Callable[[DataFrame], DataFrame],
@@ -33,7 +42,7 @@ def start_batches(
     ``checkpoint`` would use old ids for other rows, so it is refused if the ``upserted`` table has a past.
     """
     spark = stream.sparkSession
-    if upserted and has_applied(upserted, "0") and not StoragePath(spark, checkpoint).children():
+    if upserted and has_applied(upserted, "0") and not (StoragePath(spark, checkpoint) / "offsets").exists():
         raise TableMismatchError(f"{upserted.name} was written by a stream whose checkpoint is not in {checkpoint}.")
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -42,7 +51,7 @@ def start_batches(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    # No event is too late, so state never expires and has to live on disk instead of the heap.
+    # No event is too late, so any state never expires and has to live on disk instead of the heap.
     settings = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
     if is_single_machine(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +20,7 @@ from eventmart.streaming.alerts import stream_wrong_log_alerts
 from eventmart.streaming.ingest import stream_event_lines
 from eventmart.streaming.marts import stream_indicator_mart
 from eventmart.streaming.sessions import stream_gap_sessions
-from tests.builders import event, event_id, frame, records, seoul, session, write_rows
+from tests.builders import event, event_id, frame, listing, records, seoul, session, write_rows
 from tests.compare import assert_matches_sql
 from tests.faults import stop_after, stop_once
 
@@ -87,6 +88,26 @@ def test_mart_equals_a_backfill_and_leaves_untouched_days_alone(feed, table, cat
     assert (str(new.event_date), new.daily_active_user) == ("2023-12-31", old.daily_active_user + 1)
 
 
+def test_mart_keeps_its_first_catalog_across_restarts(spark, feed, table):
+    for size in (2, 5):
+        catalog = frame(spark, [listing(number, "event_id") for number in range(size)], schemas.EVENT_CATALOG)
+        start = partial(stream_indicator_mart, catalog=catalog, mart=table)
+        feed.deliver(lambda log, at, start=start: start(log, checkpoint=at), [event(seoul("2024-01-01 10:00"))])
+    assert feed.stored(table).select("log_count", "daily_active_user").collect() == [(4, 1)]
+
+
+def test_members_lie_in_day_folders_and_a_stop_after_storing_them_counts_none_twice(feed, table, messy_feeds, messy_dir):
+    def start(log, checkpoint):
+        return stream_active_users(log, table, checkpoint)
+
+    feed.deliver_with_a_stop(start, messy_feeds["user_event_log"], "append_rows")
+    assert_matches_sql(feed.stored(table).drop("event_date"), streams.STREAM_ACTIVE_USERS_SQL, messy_dir)
+    members = feed.stored(f"{table}_members")
+    assert members.count() == members.distinct().count()
+    assert all("/event_date=" in name for name in members.inputFiles())
+    assert not (feed.folder / "checkpoint" / "state").exists()
+
+
 def test_hourly_counts_are_exact(feed, table, messy_feeds, messy_dir):
     def start(log, checkpoint):
         return stream_active_users(log, table, checkpoint)
