@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from eventmart import schemas
 from eventmart.conventions import DAY, TIME_ZONE
-from eventmart.plans import catalog, curation, daily, ingest, marts, profiles, sketches
+from eventmart.plans import catalog, curation, daily, delivery, ingest, marts, profiles, sketches, upkeep
 from eventmart.queries.registry import all_reports
 from eventmart.session import build_session
 from eventmart.sources.readers import is_path, read_source, read_stream
@@ -28,7 +28,7 @@ from eventmart.streaming.marts import stream_indicator_mart
 from eventmart.streaming.sessions import stream_gap_sessions
 
 # The options that can name something to read.
-_SOURCE_OPTIONS = {"log", "catalog", "lines", "edits", "batch", "mart"}
+_SOURCE_OPTIONS = {"log", "catalog", "lines", "edits", "batch", "mart", "logins", "source"}
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ def audit_mart(
     last: date | None = None,
     tz: str = TIME_ZONE,
 ) -> None:
-    """List the days on which the stored 15-column mart differs from the log, and fail if there are any."""
+    """List the days on which a stored mart of either kind differs from the log, and fail if there are any."""
     days = marts.audit_indicator_mart(spark, log, catalog, mart, first, last, tz=tz)
     with materialized(days.where(days["status"] != "current")) as differing:
         if count := differing.count():
@@ -93,6 +93,13 @@ COMMANDS = {
     "refresh-late-days": Command(marts.refresh_late_days),
     "audit-mart": Command(audit_mart),
     "segment-mart": Command(marts.run_segment_mart),
+    "revenue-mart": Command(marts.run_revenue_mart),
+    "deliver-lines": Command(delivery.deliver_lines, frames=_LINES),
+    "replace-table": Command(upkeep.replace_table),
+    "compact": Command(upkeep.compact_table),
+    "erase-inactive-users": Command(upkeep.erase_inactive_users),
+    "correct-clocks": Command(curation.correct_event_clocks),
+    "store-logins": Command(ingest.store_logins_by_day),
     "store-log": Command(ingest.store_log_by_day),
     "load-lines": Command(ingest.load_event_lines),
     "merge-lines": Command(ingest.merge_event_lines, frames=_LINES),
@@ -130,6 +137,7 @@ _OPTION_FORMS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": instant, "metavar": "ISO_TIME"},
     timedelta: {"type": minutes, "metavar": "MINUTES"},
+    bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
 }

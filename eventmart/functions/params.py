@@ -84,6 +84,11 @@ def last_int_param(key: str, params: str = PARAMS) -> Column:
     return _last_keyed(key, params, lambda value: value["int_value"])
 
 
+def last_string_param(key: str, params: str = PARAMS) -> Column:
+    """The last non-null string among the parameters keyed ``key``."""
+    return _last_keyed(key, params, lambda value: value["string_value"])
+
+
 def last_text_param(key: str, params: str = PARAMS) -> Column:
     """The last non-null value, as text, among the parameters keyed ``key``."""
     return _last_keyed(key, params, param_value_text)

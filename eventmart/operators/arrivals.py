@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.conventions import DAY, TIME, TIME_ZONE, USER
-from eventmart.functions.dates import local_time, seconds_between
+from eventmart.functions.dates import MICROSECOND, local_date, local_time, micros_between, seconds_between
+from eventmart.functions.params import keyed_session_id
+from eventmart.operators.joins import join_salted
+from eventmart.schemas import EVENT_BODY
 
 # Local time on the following day at which a day's marts are built.
 DAILY_RUN_AT = timedelta(hours=7)
 
-# A clock counts as wrong if it is further ahead than the first, or further behind than any delivery takes.
-CLOCK_AHEAD = timedelta(minutes=1)
-CLOCK_BEHIND = timedelta(days=30)
+# An event that seems to have taken longer than this to arrive was stamped by a clock that is behind.
+LONGEST_DELAY = timedelta(days=14)
 
 
 def runs_missed(tz: str = TIME_ZONE, run_at: timedelta = DAILY_RUN_AT) -> Column:
@@ -43,32 +45,36 @@ def late_arrival_report(events: DataFrame, tz: str = TIME_ZONE, run_at: timedelt
 def arrival_completeness(events: DataFrame, tz: str = TIME_ZONE, run_at: timedelta = DAILY_RUN_AT) -> DataFrame:
     """Per platform, how complete a day is when it is rebuilt ``days_waited`` days after its regular run.
 
-    ``events`` and ``user_days`` are what that run is the first to see, and the two shares are cumulative.
+    ``events`` and ``user_days`` are what that run is the first to see, and the two shares are cumulative. Events
+    whose ``clock`` is behind are not late: they have a row of their own, without a wait and outside the shares.
     """
-    arrivals = events.groupBy("platform", DAY, USER, runs_missed(tz, run_at).alias("days_waited")).count()
-    is_first = F.col("days_waited") == F.min("days_waited").over(Window.partitionBy("platform", DAY, USER))
+    wait = F.when(~_is_behind(), runs_missed(tz, run_at)).alias("days_waited")
+    arrivals = events.groupBy("platform", DAY, USER, wait).count()
+    arrivals = arrivals.withColumn("clock", F.when(F.isnull("days_waited"), "behind").otherwise("sound"))
+    is_first = F.row_number().over(Window.partitionBy("platform", DAY, USER, "clock").orderBy("days_waited")) == 1
     per_wait = (
         arrivals.withColumn("newcomer", F.when(is_first, F.col(USER)))
-        .groupBy("platform", "days_waited")
+        .groupBy("platform", "clock", "days_waited")
         .agg(F.sum("count").alias("events"), F.count("newcomer").alias("user_days"))
     )
-    platform = Window.partitionBy("platform")
+    platform = Window.partitionBy("platform", "clock")
 
     def share_so_far(column: str) -> Column:
-        return F.try_divide(F.sum(column).over(platform.orderBy("days_waited")), F.sum(column).over(platform))
+        share = F.try_divide(F.sum(column).over(platform.orderBy("days_waited")), F.sum(column).over(platform))
+        return F.when(F.col("clock") == "sound", share)
 
     return per_wait.withColumns({"event_share": share_so_far("events"), "user_share": share_so_far("user_days")})
 
 
-def misdated_days(events: DataFrame) -> DataFrame:
+def misdated_days(events: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
     """Per day, the events stamped by a fast, slow or reset clock, and the users who appear only through them.
 
-    A day ``is_phantom`` if it has no other events: the marts hold rows for it although nothing happened.
+    A fast clock counts only if it dates an event after the day of its arrival. A day ``is_phantom`` if it has no
+    other events: the marts hold rows for it although nothing happened.
     """
-    offset = seconds_between("received_at", TIME)
     clock = (
-        F.when(offset > CLOCK_AHEAD.total_seconds(), "fast")
-        .when(offset >= -CLOCK_BEHIND.total_seconds(), "sound")
+        F.when(F.col(DAY) > local_date("received_at", tz), "fast")
+        .when(~_is_behind(), "sound")
         .when(F.year(DAY) <= 1970, "reset")
         .otherwise("slow")
     )
@@ -84,3 +90,27 @@ def misdated_days(events: DataFrame) -> DataFrame:
         F.count(F.when(F.col("sound_events") == 0, F.col(USER))).alias("doubtful_users"),
         (F.sum("sound_events") == 0).alias("is_phantom"),
     )
+
+
+def correct_clocks(log: DataFrame, longest_delay: timedelta = LONGEST_DELAY) -> DataFrame:
+    """Shift the timestamps of wrong clocks, and add each row's ``original_timestamp`` and the state of its ``clock``.
+
+    The events of a user's session share a clock; any other event shares one only with its own repeats. The least
+    delay seen under a clock is its offset. If that is negative the clock is ``fast``, and if it exceeds
+    ``longest_delay`` it is ``slow``; adding the offset then keeps the gaps between its events.
+    """
+    session = F.nullif(keyed_session_id(), F.lit(0))
+    event = F.sha2(F.to_json(F.struct(F.unix_micros(TIME), *EVENT_BODY.names)), 256)
+    clock_id = F.when(F.isnotnull(TIME), F.coalesce(F.concat(session.cast("string"), F.lit(":"), USER), event))
+    rows, offset = log.withColumn("clock_id", clock_id), F.col("offset")
+    offsets = rows.groupBy("clock_id").agg(F.min(micros_between(TIME, "received_at")).alias("offset"))
+    wrong = offsets.where(~offset.between(0, longest_delay // MICROSECOND))
+    state = F.when(F.isnull(TIME), "undated").when(offset.isNull(), "sound").when(offset < 0, "fast").otherwise("slow")
+    corrected = F.timestamp_micros(F.unix_micros(TIME) + F.zeroifnull(offset))
+    matched = join_salted(rows, wrong, ["clock_id"], [TIME, "received_at"], "left")
+    changes = {TIME: corrected, "original_timestamp": F.col(TIME), "clock": state}
+    return matched.withColumns(changes).drop("clock_id", "offset")
+
+
+def _is_behind() -> Column:
+    return micros_between(TIME, "received_at") > LONGEST_DELAY // MICROSECOND

@@ -1,37 +1,55 @@
 """Jobs that publish cleaned, reshaped or smaller copies of the log. A rerun replaces their tables."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.conventions import DAY, TIME_ZONE
 from eventmart.operators import events
+from eventmart.operators.arrivals import LONGEST_DELAY, correct_clocks
 from eventmart.operators.quality import CatalogRules, wrong_reason
+from eventmart.plans.ingest import filed_by_day
 from eventmart.schemas import EVENT_LOG
 from eventmart.sources.readers import read_event_catalog, read_event_log
+from eventmart.sources.scratch import materialize, materialized
 from eventmart.sources.tables import Table
 
 
 def quarantine_wrong_events(spark: SparkSession, log: str, catalog: str, clean: str, quarantine: str) -> DataFrame:
-    """Split the log into clean events and wrong ones with their ``reason``, and return the quarantine."""
+    """Split the log into clean events and wrong ones with their ``reason``, and return the quarantine.
+
+    The log is judged once, so the two tables fit together even if it grows meanwhile.
+    """
     judged = CatalogRules(read_event_catalog(spark, catalog)).judge(read_event_log(spark, log))
-    Table.holding(judged.where(~F.col("is_wrong")).select(*EVENT_LOG.names), clean)
-    wrong = judged.where("is_wrong").select(*EVENT_LOG.names, wrong_reason().alias("reason"))
-    return Table.holding(wrong, quarantine).read()
+    reason = F.when(F.col("is_wrong"), wrong_reason()).alias("reason")
+    with materialized(judged.select(*EVENT_LOG.names, reason), split_by="reason") as rows:
+        Table.holding(rows.where(F.isnull("reason")).drop("reason"), clean)
+        return Table.holding(rows.where(F.isnotnull("reason")), quarantine).read()
 
 
 def dedupe_event_log(spark: SparkSession, log: str, target: str) -> DataFrame:
     """Write the earliest delivery of each event, and return the events with their number of ``deliveries``."""
-    distinct = events.distinct_events(read_event_log(spark, log))
+    distinct = materialize(events.distinct_events(read_event_log(spark, log)))
     Table(spark, target, EVENT_LOG).overwrite(distinct)
     return distinct
 
 
 def repair_event_log(spark: SparkSession, log: str, target: str) -> DataFrame:
     """Write the log with both ids where the marts look for them, and return its rows with ``moved``."""
-    repaired = events.repair_param_order(read_event_log(spark, log))
+    repaired = materialize(events.repair_param_order(read_event_log(spark, log)))
     Table(spark, target, EVENT_LOG).overwrite(repaired)
     return repaired
 
 
+def correct_event_clocks(
+    spark: SparkSession, log: str, target: str, longest_delay: timedelta = LONGEST_DELAY, *, tz: str = TIME_ZONE
+) -> DataFrame:
+    """Write the log with wrong device clocks corrected, by day so that the marts can read it, and return that table."""
+    corrected = correct_clocks(read_event_log(spark, log), longest_delay)
+    return Table.holding(filed_by_day(corrected, tz), target, DAY).read()
+
+
 def publish_wide_events(spark: SparkSession, log: str, target: str) -> DataFrame:
     """Write the log as a flat table with the common parameters as typed columns, and return that table."""
     return Table.holding(events.wide_events(read_event_log(spark, log)), target).read()

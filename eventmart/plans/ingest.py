@@ -1,13 +1,15 @@
 """Jobs that bring events into stored logs: from collector lines, or from a log that is not kept by day."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from eventmart import schemas
-from eventmart.conventions import DAY, TIME, TIME_ZONE
+from eventmart.conventions import DAY, TIME, TIME_ZONE, USER
 from eventmart.functions.dates import local_date
 from eventmart.operators.events import distinct_events
-from eventmart.operators.joins import without_matches
+from eventmart.operators.joins import likely_matches, without_matches
 from eventmart.operators.lines import good_events, parse_lines, rejected_lines
 from eventmart.sources.days import Days
 from eventmart.sources.readers import read_event_log, read_source, zone_comment
@@ -15,6 +17,11 @@ from eventmart.sources.scratch import materialize, materialized
 from eventmart.sources.tables import Table
 
 
+def filed_by_day(log: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
+    """Add the day under which each row is stored, and note the zone on the timestamp so that readers can prune."""
+    return log.withMetadata(TIME, {"comment": zone_comment(tz)}).withColumn(DAY, local_date(TIME, tz))
+
+
 def daily_log_table(spark: SparkSession, name: str, tz: str = TIME_ZONE) -> Table:
     """A log with one folder per local day; rows without a timestamp are kept under the null day."""
     time = StructField(TIME, schemas.INSTANT, metadata={"comment": zone_comment(tz)})
@@ -25,10 +32,16 @@ def daily_log_table(spark: SparkSession, name: str, tz: str = TIME_ZONE) -> Tabl
 def store_log_by_day(spark: SparkSession, log: str, target: str, *, tz: str = TIME_ZONE) -> DataFrame:
     """Make ``target`` a copy of ``log`` from which a daily job reads only its own day, and return it."""
     table = daily_log_table(spark, target, tz)
-    table.overwrite(read_event_log(spark, log).withColumn(DAY, local_date(TIME, tz)))
+    table.overwrite(filed_by_day(read_event_log(spark, log), tz))
     return table.read()
 
 
+def store_logins_by_day(spark: SparkSession, logins: str, target: str, *, tz: str = TIME_ZONE) -> DataFrame:
+    """Make ``target`` a copy of the sign-in records with one folder per ``login_date``, and return it."""
+    rows = read_source(spark, logins, schemas.ACCOUNT_LOGINS).withColumn("login_date", local_date("logged_in_at", tz))
+    return Table.holding(rows, target, "login_date").read()
+
+
 def load_event_lines(spark: SparkSession, lines: str, loaded: str, quarantine: str) -> DataFrame:
     """Split collector lines into a table of events and one of rejected lines, replacing both.
 
@@ -62,18 +75,22 @@ class LineInbox:
         self._log.recover_days()
         self._quarantine.recover_days()
 
-    def add(self, parsed: DataFrame) -> None:
-        """Take in parsed lines, which are read several times."""
-        self._add_events(good_events(parsed))
+    def add(self, parsed: DataFrame, announce: Callable[[DataFrame], None] | None = None) -> None:
+        """Take in parsed lines, which are read several times. ``announce`` sees the new events before the log does."""
+        new = self._new_events(good_events(parsed))
+        if announce is None:
+            self._log.append_rows(new)
+        else:
+            with materialized(new) as events:
+                announce(events)
+                self._log.append_rows(events)
         self._add_rejects(rejected_lines(parsed))
 
-    def _add_events(self, arrived: DataFrame) -> None:
+    def _new_events(self, arrived: DataFrame) -> DataFrame:
         day = local_date(TIME, self._tz)
-        # The timestamp alone rules out nearly all stored rows before whole events are compared.
-        stored = self._log.read(Days.found_in(arrived, day)).join(arrived.select(TIME), TIME, "semi")
+        stored = likely_matches(self._log.read(Days.found_in(arrived, day)), arrived, [TIME, USER])
         known = stored.select(*schemas.EVENT_IDENTITY).distinct()
-        new = without_matches(distinct_events(arrived), known, schemas.EVENT_IDENTITY)
-        self._log.append_rows(new.withColumn(DAY, day))
+        return without_matches(distinct_events(arrived), known, schemas.EVENT_IDENTITY).withColumn(DAY, day)
 
     def _add_rejects(self, rejected: DataFrame) -> None:
         dated = rejected.withColumn("received_date", local_date("received_at", self._tz))

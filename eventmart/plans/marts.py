@@ -1,8 +1,6 @@
 """Jobs that write the indicator marts. ``log`` and ``catalog`` are table names or Parquet paths."""
 
-from collections.abc import Callable
 from datetime import date, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +8,7 @@ from pyspark.sql import functions as F
 from eventmart import schemas
 from eventmart.conventions import DAY, TIME_ZONE
 from eventmart.functions.dates import target_day
+from eventmart.operators.attribution import attributed_revenue
 from eventmart.operators.events import dated_events
 from eventmart.operators.marts import (
     activity_facts,
@@ -26,6 +25,42 @@ from eventmart.sources.scratch import materialize, materialized
 from eventmart.sources.tables import Table
 
 
+class MartTables:
+    """The 15-column ``mart``, the 14-column ``user_mart`` or both, which one pass over the log then keeps alike."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        mart: str | None = None,
+        user_mart: str | None = None,
+        tz: str = TIME_ZONE,
+        now: datetime | None = None,
+    ):
+        kinds = (
+            (mart, schemas.INDICATOR_MART, indicator_mart),
+            (user_mart, schemas.USER_INDICATOR_MART, user_indicator_mart),
+        )
+        self._layouts = {Table(spark, name, schema, DAY): lay_out for name, schema, lay_out in kinds if name}
+        if not self._layouts:
+            raise ValueError("Name the mart, the user mart or both.")
+        self.tables = list(self._layouts)
+        self._tz, self._now = tz, now
+
+    def replace(self, events: DataFrame, catalog: str, days: Days | None) -> None:
+        """Replace the days of ``events``, and empty those of ``days`` that have none."""
+        rules = CatalogRules(read_event_catalog(events.sparkSession, catalog))
+        with materialized(mart_counts(events, rules)) as counts:
+            for table, lay_out in self._layouts.items():
+                table.replace_days(lay_out(counts, self._tz, self._now), days)
+
+    def rebuild(self, log: str, catalog: str, days: Days) -> None:
+        self.replace(_events(self.tables[0].spark, log, days, self._tz), catalog, days)
+
+    def read(self, days: Days | None = None) -> DataFrame:
+        """The first of the marts, as it is stored."""
+        return self.tables[0].read(days)
+
+
 def run_indicator_mart(
     spark: SparkSession,
     run_date: date | str,
@@ -37,10 +72,9 @@ def run_indicator_mart(
     now: datetime | None = None,
 ) -> DataFrame:
     """Replace the run date in the 15-column mart, and return that day as it is stored."""
-    days = Days.one(target_day(run_date))
-    table = Table(spark, mart, schemas.INDICATOR_MART, DAY)
-    _replace(table, days, partial(indicator_mart, tz=tz, now=now), _events(spark, log, days, tz), catalog)
-    return table.read(days)
+    days, marts = Days.one(target_day(run_date)), MartTables(spark, mart, tz=tz, now=now)
+    marts.rebuild(log, catalog, days)
+    return marts.read(days)
 
 
 def run_user_indicator_mart(
@@ -54,45 +88,51 @@ def run_user_indicator_mart(
     now: datetime | None = None,
 ) -> DataFrame:
     """Replace the day before the run date in the 14-column mart, and return that day as it is stored."""
-    days = Days.one(target_day(run_date, lag_days=1))
-    table = Table(spark, mart, schemas.USER_INDICATOR_MART, DAY)
-    _replace(table, days, partial(user_indicator_mart, tz=tz, now=now), _events(spark, log, days, tz), catalog)
-    return table.read(days)
+    days, marts = Days.one(target_day(run_date, lag_days=1)), MartTables(spark, user_mart=mart, tz=tz, now=now)
+    marts.rebuild(log, catalog, days)
+    return marts.read(days)
 
 
 def backfill_indicator_mart(
     spark: SparkSession,
     log: str,
     catalog: str,
-    mart: str,
+    mart: str | None = None,
     first: date | None = None,
     last: date | None = None,
     *,
+    user_mart: str | None = None,
     received_before: datetime | None = None,
     tz: str = TIME_ZONE,
 ) -> DataFrame:
-    """Replace every day from ``first`` to ``last`` in the 15-column mart in one pass, and return the mart.
+    """Replace every day from ``first`` to ``last`` in either mart or both in one pass, and return the first mart.
 
-    Stored days without events are emptied only if both ends are given: the mart may well reach further
-    back than the log is kept. ``received_before`` builds the mart from what had arrived by then.
+    Stored days without events are emptied only if both ends are given: a mart may well reach further
+    back than the log is kept. ``received_before`` builds it from what had arrived by then.
     """
-    days = Days.between(first, last)
-    table = Table(spark, mart, schemas.INDICATOR_MART, DAY)
+    days, marts = Days.between(first, last), MartTables(spark, mart, user_mart, tz)
     events = _events(spark, log, days, tz)
     if received_before is not None:
         events = events.where(F.col("received_at") < received_before)
-    _replace(table, days if first and last else None, partial(indicator_mart, tz=tz), events, catalog)
-    return table.read()
+    marts.replace(events, catalog, days if first and last else None)
+    return marts.read()
 
 
 def refresh_late_days(
-    spark: SparkSession, log: str, catalog: str, mart: str, received_since: datetime, *, tz: str = TIME_ZONE
+    spark: SparkSession,
+    log: str,
+    catalog: str,
+    mart: str | None,
+    received_since: datetime,
+    *,
+    user_mart: str | None = None,
+    tz: str = TIME_ZONE,
 ) -> DataFrame:
-    """Rebuild just the days to which rows received from ``received_since`` on belong, and return the mart."""
-    table = Table(spark, mart, schemas.INDICATOR_MART, DAY)
-    days = Days.found_in(_events(spark, log, None, tz).where(F.col("received_at") >= received_since))
-    _replace(table, days, partial(indicator_mart, tz=tz), _events(spark, log, days, tz), catalog)
-    return table.read()
+    """Rebuild the marts' days to which rows received from ``received_since`` on belong, and return the first mart."""
+    marts = MartTables(spark, mart, user_mart, tz)
+    late = _events(spark, log, None, tz).where(F.col("received_at") >= received_since)
+    marts.rebuild(log, catalog, Days.found_in(late))
+    return marts.read()
 
 
 def audit_indicator_mart(
@@ -105,11 +145,12 @@ def audit_indicator_mart(
     *,
     tz: str = TIME_ZONE,
 ) -> DataFrame:
-    """Tell for each day whether the stored 15-column mart is what the log and the catalog give now."""
+    """Tell for each day whether a stored mart of either kind is what the log and the catalog give now."""
     days = Days.between(first, last)
     counts = mart_counts(_events(spark, log, days, tz), CatalogRules(read_event_catalog(spark, catalog)))
-    stored = read_source(spark, mart, schemas.INDICATOR_MART).where(days.include())
-    return compare_marts(stored, indicator_mart(materialize(counts), tz))
+    lay_out = indicator_mart if "year" in read_source(spark, mart).columns else user_indicator_mart
+    expected = lay_out(materialize(counts), tz)
+    return compare_marts(read_source(spark, mart, expected.schema).where(days.include()), expected)
 
 
 def run_segment_mart(
@@ -134,13 +175,10 @@ def run_segment_mart(
     return table.read()
 
 
-def _events(spark: SparkSession, log: str, days: Days | None, tz: str) -> DataFrame:
-    return dated_events(read_event_log(spark, log, days, tz), tz)
+def run_revenue_mart(spark: SparkSession, log: str, mart: str, *, tz: str = TIME_ZONE) -> DataFrame:
+    """Replace the mart of purchases and revenue per day, platform and push campaign, and return it."""
+    return Table.holding(attributed_revenue(read_event_log(spark, log), tz=tz), mart, DAY).read()
 
 
-def _replace(
-    table: Table, days: Days | None, lay_out: Callable[[DataFrame], DataFrame], events: DataFrame, catalog: str
-) -> None:
-    rules = CatalogRules(read_event_catalog(table.spark, catalog))
-    with materialized(mart_counts(events, rules)) as counts:
-        table.replace_days(lay_out(counts), days)
+def _events(spark: SparkSession, log: str, days: Days | None, tz: str) -> DataFrame:
+    return dated_events(read_event_log(spark, log, days, tz), tz)

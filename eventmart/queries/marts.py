@@ -60,6 +60,18 @@ INDICATOR_MART_BACKFILL_SQL = f"""
 """
 
 
+def user_mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14-column user mart for every day of the log, as if each day had been run on its own."""
+    folder, (mart,) = DataFolder(spark, data_dir), scratch_tables(spark, "daily_user_indicator_mart")
+    return jobs.backfill_indicator_mart(spark, folder.log_source, folder.catalog_source, user_mart=mart)
+
+
+USER_MART_BACKFILL_SQL = f"""
+    SELECT CASE WHEN week IS NOT NULL THEN month END AS month, * EXCLUDE (year, month)
+    FROM ({INDICATOR_MART_BACKFILL_SQL})
+"""
+
+
 def daily_indicator_mart(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_DAY) -> DataFrame:
     """The run date in the 15-column mart of users, sessions and malformed logs by platform and version."""
     folder, (mart,) = DataFolder(spark, data_dir), scratch_tables(spark, "daily_indicator_mart")
@@ -75,10 +87,7 @@ def daily_user_indicator_mart(spark: SparkSession, data_dir: str, run_date: date
     return jobs.run_user_indicator_mart(spark, run_date, folder.log_source, folder.catalog_source, mart)
 
 
-DAILY_USER_INDICATOR_MART_SQL = f"""
-    SELECT CASE WHEN week IS NOT NULL THEN month END AS month, * EXCLUDE (year, month)
-    FROM ({INDICATOR_MART_BACKFILL_SQL}) WHERE event_date = DATE '{DEFAULT_DAY}' - 1
-"""
+DAILY_USER_INDICATOR_MART_SQL = f"FROM ({USER_MART_BACKFILL_SQL}) WHERE event_date = DATE '{DEFAULT_DAY}' - 1"
 
 
 def daily_run(
@@ -188,3 +197,29 @@ INDICATOR_ANOMALIES_SQL = over_log("""
         AND s.event_date - h.event_date BETWEEN 1 AND 14
     GROUP BY 1, 2, 3, 4
 """)
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily purchases and revenue, credited to the push campaign that the buyer last opened in the week before."""
+    return jobs.run_revenue_mart(spark, DataFolder(spark, data_dir).log_source, *scratch_tables(spark, "revenue_mart"))
+
+
+PURCHASE_ATTRIBUTION_SQL = over_log("""
+    WITH once AS (
+        SELECT *,
+            list_any_value([p.value.int_value FOR p IN list_reverse(event_params) IF p.key = 'price']) AS price,
+            list_any_value([p.value.string_value FOR p IN list_reverse(event_params) IF p.key = 'campaign']) AS opened
+        FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM dated WHERE event_name IN ('purchase', 'push_open'))
+    ), credited AS (
+        SELECT *, (
+            SELECT t.opened FROM once t
+            WHERE t.event_name = 'push_open' AND t.opened IS NOT NULL AND t.user_pseudo_id = b.user_pseudo_id
+                AND t.event_timestamp BETWEEN b.event_timestamp - INTERVAL 168 HOUR AND b.event_timestamp
+            ORDER BY t.event_timestamp DESC, t.opened LIMIT 1
+        ) AS campaign
+        FROM once b WHERE event_name = 'purchase'
+    )
+    SELECT event_date, platform, campaign, count(*) AS purchases, count(*) - count(price) AS unpriced_purchases,
+        count(DISTINCT user_pseudo_id) AS buyers, coalesce(sum(price), 0)::DECIMAL(38, 0) AS revenue
+    FROM credited GROUP BY ALL
+""")

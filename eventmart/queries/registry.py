@@ -22,6 +22,7 @@ from eventmart.queries import (
     session_counts,
     sessions,
     streams,
+    upkeep,
     users,
 )
 
@@ -37,6 +38,7 @@ _MODULES = (
     catalog,
     arrivals,
     ingest,
+    upkeep,
     events,
     fields,
     streams,

@@ -19,6 +19,11 @@ EAGER = [
     "user_profile_upsert",
     "identity_clusters",
     "frequent_event_sets",
+    "collector_to_marts",
+    "correct_event_clocks",
+    "erase_inactive_users",
+    "purchase_attribution",
+    "wrong_log_quarantine",
     *(name for name in WITH_SQL if name.startswith("stream_")),
 ]
 

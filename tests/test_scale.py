@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators import joins, timeline
 from eventmart.operators.marts import mart_counts
+from eventmart.plans import curation
 from eventmart.plans.ingest import store_log_by_day
 from eventmart.queries.common import events_in, rules_in
 from eventmart.queries.registry import all_reports
@@ -94,8 +95,43 @@ def test_day_filter_reaches_the_scan(spark, database, messy_dir, executed_plan):
     assert "LessThan(event_timestamp" in pushed
 
     store_log_by_day(spark, source, f"{database}.log")
-    plan = executed_plan(read_event_log(spark, f"{database}.log", day))
-    assert re.search(r"PartitionFilters: \[[^]]*>= 2024-01-15[^]]*<= 2024-01-15", plan)
+    folder = spark.catalog.getDatabase(database).locationUri
+    for stored in (f"{database}.log", f"{folder}/log"):
+        plan = executed_plan(read_event_log(spark, stored, day))
+        assert re.search(r"PartitionFilters: \[[^]]*>= 2024-01-15[^]]*<= 2024-01-15", plan)
+        assert "PartitionFilters: []" in executed_plan(read_event_log(spark, stored, day, "UTC"))
+
+
+def test_days_far_apart_are_pushed_as_separate_ranges(spark, messy_dir, executed_plan):
+    days = Days.found_in(spark.sql("VALUES DATE '1970-01-01', DATE '2024-01-14', DATE '2024-01-15'"), "col1")
+    plan = executed_plan(read_event_log(spark, DataFolder(spark, messy_dir).log_source, days))
+    pushed = plan.split("PushedFilters")[1]
+    assert "Or(And(" in pushed
+    assert pushed.count("GreaterThanOrEqual(event_timestamp") == pushed.count("LessThan(event_timestamp") == 2
+
+
+def test_many_scattered_days_are_read_exactly(spark):
+    instants = spark.range(900).select(F.timestamp_seconds(F.col("id") * 86_400).alias("at"), "id")
+    wanted = frozenset(range(0, 900, 3))
+    found = instants.where(Days(0, 897, wanted).include_instant("at"))
+    assert {row.id for row in found.select("id").collect()} == wanted
+
+
+@pytest.mark.parametrize("job", ["dedupe_event_log", "repair_event_log", "quarantine_wrong_events"])
+def test_copying_job_reads_each_log_row_once_over_all_its_spark_jobs(spark, database, messy_dir, job):
+    folder, reads = DataFolder(spark, messy_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    folder.log().mapInArrow(counted, folder.log().schema).createOrReplaceTempView("counted_log")
+    tables = [f"{database}.copy"]
+    if job == "quarantine_wrong_events":
+        tables = [folder.catalog_source, *tables, f"{database}.wrong"]
+    assert getattr(curation, job)(spark, "counted_log", *tables).toArrow().num_rows > 0
+    assert reads.value == folder.log().count()
 
 
 def test_top_users_are_cut_before_the_shuffle(spark, small_dir, executed_plan):
@@ -126,16 +162,23 @@ def test_result_does_not_depend_on_how_time_is_cut(spark, messy_dir, monkeypatch
     assert_matches_sql(REPORTS[name].run(spark, messy_dir), REPORTS[name].sql, messy_dir)
 
 
-def test_join_to_an_aggregate_splits_the_hot_key(spark, settings, executed_plan):
+def test_join_to_an_aggregate_splits_the_hot_key_without_adaptive_execution(spark, settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.enabled": "false",
             "spark.sql.shuffle.partitions": "64",
         }
     )
     rows = spark.range(0, 90_000, 1, 8).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"), "id")
-    joined = joins.join_per_key(rows, rows.groupBy("key").agg(F.max("id").alias("last")), ["key"])
-    assert "skew=true" in executed_plan(joined)
+    joined = joins.join_salted(rows, rows.groupBy("key").agg(F.max("id").alias("last")), ["key"], ["id"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000
+    assert max(sizes) < 3_000
+
+
+def test_key_filter_keeps_every_match_and_little_else(spark):
+    stored, batch = spark.range(500_000), spark.range(0, 500_000, 100)
+    passed = joins.likely_matches(stored, batch, ["id"])
+    assert batch.subtract(passed).isEmpty()
+    assert passed.count() < 5_200
