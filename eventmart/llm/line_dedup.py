@@ -27,7 +27,9 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
         repeats = materialize(_later_occurrences(windows))
 
     removed = _merged(F.coalesce("starts", F.array()), window)
-    marked = texts.join(repeats, "document", "left").withColumns({"lines": lines, "removed": removed})
+    # The repeats grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+    marked = texts.join(repeats.hint("shuffle_hash"), "document", "left")
+    marked = marked.withColumns({"lines": lines, "removed": removed})
     remaining = F.transform(
         gaps(F.col("removed"), F.size("lines")), lambda gap: F.slice("lines", gap.start + 1, gap.end - gap.start)
     )
