@@ -36,7 +36,8 @@ class ChatTemplate:
 
     def __post_init__(self) -> None:
         used = "".join(self._markers)
-        if len(self.escape) != 1 or not all(self._markers) or self.escape in used or re.search(r"\d", used + self.escape):
+        clashes = self.escape in used or re.search(r"\d", used + self.escape)
+        if len(self.escape) != 1 or not all(self._markers) or clashes:
             raise ValueError("Markers must not be empty or hold digits, and the escape is one character of its own.")
 
     @property

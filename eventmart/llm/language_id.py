@@ -159,7 +159,8 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _language_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def summed(counts: pa.Table) -> pa.Table:
-        return counts.group_by("gram", use_threads=False).aggregate([("count", "sum")]).rename_columns(["gram", "count"])
+        sums = counts.group_by("gram", use_threads=False).aggregate([("count", "sum")])
+        return sums.rename_columns(["gram", "count"])
 
     for batch in batches:
         for language in batch["lang"].unique():

@@ -92,9 +92,10 @@ def tokenize_urls(pages: DataFrame, word_counts: DataFrame) -> DataFrame:
         names = space.keep(hosts.select("host", F.posexplode(names_in("host")).alias("place", "name")))
         segmented = join_salted(names, segment_names(names, word_counts), ["name"], ["host"])
         words = F.flatten(F.sort_array(F.collect_list(F.struct("place", "words"))).words)
-        tokenized = join_salted(urls, segmented.groupBy("host").agg(words.alias("words")), ["host"], urls.columns, "left")
-        host_words, path_words = F.coalesce("words", F.array()), names_in("path")
-        return materialize(tokenized.select(*urls.columns, host_words.alias("host_words"), path_words.alias("path_words")))
+        per_host = segmented.groupBy("host").agg(words.alias("host_words"))
+        tokenized = join_salted(urls, per_host, ["host"], urls.columns, "left").select(*urls.columns, "host_words")
+        filled = {"host_words": F.coalesce("host_words", F.array()), "path_words": names_in("path")}
+        return materialize(tokenized.withColumns(filled))
 
 
 def fit_classifier(tokenized: DataFrame, is_blocked: Column, smoothing: float = 1.0) -> UrlClassifier:
@@ -134,7 +135,8 @@ def judge_urls(tokenized: DataFrame, rules: Sequence[Rule], classifier: UrlClass
         return F.coalesce(*fitting, F.lit(None).cast("string"))
 
     predicted = F.when(F.col("block_log_odds") > 0, "block").otherwise("allow")
-    scored = tokenized.withColumns({"rule": of_best_rule(list(map(str, rules))), "block_log_odds": log_odds(_features())})
+    best_rule = of_best_rule([str(rule) for rule in rules])
+    scored = tokenized.withColumns({"rule": best_rule, "block_log_odds": log_odds(_features())})
     return scored.withColumn("verdict", F.coalesce(of_best_rule([rule.verdict for rule in rules]), predicted))
 
 

@@ -51,7 +51,8 @@ def test_equals_a_scan_of_every_window(spark, sizes):
     texts = [*ODD_TEXTS, "ECHO, " * 40_000, *("echo " * 7,) * 2]
     for _ in range(150):
         parts = [made_up_words(rng, rng.randrange(300)), *(p[rng.randrange(3) :] for p in rng.sample(passages, 2))]
-        texts.append(rng.choice([" ", ", ", "_\n"]).join(word for part in rng.sample(parts, 2) for word in part).upper())
+        separator = rng.choice([" ", ", ", "_\n"])
+        texts.append(separator.join(word for part in rng.sample(parts, 2) for word in part).upper())
     rows = [*numbered(texts), (None, texts[-1]), (20, texts[20])]
     judged = find_contamination(documents(spark, rows), table(spark, items, SCHEMA), **sizes)
     results = judged.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated")

@@ -1,5 +1,5 @@
-import hashlib
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ def test_the_largest_id_stays_whichever_groups_are_heavy(spark, counters):
     rows = documents(spark, ROWS)
     marked = mark_exact_copies(rows, counters).collect()
     texts = [(doc_id, text or "") for doc_id, text in ROWS]
-    expected = [(doc_id, WINNERS[text], SIZES[text], hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in texts]
+    expected = [(doc_id, WINNERS[text], SIZES[text], sha256(text.encode()).hexdigest()) for doc_id, text in texts]
     assert in_order((row.doc_id, row.keep_id, row.group_size, row.text_sha256) for row in marked) == in_order(expected)
     assert Counter(row.doc_id for row in marked if row.kept) == Counter(WINNERS.values())
 

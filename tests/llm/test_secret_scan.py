@@ -30,7 +30,8 @@ def plain_spans(text):
 
 def test_spans_equal_those_of_plain_regular_expressions(spark, tmp_path):
     rng = random.Random(5)
-    scraps = ["Token", "api_KEY", "secret", "ſecret", "=", ": ", '"', " ", "AKIA", "Q7Z2K9", "0123456789abcdef", "\U0001f600"]
+    scraps = ["Token", "api_KEY", "secret", "ſecret", "=", ": ", '"', " ", "\U0001f600"]
+    scraps += ["AKIA", "Q7Z2K9", "0123456789abcdef"]
     texts = [*ODD_TEXTS, "token=secret: abcdefghij", "é password=hunter2hunter2 " * 20_000, "a1" * 200_000]
     texts += ["".join(rng.choices(scraps, k=60)) for _ in range(300)]
     rows = table(spark, [(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, source string")
@@ -52,7 +53,9 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     rows += [(50, "password: changeme-please", "repo", "alone"), (51, None, None, None)]
     rows += [(None, "db://me:k4Jx9Qw2Lp@host", None, None)] * 2
     results = find_secrets(table(spark, rows, SCHEMA)).collect()
-    found = {row.doc_id: [(f.kind, f.start, f.status, f.owners, f.repositories) for f in row.findings] for row in results}
+    found = {
+        doc_id: [(f.kind, f.start, f.status, f.owners, f.repositories) for f in listed] for doc_id, listed in results
+    }
     assert len(results) == len(rows)
     assert found[100] == found[1099] == [("assign", 0, "example", 300, 300)]
     assert found[0] == [("random", 4, "live", 1, 30)]
