@@ -30,11 +30,14 @@ PRIOR_OBSERVATIONS = 30
 # Two events at one instant are ordinary. This many are a burst.
 BURST_EVENTS = 3
 
+# Consecutive gaps that differ by at most this share keep a beat.
+BEAT_SLACK = 0.15
+
 # The least spread that is granted to a signal on the arcsine scale, however alike the population is.
 MIN_SPREAD = 0.05
 
 
-def abnormal_users(log: DataFrame, threshold: float = 6.0, tz: str = TIME_ZONE) -> DataFrame:
+def abnormal_users(log: DataFrame, threshold: float = 5.0, tz: str = TIME_ZONE) -> DataFrame:
     """One row per user of the log with each signal's rate, a ``score``, and ``is_abnormal`` above ``threshold``.
 
     The score is the distance from the typical user in robust standard deviations, counting only the
@@ -77,26 +80,29 @@ def _behaviour(log: DataFrame, tz: str) -> DataFrame:
     with materialized(log.dropna(subset=USER).groupBy(USER, TIME, *hashed).count()) as events:
         names = events.groupBy(USER, "name").agg(F.sum("count").alias("log_rows"), F.count("*").alias("events"))
         mix = names.groupBy(USER).agg(
-            F.sum("log_rows").alias("log_rows"), F.sum("events").alias("events"), F.max("events").alias("commonest_name")
+            *(F.sum(name).alias(name) for name in ("log_rows", "events")), F.max("events").alias("commonest_name")
         )
         return materialize(mix.join(_timing(events.dropna(subset=TIME), tz), USER, "left").fillna(0))
 
 
 def _timing(events: DataFrame, tz: str) -> DataFrame:
     """Per user, what the gaps between distinct events look like, those of no length included."""
-    instants = events.groupBy(USER, TIME, "device").count().groupBy(USER, TIME)
-    instants = instants.agg(
+    per_device = events.groupBy(USER, TIME, "device").agg(F.count("*").alias("count"), F.min("name").alias("name"))
+    instants = per_device.groupBy(USER, TIME).agg(
         (F.sum("count") - 1).alias("ties"),
         (F.sum("count") - F.max("count")).alias("on_other_devices"),
         F.max(F.struct("count", "device"))["device"].alias("device"),
+        F.min("name").alias("name"),
     )
-    placed = Timeline(events).with_neighbours(instants, [USER], [TIME], [TIME, "device"], before=-1, after=1)
+    placed = Timeline(events).with_neighbours(instants, [USER], [TIME], [TIME, "device", "name"], before=-1, after=1)
     previous, hour, ties = F.col(f"before.{TIME}"), timedelta(hours=1), F.col("ties")
     gap, next_gap = seconds_between(previous, TIME), seconds_between(TIME, f"after.{TIME}")
+    # The app's own timers, such as the player's progress reports, repeat one name. A script's beat runs across names.
+    is_timer = F.col("name") == F.col("after.name")
     tallies = {
         "gaps": F.count(gap) + F.sum(ties),
         "device_switches": F.count_if(F.col("device") != F.col("before.device")) + F.sum("on_other_devices"),
-        "even_gaps": F.count_if(F.abs(next_gap - gap) <= 0.05 * gap),
+        "even_gaps": F.count_if((F.abs(next_gap - gap) <= BEAT_SLACK * gap) & ~is_timer),
         "short_gaps": F.count_if(gap < 1) + F.sum(F.when(ties + 1 >= BURST_EVENTS, ties).otherwise(0)),
         "active_hours": F.count_if(~time_slot(TIME, hour).eqNullSafe(time_slot(previous, hour))),
         "hours_of_active_days": 24 * F.count_if(~local_date(TIME, tz).eqNullSafe(local_date(previous, tz))),

@@ -34,7 +34,7 @@ def user_segments(log: DataFrame, segments: int = 5) -> DataFrame:
     with materialized(mixes.groupBy(*SHARES).count()) as points:
         clusters = points.limit(segments).count()
         if clusters < segments:
-            logger.warning("Users have only %d distinct mixes, so there are fewer than %d segments.", clusters, segments)
+            logger.warning("Users have only %d distinct mixes, too few for %d segments.", clusters, segments)
         if clusters < 2:
             return mixes.withColumn("segment", F.lit(0).cast("long"))
         model = _fit(points.withColumn("features", features), clusters)

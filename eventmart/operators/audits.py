@@ -9,6 +9,9 @@ from eventmart.functions.dates import local_date
 from eventmart.operators.events import with_version
 from eventmart.sources.scratch import materialize
 
+# An optional key comes and goes by chance. A change of its share must exceed this many standard deviations.
+DRIFT_DEVIATIONS = 3.5
+
 
 def id_position_audit(log: DataFrame) -> DataFrame:
     """Per app version, how often reading the two ids by position disagrees with reading them by key."""
@@ -80,7 +83,7 @@ def param_drift(log: DataFrame, min_shift: float = 0.5, min_events: int = 10, tz
 
     A day counts as sending, or as not sending, if three fifths of the type's events agree. Such days form runs;
     those with fewer than ``min_events`` are noise and are bridged. A change is the first day of a run whose share
-    of events with the key differs from that of the run before by ``min_shift`` or more.
+    of events with the key differs from that of the run before by ``min_shift``, and by more than chance explains.
     """
     # Days are those of arrival, because a wrong device clock would put new keys into the past.
     shapes = log.select(params.first_param_event_id(), local_date("received_at", tz), params.param_keys())
@@ -108,7 +111,11 @@ def param_drift(log: DataFrame, min_shift: float = 0.5, min_events: int = 10, tz
         (sending / events).alias("share_after"),
     )
     shift = F.col("share_after") - F.col("share_before")
-    return changes.where(F.abs(shift) >= min_shift).withColumn("change", F.when(shift > 0, "added").otherwise("dropped"))
+    before, after = F.col("events_before"), F.col("events_after")
+    pooled = (F.col("share_before") * before + F.col("share_after") * after) / (before + after)
+    by_chance = DRIFT_DEVIATIONS * F.sqrt(pooled * (1 - pooled) * (1 / before + 1 / after))
+    kind = F.when(shift > 0, "added").otherwise("dropped")
+    return changes.where(F.abs(shift) >= F.greatest(F.lit(min_shift), by_chance)).withColumn("change", kind)
 
 
 def _key_history() -> WindowSpec:

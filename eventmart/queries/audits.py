@@ -82,7 +82,11 @@ PARAM_DRIFT_SQL = over_log("""
     FROM (
         SELECT event_id, key, sends, min(day) AS day, sum(events)::BIGINT AS events, sum(sending) / sum(events) AS share
         FROM stretches GROUP BY 1, 2, 3, island
-    ) WINDOW history AS (PARTITION BY event_id, key ORDER BY day) QUALIFY abs(share - share_before) >= 0.5
+    ) WINDOW history AS (PARTITION BY event_id, key ORDER BY day)
+    QUALIFY abs(share - share_before) >= greatest(0.5, 3.5 * sqrt(
+        (share * events + share_before * events_before) * ((1 - share) * events + (1 - share_before) * events_before)
+            / (events * events_before * (events + events_before))
+    ))
 """)
 
 

@@ -7,7 +7,7 @@ from eventmart import schemas
 from eventmart.operators.arrivals import arrival_completeness, correct_clocks, misdated_days
 from eventmart.operators.attribution import attributed_revenue
 from eventmart.operators.audits import param_drift
-from tests.builders import bag, event, event_id, events_frame, frame, param, records, seoul, session, tuples
+from tests.builders import bag, event, event_id, events_frame, frame, param, seoul, session, tuples
 
 NOON = seoul("2024-01-01 12:00")
 
@@ -20,12 +20,12 @@ def test_every_change_of_a_key_is_reported(spark):
         "hiccup": [*range(30), *range(31, 60)],
     }
     log = [
-        event(NOON + timedelta(day), params=[event_id(1), *(param(key) for key, days in sent_on.items() if day in days)])
+        event(NOON + timedelta(day), params=[event_id(1), *(param(key) for key in sent_on if day in sent_on[key])])
         for day in range(60)
         for _ in range(4)
     ]
-    changes = records(param_drift(frame(spark, log)))
-    assert sorted((row["param_key"], (row["changed_on"] - date(2024, 1, 1)).days, row["change"]) for row in changes) == [
+    changes = param_drift(frame(spark, log)).collect()
+    assert sorted((row.param_key, (row.changed_on - date(2024, 1, 1)).days, row.change) for row in changes) == [
         ("comes_and_goes", 20, "added"),
         ("comes_and_goes", 35, "dropped"),
         ("goes_and_returns", 25, "dropped"),
@@ -51,7 +51,8 @@ def test_a_clock_that_is_a_year_slow_does_not_lengthen_the_wait(spark):
 
 def test_corrected_clocks_keep_their_gaps_and_need_no_second_correction(spark, messy_feeds):
     year, minute = timedelta(365), timedelta(minutes=1)
-    slow = [event(NOON - year + n * minute, "slow", params=[session(5)], received=NOON + 3 * n * minute) for n in (0, 1)]
+    times = [(NOON - year, NOON), (NOON - year + minute, NOON + 3 * minute)]
+    slow = [event(stamped, "slow", params=[session(5)], received=received) for stamped, received in times]
     once = correct_clocks(frame(spark, [*slow, *messy_feeds["user_event_log"]]))
     shown = once.where("user_pseudo_id = 'slow'").select("event_timestamp", "clock")
     assert tuples(shown) == Counter([(NOON, "slow"), (NOON + minute, "slow")])
@@ -70,9 +71,15 @@ def test_a_purchase_goes_to_the_last_campaign_of_the_week_before(spark):
     week, tick = timedelta(hours=168), timedelta(microseconds=1)
     log = [opened(NOON - tick, "older"), opened(NOON, "b"), opened(NOON, "a"), opened(NOON + tick, None)]
     log += [opened(NOON, "nobody's", None), bought(NOON, None, None)]
-    log += [bought(NOON, 2**63 - 1)] * 2 + [bought(NOON + tick, 1), bought(NOON + week, -5), bought(NOON + week + tick, 7)]
+    log += [bought(NOON, 2**63 - 1)] * 2 + [bought(NOON + tick, 1)]
+    log += [bought(NOON + week, -5), bought(NOON + week + tick, 7)]
     mart = attributed_revenue(frame(spark, log)).drop("platform")
     first, eighth = date(2024, 1, 1), date(2024, 1, 8)
     assert tuples(mart) == Counter(
-        [(first, "a", 2, 0, 1, 2**63), (first, None, 1, 1, 0, 0), (eighth, "a", 1, 0, 1, -5), (eighth, None, 1, 0, 1, 7)]
+        [
+            (first, "a", 2, 0, 1, 2**63),
+            (first, None, 1, 1, 0, 0),
+            (eighth, "a", 1, 0, 1, -5),
+            (eighth, None, 1, 0, 1, 7),
+        ]
     )
