@@ -13,8 +13,8 @@ from eventmart.sources.scratch import Workspace, materialize
 # Steps that are planned together and written once. More make planning slow, fewer write more often.
 STEPS_PER_PASS = 10
 
-# A node with more links than this has them dealt over several tasks.
-LINKS_PER_LANE = 100_000
+# A node with more links than this has them dealt over several lanes, each with a copy of its amounts.
+LINKS_PER_LANE = 1_000_000
 
 # The most edges that a task holds in memory while it shortcuts them.
 EDGES_PER_CHUNK = 2_000_000
@@ -31,22 +31,26 @@ def propagate(nodes: DataFrame, links: DataFrame, steps: int, tolerance: float =
     """
     with Workspace() as space:
         routes = space.keep(_routes(nodes, links))
-        lanes = routes.where("is_memory").select("node", "lanes")
+        lanes = routes.where("is_memory").select("node", F.col("target_lane").alias("lane"))
         state = space.keep(nodes.join(lanes, "node").withColumn("total", F.col("amount")))
-        negligible, tail = tolerance * (state.agg(F.sum("amount")).first()[0] or 0.0), 0.0
+        negligible, tail = tolerance * (_per_node(state).agg(F.sum("amount")).first()[0] or 0.0), 0.0
         for done in range(0, steps, STEPS_PER_PASS):
             moved = state
             for _ in range(min(STEPS_PER_PASS, steps - done)):
                 moved = _step(moved, routes)
             state = space.replace(state, moved)
-            if tolerance and (ratio := _common_ratio(state, negligible)) is not None:
+            if tolerance and (ratio := _common_ratio(_per_node(state), negligible)) is not None:
                 tail = ratio / (1 - ratio)
                 break
-        return materialize(state.select("node", (F.col("total") + tail * F.col("amount")).alias("total")))
+        return materialize(_per_node(state).select("node", (F.col("total") + tail * F.col("amount")).alias("total")))
+
+
+def _per_node(state: DataFrame) -> DataFrame:
+    return state.where(F.col("lane") == 0)
 
 
 def _routes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The links by ``node`` and ``lane``, with the target's number of ``lanes``.
+    """The links from one ``lane`` of their ``node`` to every ``target_lane``.
 
     Each node also gets a link to itself that ``is_memory`` and carries its total, so a step reads the state once.
     """
@@ -56,14 +60,16 @@ def _routes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     lane = F.pmod(F.xxhash64("target"), "lanes").alias("lane")
     dealt = join_salted(both, lanes, ["source"], ["target"]).select(*both.columns, lane)
     onward = join_salted(dealt, lanes.withColumnRenamed("source", "target"), ["target"], ["source"])
-    return onward.withColumnRenamed("source", "node")
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    return onward.withColumn("target_lane", every_lane).withColumnRenamed("source", "node")
 
 
 def _step(state: DataFrame, routes: DataFrame) -> DataFrame:
-    senders = state.select("node", "amount", "total", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"))
+    """One shuffle: the sums come out partitioned as the next step's join needs them."""
     received = F.sum(F.col("amount") * F.col("weight"))
     previous, total = (F.sum(F.when(F.col("is_memory"), F.col(name))) for name in ("amount", "total"))
-    arrivals = routes.join(senders.hint("shuffle_hash"), ["node", "lane"]).groupBy(F.col("target").alias("node"), "lanes")
+    handed = routes.join(state.hint("shuffle_hash"), ["node", "lane"])
+    arrivals = handed.groupBy(F.col("target").alias("node"), F.col("target_lane").alias("lane"))
     return arrivals.agg(received.alias("amount"), previous.alias("previous"), (total + received).alias("total"))
 
 
