@@ -17,7 +17,7 @@ def upsert_user_profiles(batch: DataFrame, batch_id: str, profiles: str, *, tz:
 
     Earlier batches are not read again and their order does not matter. Each ``batch_id`` counts once,
     however often it is submitted. Profiles are stored by ``last_week``, the week of their latest event,
-    and only the weeks that the batch's users leave or enter are rewritten. The others are scanned once and not shuffled.
+    and only the weeks that the batch's users leave or enter are rewritten. The others are scanned, not shuffled.
     """
 
     def filed(rows: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def collector_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
         figures = ("daily_active_user", "daily_session_count")
         tables = zip(names, map(spark.table, marts), strict=True)
         rows = DataFrame.union(*(mart.select(F.lit(name).alias("table_name"), DAY, *figures) for name, mart in tables))
-        return rows.groupBy("table_name", DAY).agg(F.count("*").alias("row_count"), *(F.max(f).alias(f) for f in figures))
+        per_day = (F.max(figure).alias(figure) for figure in figures)
+        return rows.groupBy("table_name", DAY).agg(F.count("*").alias("row_count"), *per_day)
 
     ingest.store_log_by_day(spark, folder.log_source, log)
     backfill_indicator_mart(spark, log, folder.catalog_source, marts[0], user_mart=marts[1])

@@ -53,7 +53,9 @@ def materialize(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, reader: SparkSession | None = None, split_by: str | None = None) -> Iterator[DataFrame]:
+def materialized(
+    rows: DataFrame, reader: SparkSession | None = None, split_by: str | None = None
+) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but only until the block ends, and optionally read by another session.
 
     With ``split_by``, a filter on that column reads only the rows that it wants.

@@ -96,7 +96,7 @@ def test_mart_keeps_its_first_catalog_across_restarts(spark, feed, table):
     assert feed.stored(table).select("log_count", "daily_active_user").collect() == [(4, 1)]
 
 
-def test_members_lie_in_day_folders_and_a_stop_after_storing_them_counts_none_twice(feed, table, messy_feeds, messy_dir):
+def test_members_lie_in_day_folders_and_none_is_stored_twice_after_a_stop(feed, table, messy_feeds, messy_dir):
     def start(log, checkpoint):
         return stream_active_users(log, table, checkpoint)
 

@@ -52,7 +52,7 @@ def test_compaction_changes_no_row_and_leaves_tidy_days_alone(spark, database, m
 def test_erasure_survives_a_stop_and_leaves_no_trace(spark, database, monkeypatch, tmp_path):
     kept = [event(FIRST, "signs_in"), event(FIRST, None), event(FIRST, "late", received=THIRD), event(THIRD, "active")]
     log = stored_log(spark, f"{database}.log", [*kept, *(event(at, "gone") for at in (FIRST, SECOND, None))])
-    sign_ins = [{"logged_in_at": THIRD, "user_pseudo_id": "signs_in"}, {"logged_in_at": FIRST, "user_pseudo_id": "gone"}]
+    sign_ins = [{"logged_in_at": at, "user_pseudo_id": user} for at, user in ((THIRD, "signs_in"), (FIRST, "gone"))]
     logins = f"{database}.logins"
     ingest.store_logins_by_day(spark, write_rows(tmp_path / "logins", sign_ins, schemas.ACCOUNT_LOGINS), logins)
     untouched = files_of(log, "2024-01-03")
@@ -111,5 +111,5 @@ def test_user_mart_backfill_and_late_refresh_equal_its_daily_runs(spark, databas
     assert statuses() != {"current"}
     refreshed = marts.refresh_late_days(*inputs, None, last_run, user_mart=filled)
     assert statuses() == {"current"}
-    expected = spark.table(daily).select(*refreshed.columns)
-    assert bag(refreshed.where(refreshed.event_date.between(*days)).drop("loaded_at")) == bag(expected.drop("loaded_at"))
+    figures = refreshed.where(refreshed.event_date.between(*days)).drop("loaded_at")
+    assert bag(figures) == bag(spark.table(daily).select(*figures.columns))
