@@ -1,6 +1,6 @@
 """Segmenting words relationally: substrings become the edges of a lattice, and a fold finds the best path."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,43 +9,52 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class PathCost:
-    """How edge costs add up along a path, from the SQL expression ``nothing``. The least total is the best."""
+    """How a path's cost, at first the SQL expression ``nothing``, grows by an edge. The least is the best."""
 
     nothing: str
     add: Callable[[Column, Column], Column]
 
 
-SUM = PathCost("0D", lambda path, edge: path + edge)
+SUM = PathCost("0D", lambda path, edge: path + edge.cost)
 
 
 def substrings(words: DataFrame, longest: int) -> DataFrame:
-    """Every ``piece`` of at most ``longest`` code points of each non-empty ``word``, from ``start`` to ``end``."""
-    start, end, length = F.col("start"), F.col("end"), F.length("word")
+    """Add every ``piece`` of at most ``longest`` code points of each non-empty ``word``, from ``start`` to ``end``."""
+    start, end = F.col("start"), F.col("end")
     return (
-        words.select("word", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
-        .withColumn("end", F.explode(F.sequence(start + 1, F.least(start + longest, length))))
+        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
         .withColumn("piece", F.substr("word", start + 1, end - start))
     )
 
 
-def best_paths(edges: DataFrame, cost: PathCost = SUM) -> DataFrame:
-    """Per ``word``, the ``labels`` along its cheapest path, by the Viterbi algorithm.
+def best_paths(edges: DataFrame, cost: PathCost = SUM, keys: Sequence[str] = ("word",)) -> DataFrame:
+    """Per word, named by ``keys``, the ``labels`` along its cheapest path, by the Viterbi algorithm.
 
     Edges have a ``start``, an ``end``, a ``cost`` and an integer ``label``, and every single code point must have
-    one. Paths that tie are ordered by their labels. Work grows with the square of a word's length, which the
+    one. Of paths that tie, that with the longer last edge wins. Work grows faster than a word's length, which the
     caller must therefore bound.
     """
 
-    def path(total: Column, labels: Column) -> Column:
-        return F.struct(total.alias("cost"), labels.alias("labels"))
+    def arrival(total: Column, start: Column, label: Column) -> Column:
+        return F.struct(total.alias("cost"), start.alias("start"), label.alias("label"))
 
-    def relax(best: Column, edge: Column) -> Column:
-        """``best[i]`` is the best path to position i. Edges come by their end, so only the last entry is open."""
-        before = F.get(best, edge.start)
-        extended = path(cost.add(before.cost, edge.cost), F.concat(before.labels, F.array(edge.label)))
-        return F.concat(F.slice(best, 1, edge.end), F.array(F.least(F.get(best, edge.end), extended)))
+    def advance(best: Column, end: Column) -> Column:
+        """``best[i]`` holds the cost and the last edge of the best path to position i."""
+        ways = F.transform(
+            F.filter("lattice", lambda edge: edge.end == end),
+            lambda edge: arrival(cost.add(F.get(best, edge.start).cost, edge), edge.start, edge.label),
+        )
+        return F.array_append(best, F.array_min(ways))
 
-    lattice = F.sort_array(F.collect_list(F.struct("end", "start", "cost", "label")))
-    origin = F.array(path(F.expr(cost.nothing), F.array().cast("array<int>")))
-    labels = F.aggregate("lattice", origin, relax, lambda best: F.element_at(best, -1).labels)
-    return edges.groupBy("word").agg(lattice.alias("lattice")).select("word", labels.alias("labels"))
+    def trace_back(best: Column) -> Column:
+        def earlier(ends: Column, end: Column) -> Column:
+            return F.when(F.get(best, ends[0]).start == end, F.array_prepend(ends, end)).otherwise(ends)
+
+        ends = F.aggregate(F.sequence(length, F.lit(1)), F.array(length), earlier)
+        return F.transform(ends, lambda end: F.get(best, end).label)
+
+    length, origin = F.length("word"), F.array(arrival(F.expr(cost.nothing), F.lit(0), F.lit(0)))
+    lattices = edges.groupBy(*keys).agg(F.collect_list(F.struct("end", "start", "cost", "label")).alias("lattice"))
+    labels = F.aggregate(F.sequence(F.lit(1), length), origin, advance, trace_back)
+    return lattices.select(*keys, labels.alias("labels"))

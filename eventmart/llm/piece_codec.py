@@ -5,6 +5,7 @@ its substrings are joined to the piece table, grouped and folded. The ids then g
 that use the word.
 """
 
+import hashlib
 from functools import partial
 
 import numpy as np
@@ -14,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.arrays import as_lists, bounds_of, ranges
+from eventmart.llm.columns import or_empty
 from eventmart.llm.lattice import best_paths, substrings
 from eventmart.llm.piece_model import PieceModel
 from eventmart.llm.texts import Words, continues_character, from_bytes, portions, to_bytes
-from eventmart.llm.word_blocks import block_words, map_blocks, unpack, word_blocks
+from eventmart.llm.word_blocks import block_words, map_with_facts, unpack, word_blocks
 from eventmart.operators.joins import lookup
 from eventmart.session import shuffle_partitions
 from eventmart.sources.scratch import materialize
@@ -27,46 +29,49 @@ BLOCK_BYTES = 16 << 20
 # A run of bytes with no safe cut in it is cut after about this many all the same, which bounds a lattice.
 LONGEST_WORD = 512
 
-_PORTION_IDS = 1 << 19
+_PORTION_IDS = 1 << 18
+_WORDS_PER_TASK = 100_000
 
 
-def encode(documents: DataFrame, model: PieceModel, *carried: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per input row with its ``doc_id``, the small columns ``carried`` and the ``ids`` of its whole text.
+def encode(documents: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """One row per input row: ``doc_id``, the ``ids`` of its whole text, and whether they decode to it, ``round_trip``.
 
-    Decoding always gives the text back. The ids are those of the SentencePiece library, except that a literal
-    U+2581 is spelt in bytes rather than taken for a space, and that no piece spans a forced cut (``LONGEST_WORD``).
+    They do for all valid UTF-8. The ids are those of the SentencePiece library, except that a literal U+2581 is
+    spelt in bytes rather than taken for a space, and that no piece spans a forced cut (``LONGEST_WORD``).
     Null and empty texts have no ids, and the spelling of a control piece is ordinary text. Null ids and repeated
     rows are encoded like any other, other columns are ignored, and no rows give no rows.
     """
-    row = F.struct("doc_id", *carried)
+    row = F.struct("doc_id", F.sha1(or_empty()).alias("digest"))
     split = partial(_split, joins=_joined_bytes(model.pieces))
     blocks = word_blocks(documents, split, row, F.lit(False), block_bytes).drop("counts")
     blocks = materialize(blocks, bucket_by="block")
-    uses = block_words(blocks).withColumn("word", F.col("word").cast("string"))
-    known = materialize(encode_words(uses, model))
-    kind = blocks.schema["rows"].dataType.elementType.simpleString()
-    facts = uses.join(known, "word").drop("word")
-    return map_blocks(blocks.drop("words"), facts, _spelt_out, f"row {kind}, ids array<int>").select("row.*", "ids")
+    known = encode_words(block_words(blocks).withColumn("word", F.col("word").cast("string")), model)
+    known = materialize(known.withColumn("word", F.col("word").cast("binary")))
+    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, ids array<int>, round_trip boolean"
+    return map_with_facts(blocks, known, partial(_spelt_out, surfaces=model.surfaces), schema)
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The ``ids`` of each distinct non-empty ``word``."""
+    """The ``ids`` of each distinct non-empty ``word``, and the ``count`` of its rows."""
     spark = words.sparkSession
-    # The lattice is far larger than its words, so they are spread evenly first, and their edges stay with them.
-    distinct = words.select("word").repartition(shuffle_partitions(spark), "word").distinct()
+    # The lattice is far larger than its words, so they are spread thinly first and their edges stay with them.
+    # Edges of sorted words are already in the order that grouping them needs.
+    tasks = max(shuffle_partitions(spark), words.count() // _WORDS_PER_TASK)
+    distinct = words.select("word").repartition(tasks, "word").groupBy("word").count().sortWithinPartitions("word")
     pieces = substrings(distinct, max(map(len, model.pieces)))
     edges = lookup(pieces, spark.createDataFrame(model.table), "piece", model.table.num_rows)
-    start = F.col("start")
+    start, cost = F.col("start"), F.coalesce("cost", F.lit(model.fallback_cost))
     edges = edges.where(F.isnotnull("id") | (F.col("end") == start + 1))
     # A character without a piece is labelled by its negated position, and spelt in bytes once the path is known.
-    edges = edges.withColumns({"cost": model.edge_cost(F.col("cost"), start), "label": F.coalesce("id", -start - 1)})
+    edges = edges.withColumns({"cost": cost, "label": F.coalesce("id", -start - 1)})
 
     def ids_of(label: Column) -> Column:
         digits = F.regexp_extract_all(F.hex(F.substr("word", -label, F.lit(1))), F.lit(".."), 0)
         spelling = F.transform(digits, lambda byte: F.conv(byte, 16, 10).cast("int") + model.first_byte_id)
         return F.when(label >= 0, F.array(label)).otherwise(spelling)
 
-    return best_paths(edges, model.path_cost).select("word", F.flatten(F.transform("labels", ids_of)).alias("ids"))
+    paths = best_paths(edges, model.path_cost, distinct.columns)
+    return paths.select("word", "count", F.flatten(F.transform("labels", ids_of)).alias("ids"))
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -77,20 +82,22 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     """
     surfaces = model.surfaces
 
-    def texts_of(lists: pa.ListArray, lengths: np.ndarray) -> pa.Array:
-        flat = lists.flatten().fill_null(-1).to_numpy()
-        data, bounds = to_bytes(surfaces.take(pa.array(flat, mask=(flat < 0) | (flat >= len(surfaces)))))
-        joined = from_bytes(data, bounds[bounds_of(lengths)]).to_pylist()
-        return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in joined], pa.string())
-
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return pa.concat_arrays([texts_of(lists[part], lengths[part]) for part in portions(lengths, _PORTION_IDS)])
+        texts = (text for part in portions(lengths, _PORTION_IDS) for text in _decoded(lists[part], surfaces))
+        return pa.array(texts, pa.string())
 
     return decoded(ids)
 
 
+def _decoded(lists: pa.ListArray, surfaces: pa.Array) -> list[str]:
+    flat, lengths = lists.flatten().fill_null(-1).to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+    data, bounds = to_bytes(surfaces.take(pa.array(flat, mask=(flat < 0) | (flat >= len(surfaces)))))
+    joined = from_bytes(data, bounds[bounds_of(lengths)]).to_pylist()
+    return [text.removeprefix(b" ").decode(errors="replace") for text in joined]
+
+
 def _joined_bytes(pieces: list[str]) -> np.ndarray:
     """For every pair of bytes, whether a piece or a character may hold them side by side."""
     joins = np.tile(continues_character(np.arange(256)), (256, 1))
@@ -118,13 +125,15 @@ def _split(texts: pa.Array, joins: np.ndarray) -> Words:
     return Words.cut(data, cuts, np.diff(np.searchsorted(cuts, bounds)))
 
 
-def _spelt_out(block: pa.Table, words: pa.Table) -> pa.Table:
-    """Replace every word of a block's documents by its ids."""
+def _spelt_out(block: pa.Table, words: pa.Table, surfaces: pa.Array) -> pa.Table:
+    """Replace every word of a block's documents by its ids, and decode those again while they are at hand."""
     rows, spellings = block["rows"][0].values, words["ids"].combine_chunks()
     (lengths,), (codes,) = unpack(block["lengths"][0]), unpack(block["codes"][0])
     bounds, batches = bounds_of(lengths), []
     for part in portions(lengths, _PORTION_IDS):
         spelt = spellings.take(codes[bounds[part.start] : bounds[part.stop]])
         ids = as_lists(spelt.values, np.diff(spelt.offsets.to_numpy()[bounds_of(lengths[part])]))
-        batches.append(pa.record_batch({"row": rows[part], "ids": ids}))
+        digests = pa.array([hashlib.sha1(text.encode()).hexdigest() for text in _decoded(ids, surfaces)])
+        round_trip = pc.equal(digests, rows[part].field("digest"))
+        batches.append(pa.record_batch({"doc_id": rows[part].field("doc_id"), "ids": ids, "round_trip": round_trip}))
     return pa.Table.from_batches(batches)

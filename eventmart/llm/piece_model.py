@@ -20,8 +20,14 @@ from eventmart.llm.lattice import SUM, PathCost
 # A merge is one number: its rank times this, plus its position in the word.
 _POSITIONS = 1 << 20
 
+
+def _with_merges(path: Column, edge: Column) -> Column:
+    placed = F.transform(edge.cost, lambda merge: merge + edge.start)
+    return F.when(edge.cost.isNull(), path).otherwise(F.sort_array(F.concat(path, placed)))
+
+
 # The final entry makes a list that has a further merge sort before the one that lacks it.
-_EARLIEST_MERGES = PathCost(f"array({2**63 - 1}L)", lambda path, edge: F.sort_array(F.concat(path, edge)))
+_EARLIEST_MERGES = PathCost(f"array({2**63 - 1}L)", _with_merges)
 
 
 def default_model_path() -> str:
@@ -68,14 +74,13 @@ class PieceModel:
     def path_cost(self) -> PathCost:
         return _EARLIEST_MERGES if self.is_bpe else SUM
 
-    def edge_cost(self, cost: Column, start: Column) -> Column:
-        """The cost of a piece at ``start``, or, where ``cost`` is null, of a character that has no piece."""
-        if self.is_bpe:
-            return F.when(F.size(cost) > 0, F.transform(cost, lambda merge: merge + start)).otherwise(F.array())
-        return F.coalesce(cost, F.lit(max(self.table["cost"].to_pylist()) + 10))
+    @property
+    def fallback_cost(self) -> float | None:
+        """The cost of a character that has no piece: no merges, or far more than that of any piece."""
+        return None if self.is_bpe else max(self.table["cost"].to_pylist()) + 10
 
 
-def _merge_lists(scores: dict[str, float]) -> dict[str, list[int]]:
+def _merge_lists(scores: dict[str, float]) -> dict[str, list[int] | None]:
     """The merges by which BPE builds each piece from its characters. Pieces that it never builds are left out."""
     rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
     ranks = {piece: rank_of[score] for piece, score in scores.items()}
@@ -89,5 +94,5 @@ def _merge_lists(scores: dict[str, float]) -> dict[str, list[int]]:
             merges.append(rank * _POSITIONS + cuts[i])
             del cuts[i + 1]
         if len(cuts) == 2:
-            lists[piece] = merges
+            lists[piece] = merges or None
     return lists

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from eventmart.llm import language_model, piece_codec, url_filter
 from eventmart.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_conversations
-from eventmart.llm.columns import or_empty
 from eventmart.llm.decontamination import find_contamination
 from eventmart.llm.exact_dedup import mark_exact_copies
 from eventmart.llm.language_id import identify_languages, learn_profiles
@@ -82,10 +81,8 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_token_ids(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     """Each document's ``ids``, their number, and whether decoding them is a ``round_trip`` to its text."""
-    model = PieceModel.load(model_path or default_model_path())
-    encoded = piece_codec.encode(documents, model, F.xxhash64(or_empty()).alias("text_hash"))
-    round_trip = F.xxhash64(piece_codec.decode("ids", model)) == F.col("text_hash")
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip"), "ids")
+    encoded = piece_codec.encode(documents, PieceModel.load(model_path or default_model_path()))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "round_trip", "ids")
 
 
 def document_token_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

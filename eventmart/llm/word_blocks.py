@@ -9,13 +9,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.arrays import as_lists, bounds_of
+from eventmart.llm.sharing import broadcast
 from eventmart.llm.texts import Words, text_portions
 
+# The facts of at most this many words, of at most this many bytes each, are broadcast.
+COMMON_WORDS, COMMON_WORD_BYTES = 1 << 21, 16
+
 _PORTION_BYTES = 2 << 20
 
 
@@ -77,10 +82,33 @@ def block_words(blocks: DataFrame) -> DataFrame:
     return blocks.select("block", F.posexplode("words").alias("slot", "word"))
 
 
+def map_with_facts(
+    blocks: DataFrame, facts: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Call ``function`` with each block's one row and with the ``facts`` of its words in turn, null for those without.
+
+    ``facts`` are stored and have one row per ``word``, with a ``count`` of its use. Words with more than their share
+    of all use, of which there can be only so many, are broadcast. The long tail of the others is joined.
+    """
+    total = facts.agg(F.sum("count")).first()[0] or 0
+    is_common = (F.col("count") > max(1, total // COMMON_WORDS)) & (F.length("word") <= COMMON_WORD_BYTES)
+    common = broadcast(blocks.sparkSession, facts.where(is_common).toArrow().combine_chunks())
+    rare = block_words(blocks).join(F.broadcast(facts.where(is_common).select("word")), "word", "anti")
+
+    def completed(block: pa.Table, joined: pa.Table) -> pa.Table:
+        place = pc.index_in(block["words"][0].values, common.value["word"]).fill_null(-1).to_numpy().copy()
+        place[joined["slot"].to_numpy()] = common.value.num_rows + np.arange(joined.num_rows)
+        known = common.value.drop_columns("word")
+        known = pa.concat_tables([known, joined.select(known.column_names).cast(known.schema)])
+        return function(block.drop_columns("words"), known.take(pa.array(place, mask=place < 0)))
+
+    return map_blocks(blocks, rare.join(facts.where(~is_common), "word").drop("word"), completed, schema)
+
+
 def map_blocks(
     blocks: DataFrame, facts: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Call ``function`` with each block's one row and with the ``facts`` of that ``block``, in the order of ``slot``."""
+    """Call ``function`` with each block's one row and with the ``facts`` of that ``block``, ordered by ``slot``."""
 
     def ordered(block: pa.Table, own: pa.Table) -> pa.Table:
         return function(block, own.sort_by("slot"))

@@ -8,7 +8,6 @@ from sentencepiece import SentencePieceProcessor
 
 from eventmart.llm.piece_codec import decode, encode, encode_words
 from eventmart.llm.piece_model import PieceModel, default_model_path
-from eventmart.llm.queries import checked_token_ids
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, numbered
 
 
@@ -26,21 +25,28 @@ def test_ids_equal_those_of_the_library(spark, model, small_dir):
     rows = [*numbered(texts), (None, "no id"), (7, "twice"), (7, "twice")]
     library = SentencePieceProcessor(model_file=default_model_path())
     encoded = encode(documents(spark, rows), model, block_bytes=50_000).collect()
-    assert in_order(encoded) == in_order((doc_id, library.encode(text or "")) for doc_id, text in rows)
+    assert in_order(encoded) == in_order((doc_id, library.encode(text or ""), True) for doc_id, text in rows)
 
 
-def test_every_text_survives_a_round_trip(spark):
+def test_every_text_survives_a_round_trip(spark, model):
     texts = [*ODD_TEXTS, "a literal ▁ mark", "z" * 100_000, "ла" * 30_000, "word " * 300_000]
-    checked = checked_token_ids(documents(spark, numbered(texts))).drop("ids").collect()
-    assert [row.round_trip for row in checked] == [True] * len(texts)
-    assert {row.doc_id for row in checked if row.n_tokens == 0} == {0, 1}
+    rows = sorted(encode(documents(spark, numbered(texts)), model).withColumn("text", decode("ids", model)).collect())
+    assert [(row.text, row.round_trip) for row in rows] == [(text or "", True) for text in texts]
+    assert {row.doc_id for row in rows if not row.ids} == {0, 1}
+
+
+def test_a_wrong_decoding_is_noticed(spark, model):
+    # A model that is broken on purpose: every id stands for the piece of the next.
+    shifted = replace(model, surfaces=model.surfaces[1:])
+    assert not encode(documents(spark, [(1, "hello")]), shifted).first().round_trip
 
 
 def test_a_unigram_model_takes_the_likeliest_path(spark, model):
     costs = {"a": 3.0, "b": 3.0, "c": 3.0, "ab": 2.5, "bc": 1.0, "abc": 4.5}
     table = pa.table({"piece": list(costs), "id": pa.array(range(300, 306), pa.int32()), "cost": list(costs.values())})
     words = spark.createDataFrame([("abc",), ("abab",), ("aéb",)], "word string")
-    ids = dict(encode_words(words, replace(model, table=table, is_bpe=False, first_byte_id=0)).collect())
+    unigram = replace(model, table=table, is_bpe=False, first_byte_id=0)
+    ids = dict(encode_words(words, unigram).drop("count").collect())
     assert ids == {"abc": [300, 304], "abab": [303, 303], "aéb": [300, 0xC3, 0xA9, 301]}
 
 
