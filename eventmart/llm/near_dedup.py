@@ -2,13 +2,12 @@
 
 Documents with equal bags of shingles are one node. Nodes whose BagMinHash signatures agree in a band share a
 bucket, and the classes are the connected components of all pairs within a bucket whose exact similarity reaches
-the threshold. Those pairs are never listed. In each pass a bucket's members meet only a few pivots, which then
-leave it, and whatever can no longer change a class is set aside:
+the threshold. Those pairs are never listed. A bucket's members first meet one pivot, its likeliest original, which
+settles a million copies of a page at once. Then the members outside the bucket's leading class take turns as
+pivots, a bounded number per pass, until none is left. Whatever can no longer change a class is set aside:
 
 - pairs that are connected already, and buckets whose members all are;
-- nodes that have too few shingles in common with all other open classes together.
-
-A million copies of one page are thus settled by one pivot, and pages that only share boilerplate by the second rule.
+- nodes and pairs that have too few shingles in common with any other class, as when pages only share boilerplate.
 """
 
 from dataclasses import dataclass
@@ -23,12 +22,12 @@ from eventmart.llm.bag_minhash import Bags, band_keys
 from eventmart.llm.texts import text_portions
 from eventmart.operators.graphs import connected_components
 from eventmart.operators.joins import join_salted
-from eventmart.sources.scratch import Workspace, materialize
+from eventmart.sources.scratch import Workspace, materialize, materialized
 
 _PORTION_BYTES = 1 << 20
 
-# Up to this many pivots per bucket, Spark picks each task's best before the shuffle.
-_MOST_PIVOTS = 512
+# Pivots per bucket and pass. Up to a thousand, Spark picks each task's first ones before the shuffle.
+PIVOTS_PER_PASS = 256
 
 
 @dataclass(frozen=True)
@@ -48,8 +47,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = DEFAUL
     """One row per ``doc_id`` with its ``class_id``, the least id in its class, and whether it is that one, ``kept``.
 
     Words lie between ASCII white space, with A to Z lower-cased. A text shorter than a shingle matches only the same
-    words; null and empty texts match each other. Repeated rows are one document, and different texts under one id
-    are of one class. Rows without an id have no result, other columns are ignored, and no rows give no rows.
+    words; null and empty texts match each other. Repeated rows are one document, and an id with several texts takes
+    the least of their classes. Rows without an id have no result, other columns are ignored, and no rows give none.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     with Workspace() as space:
@@ -97,55 +96,67 @@ def _bag(similarity: Similarity) -> Column:
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, space: Workspace) -> DataFrame:
     """The ``component`` of each ``node`` that is linked to a smaller one."""
-    members = nodes.select("node", "size", F.col("node").alias("component"), F.explode("buckets").alias("bucket"))
-    # The node that shares most buckets with others is the likeliest original, and so the best pivot.
-    reach = F.sum("crowd").over(Window.partitionBy("node"))
-    members = space.keep(_contested(members).withColumn("turn", F.struct(-reach, "node")).drop("crowd"))
-    candidates = texts.toDF("node", "text").join(members.select("node").distinct().hint("shuffle_hash"), "node", "semi")
-    bags = space.keep(candidates.select("node", _bag(similarity).alias("bag")))
-
-    components, pivots_per_bucket = members.select("node", "component").limit(0), 1
-    while not members.isEmpty():
-        meetings = space.keep(_with_pivots(members, pivots_per_bucket))
-        pairs = space.keep(_open_pairs(meetings, similarity.threshold))
-        links = _verified(pairs, bags, similarity.threshold)
-        components = connected_components(components.union(links).toDF("a", "b"))
-
-        waiting = meetings.where(F.col("turn") > F.element_at("pivots", -1).turn).drop("pivots", "component")
+    members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
+    crowds = members.groupBy("bucket").count().where(F.col("count") > 1)
+    # The node that shares most buckets with others is the likeliest original, and has the first turn.
+    turn = F.struct(-F.sum("count").over(Window.partitionBy("node")), "node")
+    outset = {"turn": turn, "component": F.col("node"), "shareable": F.col("size"), "leads": F.lit(False)}
+    members = space.keep(join_salted(members, crowds, ["bucket"], ["node"]).withColumns(outset).drop("count"))
+    candidates = texts.toDF("node", "text").join(members.select("node").hint("shuffle_hash"), "node", "semi")
+    bags = space.keep(candidates.distinct().select("node", _bag(similarity).alias("bag")))
+
+    def linked(components: DataFrame, members: DataFrame, pivots: DataFrame) -> DataFrame:
+        with materialized(_open_pairs(members, pivots, similarity.threshold)) as pairs:
+            if pairs.isEmpty():
+                return components
+            return connected_components(components.union(_verified(pairs, bags, similarity.threshold)).toDF("a", "b"))
+
+    pivots = space.keep(_first_in_turn(members, 1))
+    components = linked(members.select("node", "component").limit(0), members, pivots)
+    while True:
+        waiting = members.drop("component", "leads").join(pivots, ["bucket", "node"], "anti")
         waiting = waiting.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         members = space.replace(members, waiting)
-        space.release(meetings, pairs)
-        members = space.replace(members, _contested(members).drop("crowd"))
-        members = space.replace(members, _within_reach(members, bags, similarity.threshold))
-        pivots_per_bucket = min(16 * pivots_per_bucket, _MOST_PIVOTS)
-    return components
+        members = space.replace(members, _contested(members))
+        if members.isEmpty():
+            return components
+        members = space.replace(members, _within_reach(members, bags, similarity.threshold, space))
+        challengers = members.where(~F.col("leads"))
+        pivots = space.replace(pivots, _first_in_turn(challengers, PIVOTS_PER_PASS))
+        components = linked(components, members, pivots)
+        if pivots.count() == challengers.count():
+            return components
 
 
 def _contested(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold more than one component, with the bucket's size as ``crowd``."""
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("crowd"), _is_mixed().alias("is_mixed"))
-    return join_salted(members, buckets.where("is_mixed").drop("is_mixed"), ["bucket"], ["node"])
+    """The members of buckets with several components, and whether theirs ``leads``: holds the first in turn."""
+    leader = F.min(F.struct("turn", "component")).component.alias("leader")
+    buckets = members.groupBy("bucket").agg(leader, _is_mixed().alias("is_mixed")).where("is_mixed")
+    contested = join_salted(members, buckets, ["bucket"], ["node"])
+    return contested.select(*members.columns, (F.col("component") == F.col("leader")).alias("leads"))
 
 
 def _is_mixed() -> Column:
     return F.min("component") != F.max("component")
 
 
-def _with_pivots(members: DataFrame, count: int) -> DataFrame:
-    """Each member with the ``pivots`` of its bucket: the ``count`` members whose turn comes first."""
+def _first_in_turn(members: DataFrame, count: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("bucket").orderBy("turn"))
-    firsts = members.withColumn("place", place).where(F.col("place") <= count)
-    pivots = F.sort_array(F.collect_list(F.struct("turn", "node", "size", "component")))
-    return join_salted(members, firsts.groupBy("bucket").agg(pivots.alias("pivots")), ["bucket"], ["node"])
+    return members.withColumn("place", place).where(F.col("place") <= count)
+
+
+def _open_pairs(members: DataFrame, pivots: DataFrame, threshold: float) -> DataFrame:
+    """The distinct unconnected pairs of a ``node`` and a pivot of its bucket, ``other``, that may be similar."""
 
+    def is_open(pivot: Column) -> Column:
+        overlap = F.least(pivot.shareable, "shareable")
+        may_be_similar = overlap / (pivot["size"] + F.col("size") - overlap) >= threshold
+        is_pivots_turn = F.col("leads") | (pivot.turn < F.col("turn"))
+        return (pivot.component != F.col("component")) & may_be_similar & is_pivots_turn
 
-def _open_pairs(meetings: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs of a ``node`` and an earlier pivot, ``other``, that are unconnected and alike in size."""
-    pivot, size = F.col("pivot"), F.col("size")
-    is_open = (pivot.turn < F.col("turn")) & (pivot.component != F.col("component"))
-    sizes_allow = F.least(size, pivot["size"]) / F.greatest(size, pivot["size"]) >= threshold
-    met = meetings.withColumn("pivot", F.explode("pivots")).where(is_open & sizes_allow)
-    return met.select("node", pivot.node.alias("other")).distinct()
+    listed = F.collect_list(F.struct("turn", "node", "size", "shareable", "component")).alias("pivots")
+    met = join_salted(members, pivots.groupBy("bucket").agg(listed), ["bucket"], ["node"])
+    return met.select("node", F.explode(F.filter("pivots", is_open).node).alias("other")).distinct()
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
@@ -155,10 +166,11 @@ def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     return both.where((F.size("bag") + F.size("other_bag") - union) / union >= threshold).select("node", "other")
 
 
-def _within_reach(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """The members that could still be linked: no overlap can exceed a node's items that other components have too."""
-    held = bags.join(members.select("node", "size", "component").distinct(), "node")
-    items = held.select("node", "size", "component", F.explode("bag").alias("item"))
+def _within_reach(members: DataFrame, bags: DataFrame, threshold: float, space: Workspace) -> DataFrame:
+    """The members that could still be linked. No overlap exceeds ``shareable``: the items found in other classes."""
+    held = space.keep(bags.join(members.select("node", "component").distinct(), "node"))
+    items = held.select("node", "component", F.explode("bag").alias("item"))
     shared = items.groupBy("item").agg(_is_mixed().alias("is_mixed")).where("is_mixed")
-    overlaps = join_salted(items, shared, ["item"], ["node"], "semi").groupBy("node", "size").count()
-    return members.join(overlaps.where(F.col("count") / F.col("size") >= threshold), "node", "semi")
+    counts = join_salted(items, shared, ["item"], ["node"], "semi").groupBy("node").count()
+    bounded = members.join(counts, "node").withColumn("shareable", F.least("count", "size")).drop("count")
+    return bounded.where(F.col("shareable") / F.col("size") >= threshold)

@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from eventmart.llm import near_dedup
 from eventmart.llm.bag_minhash import Bags
-from eventmart.llm.near_dedup import drop_near_copies, near_duplicate_classes
+from eventmart.llm.near_dedup import Similarity, drop_near_copies, near_duplicate_classes
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, made_up_words, numbered
 
 
@@ -37,7 +38,7 @@ def edited(rng, words, edits):
 
 @pytest.mark.parametrize(
     "counts",
-    [((1, 1, 1, 0), (0, 1, 1, 1)), ((3, 0, 0, 0), (4, 0, 0, 0)), ((1000, 5, 1, 0), (700, 6, 0, 90)), ((5,) * 4, (7,) * 4)],
+    [((1, 1, 1, 0), (0, 1, 1, 1)), ((3,), (4,)), ((1000, 5, 1, 0), (700, 6, 0, 90)), ((5,) * 4, (7,) * 4)],
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity_says(counts):
     texts = [" ".join(f"w{word} " * count for word, count in enumerate(side)) for side in counts]
@@ -65,6 +66,16 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert in_order(classes) == in_order((i, label, i == label) for i, label in plain_classes(texts).items())
 
 
+def test_links_that_only_late_pivots_can_find(spark, monkeypatch):
+    """A chain of texts is forced into one bucket, where each link needs a pivot of its own."""
+    monkeypatch.setattr(near_dedup, "PIVOTS_PER_PASS", 2)
+    monkeypatch.setattr(near_dedup, "band_keys", lambda rows, bands: np.zeros((len(rows), bands), np.uint64))
+    words = [f"w{number}" for number in range(200)]
+    texts = [" ".join(words[start : start + 100]) for start in range(0, 56, 8)]
+    classes = near_duplicate_classes(documents(spark, numbered(texts)), Similarity(bands=1)).collect()
+    assert {row.class_id for row in classes} == {0}
+
+
 def test_one_document_of_each_class_stays_unchanged(spark):
     rows = documents(spark, [(5, "The same"), (3, "the  same"), (4, "another"), (None, "another")])
     assert in_order(drop_near_copies(rows).collect()) == in_order(rows.where("doc_id IS DISTINCT FROM 5").collect())
