@@ -44,13 +44,15 @@ class EliasFano:
         """The position of the first value that is at least each target, and whether that value is the target."""
         bucket, wanted = targets >> self._width, targets & ((1 << self._width) - 1)
         first, bucket_end = self._before_bucket(bucket), self._before_bucket(bucket + 1)
-        end = bucket_end.copy()
-        unsettled = np.flatnonzero(first < end)
+        unsettled = np.flatnonzero(first < bucket_end)
+        low, high = first[unsettled], bucket_end[unsettled]
         while len(unsettled):
-            middle = (first[unsettled] + end[unsettled]) >> 1
+            middle = (low + high) >> 1
             below = self._low_bits(middle) < wanted[unsettled]
-            first[unsettled[below]], end[unsettled[~below]] = middle[below] + 1, middle[~below]
-            unsettled = unsettled[first[unsettled] < end[unsettled]]
+            low, high = low + below * (middle + 1 - low), middle + below * (high - middle)
+            first[unsettled] = low
+            goes_on = np.flatnonzero(low < high)
+            unsettled, low, high = unsettled[goes_on], low[goes_on], high[goes_on]
         return first, (first < bucket_end) & (self._low_bits(first) == wanted)
 
     def _before_bucket(self, buckets: np.ndarray) -> np.ndarray:

@@ -15,14 +15,14 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from eventmart.llm.arrays import as_lists, bounds_of, owners, ranges, run_starts
 from eventmart.llm.ngram_trie import PROBABILITIES, Crown, TrieShard, no_answers, write_trie
 from eventmart.llm.sharing import broadcast
-from eventmart.llm.texts import Words, WordScan
-from eventmart.llm.word_blocks import block_words, map_blocks, pack, unpack, word_blocks
+from eventmart.llm.texts import Words, WordScan, text_portions
+from eventmart.llm.word_blocks import map_blocks, map_with_facts, pack, unpack, word_blocks
 from eventmart.session import shuffle_partitions
 from eventmart.sources.scratch import Workspace, materialize, materialized, scratch_folder
 
@@ -34,6 +34,7 @@ CROWN_CONTEXTS = 1 << 20
 
 _UNKNOWN = 0
 _ID_LANES = 256
+_BYTES_PER_LOOK_UP = 1 << 17
 _DRAWS_PER_CROWN_CONTEXT = 32
 
 
@@ -72,14 +73,14 @@ def tokenize(
     row = F.struct("doc_id", is_training.eqNullSafe(True).alias("is_training"))
 
     def numbered(block: pa.Table, words: pa.Table) -> pa.Table:
-        return block.append_column("lexicon", [[pack(words["token"].to_numpy(), words["count"].to_numpy())]])
+        lexicon = pack(words["token"].fill_null(_UNKNOWN).to_numpy(), words["count"].fill_null(0).to_numpy())
+        return block.append_column("lexicon", [[lexicon]])
 
     with Workspace() as space:
         blocks = space.keep(word_blocks(documents, _split, row, is_training, block_bytes), bucket_by="block")
         vocabulary = vocabulary or _learn_vocabulary(blocks)
-        facts = block_words(blocks).join(vocabulary.words, "word", "left").fillna({"token": _UNKNOWN, "count": 0})
-        texts = blocks.drop("words", "counts")
-        tokens = map_blocks(texts, facts.drop("word"), numbered, f"{texts.schema.toDDL()}, lexicon binary")
+        schema = f"{blocks.drop('words', 'counts').schema.toDDL()}, lexicon binary"
+        tokens = map_with_facts(blocks.drop("counts"), vocabulary.words, numbered, schema)
         return Corpus(materialize(tokens, bucket_by="block"), vocabulary)
 
 
@@ -102,7 +103,7 @@ def train(corpus: Corpus, order: int = 3, discount: float = 0.9, shard_tokens: i
         return pa.table(_per_node(followers))
 
     # Every shard gets a file, even if no path leads to it.
-    every_shard = spark.range(model.shards).toDF("shard")
+    every_shard = spark.range(model.shards).select(F.col("id").cast("int").alias("shard"))
     messages = _map_each(corpus, counted_paths, _Routes.SCHEMA).unionByName(every_shard, allowMissingColumns=True)
     built = _by_shard(messages, model).applyInArrow(build, "node long, amount long")
     with materialized(built) as followers:
@@ -117,10 +118,18 @@ def score(corpus: Corpus, model: NgramModel, pseudo_count: float = 0.1) -> DataF
     """
     outcomes, tokens = corpus.vocabulary.size + 1, corpus.vocabulary.tokens
 
+    def ask(block: "_Block") -> pa.RecordBatch:
+        return _Routes(block.paths(model.order), model).messages(block)
+
     def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = TrieShard(model.trie_uri(key[0].as_py()))
         for batch in batches:
-            codes = [pack(*np.concatenate(trie.look_up(unpack(paths)))) for paths in batch["paths"]]
+            codes = []
+            for portion in text_portions(batch["paths"], _BYTES_PER_LOOK_UP):
+                asked = [unpack(paths) for paths in batch["paths"][portion]]
+                answers = np.concatenate(trie.look_up(np.concatenate(asked, axis=1)))
+                ends = np.cumsum([paths.shape[1] for paths in asked])
+                codes += [pack(*own) for own in np.split(answers, ends[:-1], axis=1)]
             yield pa.record_batch({"block": batch["block"], "slot": batch["shard"], "codes": pa.array(codes)})
 
     def total(row: pa.Table, replies: pa.Table) -> pa.Table:
@@ -141,8 +150,8 @@ def score(corpus: Corpus, model: NgramModel, pseudo_count: float = 0.1) -> DataF
             }
         )
 
-    questions = _map_each(corpus, lambda block: _Routes(block.paths(model.order), model).messages(block), _Routes.SCHEMA)
-    replies = _by_shard(questions, model).applyInArrow(answer, "block long, slot long, codes binary")
+    questions = _map_each(corpus, ask, _Routes.SCHEMA)
+    replies = _by_shard(questions, model).applyInArrow(answer, "block long, slot int, codes binary")
     kind = corpus.blocks.schema["rows"].dataType.elementType["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
     return map_blocks(corpus.blocks, replies, total, schema)
@@ -157,7 +166,7 @@ def _split(texts: pa.Array) -> Words:
 
 
 def _learn_vocabulary(blocks: DataFrame) -> Vocabulary:
-    """Number words by falling count within interleaved lanes: frequent words get small numbers without a global sort."""
+    """Number words by falling count within interleaved lanes: small numbers for frequent words, no global sort."""
     seen = blocks.select(F.inline(F.arrays_zip("words", "counts")).alias("word", "count")).where(F.col("count") > 0)
     lane = F.pmod(F.xxhash64("word"), _ID_LANES)
     place = F.row_number().over(Window.partitionBy(lane).orderBy(F.desc("count"), "word")).cast("long")
@@ -187,7 +196,7 @@ class _Block:
 class _Routes:
     """A block's distinct paths, sorted by shard, and the ``number`` among them of each path that ``is_sent``."""
 
-    SCHEMA = "block long, shard long, paths binary"
+    SCHEMA = "block long, shard int, paths binary"
 
     def __init__(self, paths: np.ndarray, model: NgramModel):
         self.is_sent = paths[0] != _UNKNOWN
@@ -201,13 +210,14 @@ class _Routes:
         distinct, self.number = np.unique(keys, return_inverse=True)
         example = np.empty(len(distinct), np.int64)
         example[self.number] = np.arange(len(keys))
-        self._shard, self._paths = shard[example], paths.take(example, axis=1)
+        self._shard, self._paths = shard[example].astype(np.int32), paths.take(example, axis=1)
 
     def messages(self, block: _Block, *extra: np.ndarray) -> pa.RecordBatch:
         starts = np.flatnonzero(run_starts(self._shard))
         parts = map(slice, starts, [*starts[1:], None])
         packed = pa.array([pack(*(column[part] for column in (*self._paths, *extra))) for part in parts], pa.binary())
-        return pa.record_batch({"block": np.full(len(starts), block.number), "shard": self._shard[starts], "paths": packed})
+        sender = np.full(len(starts), block.number)
+        return pa.record_batch({"block": sender, "shard": self._shard[starts], "paths": packed})
 
 
 def _map_each(corpus: Corpus, function: Callable[[_Block], pa.RecordBatch], schema: str) -> DataFrame:
@@ -217,9 +227,10 @@ def _map_each(corpus: Corpus, function: Callable[[_Block], pa.RecordBatch], sche
     return corpus.blocks.mapInArrow(each, schema)
 
 
-def _by_shard(messages: DataFrame, model: NgramModel):
-    """Messages are far smaller than the work that they cause, so their partitions must not be merged by size."""
-    return messages.repartition(min(model.shards, shuffle_partitions(messages.sparkSession)), "shard").groupBy("shard")
+def _by_shard(messages: DataFrame, model: NgramModel) -> GroupedData:
+    """Deal shards out evenly. Messages are far smaller than the work that they cause, so they get many tasks."""
+    tasks = min(model.shards, 8 * shuffle_partitions(messages.sparkSession))
+    return messages.repartitionById(tasks, "shard").groupBy("shard")
 
 
 def _find_crown(corpus: Corpus, order: int, least_count: int) -> Crown:
