@@ -111,7 +111,8 @@ def _written(
             return reader.read.schema(rows.schema).parquet(target)
         # Only a catalog can record buckets. The DataFrame remembers them, and the files outlive the entry.
         table = f"eventmart_{uuid4().hex}"
-        rows.write.bucketBy(shuffle_partitions(reader), bucket_by).saveAsTable(table, "parquet", path=target)
+        writer = rows.write.bucketBy(shuffle_partitions(reader), bucket_by)
+        writer.saveAsTable(table, "parquet", path=target, compression="zstd")
     stored = reader.table(table)
     reader.sql(f"DROP TABLE {table}")
     return stored
