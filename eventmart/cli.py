@@ -33,15 +33,19 @@ _SOURCE_OPTIONS = {"log", "catalog", "lines", "edits", "batch", "mart", "logins"
 
 @dataclass(frozen=True)
 class Command:
-    """A job, with the schemas of the parameters that it takes as batch ``frames`` or as ``streams``."""
+    """A job, with the schemas of the parameters that it takes as batch ``frames`` or as ``streams``.
+
+    ``replaces`` names a parameter that is an input elsewhere, but here the table that the job itself overwrites.
+    """
 
     job: Callable[..., object]
     frames: Mapping[str, StructType] = field(default_factory=dict)
     streams: Mapping[str, StructType] = field(default_factory=dict)
+    replaces: str | None = None
 
     def run(self, spark: SparkSession, options: Mapping[str, object]) -> object:
         values = {name: spark if name == "spark" else options[name] for name in inspect.signature(self.job).parameters}
-        for name in _SOURCE_OPTIONS & values.keys():
+        for name in filter(values.get, _SOURCE_OPTIONS - {self.replaces}):
             if not is_path(values[name]):
                 recall_table(spark, values[name])
             if name in self.frames:
@@ -103,7 +107,7 @@ COMMANDS = {
     "store-log": Command(ingest.store_log_by_day),
     "load-lines": Command(ingest.load_event_lines),
     "merge-lines": Command(ingest.merge_event_lines, frames=_LINES),
-    "merge-catalog-edits": Command(catalog.merge_catalog_edits),
+    "merge-catalog-edits": Command(catalog.merge_catalog_edits, replaces="catalog"),
     "quarantine": Command(curation.quarantine_wrong_events),
     "dedupe": Command(curation.dedupe_event_log),
     "repair": Command(curation.repair_event_log),

@@ -5,7 +5,9 @@ from eventmart.queries.marts import DAILY_INDICATOR_MART_SQL
 from eventmart.queries.streams import STREAM_NEW_USERS_SQL
 from eventmart.schemas import INDICATOR_MART
 from eventmart.sources.readers import DataFolder
+from eventmart.sources.staging import Staging
 from tests.compare import assert_matches_sql
+from tests.faults import Stopped, stop_once
 
 
 @pytest.fixture
@@ -35,6 +37,29 @@ def test_daily_run_and_its_audit(spark, run, messy_dir):
         run(*audit, "2024-01-13")
 
 
+def test_user_mart_alone_is_backfilled_and_audited(spark, run, messy_dir):
+    folder, day = DataFolder(spark, messy_dir), ("--first", "2024-01-15", "--last", "2024-01-15")
+    inputs = ("--log", folder.log_source, "--catalog", folder.catalog_source, *day)
+    run("backfill", *inputs, "--user-mart", "users")
+    run("audit-mart", *inputs, "--mart", "users")
+    assert len(spark.table("users").first()) == 14
+
+
+def test_job_finishes_the_table_that_it_left_half_replaced(spark, run, messy_dir, monkeypatch):
+    folder = DataFolder(spark, messy_dir)
+    run("replace-table", "--source", folder.catalog_source, "--target", "catalog")
+    merge = ("merge-catalog-edits", "--edits", folder.source("event_info_edits"), "--catalog", "catalog")
+    snapshot = ("snapshot-catalog", "--catalog", "catalog", "--snapshot", "copy")
+    stop_once(monkeypatch, Staging, "move_in")
+    with pytest.raises(Stopped):
+        run(*merge)
+    with pytest.raises(SystemExit, match="half replaced"):
+        run(*snapshot)
+    run(*merge)
+    run(*snapshot)
+    assert spark.table("copy").count() == spark.table("catalog").count() > 0
+
+
 def test_stream_catches_up_with_a_log_that_an_earlier_session_stored(spark, run, messy_dir, tmp_path):
     run("store-log", "--log", DataFolder(spark, messy_dir).log_source, "--target", "log")
     spark.sql("DROP TABLE log")
