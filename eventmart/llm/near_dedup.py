@@ -1,13 +1,14 @@
 """Near-duplicate classes by the weighted Jaccard similarity of word shingles.
 
-Documents with equal bags of shingles are one node. Nodes whose BagMinHash signatures agree in a band share a
-bucket, and the classes are the connected components of all pairs within a bucket whose exact similarity reaches
-the threshold. Those pairs are never listed. A bucket's members first meet one pivot, its likeliest original, which
-settles a million copies of a page at once. Then the members outside the bucket's leading class take turns as
-pivots, a bounded number per pass, until none is left. Whatever can no longer change a class is set aside:
-
-- pairs that are connected already, and buckets whose members all are;
-- nodes and pairs that have too few shingles in common with any other class, as when pages only share boilerplate.
+Documents with equal bags of shingles are one node, and classes are the connected components of the pairs whose exact
+similarity reaches the threshold. The pairs of a bucket are never listed:
+
+1. Nodes whose BagMinHash signatures agree in a band share a bucket. Its members meet one pivot, its likeliest
+   original, which settles most buckets and a million copies of a page at once.
+2. The nodes of buckets that still hold several classes are dealt anew by their rarest shingles, of which similar
+   nodes must share one (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). That parts
+   pages with common boilerplate, and a family from its near misses, without losing a link.
+3. In what remains, the members outside a bucket's leading class take turns as pivots, a bounded number per pass.
 """
 
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ _PORTION_BYTES = 1 << 20
 # Pivots per bucket and pass. Up to a thousand, Spark picks each task's first ones before the shuffle.
 PIVOTS_PER_PASS = 256
 
+_PIVOT = ("turn", "node", "size", "shareable", "component")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -95,44 +98,77 @@ def _bag(similarity: Similarity) -> Column:
 
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, space: Workspace) -> DataFrame:
-    """The ``component`` of each ``node`` that is linked to a smaller one."""
-    members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    crowds = members.groupBy("bucket").count().where(F.col("count") > 1)
-    # The node that shares most buckets with others is the likeliest original, and has the first turn.
-    turn = F.struct(-F.sum("count").over(Window.partitionBy("node")), "node")
-    outset = {"turn": turn, "component": F.col("node"), "shareable": F.col("size"), "leads": F.lit(False)}
-    members = space.keep(join_salted(members, crowds, ["bucket"], ["node"]).withColumns(outset).drop("count"))
+    """The ``component`` of each ``node`` that is linked to a smaller one.
+
+    A *member* is a node in a ``bucket``. With partners that this bucket has to find, it shares ``shareable`` items at
+    the most.
+    """
+    threshold, members = similarity.threshold, space.keep(_band_members(nodes))
     candidates = texts.toDF("node", "text").join(members.select("node").hint("shuffle_hash"), "node", "semi")
     bags = space.keep(candidates.distinct().select("node", _bag(similarity).alias("bag")))
 
     def linked(components: DataFrame, members: DataFrame, pivots: DataFrame) -> DataFrame:
-        with materialized(_open_pairs(members, pivots, similarity.threshold)) as pairs:
+        with materialized(_open_pairs(members, pivots, threshold)) as pairs:
             if pairs.isEmpty():
                 return components
-            return connected_components(components.union(_verified(pairs, bags, similarity.threshold)).toDF("a", "b"))
+            return connected_components(components.union(_verified(pairs, bags, threshold)).toDF("a", "b"))
 
-    pivots = space.keep(_first_in_turn(members, 1))
+    pivots = space.keep(members.groupBy("bucket").agg(F.min(F.struct(*_PIVOT)).alias("p")).select("bucket", "p.*"))
     components = linked(members.select("node", "component").limit(0), members, pivots)
-    while True:
-        waiting = members.drop("component", "leads").join(pivots, ["bucket", "node"], "anti")
-        waiting = waiting.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        members = space.replace(members, waiting)
-        members = space.replace(members, _contested(members))
-        if members.isEmpty():
-            return components
-        members = space.replace(members, _within_reach(members, bags, similarity.threshold, space))
+
+    undecided = _contested(space.keep(_waiting(members, pivots, components)), threshold)
+    bags = space.replace(bags, bags.join(undecided.select("node", "turn", "size", "component").distinct(), "node"))
+    members = space.keep(_rare_item_members(bags, threshold))
+    while not (members := space.replace(members, _contested(members, threshold))).isEmpty():
         challengers = members.where(~F.col("leads"))
         pivots = space.replace(pivots, _first_in_turn(challengers, PIVOTS_PER_PASS))
         components = linked(components, members, pivots)
         if pivots.count() == challengers.count():
-            return components
+            break
+        members = space.replace(members, _waiting(members, pivots, components))
+    return components
+
+
+def _band_members(nodes: DataFrame) -> DataFrame:
+    """The members of bands that several nodes share. Whoever has most company is the likeliest original."""
+    members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
+    crowds = members.groupBy("bucket").count().where(F.col("count") > 1)
+    turn = F.struct(-F.sum("count").over(Window.partitionBy("node")), "node")
+    outset = {"turn": turn, "component": F.col("node"), "shareable": F.col("size"), "leads": F.lit(False)}
+    return join_salted(members, crowds, ["bucket"], ["node"]).withColumns(outset).drop("count")
+
+
+def _rare_item_members(bags: DataFrame, threshold: float) -> DataFrame:
+    """Put each node into the buckets of its rarest items. A pair is for the bucket of its rarest common item to find.
+
+    Items that no other class has, and those rarer than the bucket's own, are therefore not ``shareable``.
+    """
+    items = bags.withColumn("bucket", F.explode("bag")).drop("bag")
+    holders = items.groupBy("bucket").agg(F.count("*").alias("holders"), _is_mixed().alias("is_mixed"))
+    no_rarer = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("holders"), "bucket"))
+    members = join_salted(items, holders.where("is_mixed"), ["bucket"], ["node"])
+    members = members.withColumn("shareable", F.least(no_rarer, "size")).select("bucket", *_PIVOT)
+    return members.where(F.col("shareable") / F.col("size") >= threshold)
 
 
-def _contested(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, and whether theirs ``leads``: holds the first in turn."""
+def _waiting(members: DataFrame, pivots: DataFrame, components: DataFrame) -> DataFrame:
+    """The members that have not been pivots, with their present components."""
+    waiting = members.drop("component", "leads").join(components, "node", "left")
+    waiting = waiting.withColumn("component", F.coalesce("component", "node"))
+    return waiting.join(pivots.select("bucket", "node"), ["bucket", "node"], "anti")
+
+
+def _could_reach(threshold: float, overlap: Column, other_size: Column) -> Column:
+    return overlap / (F.col("size") + other_size - overlap) >= threshold
+
+
+def _contested(members: DataFrame, threshold: float) -> DataFrame:
+    """The members that a bucket with several components might link, and whether theirs ``leads`` by its turn."""
     leader = F.min(F.struct("turn", "component")).component.alias("leader")
-    buckets = members.groupBy("bucket").agg(leader, _is_mixed().alias("is_mixed")).where("is_mixed")
-    contested = join_salted(members, buckets, ["bucket"], ["node"])
+    buckets = members.groupBy("bucket").agg(leader, F.min("size").alias("least"), _is_mixed().alias("is_mixed"))
+    best_partner = F.greatest("least", "shareable")
+    contested = join_salted(members, buckets.where("is_mixed"), ["bucket"], ["node"])
+    contested = contested.where(_could_reach(threshold, F.col("shareable"), best_partner))
     return contested.select(*members.columns, (F.col("component") == F.col("leader")).alias("leads"))
 
 
@@ -149,28 +185,18 @@ def _open_pairs(members: DataFrame, pivots: DataFrame, threshold: float) -> Data
     """The distinct unconnected pairs of a ``node`` and a pivot of its bucket, ``other``, that may be similar."""
 
     def is_open(pivot: Column) -> Column:
-        overlap = F.least(pivot.shareable, "shareable")
-        may_be_similar = overlap / (pivot["size"] + F.col("size") - overlap) >= threshold
+        may_be_similar = _could_reach(threshold, F.least(pivot.shareable, "shareable"), pivot["size"])
         is_pivots_turn = F.col("leads") | (pivot.turn < F.col("turn"))
         return (pivot.component != F.col("component")) & may_be_similar & is_pivots_turn
 
-    listed = F.collect_list(F.struct("turn", "node", "size", "shareable", "component")).alias("pivots")
+    listed = F.collect_list(F.struct(*_PIVOT)).alias("pivots")
     met = join_salted(members, pivots.groupBy("bucket").agg(listed), ["bucket"], ["node"])
     return met.select("node", F.explode(F.filter("pivots", is_open).node).alias("other")).distinct()
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose multisets of shingles overlap enough."""
+    bags = bags.select("node", "bag")
     both = join_salted(pairs, bags.toDF("other", "other_bag"), ["other"], ["node"]).join(bags, "node")
     union = F.size(F.array_union("bag", "other_bag"))
     return both.where((F.size("bag") + F.size("other_bag") - union) / union >= threshold).select("node", "other")
-
-
-def _within_reach(members: DataFrame, bags: DataFrame, threshold: float, space: Workspace) -> DataFrame:
-    """The members that could still be linked. No overlap exceeds ``shareable``: the items found in other classes."""
-    held = space.keep(bags.join(members.select("node", "component").distinct(), "node"))
-    items = held.select("node", "component", F.explode("bag").alias("item"))
-    shared = items.groupBy("item").agg(_is_mixed().alias("is_mixed")).where("is_mixed")
-    counts = join_salted(items, shared, ["item"], ["node"], "semi").groupBy("node").count()
-    bounded = members.join(counts, "node").withColumn("shareable", F.least("count", "size")).drop("count")
-    return bounded.where(F.col("shareable") / F.col("size") >= threshold)
