@@ -1,5 +1,7 @@
 """NumPy idioms for the flat arrays in which tasks hold many documents at once."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -27,6 +29,35 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sort rows of non-negative integers: one position of each distinct row, and each row's number among those.
+
+    Plain sorts are many times faster than sorts of indices. So this is a radix sort from the last bits of a row to
+    its first, each pass sorting as many of them as fit above the position in one integer.
+    """
+    order = position = np.arange(len(columns[0]))
+    spare = len(position).bit_length()
+    digits, free = [], 0
+    for column in reversed(columns):
+        left = int(column.max(initial=0)).bit_length()
+        while left:
+            if not free:
+                digits.append(0)
+                free = 63 - spare
+            taken = min(left, free)
+            digits[-1] = digits[-1] | (column & ((1 << taken) - 1)) << (63 - free)
+            column, left, free = column >> taken, left - taken, free - taken
+    for digit in digits:
+        order = order[np.sort(digit[order] | position) & ((1 << spare) - 1)]
+
+    is_first = position == 0
+    for digit in digits:
+        is_first |= run_starts(digit[order])
+    number = np.empty_like(order)
+    number[order] = np.cumsum(is_first) - 1
+    return order.compress(is_first), number
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one. The constants are those of SplitMix64."""
     values = values + np.uint64(0x9E3779B97F4A7C15)

@@ -2,12 +2,15 @@
 
 import numpy as np
 
-from eventmart.llm.arrays import bounds_of
+from eventmart.llm.arrays import bounds_of, run_starts
 
 # _NTH_ONE[byte, n] is the position of the byte's n-th set bit.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 _NTH_ONE = np.argsort(1 - _BITS, axis=1, kind="stable").astype(np.uint8)
 
+# So many searches run in step that their arrays stay in the processor's cache.
+_SEARCHES_AT_ONCE = 1 << 15
+
 
 class EliasFano:
     """A sequence in about 2 + log2(largest / length) bits per value.
@@ -42,8 +45,14 @@ class EliasFano:
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the first value that is at least each target, and whether that value is the target."""
+        found = [self._successor(part) for part in np.array_split(targets, len(targets) // _SEARCHES_AT_ONCE + 1)]
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+    def _successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         bucket, wanted = targets >> self._width, targets & ((1 << self._width) - 1)
-        first, bucket_end = self._before_bucket(bucket), self._before_bucket(bucket + 1)
+        is_new = run_starts(bucket)
+        bucket, run = bucket.compress(is_new), np.cumsum(is_new) - 1
+        first, bucket_end = self._before_bucket(bucket)[run], self._before_bucket(bucket + 1)[run]
         unsettled = np.flatnonzero(first < bucket_end)
         low, high = first[unsettled], bucket_end[unsettled]
         while len(unsettled):

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from eventmart.llm.arrays import as_lists, bounds_of, owners, ranges, run_starts
+from eventmart.llm.arrays import as_lists, bounds_of, distinct_rows, owners, ranges, run_starts
 from eventmart.llm.ngram_trie import PROBABILITIES, Crown, TrieShard, no_answers, write_trie
 from eventmart.llm.sharing import broadcast
 from eventmart.llm.texts import Words, WordScan, text_portions
@@ -34,7 +34,7 @@ CROWN_CONTEXTS = 1 << 20
 
 _UNKNOWN = 0
 _ID_LANES = 256
-_BYTES_PER_LOOK_UP = 1 << 17
+_BYTES_PER_LOOK_UP = 2 << 20
 _DRAWS_PER_CROWN_CONTEXT = 32
 
 
@@ -93,7 +93,7 @@ def train(corpus: Corpus, order: int = 3, discount: float = 0.9, shard_tokens: i
     model = NgramModel(order, tokens // shard_tokens + 1, scratch_folder(spark).uri, broadcast(spark, crown))
 
     def counted_paths(block: "_Block") -> pa.RecordBatch:
-        routes = _Routes(block.paths(order)[:, block.is_training], model)
+        routes = _Routes(block.paths(order, block.is_training), model)
         return routes.messages(block, np.bincount(routes.number))
 
     def build(key: tuple[pa.Scalar, ...], messages: pa.Table) -> pa.Table:
@@ -184,9 +184,10 @@ class _Block:
         self.tokens, self.counts = unpack(row["lexicon"][0]).take(codes, axis=1)
         self.is_training = np.repeat(self.rows.field("is_training").to_numpy(zero_copy_only=False), self.lengths)
 
-    def paths(self, order: int) -> np.ndarray:
-        """The path from every token on. Beyond its text it has boundaries, of which the block's first token is one."""
+    def paths(self, order: int, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The path from each chosen token on. Beyond its text it has boundaries, as the block's first token is."""
         position, ends = np.arange(len(self.tokens)), np.repeat(np.cumsum(self.lengths), self.lengths)
+        position, ends = position[chosen], ends[chosen]
         return np.stack([self.tokens[(position + depth) * (position + depth < ends)] for depth in range(order)])
 
     def sums(self, per_token: np.ndarray) -> np.ndarray:
@@ -201,15 +202,8 @@ class _Routes:
     def __init__(self, paths: np.ndarray, model: NgramModel):
         self.is_sent = paths[0] != _UNKNOWN
         paths = paths.compress(self.is_sent, axis=1)
-        keys = shard = model.crown.value.shard(paths, model.shards)
-        universe = int(paths.max(initial=0)) + 1
-        for tokens in paths:
-            if int(keys.max(initial=0)) * universe >= 1 << 62:
-                keys = np.unique(keys, return_inverse=True)[1]
-            keys = keys * universe + tokens
-        distinct, self.number = np.unique(keys, return_inverse=True)
-        example = np.empty(len(distinct), np.int64)
-        example[self.number] = np.arange(len(keys))
+        shard = model.crown.value.shard(paths, model.shards)
+        example, self.number = distinct_rows([shard, *paths])
         self._shard, self._paths = shard[example].astype(np.int32), paths.take(example, axis=1)
 
     def messages(self, block: _Block, *extra: np.ndarray) -> pa.RecordBatch:
@@ -241,7 +235,7 @@ def _find_crown(corpus: Corpus, order: int, least_count: int) -> Crown:
 
     def drawn(block: _Block) -> pa.RecordBatch:
         lots = np.random.default_rng(block.number).random(len(block.tokens))
-        paths = block.paths(order)[:, block.is_training & (lots * least_count < _DRAWS_PER_CROWN_CONTEXT)]
+        paths = block.paths(order, block.is_training & (lots * least_count < _DRAWS_PER_CROWN_CONTEXT))
         return pa.record_batch({"path": as_lists(paths.T.ravel(), np.full(paths.shape[1], order))})
 
     prefixes = F.array(*(F.slice("path", 1, length) for length in range(order)))
@@ -250,7 +244,7 @@ def _find_crown(corpus: Corpus, order: int, least_count: int) -> Crown:
     crown = Crown.of([tuple(row.context) for row in frequent.collect()])
 
     def counted(block: _Block) -> pa.RecordBatch:
-        paths = block.paths(order)[:, block.is_training]
+        paths = block.paths(order, block.is_training)
         nodes, counts = np.zeros(paths.shape[1], np.int64), np.zeros(len(crown.keys), np.int64)
         for depth in range(order):
             counts += np.bincount(nodes, minlength=len(counts))

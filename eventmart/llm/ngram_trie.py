@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from eventmart.llm.arrays import bounds_of, mix, run_starts
+from eventmart.llm.arrays import bounds_of, distinct_rows, mix
 from eventmart.llm.elias_fano import EliasFano
 
 # One byte per probability. Steps are finest near 1, and the last code is 0.
@@ -100,9 +100,8 @@ def write_trie(uri: str, paths: np.ndarray, counts: np.ndarray, crown: Crown, di
     levels, crown_followers = [], np.zeros(len(crown.keys), np.int64)
     node, in_crown, totals = np.zeros(len(counts), np.int64), np.zeros(1, np.int64), crown.counts[:1]
     for tokens in paths:
-        universe = int(tokens.max(initial=0)) + 1
-        keys, node = np.unique(node * universe + tokens, return_inverse=True)
-        context, token = np.divmod(keys, universe)
+        parents, (example, node) = node, distinct_rows([node, tokens])
+        context, token = parents[example], tokens[example]
         seen, followers = np.bincount(node, counts), np.bincount(context, minlength=len(totals))
         pointers = bounds_of(followers)
         bases = bounds_of(np.where(followers > 0, np.append(0, token + 1)[pointers[1:]], 0))
@@ -144,19 +143,18 @@ class TrieShard:
         """For each path and depth, the codes of its context's backoff and of its n-gram's own share."""
         answers = no_answers(*paths.shape)
         live = np.arange(paths.shape[1])
-        contexts = np.zeros_like(live)
+        contexts, context = np.zeros(1, np.int64), np.zeros_like(live)
         for depth, (pointers, backoff, tokens, own_share) in enumerate(self._levels):
-            answers[0, depth, live] = backoff[contexts]
-            # Sorted paths share their prefixes, each of which is then decoded once.
-            is_new = run_starts(contexts)
-            distinct, context = contexts[is_new], np.cumsum(is_new) - 1
-            ends = pointers[distinct + 1][context]
-            targets = tokens[pointers[distinct]][context] + paths[depth, live] + 1
-            is_new = run_starts(targets)
-            place, is_equal = (found[np.cumsum(is_new) - 1] for found in tokens.successor(targets[is_new]))
-            is_known = is_equal & (place <= ends)
-            live, contexts = live[is_known], place[is_known] - 1
-            answers[1, depth, live] = own_share[contexts]
+            answers[0, depth, live] = backoff[contexts][context]
+            # Paths share their prefixes, each of which is searched for once, and in the order of the level.
+            wanted = paths[depth][live]
+            example, ngram = distinct_rows([context, wanted])
+            parent = context[example]
+            place, is_equal = tokens.successor(tokens[pointers[contexts]][parent] + wanted[example] + 1)
+            is_known = is_equal & (place <= pointers[contexts + 1][parent])
+            goes_on = is_known[ngram]
+            live, contexts, context = live[goes_on], place[is_known] - 1, (np.cumsum(is_known) - 1)[ngram[goes_on]]
+            answers[1, depth, live] = own_share[contexts][context]
         return answers
 
 

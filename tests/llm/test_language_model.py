@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from eventmart.llm.arrays import distinct_rows
 from eventmart.llm.elias_fano import EliasFano
 from eventmart.llm.language_model import score, tokenize, train
 from eventmart.llm.ngram_trie import PROBABILITIES, quantise
@@ -65,6 +66,14 @@ def test_elias_fano_reads_and_searches_like_a_plain_array(values, others):
     assert np.array_equal(is_equal, np.isin(targets, values))
 
 
+@given(st.lists(st.tuples(*[st.integers(0, 2) | st.integers(0, 2**63 - 1)] * 3)))
+@settings(deadline=None, database=None)
+def test_distinct_rows_are_those_of_a_sorted_set(rows):
+    example, number = distinct_rows(list(np.array(rows, np.int64).reshape(-1, 3).T))
+    assert [rows[position] for position in example] == sorted(set(rows))
+    assert [rows[position] for position in example[number]] == rows
+
+
 def test_elias_fano_is_compact():
     values = np.sort(np.random.default_rng(0).integers(0, 10_000 << 10, 10_000))
     assert 8 * len(EliasFano.encode(values)) / len(values) < 12.1
