@@ -1,6 +1,6 @@
 """SentencePiece encoding by a relational lattice, and decoding.
 
-Texts are cut into words wherever no piece could span the cut. Each distinct word of the corpus is segmented once:
+Texts are cut into words where no piece spans the cut. Each distinct word of the corpus is segmented once:
 its substrings are joined to the piece table, grouped and folded. The ids then go back to the blocks of documents
 that use the word.
 """
@@ -14,11 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.arrays import as_lists, bounds_of, ranges
+from eventmart.llm.arrays import as_lists, bounds_of
 from eventmart.llm.columns import or_empty
 from eventmart.llm.lattice import best_paths, substrings
 from eventmart.llm.piece_model import PieceModel
-from eventmart.llm.texts import Words, continues_character, from_bytes, portions, to_bytes
+from eventmart.llm.piece_words import WordCutter
+from eventmart.llm.texts import from_bytes, portions, to_bytes
 from eventmart.llm.word_blocks import block_words, map_with_facts, unpack, word_blocks
 from eventmart.operators.joins import lookup
 from eventmart.session import shuffle_partitions
@@ -26,9 +27,6 @@ from eventmart.sources.scratch import materialize
 
 BLOCK_BYTES = 16 << 20
 
-# A run of bytes with no safe cut in it is cut after about this many all the same, which bounds a lattice.
-LONGEST_WORD = 512
-
 _PORTION_IDS = 1 << 18
 _WORDS_PER_TASK = 100_000
 
@@ -37,13 +35,12 @@ def encode(documents: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYT
     """One row per input row: ``doc_id``, the ``ids`` of its whole text, and whether they decode to it, ``round_trip``.
 
     They do for all valid UTF-8. The ids are those of the SentencePiece library, except that a literal U+2581 is
-    spelt in bytes rather than taken for a space, and that no piece spans a forced cut (``LONGEST_WORD``).
+    spelt in bytes rather than taken for a space. That holds for texts and unbroken runs of any length.
     Null and empty texts have no ids, and the spelling of a control piece is ordinary text. Null ids and repeated
     rows are encoded like any other, other columns are ignored, and no rows give no rows.
     """
     row = F.struct("doc_id", F.sha1(or_empty()).alias("digest"))
-    split = partial(_split, joins=_joined_bytes(model.pieces))
-    blocks = word_blocks(documents, split, row, F.lit(False), block_bytes).drop("counts")
+    blocks = word_blocks(documents, WordCutter(model).split, row, F.lit(False), block_bytes).drop("counts")
     blocks = materialize(blocks, bucket_by="block")
     known = encode_words(block_words(blocks).withColumn("word", F.col("word").cast("string")), model)
     known = materialize(known.withColumn("word", F.col("word").cast("binary")))
@@ -98,33 +95,6 @@ def _decoded(lists: pa.ListArray, surfaces: pa.Array) -> list[str]:
     return [text.removeprefix(b" ").decode(errors="replace") for text in joined]
 
 
-def _joined_bytes(pieces: list[str]) -> np.ndarray:
-    """For every pair of bytes, whether a piece or a character may hold them side by side."""
-    joins = np.tile(continues_character(np.arange(256)), (256, 1))
-    for piece in map(str.encode, pieces):
-        for pair in zip(piece, piece[1:], strict=False):
-            joins[pair] = True
-    return joins.ravel()
-
-
-def _split(texts: pa.Array, joins: np.ndarray) -> Words:
-    """Give each non-empty text its leading space, and cut it between all bytes that nothing joins."""
-    data, bounds = to_bytes(texts)
-    is_filled = np.diff(bounds) > 0
-    data, bounds = np.insert(data, bounds[:-1][is_filled], ord(" ")), bounds + bounds_of(is_filled)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ~joins.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-
-    forced = (np.diff(cuts) - 1) // LONGEST_WORD
-    if forced.any():
-        wanted = np.repeat(cuts[:-1], forced) + LONGEST_WORD * ranges(1, forced)
-        characters = np.flatnonzero(~continues_character(data))
-        cuts = np.union1d(cuts, characters[np.searchsorted(characters, wanted, "right") - 1])
-    return Words.cut(data, cuts, np.diff(np.searchsorted(cuts, bounds)))
-
-
 def _spelt_out(block: pa.Table, words: pa.Table, surfaces: pa.Array) -> pa.Table:
     """Replace every word of a block's documents by its ids, and decode those again while they are at hand."""
     rows, spellings = block["rows"][0].values, words["ids"].combine_chunks()

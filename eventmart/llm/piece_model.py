@@ -42,6 +42,7 @@ class PieceModel:
     surfaces: pa.Array
     first_byte_id: int
     is_bpe: bool
+    processor: SentencePieceProcessor
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
@@ -64,7 +65,7 @@ class PieceModel:
         costs = _merge_lists(scores) if is_bpe else {piece: -score for piece, score in scores.items()}
         numbers = pa.array([ids[piece] for piece in costs], pa.int32())
         table = pa.table({"piece": list(costs), "id": numbers, "cost": list(costs.values())})
-        return cls(table, pa.array(surfaces), first_byte_id, is_bpe)
+        return cls(table, pa.array(surfaces), first_byte_id, is_bpe, model)
 
     @property
     def pieces(self) -> list[str]:

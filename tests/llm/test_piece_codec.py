@@ -8,6 +8,7 @@ from sentencepiece import SentencePieceProcessor
 
 from eventmart.llm.piece_codec import decode, encode, encode_words
 from eventmart.llm.piece_model import PieceModel, default_model_path
+from eventmart.llm.piece_words import WORD_BYTES, WordCutter
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, numbered
 
 
@@ -28,6 +29,29 @@ def test_ids_equal_those_of_the_library(spark, model, small_dir):
     assert in_order(encoded) == in_order((doc_id, library.encode(text or ""), True) for doc_id, text in rows)
 
 
+def unbroken_runs():
+    """Made-up gene sequences, rulers and run-together letters, in which some piece could span any cut."""
+    rng = random.Random(4)
+    runs = ["".join(rng.choices(letters, k=3001)) for letters in ("ACGT", "acgt", "aeinrst", "=-", "оснат", "ab")]
+    runs += [unit * count for unit in ("z", " ", "=", ".", "ла", "the", "—") for count in (63, 65, 129, 1500)]
+    return [*runs, *(f"before\n{run}, after" for run in runs)]
+
+
+def test_long_unbroken_runs_get_the_ids_of_the_library(spark, model):
+    rows = numbered(unbroken_runs())
+    library = SentencePieceProcessor(model_file=default_model_path())
+    encoded = encode(documents(spark, rows), model).collect()
+    assert in_order(encoded) == in_order((doc_id, library.encode(text), True) for doc_id, text in rows)
+
+
+def test_words_stay_short_and_lose_no_byte(model):
+    # The last two texts are invalid UTF-8 on purpose.
+    texts = [*map(str.encode, unbroken_runs()), "с▁".encode() * 500, "▁".encode() * 500, b"\x80" * 999, b"z\x81" * 999]
+    words = WordCutter(model).split(pa.array(texts))
+    assert b"".join(words.vocabulary.take(words.codes).to_pylist()) == b"".join(b" " + text for text in texts)
+    assert max(map(len, words.vocabulary.to_pylist())) <= WORD_BYTES + max(map(len, model.surfaces.to_pylist()))
+
+
 def test_every_text_survives_a_round_trip(spark, model):
     texts = [*ODD_TEXTS, "a literal ▁ mark", "z" * 100_000, "ла" * 30_000, "word " * 300_000]
     rows = sorted(encode(documents(spark, numbered(texts)), model).withColumn("text", decode("ids", model)).collect())
