@@ -59,14 +59,27 @@ def likely_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     This is a Bloom filter of fixed size, to put before an exact join of a large table with a batch. For each
     million keys of ``others``, some 3% of the remaining rows slip through.
     """
-    digest = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(digest, 6), FILTER_WORDS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
-    marks = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(marks), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "semi")
+    return _join_key_filter(rows, others, keys, "semi")
 
 
 def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` that equal none of ``others`` in ``keys``, null being equal to null."""
     renamed = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
     return rows.join(renamed, reduce(and_, (F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys)), "anti")
+
+
+def without_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`without_matches`, for ``stored`` rows that far outnumber the ``batch``.
+
+    They are read twice, but only the :func:`likely_matches` among them are shuffled.
+    """
+    doubtful = likely_matches(stored, batch, keys)
+    return _join_key_filter(stored, batch, keys, "anti").union(without_matches(doubtful, batch, keys))
+
+
+def _join_key_filter(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 6), FILTER_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    marks = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(marks), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from eventmart.operators.joins import without_matches
+from eventmart.operators.joins import without_batch
 from eventmart.schemas import record
 from eventmart.sources.days import Days
 from eventmart.sources.files import StoragePath
@@ -81,7 +81,7 @@ class _Journal:
         changes.select(*table.schema.names, IS_DELETED).write.parquet(self._staged.uri, mode="overwrite")
         changes = self.read_staged()
         stored = table.read(Days.found_in(changes, table.day_column) if table.day_column else None)
-        kept = without_matches(stored, changes, keys).withColumn(IS_DELETED, F.lit(False))
+        kept = without_batch(stored, changes, keys).withColumn(IS_DELETED, F.lit(False))
         kept.write.parquet(self._staged.uri, mode="append")
         (self._staged / f"{_COMPLETE}{label}").touch()
 

@@ -182,3 +182,11 @@ def test_key_filter_keeps_every_match_and_little_else(spark):
     passed = joins.likely_matches(stored, batch, ["id"])
     assert batch.subtract(passed).isEmpty()
     assert passed.count() < 5_200
+
+
+@pytest.mark.parametrize("words", [joins.FILTER_WORDS, 4])
+def test_removing_a_batch_is_exact_however_full_the_key_filter(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    key = F.nullif(F.col("id") % 1000, F.lit(0)).alias("key")
+    kept = joins.without_batch(spark.range(2000).select("id", key), spark.range(0, 1000, 5).select(key), ["key"])
+    assert sorted(row.id for row in kept.collect()) == [number for number in range(2000) if number % 5]
