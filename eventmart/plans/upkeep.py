@@ -1,6 +1,7 @@
 """Jobs that look after stored tables: replacing them whole, merging their small files and erasing users."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,16 @@ from eventmart.conventions import DAY, TIME_ZONE, USER
 from eventmart.operators.joins import join_salted, likely_matches
 from eventmart.plans.ingest import filed_by_day
 from eventmart.sources.days import Days
+from eventmart.sources.layout import gather_days
 from eventmart.sources.readers import read_source
 from eventmart.sources.scratch import materialize, materialized
 from eventmart.sources.tables import Table, TableMismatchError
 
 TARGET_FILE_BYTES = 128 << 20
 
+# Each large day adds a scan to the plan, so a long history is compacted in several writes.
+DAYS_PER_WRITE = 200
+
 
 def replace_table(
     spark: SparkSession, source: str, target: str, *, by_day: bool = False, tz: str = TIME_ZONE
@@ -38,15 +43,12 @@ def compact_table(spark: SparkSession, table: str, target_bytes: int = TARGET_FI
     day = F.col(stored.day_column)
     before = materialize(_files_per_day(stored).withColumn("allowance", F.ceil(F.col("bytes") / target_bytes)))
     crowded = before.where(F.col("files") > F.col("allowance"))
-
-    def within_allowance(rows: DataFrame) -> DataFrame:
-        # The calendar bounds what is broadcast.
-        allowances = F.broadcast(crowded.select("day", "allowance").toDF("_day", "_allowance"))
-        file = F.pmod(F.xxhash64(*rows.columns), F.col("_allowance"))
-        return rows.join(allowances, day.eqNullSafe(F.col("_day"))).repartition(day, file)
-
-    if not crowded.isEmpty():
-        stored.rewrite_days(stored.read().where(_is_one_of(day, crowded)), within_allowance)
+    # The calendar bounds what is collected.
+    sizes = crowded.select(F.unix_date("day"), "bytes").collect()
+    for first in range(0, len(sizes), DAYS_PER_WRITE):
+        some = dict(sizes[first : first + DAYS_PER_WRITE])
+        within_allowance = partial(gather_days, day_column=stored.day_column, sizes=some, part_bytes=target_bytes)
+        stored.rewrite_days(stored.read(), within_allowance)
     after = _files_per_day(stored).select(F.col("day").alias(stored.day_column), F.col("files").alias("files_after"))
     counts = before.join(after, day.eqNullSafe(F.col("day")))
     return counts.select(day, F.col("files").alias("files_before"), F.col("bytes").alias("bytes_before"), "files_after")

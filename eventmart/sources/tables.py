@@ -15,6 +15,7 @@ from eventmart.schemas import DATE, record
 from eventmart.session import default_settings
 from eventmart.sources.days import Days
 from eventmart.sources.files import StoragePath
+from eventmart.sources.layout import unsorted_writes
 from eventmart.sources.staging import Staging, Step
 
 # A day with at most this many rows is written by one task, as one file.
@@ -129,10 +130,16 @@ class Table:
         """Replace the days that occur in ``rows``, for rows that come from this table and exist nowhere else.
 
         They are copied beside the table first, so a stop while days are swapped loses none. ``spread`` may
-        choose which rows are written together.
+        narrow them to some days and choose which are written together. It is given ``rows`` and then their copy,
+        which is stored by day.
         """
-        self._staging.write(self._conformed(rows), Step.REPLACE_DAYS)
-        self._copy_staged_days(spread or self._spread)
+        if spread is None:
+            self._staging.write(self._conformed(rows), Step.REPLACE_DAYS)
+            self._copy_staged_days(self._spread)
+            return
+        with unsorted_writes(self.spark):
+            self._staging.write(self._conformed(spread(rows)), Step.REPLACE_DAYS, self.day_column)
+            self._copy_staged_days(spread)
 
     def refresh_day(self, rows: DataFrame, day: date) -> None:
         """Make ``rows``, which may be none, the only rows of ``day``."""

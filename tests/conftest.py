@@ -1,5 +1,7 @@
 import os
+import random
 from collections.abc import Iterator
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import SparkSession
 from eventmart.session import build_session
 from eventmart.sources.scratch import scratch_database
 from tests import messy
-from tests.builders import write_feeds
+from tests.builders import event, event_id, param, seoul, write_feeds
 
 
 @pytest.fixture(scope="session")
@@ -82,3 +84,12 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory, messy_feeds: dict[str, l
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_feeds(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def bulky_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """3,000 events over three days, with 3 MB of made-up random text. Every tenth lacks its id."""
+    rng, noon = random.Random(1), seoul("2024-01-01 12:00")
+    lists = [[event_id(number % 10 or None), param("page", rng.randbytes(500).hex())] for number in range(3000)]
+    log = [event(noon + timedelta(number % 3), params=params) for number, params in enumerate(lists)]
+    return write_feeds(tmp_path_factory.mktemp("bulky"), user_event_log=log)

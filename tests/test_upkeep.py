@@ -10,9 +10,11 @@ import pytest
 from eventmart import schemas
 from eventmart.plans import ingest, marts, upkeep
 from eventmart.plans.delivery import deliver_lines
+from eventmart.sources import layout
 from eventmart.sources.readers import DataFolder
 from eventmart.sources.tables import Table
 from tests.builders import bag, event, frame, micros, seoul, session, tuples, write_rows
+from tests.costs import recorded_stages
 from tests.faults import Stopped, stop_after, stop_once
 
 FIRST, SECOND, THIRD = (seoul(f"2024-01-0{day} 12:00") for day in (1, 2, 3))
@@ -49,6 +51,29 @@ def test_compaction_changes_no_row_and_leaves_tidy_days_alone(spark, database, m
     assert (bag(log.read()), files_of(log, "2024-01-02")) == (rows, tidy)
 
 
+def test_large_days_are_compacted_by_a_task_each_without_a_shuffle(spark, database, bulky_dir, monkeypatch):
+    monkeypatch.setattr(layout, "SMALL_DAY_BYTES", 0)
+    log = stored_log(spark, f"{database}.log", [event(None)], [event(None)])
+    for _ in range(2):
+        log.append_rows(ingest.filed_by_day(DataFolder(spark, bulky_dir).log()))
+    rows = bag(log.read())
+    with recorded_stages(spark) as stages:
+        assert [row.files_after for row in upkeep.compact_table(spark, log.name).collect()] == [1] * 4
+    assert sum(stage.shuffled_bytes for stage in stages) < 100_000
+    assert {stage.tasks for stage in stages if stage.written_rows == rows.total()} == {4}
+    assert bag(log.read()) == rows
+
+
+def test_compaction_in_several_writes_keeps_each_day_within_its_allowance(spark, database, bulky_dir, monkeypatch):
+    monkeypatch.setattr(upkeep, "DAYS_PER_WRITE", 3)
+    log = stored_log(spark, f"{database}.log", [event(None)], [event(None)])
+    for _ in range(3):
+        log.append_rows(ingest.filed_by_day(DataFolder(spark, bulky_dir).log()))
+    rows = bag(log.read())
+    assert sorted(row.files_after for row in upkeep.compact_table(spark, log.name, 2 << 20).collect()) == [1, 2, 2, 2]
+    assert bag(log.read()) == rows
+
+
 def test_erasure_survives_a_stop_and_leaves_no_trace(spark, database, monkeypatch, tmp_path):
     kept = [event(FIRST, "signs_in"), event(FIRST, None), event(FIRST, "late", received=THIRD), event(THIRD, "active")]
     log = stored_log(spark, f"{database}.log", [*kept, *(event(at, "gone") for at in (FIRST, SECOND, None))])
