@@ -16,6 +16,7 @@ HOT_KEYS = 4096
 
 # A key filter has this many words of 64 bits, and so at most as many rows to broadcast.
 FILTER_WORDS = 1 << 19
+BITS_PER_KEY = 3
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, table_rows: int, condition: Column | None = None) -> DataFrame:
@@ -56,12 +57,17 @@ def join_salted(
 def likely_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All ``rows`` that equal one of ``others`` in ``keys``, and few further ones, without shuffling ``rows``.
 
-    This is a Bloom filter of fixed size, to put before an exact join of a large table with a batch. For each
-    million keys of ``others``, some 3% of the remaining rows slip through.
+    This is a Bloom filter of fixed size, to put before an exact join of a large table with a batch. Of the
+    remaining rows, some 0.2% slip through if ``others`` has a million keys, and 3% if it has four million.
     """
     return _join_key_filter(rows, others, keys, "semi")
 
 
+def certain_misses(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the ``rows`` that :func:`likely_matches` leaves out."""
+    return _join_key_filter(rows, others, keys, "anti")
+
+
 def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` that equal none of ``others`` in ``keys``, null being equal to null."""
     renamed = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
@@ -74,12 +80,16 @@ def without_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     They are read twice, but only the :func:`likely_matches` among them are shuffled.
     """
     doubtful = likely_matches(stored, batch, keys)
-    return _join_key_filter(stored, batch, keys, "anti").union(without_matches(doubtful, batch, keys))
+    return certain_misses(stored, batch, keys).union(without_matches(doubtful, batch, keys))
 
 
 def _join_key_filter(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     digest = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(digest, 6), FILTER_WORDS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
-    marks = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(marks), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
+    word = F.pmod(F.shiftright(digest, 6 * BITS_PER_KEY), FILTER_WORDS)
+    places = (F.shiftright(digest, 6 * turn).bitwiseAND(63).cast("int") for turn in range(BITS_PER_KEY))
+    bits = F.lit(0).cast("long")
+    for place in places:
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    marks = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    unmarked = bits.bitwiseAND(F.bitwise_not("_bits"))
+    return rows.join(F.broadcast(marks), (word == F.col("_word")) & (unmarked == 0), how)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from eventmart.conventions import DAY, TIME_ZONE
 from eventmart.operators import events
 from eventmart.operators.arrivals import LONGEST_DELAY, correct_clocks
+from eventmart.operators.joins import certain_misses, likely_matches
 from eventmart.operators.quality import CatalogRules, wrong_reason
 from eventmart.plans.ingest import filed_by_day
-from eventmart.schemas import EVENT_LOG
+from eventmart.schemas import EVENT_IDENTITY, EVENT_LOG
 from eventmart.sources.readers import read_event_catalog, read_event_log
 from eventmart.sources.scratch import materialize, materialized
 from eventmart.sources.tables import Table
@@ -29,8 +30,14 @@ def quarantine_wrong_events(spark: SparkSession, log: str, catalog: str, clean:
 
 
 def dedupe_event_log(spark: SparkSession, log: str, target: str) -> DataFrame:
-    """Write the earliest delivery of each event, and return the events with their number of ``deliveries``."""
-    distinct = materialize(events.distinct_events(read_event_log(spark, log)))
+    """Write the earliest delivery of each event, and return the events with their number of ``deliveries``.
+
+    Most events come once, which a hash of them is enough to show. Only the others are shuffled and compared whole.
+    """
+    rows = materialize(read_event_log(spark, log).withColumn("digest", F.xxhash64(*EVENT_IDENTITY)))
+    repeated = materialize(rows.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
+    single = certain_misses(rows, repeated, ["digest"]).drop("digest").withColumn("deliveries", F.lit(1).cast("long"))
+    distinct = single.unionByName(materialize(events.distinct_events(likely_matches(rows, repeated, ["digest"]))))
     Table(spark, target, EVENT_LOG).overwrite(distinct)
     return distinct
 

@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart import schemas
-from eventmart.operators.events import sample_users
+from eventmart.operators.events import distinct_events, sample_users
 from eventmart.plans import curation
 from eventmart.queries import events as reports
 from eventmart.queries.common import over_log
 from eventmart.sources.readers import DataFolder
-from tests.builders import bag, records
+from tests.builders import bag, event, frame, records
 from tests.compare import run_sql
+from tests.costs import recorded_stages
 
 
 @pytest.fixture
@@ -33,6 +34,18 @@ def test_deduplicated_log_has_each_events_earliest_delivery(spark, database, fol
     assert bag(spark.table(f"{database}.distinct_events")) == bag(list(earliest.values()))
 
 
+def test_deduplication_shuffles_only_doubtful_events_and_tells_equal_hashes_apart(spark, database, bulky_dir):
+    # Hashing skips nulls, so these different events all have one hash.
+    alike = [event(None, params=params) for params in (None, [], [None], [None])]
+    log = DataFolder(spark, bulky_dir).log().union(frame(spark, alike))
+    log.createOrReplaceTempView("bulky_log")
+    with recorded_stages(spark) as stages:
+        distinct = bag(curation.dedupe_event_log(spark, "bulky_log", f"{database}.distinct_events"))
+    assert sum(stage.shuffled_bytes for stage in stages) < 300_000
+    assert distinct == bag(distinct_events(log))
+    assert distinct.total() == spark.table(f"{database}.distinct_events").count() == 3003
+
+
 def repaired(params: list | None) -> list | None:
     def places(key: str) -> list[int]:
         values = [element and element["key"] == key and element["value"] for element in params]
