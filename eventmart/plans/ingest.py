@@ -32,7 +32,7 @@ def daily_log_table(spark: SparkSession, name: str, tz: str = TIME_ZONE) -> Tabl
 def store_log_by_day(spark: SparkSession, log: str, target: str, *, tz: str = TIME_ZONE) -> DataFrame:
     """Make ``target`` a copy of ``log`` from which a daily job reads only its own day, and return it."""
     table = daily_log_table(spark, target, tz)
-    table.overwrite(filed_by_day(read_event_log(spark, log), tz))
+    table.overwrite(filed_by_day(read_event_log(spark, log), tz), as_read=True)
     return table.read()
 
 

@@ -30,7 +30,7 @@ def replace_table(
     """
     rows = read_source(spark, source)
     if by_day:
-        return Table.holding(filed_by_day(rows, tz), target, DAY, redefine=True).read()
+        return Table.holding(filed_by_day(rows, tz), target, DAY, redefine=True, as_read=True).read()
     return Table.holding(rows, target, redefine=True).read()
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from contextlib import nullcontext
 from datetime import date
 from urllib.parse import unquote
 
@@ -92,10 +93,12 @@ class Table:
             self._copy_staged_days(self._spread)
 
     @classmethod
-    def holding(cls, rows: DataFrame, name: str, day_column: str | None = None, *, redefine: bool = False) -> Table:
+    def holding(
+        cls, rows: DataFrame, name: str, day_column: str | None = None, *, redefine: bool = False, as_read: bool = False
+    ) -> Table:
         """Open a table with the columns of ``rows`` and make them its only contents."""
         table = cls(rows.sparkSession, name, rows.schema, day_column, redefine=redefine)
-        table.overwrite(rows)
+        table.overwrite(rows, as_read=as_read)
         return table
 
     @classmethod
@@ -113,14 +116,17 @@ class Table:
     def append_rows(self, rows: DataFrame) -> None:
         self._insert(self._spread(rows))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, *, as_read: bool = False) -> None:
         """Replace everything that the table holds, which ``rows`` may derive from.
 
         The rows are written beside the table and moved in when complete, so a failed query changes nothing.
+        Written ``as_read``, they are neither shuffled nor sorted, and a day gets a file from each task that meets it.
+        That suits a copy of a log, but not rows that a shuffle has scattered over many small tasks.
         """
         step = Step.REPLACE_DEFINITION if self._is_outdated else Step.REPLACE_ROWS
-        with default_settings(self.spark, _TIMESTAMPS_WITH_STATISTICS):
-            self._staging.write(self._conformed(self._spread(rows)), step, self.day_column)
+        writes = unsorted_writes(self.spark) if as_read else nullcontext()
+        with writes, default_settings(self.spark, _TIMESTAMPS_WITH_STATISTICS):
+            self._staging.write(self._conformed(rows if as_read else self._spread(rows)), step, self.day_column)
         self._switch_to_staged()
         if self._is_outdated:
             _create(self.spark, self.name, self.location, self.schema, self.day_column)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -74,6 +75,17 @@ def test_compaction_in_several_writes_keeps_each_day_within_its_allowance(spark,
     assert bag(log.read()) == rows
 
 
+@pytest.mark.parametrize("job", [partial(upkeep.replace_table, by_day=True), ingest.store_log_by_day])
+def test_log_is_copied_into_day_folders_without_a_shuffle_or_a_sort(spark, database, bulky_dir, job):
+    folder = DataFolder(spark, bulky_dir)
+    with recorded_stages(spark) as stages:
+        stored = job(spark, folder.log_source, f"{database}.log")
+    assert {(stage.shuffled_bytes, stage.memory_bytes) for stage in stages} == {(0, 0)}
+    expected = ingest.filed_by_day(folder.log())
+    assert bag(stored.select(*expected.columns)) == bag(expected)
+    assert len(stored.inputFiles()) == 3
+
+
 def test_erasure_survives_a_stop_and_leaves_no_trace(spark, database, monkeypatch, tmp_path):
     kept = [event(FIRST, "signs_in"), event(FIRST, None), event(FIRST, "late", received=THIRD), event(THIRD, "active")]
     log = stored_log(spark, f"{database}.log", [*kept, *(event(at, "gone") for at in (FIRST, SECOND, None))])
