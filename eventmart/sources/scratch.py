@@ -6,7 +6,7 @@ those folders go away with the application that made them.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import Self
 from uuid import uuid4
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.session import default_settings, is_single_machine, shuffle_partitions
 from eventmart.sources.files import TemporaryFolder
+from eventmart.sources.layout import unsorted_writes
 from eventmart.sources.tables import create_database
 
 # Once rows are stored, nothing needs the shuffles behind them, which would else wait for a garbage collection.
@@ -107,7 +108,8 @@ def _written(
     reader, target = reader or rows.sparkSession, f"{folder.uri}/rows"
     with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         if bucket_by is None:
-            rows.write.parquet(target, partitionBy=split_by)
+            with unsorted_writes(rows.sparkSession) if split_by else nullcontext():
+                rows.write.parquet(target, partitionBy=split_by)
             return reader.read.schema(rows.schema).parquet(target)
         # Only a catalog can record buckets. The DataFrame remembers them, and the files outlive the entry.
         table = f"eventmart_{uuid4().hex}"

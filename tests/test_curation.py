@@ -26,6 +26,14 @@ def test_clean_table_and_quarantine_hold_exactly_the_log(spark, database, folder
     assert bag(spark.table(clean)) + bag(wrong.drop("reason")) == bag(folder.log())
 
 
+def test_quarantine_splits_the_log_without_holding_its_rows_in_memory(spark, database, bulky_dir):
+    folder, tables = DataFolder(spark, bulky_dir), (f"{database}.clean", f"{database}.wrong")
+    with recorded_stages(spark) as stages:
+        curation.quarantine_wrong_events(spark, folder.log_source, folder.catalog_source, *tables)
+    assert max(stage.memory_bytes for stage in stages if stage.written_rows) < 2_000_000
+    assert [spark.table(table).count() for table in tables] == [2700, 300]
+
+
 def test_deduplicated_log_has_each_events_earliest_delivery(spark, database, folder, messy_feeds):
     latest_first = sorted(messy_feeds["user_event_log"], key=lambda row: row["received_at"], reverse=True)
     earliest = {repr({**row, "received_at": None}): row for row in latest_first}
