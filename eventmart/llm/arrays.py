@@ -35,29 +35,65 @@ def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray
     Plain sorts are many times faster than sorts of indices. So this is a radix sort from the last bits of a row to
     its first, each pass sorting as many of them as fit above the position in one integer.
     """
-    order = position = np.arange(len(columns[0]))
-    spare = len(position).bit_length()
-    digits, free = [], 0
-    for column in reversed(columns):
-        left = int(column.max(initial=0)).bit_length()
-        while left:
-            if not free:
-                digits.append(0)
-                free = 63 - spare
-            taken = min(left, free)
-            digits[-1] = digits[-1] | (column & ((1 << taken) - 1)) << (63 - free)
-            column, left, free = column >> taken, left - taken, free - taken
-    for digit in digits:
-        order = order[np.sort(digit[order] | position) & ((1 << spare) - 1)]
-
-    is_first = position == 0
-    for digit in digits:
-        is_first |= run_starts(digit[order])
+    rows = len(columns[0])
+    spare = rows.bit_length()
+    *lower, highest = _digits(columns, 63 - spare)
+    order = None
+    for digit in (*lower, highest):
+        keys = (digit if order is None else digit.take(order)) << spare
+        keys |= np.arange(rows)
+        keys.sort()
+        moved = keys & ((1 << spare) - 1)
+        order = moved if order is None else order.take(moved)
+
+    keys >>= spare
+    is_first = run_starts(keys)
+    for digit in lower:
+        is_first |= run_starts(digit.take(order))
     number = np.empty_like(order)
-    number[order] = np.cumsum(is_first) - 1
+    number[order] = np.cumsum(is_first, out=keys)
+    number -= 1
     return order.compress(is_first), number
 
 
+def counted_rows(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of the sorted distinct rows, and how often each occurs. Rows that fit one integer take one sort."""
+    widths = _bit_widths(columns)
+    if sum(widths) > 63:
+        example, number = distinct_rows(columns)
+        return columns.take(example, axis=1), np.bincount(number)
+    (keys,) = _digits(columns, 63)
+    keys.sort()
+    starts = np.flatnonzero(run_starts(keys))
+    keys, distinct = keys.take(starts), np.empty((len(columns), len(starts)), columns.dtype)
+    for column, width in zip(distinct[::-1], widths[::-1], strict=True):
+        np.bitwise_and(keys, (1 << width) - 1, out=column)
+        keys >>= width
+    return distinct, np.diff(starts, append=columns.shape[1])
+
+
+def _bit_widths(columns: Sequence[np.ndarray]) -> list[int]:
+    return [int(column.max(initial=1)).bit_length() for column in columns]
+
+
+def _digits(columns: Sequence[np.ndarray], bits: int) -> list[np.ndarray]:
+    """The columns side by side, cut from the end into new integers of that many ``bits``."""
+    digits, used = [], bits
+    for column, width in zip(columns[::-1], _bit_widths(columns)[::-1], strict=True):
+        done = 0
+        while done < width:
+            used %= bits
+            taken = min(width - done, bits - used)
+            part = column if taken == width else (column >> done) & ((1 << taken) - 1)
+            part = np.left_shift(part, used, dtype=np.int64)
+            if used:
+                digits[-1] |= part
+            else:
+                digits.append(part)
+            done, used = done + taken, used + taken
+    return digits
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one. The constants are those of SplitMix64."""
     values = values + np.uint64(0x9E3779B97F4A7C15)

@@ -2,14 +2,10 @@
 
 import numpy as np
 
-from eventmart.llm.arrays import bounds_of, run_starts
+from eventmart.llm.arrays import bounds_of
 
-# _NTH_ONE[byte, n] is the position of the byte's n-th set bit.
-_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-_NTH_ONE = np.argsort(1 - _BITS, axis=1, kind="stable").astype(np.uint8)
-
-# So many searches run in step that their arrays stay in the processor's cache.
-_SEARCHES_AT_ONCE = 1 << 15
+# So many are read or searched for together that, in rising order, their arrays stay in the processor's cache.
+_VALUES_AT_ONCE = 1 << 14
 
 
 class EliasFano:
@@ -17,6 +13,9 @@ class EliasFano:
 
     The low bits of each value are stored side by side. The rest, its bucket, is written in unary: the i-th one
     of the upper bits has as many zeros before it as the number of the i-th value's bucket.
+
+    Reads and searches come in batches. Each skips to its least value and scans on to its largest, so they are
+    fastest in rising order.
     """
 
     def __init__(self, encoded: np.ndarray):
@@ -31,57 +30,72 @@ class EliasFano:
         length, largest = len(values), int(values.max(initial=0))
         width = max(0, (largest // max(1, length)).bit_length() - 1)
         upper = np.zeros(length + (largest >> width) + 1, bool)
-        upper[(values >> width) + np.arange(length)] = True
-        word, shift = _field_places(np.arange(length), width)
-        fields = (values & ((1 << width) - 1)).astype(np.uint64)
         low = np.zeros(length * width // 64 + 2, "<u8")
-        np.add.at(low, word, fields << shift)
-        np.add.at(low, word + 1, fields >> 1 >> (63 - shift))
+        for batch in _batches(length):
+            positions = np.arange(*batch.indices(length))
+            upper[(values[batch] >> width) + positions] = True
+            if width:
+                word, shift = _field_places(positions, width)
+                fields = (values[batch] & ((1 << width) - 1)).astype(np.uint64)
+                np.add.at(low, word, fields << shift)
+                np.add.at(low, word + 1, fields >> 1 >> (63 - shift))
         header = np.array([length, width, len(low)], "<i8")
         return np.concatenate([header.view(np.uint8), low.view(np.uint8), np.packbits(upper, bitorder="little")])
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return (self._select(positions, 1) - positions) << self._width | self._low_bits(positions)
+        values = np.empty(len(positions), np.int64)
+        for batch in _batches(len(positions)):
+            first, last = positions[batch].min(), positions[batch].max()
+            values[batch] = self._scan(first, last + 1).take(positions[batch] - first)
+        return values
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the first value that is at least each target, and whether that value is the target."""
-        found = [self._successor(part) for part in np.array_split(targets, len(targets) // _SEARCHES_AT_ONCE + 1)]
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
-
-    def _successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bucket, wanted = targets >> self._width, targets & ((1 << self._width) - 1)
-        is_new = run_starts(bucket)
-        bucket, run = bucket.compress(is_new), np.cumsum(is_new) - 1
-        first, bucket_end = self._before_bucket(bucket)[run], self._before_bucket(bucket + 1)[run]
-        unsettled = np.flatnonzero(first < bucket_end)
-        low, high = first[unsettled], bucket_end[unsettled]
-        while len(unsettled):
-            middle = (low + high) >> 1
-            below = self._low_bits(middle) < wanted[unsettled]
-            low, high = low + below * (middle + 1 - low), middle + below * (high - middle)
-            first[unsettled] = low
-            goes_on = np.flatnonzero(low < high)
-            unsettled, low, high = unsettled[goes_on], low[goes_on], high[goes_on]
-        return first, (first < bucket_end) & (self._low_bits(first) == wanted)
-
-    def _before_bucket(self, buckets: np.ndarray) -> np.ndarray:
+        positions, is_equal = np.empty(len(targets), np.int64), np.zeros(len(targets), bool)
+        for batch in _batches(len(targets)):
+            wanted = targets[batch]
+            first = self._before_bucket(int(wanted.min()) >> self._width)
+            values = self._scan(first, self._before_bucket((int(wanted.max()) >> self._width) + 1))
+            found = np.searchsorted(values, wanted)
+            positions[batch] = first + found
+            if len(values):
+                is_equal[batch] = values.take(found, mode="clip") == wanted
+        return positions, is_equal
+
+    def _before_bucket(self, bucket: int) -> int:
         """How many values lie in lower buckets."""
-        closed = np.clip(buckets, 1, self._zeros_before[-1]) - 1
-        return np.where(buckets > 0, self._select(closed, 0) - closed, 0)
+        closed = min(bucket, int(self._zeros_before[-1])) - 1
+        return self._select(closed, 0) - closed if bucket > 0 else 0
 
-    def _select(self, ranks: np.ndarray, bit: int) -> np.ndarray:
-        """Where in the upper bits ``bit`` occurs after ``ranks`` earlier occurrences."""
+    def _select(self, rank: int, bit: int) -> int:
+        """Where in the upper bits ``bit`` occurs after ``rank`` earlier occurrences."""
         before = self._ones_before if bit else self._zeros_before
-        place = np.searchsorted(before, ranks, "right") - 1
-        byte = self._upper[place]
-        return 8 * place + _NTH_ONE[byte if bit else ~byte, ranks - before[place]]
-
-    def _low_bits(self, positions: np.ndarray) -> np.ndarray:
-        word, shift = _field_places(positions, self._width)
-        joined = self._low[word] >> shift | self._low[word + 1] << 1 << (63 - shift)
-        return joined.view(np.int64) & ((1 << self._width) - 1)
+        place = before.searchsorted(rank, "right") - 1
+        bits = np.unpackbits(self._upper[place], bitorder="little")
+        return int(8 * place + np.flatnonzero(bits == bit)[rank - before[place]])
+
+    def _scan(self, first: int, end: int) -> np.ndarray:
+        """The values from position ``first`` up to ``end``."""
+        positions = np.arange(first, end)
+        if first == end:
+            return positions
+        start, stop = self._select(first, 1), self._select(end - 1, 1)
+        bits = np.unpackbits(self._upper[start // 8 : stop // 8 + 1], bitorder="little")
+        values = np.flatnonzero(bits[start % 8 :].view(bool))[: end - first] + start - positions
+        if self._width:
+            word, shift = _field_places(positions, self._width)
+            # A copy is aligned in memory, which the stored words need not be.
+            low, word = self._low[word[0] : word[-1] + 2].copy(), word - word[0]
+            joined = low.take(word) >> shift | (low[1:] << 1).take(word) << (63 - shift)
+            values <<= self._width
+            values |= joined.view(np.int64) & ((1 << self._width) - 1)
+        return values
+
+
+def _batches(length: int) -> list[slice]:
+    return [slice(start, start + _VALUES_AT_ONCE) for start in range(0, length, _VALUES_AT_ONCE)]
 
 
 def _field_places(positions: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     bit = positions * width
-    return bit >> 6, (bit & 63).astype(np.uint64)
+    return bit >> 6, (bit & 63).view(np.uint64)

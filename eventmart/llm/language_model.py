@@ -11,6 +11,7 @@ give no rows. Without training rows the only possible token is the unknown one,
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from eventmart.llm.arrays import as_lists, bounds_of, distinct_rows, owners, ranges, run_starts
+from eventmart.llm.arrays import as_lists, bounds_of, counted_rows, distinct_rows, owners, ranges, run_starts
 from eventmart.llm.ngram_trie import PROBABILITIES, Crown, TrieShard, no_answers, write_trie
 from eventmart.llm.sharing import broadcast
 from eventmart.llm.texts import Words, WordScan, text_portions
@@ -93,8 +94,8 @@ def train(corpus: Corpus, order: int = 3, discount: float = 0.9, shard_tokens: i
     model = NgramModel(order, tokens // shard_tokens + 1, scratch_folder(spark).uri, broadcast(spark, crown))
 
     def counted_paths(block: "_Block") -> pa.RecordBatch:
-        routes = _Routes(block.paths(order, block.is_training), model)
-        return routes.messages(block, np.bincount(routes.number))
+        paths, counts = counted_rows(block.paths(order, block.is_training))
+        return _Routes(block, paths, model).messages(counts)
 
     def build(key: tuple[pa.Scalar, ...], messages: pa.Table) -> pa.Table:
         parts = map(unpack, messages["paths"].drop_null())
@@ -119,7 +120,8 @@ def score(corpus: Corpus, model: NgramModel, pseudo_count: float = 0.1) -> DataF
     outcomes, tokens = corpus.vocabulary.size + 1, corpus.vocabulary.tokens
 
     def ask(block: "_Block") -> pa.RecordBatch:
-        return _Routes(block.paths(model.order), model).messages(block)
+        paths, _ = counted_rows(block.paths(model.order))
+        return _Routes(block, paths, model).messages()
 
     def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = TrieShard(model.trie_uri(key[0].as_py()))
@@ -134,18 +136,14 @@ def score(corpus: Corpus, model: NgramModel, pseudo_count: float = 0.1) -> DataF
 
     def total(row: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(row)
-        paths = block.paths(model.order)
-        answers, routes = no_answers(*paths.shape), _Routes(paths, model)
-        if replies.num_rows:
-            codes = np.concatenate([unpack(codes).astype(np.uint8) for codes in replies["codes"]], axis=1)
-            answers[:, :, routes.is_sent] = codes.take(routes.number, axis=1).reshape(2, model.order, -1)
-        model.crown.value.complete(paths, answers)
+        answers = _answers_by_position(block, replies["codes"], model)
+        unigram_scores = np.log10((block.counts + pseudo_count) / (tokens + pseudo_count * outcomes))
         return pa.table(
             {
                 "doc_id": block.rows.field("doc_id"),
                 "n_tokens": block.lengths,
-                "n_known": block.sums(block.counts > 0).astype(np.int64),
-                "base_score": block.sums(np.log10((block.counts + pseudo_count) / (tokens + pseudo_count * outcomes))),
+                "n_known": block.sums((block.counts > 0).take(block.codes)).astype(np.int64),
+                "base_score": block.sums(unigram_scores.take(block.codes)),
                 "score": block.sums(np.log10(_interpolated(answers, block.lengths, 1 / outcomes))),
             }
         )
@@ -176,42 +174,62 @@ def _learn_vocabulary(blocks: DataFrame) -> Vocabulary:
 
 
 class _Block:
-    """A stored block, with the number and the training count of each of its tokens."""
+    """A stored block. Its texts are ``codes`` into its words, which have these training ``counts``.
+
+    Its paths hold places among its sorted distinct ``tokens``, which sort like the tokens but take fewer bits.
+    """
 
     def __init__(self, row: pa.Table | pa.RecordBatch):
         self.number, self.rows = row["block"][0].as_py(), row["rows"][0].values
-        (self.lengths,), (codes,) = unpack(row["lengths"][0]), unpack(row["codes"][0])
-        self.tokens, self.counts = unpack(row["lexicon"][0]).take(codes, axis=1)
+        (self.lengths,), (self.codes,) = unpack(row["lengths"][0]), unpack(row["codes"][0])
+        tokens, self.counts = unpack(row["lexicon"][0])
+        example, place = distinct_rows([tokens])
+        self.tokens, self._places = tokens[example], place.astype(np.int32).take(self.codes)
         self.is_training = np.repeat(self.rows.field("is_training").to_numpy(zero_copy_only=False), self.lengths)
 
-    def paths(self, order: int, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+    def paths(self, order: int, chosen: np.ndarray | None = None) -> np.ndarray:
         """The path from each chosen token on. Beyond its text it has boundaries, as the block's first token is."""
-        position, ends = np.arange(len(self.tokens)), np.repeat(np.cumsum(self.lengths), self.lengths)
-        position, ends = position[chosen], ends[chosen]
-        return np.stack([self.tokens[(position + depth) * (position + depth < ends)] for depth in range(order)])
+        paths, lasts = np.empty((order, len(self._places)), np.int32), np.cumsum(self.lengths) - 1
+        paths[0] = self._places
+        for before, column in pairwise(paths):
+            column[:-1], column[lasts] = before[1:], self._places[0]
+        return paths if chosen is None else np.stack([column[chosen] for column in paths])
 
     def sums(self, per_token: np.ndarray) -> np.ndarray:
         return np.bincount(owners(self.lengths), per_token)
 
 
 class _Routes:
-    """A block's distinct paths, sorted by shard, and the ``number`` among them of each path that ``is_sent``."""
+    """The tokens of a block's sorted distinct ``paths``, and the positions of those that are ``sent``, by shard."""
 
     SCHEMA = "block long, shard int, paths binary"
 
-    def __init__(self, paths: np.ndarray, model: NgramModel):
-        self.is_sent = paths[0] != _UNKNOWN
-        paths = paths.compress(self.is_sent, axis=1)
-        shard = model.crown.value.shard(paths, model.shards)
-        example, self.number = distinct_rows([shard, *paths])
-        self._shard, self._paths = shard[example].astype(np.int32), paths.take(example, axis=1)
-
-    def messages(self, block: _Block, *extra: np.ndarray) -> pa.RecordBatch:
-        starts = np.flatnonzero(run_starts(self._shard))
-        parts = map(slice, starts, [*starts[1:], None])
-        packed = pa.array([pack(*(column[part] for column in (*self._paths, *extra))) for part in parts], pa.binary())
-        sender = np.full(len(starts), block.number)
-        return pa.record_batch({"block": sender, "shard": self._shard[starts], "paths": packed})
+    def __init__(self, block: _Block, paths: np.ndarray, model: NgramModel):
+        self._sender, self.paths = block.number, block.tokens[paths]
+        unknown = np.searchsorted(self.paths[0], _UNKNOWN, "right")
+        self._shard = model.crown.value.shard(self.paths, model.shards)
+        self.sent = np.argsort(self._shard[unknown:], kind="stable") + unknown
+
+    def messages(self, *extra: np.ndarray) -> pa.RecordBatch:
+        shard = self._shard.take(self.sent)
+        starts = np.flatnonzero(run_starts(shard))
+        parts = np.split(self.sent, starts)[1:]
+        packed = [pack(*(column.take(part) for column in (*self.paths, *extra))) for part in parts]
+        sender, receiver = np.full(len(starts), self._sender), shard[starts].astype(np.int32)
+        return pa.record_batch({"block": sender, "shard": receiver, "paths": pa.array(packed, pa.binary())})
+
+
+def _answers_by_position(block: _Block, replies: pa.ChunkedArray, model: NgramModel) -> np.ndarray:
+    """What the crown and the shards' ``replies``, in the order of the shards, say about the path from each token."""
+    paths = block.paths(model.order)
+    example, number = distinct_rows(paths)
+    routes, answers = _Routes(block, paths.take(example, axis=1), model), no_answers(model.order, len(example))
+    if len(replies):
+        codes = np.concatenate([unpack(reply).astype(np.uint8) for reply in replies], axis=1)
+        for column, replied in zip(answers.reshape(len(codes), -1), codes, strict=True):
+            column[routes.sent] = replied
+    model.crown.value.complete(routes.paths, answers)
+    return answers.take(number, axis=2)
 
 
 def _map_each(corpus: Corpus, function: Callable[[_Block], pa.RecordBatch], schema: str) -> DataFrame:
@@ -234,9 +252,9 @@ def _find_crown(corpus: Corpus, order: int, least_count: int) -> Crown:
     """
 
     def drawn(block: _Block) -> pa.RecordBatch:
-        lots = np.random.default_rng(block.number).random(len(block.tokens))
+        lots = np.random.default_rng(block.number).random(len(block.codes))
         paths = block.paths(order, block.is_training & (lots * least_count < _DRAWS_PER_CROWN_CONTEXT))
-        return pa.record_batch({"path": as_lists(paths.T.ravel(), np.full(paths.shape[1], order))})
+        return pa.record_batch({"path": as_lists(block.tokens[paths.T.ravel()], np.full(paths.shape[1], order))})
 
     prefixes = F.array(*(F.slice("path", 1, length) for length in range(order)))
     draws = _map_each(corpus, drawn, "path array<long>").select(F.explode(prefixes).alias("context"))
@@ -245,11 +263,16 @@ def _find_crown(corpus: Corpus, order: int, least_count: int) -> Crown:
 
     def counted(block: _Block) -> pa.RecordBatch:
         paths = block.paths(order, block.is_training)
-        nodes, counts = np.zeros(paths.shape[1], np.int64), np.zeros(len(crown.keys), np.int64)
-        for depth in range(order):
+        counts = np.zeros(len(crown.keys), np.int64)
+        counts[0] = paths.shape[1]
+        first_nodes = crown.child(np.zeros_like(block.tokens), block.tokens)
+        inside = np.flatnonzero((first_nodes >= 0)[paths[0]])
+        nodes = first_nodes[paths[0][inside]]
+        for places in paths[1:-1]:
             counts += np.bincount(nodes, minlength=len(counts))
-            nodes = crown.child(nodes, paths[depth])
-            paths, nodes = paths.compress(nodes >= 0, axis=1), nodes[nodes >= 0]
+            nodes = crown.child(nodes, block.tokens[places[inside]])
+            inside, nodes = inside[nodes >= 0], nodes[nodes >= 0]
+        counts += np.bincount(nodes, minlength=len(counts))
         return _per_node(counts)
 
     return replace(crown, counts=_summed_per_node(_map_each(corpus, counted, "node long, amount long"), crown))
@@ -269,11 +292,16 @@ def _summed_per_node(amounts: DataFrame, crown: Crown) -> np.ndarray:
 
 def _interpolated(answers: np.ndarray, lengths: np.ndarray, uniform: float) -> np.ndarray:
     """The probability of the token after each position: every context adds its share to what it passes down."""
-    position, place = np.arange(lengths.sum()), ranges(0, lengths)
-    probability = np.full(len(position), uniform)
-    for depth, (backoff, own_share) in enumerate(zip(*answers, strict=True)):
+    starts = bounds_of(lengths)[:-1]
+    probability = np.full(lengths.sum(), uniform)
+    for depth in range(answers.shape[1]):
         # The path that reaches the token at this depth. As a unigram, a text's end is the boundary at its start.
-        path = position - place + (place + 1 - depth) % np.repeat(lengths, lengths)
-        refined = PROBABILITIES[own_share[path]] + PROBABILITIES[backoff[path]] * probability
-        probability = np.where(place + 1 >= depth, refined, probability)
+        codes = np.roll(answers[:, depth], depth - 1, axis=1)
+        if depth == 0:
+            codes[:, starts + lengths - 1] = answers[:, 0, starts]
+        else:
+            codes[:, ranges(starts, np.minimum(lengths, depth - 1))] = no_answers(1, 1)[:, 0]
+        backoff, own_share = codes
+        probability *= PROBABILITIES[backoff]
+        probability += PROBABILITIES[own_share]
     return probability

@@ -6,6 +6,7 @@ whole in one shard. The few contexts that are too frequent for that form the *cr
 whose followers are dealt over all shards.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from uuid import uuid4
 
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from eventmart.llm.arrays import bounds_of, distinct_rows, mix
+from eventmart.llm.arrays import bounds_of, distinct_rows, mix, ranges, run_starts
 from eventmart.llm.elias_fano import EliasFano
 
 # One byte per probability. Steps are finest near 1, and the last code is 0.
@@ -21,6 +22,7 @@ PROBABILITIES = np.append(10 ** (-15 * np.linspace(0, 1, 255) ** 2), 0)
 CERTAIN, IMPOSSIBLE = 0, 255
 
 _TOKEN_BITS = 40
+_SMALL_COUNTS = 128
 
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
@@ -30,12 +32,25 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
 
 
 def _own_share(counts: np.ndarray, totals: np.ndarray, discount: float) -> np.ndarray:
-    return quantise((counts - discount) / np.maximum(totals, 1))
+    return _tabulated(lambda count, total: quantise((count - discount) / np.maximum(total, 1)), counts, totals)
 
 
 def _backoff(followers: np.ndarray, totals: np.ndarray, discount: float) -> np.ndarray:
     """The probability that a context's followers give up, which goes to the next shorter context."""
-    return quantise(np.where(totals > 0, discount * followers / np.maximum(totals, 1), 1))
+
+    def code(count: np.ndarray, total: np.ndarray) -> np.ndarray:
+        return quantise(np.where(total > 0, discount * count / np.maximum(total, 1), 1))
+
+    return _tabulated(code, followers, totals)
+
+
+def _tabulated(code: Callable, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """``code(counts, totals)``, worked out only once for each pair of small numbers, which most are."""
+    table = code(*np.divmod(np.arange(_SMALL_COUNTS**2), _SMALL_COUNTS))
+    codes = table.take(counts * _SMALL_COUNTS + totals, mode="clip")
+    large = np.flatnonzero((counts >= _SMALL_COUNTS) | (totals >= _SMALL_COUNTS))
+    codes[large] = code(counts[large], totals[large])
+    return codes
 
 
 def no_answers(order: int, paths: int) -> np.ndarray:
@@ -72,23 +87,40 @@ class Crown:
 
     def shard(self, paths: np.ndarray, shards: int) -> np.ndarray:
         """Each path's shard, by a hash of its shortest prefix outside the crown."""
-        digest, inside = np.zeros(paths.shape[1], np.uint64), np.arange(paths.shape[1])
-        nodes = np.zeros_like(inside)
-        for tokens in paths:
-            digest[inside] = mix(digest[inside] + tokens[inside].view(np.uint64))
-            nodes = self.child(nodes, tokens[inside])
-            inside, nodes = inside[nodes >= 0], nodes[nodes >= 0]
-        return (digest % shards).view(np.int64)
+        shard, digest = np.empty(paths.shape[1], np.min_scalar_type(shards)), np.zeros(1, np.uint64)
+        for inside, lengths, parent, tokens, _ in self._descend(paths):
+            digest = mix(digest[parent] + tokens.view(np.uint64))
+            shard[inside] = np.repeat((digest % shards).astype(shard.dtype), lengths)
+        return shard
 
     def complete(self, paths: np.ndarray, answers: np.ndarray) -> None:
         """Enter the crown's figures, which no single shard has, into the ``answers`` about ``paths``."""
-        inside = np.arange(paths.shape[1])
-        nodes = np.zeros_like(inside)
-        for tokens, backoff, own_share in zip(paths, *answers, strict=True):
-            backoff[inside] = self.backoff[nodes]
-            nodes = self.child(nodes, tokens[inside])
-            inside, nodes = inside[nodes >= 0], nodes[nodes >= 0]
-            own_share[inside] = self.own_share[nodes]
+        contexts = np.zeros(1, np.int64)
+        for (inside, lengths, parent, _, nodes), backoff, own_share in zip(self._descend(paths), *answers, strict=True):
+            backoff[inside] = np.repeat(self.backoff[contexts[parent]], lengths)
+            shares = np.repeat(self.own_share[nodes], lengths)
+            own_share[inside] = np.where(np.repeat(nodes >= 0, lengths), shares, own_share[inside])
+            contexts = nodes
+
+    def _descend(self, paths: np.ndarray) -> Iterator[tuple]:
+        """Follow paths through the crown, once for each run of them with one prefix, so best in sorted order.
+
+        Gives for each depth the paths whose context is in the crown, and for each run among them its length, its
+        run at the depth before, its token and its node.
+        """
+        inside, firsts = slice(None), np.arange(min(1, paths.shape[1]))
+        nodes, going_on = np.zeros(1, np.int64), np.zeros(1, np.int64)
+        for depth, column in enumerate(paths):
+            tokens = column[inside]
+            is_first = np.zeros(len(tokens), bool)
+            is_first[firsts] = True
+            starts = np.flatnonzero(is_first | run_starts(tokens))
+            lengths, parent = np.diff(starts, append=len(tokens)), going_on[np.cumsum(is_first[starts]) - 1]
+            nodes = self.child(nodes[parent], tokens[starts])
+            yield inside, lengths, parent, tokens[starts], nodes
+            going_on = np.flatnonzero(nodes >= 0)
+            kept = ranges(starts[going_on], lengths[going_on])
+            inside, firsts = inside[kept] if depth else kept, bounds_of(lengths[going_on])[:-1]
 
 
 def write_trie(uri: str, paths: np.ndarray, counts: np.ndarray, crown: Crown, discount: float) -> np.ndarray:
@@ -98,11 +130,12 @@ def write_trie(uri: str, paths: np.ndarray, counts: np.ndarray, crown: Crown, di
     share. Tokens are added to the last value of the context before, which makes a whole level one rising sequence.
     """
     levels, crown_followers = [], np.zeros(len(crown.keys), np.int64)
-    node, in_crown, totals = np.zeros(len(counts), np.int64), np.zeros(1, np.int64), crown.counts[:1]
+    node, totals = np.zeros(len(counts), np.int64), crown.counts[:1]
+    crowned = in_crown = np.zeros(1, np.int64)
     for tokens in paths:
         parents, (example, node) = node, distinct_rows([node, tokens])
         context, token = parents[example], tokens[example]
-        seen, followers = np.bincount(node, counts), np.bincount(context, minlength=len(totals))
+        seen, followers = np.bincount(node, counts).astype(np.int64), np.bincount(context, minlength=len(totals))
         pointers = bounds_of(followers)
         bases = bounds_of(np.where(followers > 0, np.append(0, token + 1)[pointers[1:]], 0))
         levels.append(
@@ -113,9 +146,12 @@ def write_trie(uri: str, paths: np.ndarray, counts: np.ndarray, crown: Crown, di
                 "own_share": _own_share(seen, totals[context], discount).tobytes(),
             }
         )
-        parent, in_crown = in_crown[context], crown.child(in_crown[context], token)
-        crown_followers += np.bincount(parent[(parent >= 0) & (in_crown < 0)], minlength=len(crown.keys))
-        totals = np.where(in_crown >= 0, crown.counts[in_crown], seen)
+        # Only the followers of crown nodes can be in the crown themselves.
+        below, parent = ranges(pointers[crowned], followers[crowned]), np.repeat(in_crown, followers[crowned])
+        child = crown.child(parent, token[below])
+        crown_followers += np.bincount(parent[child < 0], minlength=len(crown.keys))
+        crowned, in_crown, totals = below[child >= 0], child[child >= 0], seen
+        totals[crowned] = crown.counts[in_crown]
 
     # A task that is run again writes the same bytes, and a reader never sees half a file.
     table, (storage, path) = pa.Table.from_pylist(levels), _located(uri)
@@ -142,19 +178,19 @@ class TrieShard:
     def look_up(self, paths: np.ndarray) -> np.ndarray:
         """For each path and depth, the codes of its context's backoff and of its n-gram's own share."""
         answers = no_answers(*paths.shape)
-        live = np.arange(paths.shape[1])
-        contexts, context = np.zeros(1, np.int64), np.zeros_like(live)
+        # Paths share their prefixes, each of which is searched for once, and in the order of the level.
+        prefix, nodes = np.zeros(paths.shape[1], np.int64), np.zeros(1, np.int64)
         for depth, (pointers, backoff, tokens, own_share) in enumerate(self._levels):
-            answers[0, depth, live] = backoff[contexts][context]
-            # Paths share their prefixes, each of which is searched for once, and in the order of the level.
-            wanted = paths[depth][live]
-            example, ngram = distinct_rows([context, wanted])
-            parent = context[example]
-            place, is_equal = tokens.successor(tokens[pointers[contexts]][parent] + wanted[example] + 1)
-            is_known = is_equal & (place <= pointers[contexts + 1][parent])
-            goes_on = is_known[ngram]
-            live, contexts, context = live[goes_on], place[is_known] - 1, (np.cumsum(is_known) - 1)[ngram[goes_on]]
-            answers[1, depth, live] = own_share[contexts][context]
+            shorter, (example, prefix) = prefix, distinct_rows([prefix, paths[depth]])
+            contexts = nodes.take(shorter.take(example))
+            live = np.flatnonzero(contexts >= 0)
+            contexts, wanted = contexts.take(live), paths[depth].take(example.take(live))
+            place, is_equal = tokens.successor(tokens[pointers[contexts]] + wanted + 1)
+            known = np.flatnonzero(is_equal & (place <= pointers[contexts + 1]))
+            found, place = live.take(known), place.take(known) - 1
+            nodes, codes = np.full(len(example), -1), no_answers(1, len(example))[:, 0]
+            nodes[found], codes[0][live], codes[1][found] = place, backoff.take(contexts), own_share.take(place)
+            answers[:, depth] = codes.take(prefix, axis=1)
         return answers
 
 

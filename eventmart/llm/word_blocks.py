@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.arrays import as_lists, bounds_of
+from eventmart.llm.arrays import as_lists, bounds_of, distinct_rows
 from eventmart.llm.sharing import broadcast
 from eventmart.llm.texts import Words, text_portions
 
@@ -96,7 +96,10 @@ def map_with_facts(
     rare = block_words(blocks).join(F.broadcast(facts.where(is_common).select("word")), "word", "anti")
 
     def completed(block: pa.Table, joined: pa.Table) -> pa.Table:
-        place = pc.index_in(block["words"][0].values, common.value["word"]).fill_null(-1).to_numpy().copy()
+        # The block's words are the shorter list, and so the cheaper one to build a hash table of.
+        slots = pc.index_in(common.value["word"], block["words"][0].values)
+        place = np.full(len(block["words"][0]), -1)
+        place[slots.drop_null().to_numpy()] = np.flatnonzero(slots.is_valid().to_numpy())
         place[joined["slot"].to_numpy()] = common.value.num_rows + np.arange(joined.num_rows)
         known = common.value.drop_columns("word")
         known = pa.concat_tables([known, joined.select(known.column_names).cast(known.schema)])
@@ -128,8 +131,9 @@ def _block(parts: list[tuple[pa.RecordBatch, Words]]) -> pa.RecordBatch:
     is_counted = np.repeat(rows["counted"].to_numpy(zero_copy_only=False), lengths)
 
     # Frequent words get the small codes, which compress best.
-    by_frequency = np.argsort(-np.bincount(codes))
-    recoded = np.argsort(by_frequency).astype(np.int32)[codes]
+    uses = np.bincount(codes)
+    by_frequency, new_codes = distinct_rows([uses.max(initial=0) - uses, np.arange(len(uses))])
+    recoded = new_codes.astype(np.int32)[codes]
     counts = np.bincount(recoded[is_counted], minlength=len(by_frequency))
     return pa.record_batch(
         {

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from eventmart.llm.arrays import distinct_rows
+from eventmart.llm.arrays import counted_rows, distinct_rows
 from eventmart.llm.elias_fano import EliasFano
 from eventmart.llm.language_model import score, tokenize, train
 from eventmart.llm.ngram_trie import PROBABILITIES, quantise
@@ -74,12 +75,32 @@ def test_distinct_rows_are_those_of_a_sorted_set(rows):
     assert [rows[position] for position in example[number]] == rows
 
 
+@given(st.lists(st.tuples(*[st.integers(0, 2) | st.integers(0, 2**31 - 1)] * 3)))
+@settings(deadline=None, database=None)
+def test_counted_rows_are_those_of_a_sorted_counter(rows):
+    distinct, counts = counted_rows(np.array(rows, np.int32).reshape(-1, 3).T)
+    assert list(zip(map(tuple, distinct.T.tolist()), counts, strict=True)) == sorted(Counter(rows).items())
+
+
+def test_elias_fano_answers_many_rising_questions_in_little_more_memory_than_the_answers():
+    values = np.cumsum(np.random.default_rng(0).integers(1, 5000, 1_000_000))
+    sequence, positions = EliasFano(EliasFano.encode(values)), np.arange(len(values))
+    tracemalloc.start()
+    try:
+        read, (place, is_equal) = sequence[positions], sequence.successor(values)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(read, values) and np.array_equal(place, positions) and is_equal.all()
+    assert peak < 2.5 * values.nbytes
+
+
 def test_elias_fano_is_compact():
     values = np.sort(np.random.default_rng(0).integers(0, 10_000 << 10, 10_000))
     assert 8 * len(EliasFano.encode(values)) / len(values) < 12.1
 
 
-@pytest.mark.parametrize(("order", "shard_tokens"), [(3, 400), (4, 10**6)])
+@pytest.mark.parametrize(("order", "shard_tokens"), [(3, 400), (4, 10**6), (2, 400), (4, 400)])
 def test_scores_equal_those_of_plain_counts(spark, order, shard_tokens):
     rng = random.Random(4)
     texts = [*ODD_TEXTS, *(" ".join(made_up_words(rng, rng.randrange(60), 300)) for _ in range(150))]
