Move compacted days into the table instead of writing them twice

Symptom: compact_event_log read and wrote every row of a crowded day twice, once beside the table and once into it.
Evidence: On 3 million events the second write re-read 2,996,528 rows and took 37 s of JVM CPU, as much as the merge itself (36 s), though the staged files were already merged.
Fix: The staged files of a large day are moved in after Spark has emptied that day, and a mark lets a restart finish the move; small days, and tables with buckets or options of their own, are still copied, now without a second shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1922 -> 1245 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 3.46 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7511 -> 5146 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 29.30 -> 21.11 GB, longest task 51 -> 55 s, peak JVM execution memory of a task 101 -> 68 MB; with hot keys, at 1 GB of input CPU 1660 -> 1416 s, shuffle 0.07 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.46 GB, longest task 35 -> 46 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -40,6 +40,11 @@ class StoragePath:
         """The entries whose names Spark does not hide."""
         return [name for name in self.children() if not name.startswith(("_", "."))]
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each data file in this folder, by name."""
+        entries = ((entry.getPath().getName(), entry) for entry in self._file_system.listStatus(self._path))
+        return {name: entry.getLen() for name, entry in entries if not name.startswith(("_", ".")) and entry.isFile()}
+
     def first_data_file(self) -> str | None:
         """The relative path of some data file below this folder."""
         for name in self.data_entries():

@@ -1,11 +1,13 @@
 """The folder beside a table in which its next contents are written before they take effect."""
 
+from collections.abc import Callable
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from eventmart.sources.files import StoragePath
+from eventmart.sources.layout import SMALL_DAY_BYTES
 
 
 class Step(Enum):
@@ -46,3 +48,23 @@ class Staging:
         self._table.make_folder()
         for name in self._folder.data_entries():
             self._folder.move(name, self._table, name)
+
+    def days_to_move(self) -> list[str]:
+        """The staged day folders that hold more than one small file, and those whose move has already begun."""
+
+        def is_moved(day: StoragePath) -> bool:
+            sizes = day.file_sizes().values()
+            return len(sizes) > 1 or sum(sizes) > SMALL_DAY_BYTES or Step.MOVE_IN.value in day.children()
+
+        return [name for name in self._folder.data_entries() if "=" in name and is_moved(self._folder / name)]
+
+    def move_day_in(self, folder: str, remove_old_rows: Callable[[], None]) -> None:
+        """Move the files of a staged day ``folder`` into the table, in place of that day's old rows."""
+        staged, stored = self._folder / folder, self._table / folder
+        # The mark keeps a restart from taking files that were already moved for old ones.
+        if Step.MOVE_IN.value not in staged.children():
+            remove_old_rows()
+            (staged / Step.MOVE_IN.value).touch()
+        stored.make_folder()
+        for name in staged.data_entries():
+            staged.move(name, stored, name)

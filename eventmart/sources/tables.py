@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable
 from contextlib import nullcontext
 from datetime import date
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ SMALL_DAY_ROWS = 500_000
 # Spark's default timestamp encoding has no statistics, so readers could not skip by time.
 _TIMESTAMPS_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# How Spark spells a null day in a folder's name.
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 def create_database(spark: SparkSession, name: str, folder: str | None = None) -> None:
     """Create a database unless it exists, in ``folder`` or else in the session's warehouse."""
@@ -136,16 +140,16 @@ class Table:
         """Replace the days that occur in ``rows``, for rows that come from this table and exist nowhere else.
 
         They are copied beside the table first, so a stop while days are swapped loses none. ``spread`` may
-        narrow them to some days and choose which are written together. It is given ``rows`` and then their copy,
-        which is stored by day.
+        narrow them to some days and choose which are written together. Their copy is then stored by day, in the
+        files that the table is to have, so large days need not be read and written again.
         """
         if spread is None:
             self._staging.write(self._conformed(rows), Step.REPLACE_DAYS)
             self._copy_staged_days(self._spread)
             return
-        with unsorted_writes(self.spark):
+        with unsorted_writes(self.spark), default_settings(self.spark, _TIMESTAMPS_WITH_STATISTICS):
             self._staging.write(self._conformed(spread(rows)), Step.REPLACE_DAYS, self.day_column)
-            self._copy_staged_days(spread)
+            self._copy_staged_days(lambda already_spread: already_spread)
 
     def refresh_day(self, rows: DataFrame, day: date) -> None:
         """Make ``rows``, which may be none, the only rows of ``day``."""
@@ -228,10 +232,22 @@ class Table:
 
     def _copy_staged_days(self, spread: Callable[[DataFrame], DataFrame]) -> None:
         if self._staging.step is Step.REPLACE_DAYS:
+            self._move_large_days()
             self._insert(spread(self._staging.read(self.schema)), overwrite="dynamic")
             self._staging.advance(Step.NOTHING)
             self._staging.write(_no_rows(self.spark, self.schema), Step.NOTHING)
 
+    def _move_large_days(self) -> None:
+        """Take over the files of large staged days. That costs statements per day, so small days share one copy."""
+        # Only an insert writes files with a table's own buckets and options.
+        if _describe(self.spark, self.name).keys() & {"bucket_columns", "storage_properties"}:
+            return
+        for folder in self._staging.days_to_move():
+            day = folder.partition("=")[2]
+            self._staging.move_day_in(folder, partial(self.delete_day, None if day == _NULL_DAY else day))
+            partition = f"PARTITION ({self.day_column} = {{day}})"
+            self._run(f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {partition}", day=day)
+
     def _mismatch_of_table(self, description: dict) -> str | None:
         if description.get("provider", "").lower() != "parquet":
             return "is not a Parquet data source table"

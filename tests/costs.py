@@ -14,6 +14,7 @@ class Stage:
     shuffled_bytes: int
     written_rows: int
     memory_bytes: int
+    read_rows: int
 
 
 @contextmanager
@@ -29,5 +30,5 @@ def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
     for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, numbers)):
-        costs = stage.shuffleWriteBytes(), stage.outputRecords(), stage.peakExecutionMemory()
+        costs = stage.shuffleWriteBytes(), stage.outputRecords(), stage.peakExecutionMemory(), stage.inputRecords()
         stages.append(Stage(stage.numCompleteTasks(), *costs))

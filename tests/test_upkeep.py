@@ -7,13 +7,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from eventmart import schemas
 from eventmart.plans import ingest, marts, upkeep
 from eventmart.plans.delivery import deliver_lines
 from eventmart.sources import layout
-from eventmart.sources.readers import DataFolder
-from eventmart.sources.tables import Table
+from eventmart.sources.files import StoragePath
+from eventmart.sources.readers import DataFolder, zone_comment
+from eventmart.sources.staging import Staging
+from eventmart.sources.tables import Table, layout_of_files
 from tests.builders import bag, event, frame, micros, seoul, session, tuples, write_rows
 from tests.costs import recorded_stages
 from tests.faults import Stopped, stop_after, stop_once
@@ -75,6 +78,63 @@ def test_compaction_in_several_writes_keeps_each_day_within_its_allowance(spark,
     assert bag(log.read()) == rows
 
 
+def test_compaction_writes_a_large_day_once_with_its_statistics_and_zone(spark, database, bulky_dir):
+    log = stored_log(spark, f"{database}.log")
+    for _ in range(2):
+        log.append_rows(ingest.filed_by_day(DataFolder(spark, bulky_dir).log()))
+    rows = bag(log.read())
+    with recorded_stages(spark) as stages:
+        upkeep.compact_table(spark, log.name)
+    assert sum(stage.written_rows for stage in stages) < 1.1 * rows.total()
+    assert bag(spark.table(log.name)) == rows
+    files = [pq.read_metadata(name.removeprefix("file:")) for name in log.read().inputFiles()]
+    assert [file.row_group(0).column(0).statistics.has_min_max for file in files] == [True] * 3
+    columns, _ = layout_of_files(spark, log.location)
+    assert columns["event_timestamp"].metadata["comment"] == zone_comment("Asia/Seoul")
+
+
+@pytest.mark.parametrize("is_known", [True, False])
+@pytest.mark.parametrize(
+    "step",
+    [(Staging, "write"), (Table, "delete_day"), (StoragePath, "move"), (Staging, "move_day_in"), (Table, "_insert")],
+    ids=["staged", "day removed", "one file moved", "day moved", "all days in"],
+)
+def test_compaction_stopped_while_days_are_moved_is_completed_on_restart(spark, database, monkeypatch, step, is_known):
+    repeated = [event(at, None, params=params) for at in (FIRST, None) for params in ([session(1), None], [], None)]
+    log = stored_log(spark, f"{database}.log", *[repeated] * 3, [event(SECOND)])
+    rows, tidy = bag(log.read()), files_of(log, "2024-01-02")
+    two_files = 2 * max(Path(name.removeprefix("file:")).stat().st_size for name in log.read().inputFiles())
+    stop_after(monkeypatch, *step)
+    with pytest.raises(Stopped):
+        upkeep.compact_table(spark, log.name, two_files)
+    if not is_known:
+        spark.sql(f"DROP TABLE {log.name}")
+    Table.existing(spark, log.name)
+    assert [len(files_of(log, day)) for day in ("2024-01-01", "__HIVE_DEFAULT_PARTITION__")] == [2, 2]
+    assert (bag(log.read()), files_of(log, "2024-01-02")) == (rows, tidy)
+
+
+@pytest.mark.parametrize(
+    ("definition", "ending"),
+    [
+        ("", ".snappy.parquet"),
+        ("OPTIONS (compression 'gzip')", ".gz.parquet"),
+        ("CLUSTERED BY (id) INTO 1 BUCKETS", "_00000.c000.snappy.parquet"),
+    ],
+)
+def test_compaction_keeps_a_tables_own_file_format_and_its_odd_days(spark, database, definition, ending):
+    name = f"{database}.own"
+    spark.sql(f"CREATE TABLE {name} (id BIGINT, dated DATE) USING parquet {definition} PARTITIONED BY (dated)")
+    days = F.array(*map(F.lit, ("+10000-01-01", "-0001-12-31", None))).cast("array<date>")
+    rows = spark.range(0, 100_000, 1, 1).select(F.xxhash64("id"), F.explode(days))
+    for _ in range(2):
+        rows.write.insertInto(name)
+    counts = upkeep.compact_table(spark, name).select(F.col("dated").cast("string"), "files_before", "files_after")
+    assert tuples(counts) == Counter([("+10000-01-01", 2, 1), ("-0001-12-31", 2, 1), (None, 2, 1)])
+    assert tuples(spark.table(name).groupBy("dated").count().select("count")) == Counter({(200_000,): 3})
+    assert [file.endswith(ending) for file in spark.table(name).inputFiles()] == [True] * 3
+
+
 @pytest.mark.parametrize("job", [partial(upkeep.replace_table, by_day=True), ingest.store_log_by_day])
 def test_log_is_copied_into_day_folders_without_a_shuffle_or_a_sort(spark, database, bulky_dir, job):
     folder = DataFolder(spark, bulky_dir)
