Count a day's files from its folder instead of scanning its rows

Symptom: compact_event_log went through every row of the stored log before and after compacting, tidy days included, only to count files and bytes.
Evidence: On 3 million events these two scans read 3,000,000 rows each, in 321 and 41 tasks, and each was followed by two aggregations.
Fix: The figures come from a listing of each day's folder; footers are read from a day's smallest file up to the first that has rows, so that empty files still do not count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1922 -> 1245 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 3.46 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7511 -> 5146 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 29.30 -> 21.11 GB, longest task 51 -> 55 s, peak JVM execution memory of a task 101 -> 68 MB; with hot keys, at 1 GB of input CPU 1660 -> 1416 s, shuffle 0.07 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.46 GB, longest task 35 -> 46 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -2,7 +2,9 @@
 
 from datetime import datetime
 from functools import partial
+from itertools import dropwhile
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from eventmart.conventions import DAY, TIME_ZONE, USER
 from eventmart.operators.joins import join_salted, likely_matches
 from eventmart.plans.ingest import filed_by_day
 from eventmart.sources.days import Days
+from eventmart.sources.files import StoragePath
 from eventmart.sources.layout import gather_days
 from eventmart.sources.readers import read_source
 from eventmart.sources.scratch import materialize, materialized
@@ -91,8 +94,21 @@ def _day_table(spark: SparkSession, name: str) -> Table:
 
 
 def _files_per_day(table: Table) -> DataFrame:
-    files = table.read().select(F.col(table.day_column).alias("day"), "_metadata.file_path", "_metadata.file_size")
-    return files.distinct().groupBy("day").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    """How many files and bytes hold each day's rows, from a listing of its folder. No row is read."""
+    root, days = StoragePath(table.spark, table.location), []
+    for folder in root.data_entries():
+        if (day := folder.partition("=")[2]) and (sizes := _sizes_of_filled_files(root / folder)):
+            days.append({"day": day, "files": len(sizes), "bytes": sum(sizes)})
+    listed = pa.Table.from_pylist(days, pa.schema({"day": pa.string(), "files": pa.int64(), "bytes": pa.int64()}))
+    return table.spark.createDataFrame(listed).withColumn("day", F.col("day").try_cast("date"))
+
+
+def _sizes_of_filled_files(folder: StoragePath) -> list[int]:
+    """Files without rows are the smallest, so footers are read only up to the first file that has some."""
+    # Like Spark's readers, this passes over files without bytes and over unfinished uploads.
+    sizes = {name: size for name, size in folder.file_sizes().items() if size and not name.endswith("._COPYING_")}
+    filled = dropwhile(lambda name: not folder.row_count(name), sorted(sizes, key=sizes.get))
+    return [sizes[name] for name in filled]
 
 
 def _is_one_of(day: Column, listed: DataFrame) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -45,6 +46,13 @@ class StoragePath:
         entries = ((entry.getPath().getName(), entry) for entry in self._file_system.listStatus(self._path))
         return {name: entry.getLen() for name, entry in entries if not name.startswith(("_", ".")) and entry.isFile()}
 
+    def row_count(self, name: str) -> int:
+        """The number of rows in a Parquet file of this folder, as its footer states it."""
+        parquet = self._spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path.suffix(f"/{name}"), self._file_system.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRecordCount()
+
     def first_data_file(self) -> str | None:
         """The relative path of some data file below this folder."""
         for name in self.data_entries():

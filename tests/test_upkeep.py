@@ -78,6 +78,32 @@ def test_compaction_in_several_writes_keeps_each_day_within_its_allowance(spark,
     assert bag(log.read()) == rows
 
 
+def test_compaction_reads_crowded_days_once_and_tidy_days_not_at_all(spark, database, bulky_dir):
+    log, rows = stored_log(spark, f"{database}.log"), ingest.filed_by_day(DataFolder(spark, bulky_dir).log())
+    log.append_rows(rows)
+    log.append_rows(rows.where("event_date = '2024-01-01'"))
+    with recorded_stages(spark) as stages:
+        counts = tuples(upkeep.compact_table(spark, log.name).select("files_before", "files_after"))
+    assert counts == Counter({(2, 1): 1, (1, 1): 2})
+    assert 2000 <= sum(stage.read_rows for stage in stages) < 2100
+
+
+def test_compaction_counts_only_files_that_hold_rows(spark, database):
+    log = stored_log(spark, f"{database}.log")
+    assert upkeep.compact_table(spark, log.name).isEmpty()
+    log.append_rows(ingest.filed_by_day(frame(spark, [event(FIRST), event(FIRST), event(None, None)])))
+    root = Path(log.location.removeprefix("file:"))
+    dated, undated = (file.stat().st_size for file in sorted(root.rglob("*.parquet")))
+    for day in ("2024-01-01", "2024-01-01", "2024-01-02"):
+        frame(spark, []).write.parquet(str(root / f"event_date={day}"), "append")
+    # Leftovers of other writers, made up for the test.
+    (root / "event_date=2024-01-01" / "no-bytes.parquet").touch()
+    (root / "event_date=2024-01-01" / "upload.parquet._COPYING_").write_text("PAR1")
+    (root / "event_date=2024-01-03").mkdir()
+    counts = upkeep.compact_table(spark, log.name)
+    assert tuples(counts) == Counter([(date(2024, 1, 1), 1, dated, 1), (None, 1, undated, 1)])
+
+
 def test_compaction_writes_a_large_day_once_with_its_statistics_and_zone(spark, database, bulky_dir):
     log = stored_log(spark, f"{database}.log")
     for _ in range(2):
