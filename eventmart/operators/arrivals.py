Find wrong clocks and busy clocks in one pass over the log

Symptom: correct_event_clocks scanned the whole log three times and worked out every row's clock each time.
Evidence: On 3 million events one scan counted rows per clock for the salted join, a second grouped by the same clock for its offset (20 s of JVM CPU), and a third fed the join.
Fix: One aggregation gives each clock's offset and row count, only the wrong or busy clocks go to scratch storage, and join_salted takes those counts through a new optional key_counts argument instead of counting again.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1250 -> 655 s, shuffle 8.00 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.40 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 336 -> 285 MB; at 6 GB of input CPU 5469 -> 3076 s, shuffle 48.17 -> 47.92 GB, spill 0.00 -> 0.00 GB, read 18.75 -> 14.66 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1311 -> 648 s, shuffle 8.38 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.39 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 336 -> 285 MB.

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from eventmart.conventions import DAY, TIME, TIME_ZONE, USER
 from eventmart.functions.dates import MICROSECOND, local_date, local_time, micros_between, seconds_between
 from eventmart.functions.params import keyed_session_id
-from eventmart.operators.joins import join_salted
+from eventmart.operators.joins import SALTS, join_salted
 from eventmart.schemas import EVENT_BODY
+from eventmart.sources.scratch import materialize
 
 # Local time on the following day at which a day's marts are built.
 DAILY_RUN_AT = timedelta(hours=7)
@@ -103,11 +104,16 @@ def correct_clocks(log: DataFrame, longest_delay: timedelta = LONGEST_DELAY) ->
     event = F.sha2(F.to_json(F.struct(F.unix_micros(TIME), *EVENT_BODY.names)), 256)
     clock_id = F.when(F.isnotnull(TIME), F.coalesce(F.concat(session.cast("string"), F.lit(":"), USER), event))
     rows, offset = log.withColumn("clock_id", clock_id), F.col("offset")
-    offsets = rows.groupBy("clock_id").agg(F.min(micros_between(TIME, "received_at")).alias("offset"))
-    wrong = offsets.where(~offset.between(0, longest_delay // MICROSECOND))
+    clocks = rows.groupBy("clock_id").agg(
+        F.min(micros_between(TIME, "received_at")).alias("offset"), F.count("*").alias("count")
+    )
+    is_wrong = ~offset.between(0, longest_delay // MICROSECOND)
+    # One pass over the log finds both the clocks to correct and the busy ones that the join must spread.
+    notable = materialize(clocks.where(is_wrong | (F.col("count") > SALTS)))
+    wrong = notable.where(is_wrong).drop("count")
     state = F.when(F.isnull(TIME), "undated").when(offset.isNull(), "sound").when(offset < 0, "fast").otherwise("slow")
     corrected = F.timestamp_micros(F.unix_micros(TIME) + F.zeroifnull(offset))
-    matched = join_salted(rows, wrong, ["clock_id"], [TIME, "received_at"], "left")
+    matched = join_salted(rows, wrong, ["clock_id"], [TIME, "received_at"], "left", key_counts=notable)
     changes = {TIME: corrected, "original_timestamp": F.col(TIME), "clock": state}
     return matched.withColumns(changes).drop("clock_id", "offset")
 

@@ -37,17 +37,29 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, table_rows: int, conditi
 
 
 def join_salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    *,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which keys may be hot, to a ``table`` of any size that has few rows per key.
 
     The most frequent keys are counted first, so ``rows`` is read twice. Their rows are dealt over the salts
     by the columns ``spread_by``, and only their part of ``table`` is copied. ``how`` may be inner, left,
     semi or anti.
+
+    A caller that has counted already saves the first reading with ``key_counts``: the ``keys`` and their
+    ``count`` of rows, for at least those that have more than ``SALTS``.
     """
     digest = F.xxhash64(*keys)
-    sizes = rows.groupBy(digest.alias("digest")).count().where(F.col("count") > SALTS)
-    hot = [size.digest for size in sizes.orderBy(F.desc("count")).take(HOT_KEYS)]
+    if key_counts is None:
+        sizes = rows.groupBy(digest.alias("digest")).count()
+    else:
+        sizes = key_counts.select(digest.alias("digest"), "count")
+    hot = [size.digest for size in sizes.where(F.col("count") > SALTS).orderBy(F.desc("count")).take(HOT_KEYS)]
     salts = F.when(digest.isin(hot), SALTS).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

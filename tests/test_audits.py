@@ -3,11 +3,16 @@
 from collections import Counter
 from datetime import date, timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
 from eventmart import schemas
 from eventmart.operators.arrivals import arrival_completeness, correct_clocks, misdated_days
 from eventmart.operators.attribution import attributed_revenue
 from eventmart.operators.audits import param_drift
+from eventmart.sources.readers import DataFolder
 from tests.builders import bag, event, event_id, events_frame, frame, param, seoul, session, tuples
+from tests.costs import recorded_stages
 
 NOON = seoul("2024-01-01 12:00")
 
@@ -61,6 +66,39 @@ def test_corrected_clocks_keep_their_gaps_and_need_no_second_correction(spark, m
     assert bag(correct_clocks(corrected).select(*corrected.columns)) == bag(corrected)
 
 
+def test_correcting_clocks_reads_the_log_once_to_judge_them_and_once_to_shift_them(spark, bulky_dir):
+    with recorded_stages(spark) as stages:
+        rows = bag(correct_clocks(DataFolder(spark, bulky_dir).log()))
+    assert rows.total() == 3000
+    assert sum(stage.read_rows for stage in stages) == 2 * 3000
+
+
+def test_clocks_of_undated_anonymous_and_repeated_events(spark):
+    hour = timedelta(hours=1)
+    log = [event(None, "undated", params=[session(1)])] * 2
+    for user, params in ((None, [session(1)]), ("zero", [session(0)]), ("bare", None), ("", [None, session(1)])):
+        log += [event(NOON, user, params=params, received=NOON + delay) for delay in (-hour, -hour, hour)]
+        log += [event(NOON, user, params=params, name=None)]
+    expected = Counter({("undated", "view", "undated", None): 2, ("", None, "fast", NOON - hour): 1})
+    expected += {(user, "view", "fast", NOON - hour): 3 for user in (None, "zero", "bare", "")}
+    expected += {(user, None, "sound", NOON): 1 for user in (None, "zero", "bare")}
+    corrected = correct_clocks(frame(spark, log))
+    assert corrected.columns == [*schemas.EVENT_LOG.names, "original_timestamp", "clock"]
+    assert tuples(corrected.select("user_pseudo_id", "event_name", "clock", "event_timestamp")) == expected
+    assert correct_clocks(frame(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize(("stamped", "clock"), [(NOON, "sound"), (NOON + timedelta(1), "fast"), (None, "undated")])
+def test_a_busy_clock_is_spread_over_tasks(spark, settings, stamped, clock):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    copies = spark.range(0, 8000, 1, 2).crossJoin(F.broadcast(frame(spark, [event(stamped, params=[session(1)])])))
+    log = copies.withColumn("received_at", F.timestamp_add("SECOND", "id", F.lit(NOON))).drop("id")
+    tasks = correct_clocks(log).groupBy(F.spark_partition_id(), "clock").count().collect()
+    assert {task.clock for task in tasks} == {clock}
+    assert sum(task["count"] for task in tasks) == 8000
+    assert max(task["count"] for task in tasks) < 2000
+
+
 def test_a_purchase_goes_to_the_last_campaign_of_the_week_before(spark):
     def opened(at, campaign, user="u1"):
         return event(at, user, "iOS", params=[param("campaign", campaign)], name="push_open")
