Stop rebuilding nested values that already fit the table

Symptom: safe_table_replace spent most of its CPU in its three writes of the log, each of which recomputed every parameter list and struct only to get the same value.
Evidence: On 3 million events these writes took 26, 22 and 30 of 89 s of JVM CPU, and each ran the per-element lambda of DataFrame.to outside generated code.
Fix: Staged rows that already have the table's types are only put in column order and given its comments; rows of other types are converted as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1280 -> 924 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 5.66 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6272 -> 4402 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 33.88 -> 33.84 GB, longest task 49 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1172 -> 972 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 5.65 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,7 +9,7 @@ from datetime import date
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -130,7 +130,7 @@ class Table:
         step = Step.REPLACE_DEFINITION if self._is_outdated else Step.REPLACE_ROWS
         writes = unsorted_writes(self.spark) if as_read else nullcontext()
         with writes, default_settings(self.spark, _TIMESTAMPS_WITH_STATISTICS):
-            self._staging.write(self._conformed(rows if as_read else self._spread(rows)), step, self.day_column)
+            self._stage(rows if as_read else self._spread(rows), step, self.day_column)
         self._switch_to_staged()
         if self._is_outdated:
             _create(self.spark, self.name, self.location, self.schema, self.day_column)
@@ -144,11 +144,11 @@ class Table:
         files that the table is to have, so large days need not be read and written again.
         """
         if spread is None:
-            self._staging.write(self._conformed(rows), Step.REPLACE_DAYS)
+            self._stage(rows, Step.REPLACE_DAYS)
             self._copy_staged_days(self._spread)
             return
         with unsorted_writes(self.spark), default_settings(self.spark, _TIMESTAMPS_WITH_STATISTICS):
-            self._staging.write(self._conformed(spread(rows)), Step.REPLACE_DAYS, self.day_column)
+            self._stage(spread(rows), Step.REPLACE_DAYS, self.day_column)
             self._copy_staged_days(lambda already_spread: already_spread)
 
     def refresh_day(self, rows: DataFrame, day: date) -> None:
@@ -204,6 +204,17 @@ class Table:
         """The table's columns with its types and comments, which the files then carry too."""
         return rows.to(self.schema.toNullable())
 
+    def _stage(self, rows: DataFrame, step: Step, day_column: str | None = None) -> None:
+        """Write ``rows`` beside the table, with its columns, types and comments."""
+        found, wanted = {field.name: field for field in rows.schema}, self.schema.toNullable()
+        if all(field.name in found and found[field.name].dataType == field.dataType for field in wanted):
+            # Converting would rebuild every nested value outside generated code, only to arrive at the same one.
+            metadata = {field.name: found[field.name].metadata | field.metadata for field in wanted}
+            rows = rows.select(*(_column(name).alias(name, metadata=metadata[name]) for name in wanted.names))
+        else:
+            rows = self._conformed(rows)
+        self._staging.write(rows, step, day_column)
+
     def _insert(self, rows: DataFrame, overwrite: str | None = None) -> None:
         with default_settings(self.spark, _TIMESTAMPS_WITH_STATISTICS):
             _insert(self.spark, self.name, self._conformed(rows), overwrite)
@@ -269,6 +280,11 @@ class Table:
         return self.spark.sql(statement, {"table": self.name}, **values)
 
 
+def _column(name: str) -> Column:
+    """A top-level column, even if its name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 

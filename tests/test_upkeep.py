@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from eventmart import schemas
 from eventmart.plans import ingest, marts, upkeep
@@ -15,6 +16,7 @@ from eventmart.plans.delivery import deliver_lines
 from eventmart.sources import layout
 from eventmart.sources.files import StoragePath
 from eventmart.sources.readers import DataFolder, zone_comment
+from eventmart.sources.scratch import materialize
 from eventmart.sources.staging import Staging
 from eventmart.sources.tables import Table, layout_of_files
 from tests.builders import bag, event, frame, micros, seoul, session, tuples, write_rows
@@ -172,6 +174,34 @@ def test_log_is_copied_into_day_folders_without_a_shuffle_or_a_sort(spark, datab
     assert len(stored.inputFiles()) == 3
 
 
+@pytest.mark.parametrize("by_day", [True, False])
+def test_replacement_copies_nested_values_without_rebuilding_them(spark, database, monkeypatch, tmp_path, by_day):
+    lists = ([session(1), None], [{"key": None, "value": None}], [], None)
+    odd = [event(at, None, params=params) for at in (FIRST, None) for params in lists]
+    rows = 2 * [*odd, *(event(FIRST) | {"app_info": info} for info in (None, {"version": None}))]
+    source, plans, write = write_rows(tmp_path / "log", rows, schemas.EVENT_LOG), [], Staging.write
+
+    def recording(staging, staged, *others):
+        plans.append(staged._jdf.queryExecution().optimizedPlan().toString())
+        write(staging, staged, *others)
+
+    monkeypatch.setattr(Staging, "write", recording)
+    stored = upkeep.replace_table(spark, source, f"{database}.log", by_day=by_day)
+    assert bag(stored.drop("event_date")) == bag(rows)
+    assert ["lambdafunction" in plan for plan in plans] == [False]
+
+
+@pytest.mark.parametrize("element", ["named_struct('a', 1L, 'b', 'x')", "named_struct('b', 'x', 'c', 0, 'a', 1)"])
+def test_overwritten_files_have_the_tables_columns_types_and_comments(spark, database, element):
+    columns = schemas.record(items=ArrayType(schemas.record(a=schemas.LONG, b=schemas.STRING)))
+    columns.add("odd.na`me", schemas.LONG, metadata={"comment": "of the table"})
+    table = Table(spark, f"{database}.own", columns)
+    table.overwrite(materialize(spark.sql(f"SELECT 0 AS extra, 7L AS `odd.na``me`, array({element}) AS items")))
+    stored = spark.read.parquet(table.location)
+    assert stored.schema == columns
+    assert stored.collect() == [([(1, "x")], 7)]
+
+
 def test_erasure_survives_a_stop_and_leaves_no_trace(spark, database, monkeypatch, tmp_path):
     kept = [event(FIRST, "signs_in"), event(FIRST, None), event(FIRST, "late", received=THIRD), event(THIRD, "active")]
     log = stored_log(spark, f"{database}.log", [*kept, *(event(at, "gone") for at in (FIRST, SECOND, None))])
